@@ -1,0 +1,99 @@
+"""Splitting values observed on sensor and gateway pairs into one effect per device.
+
+This is ridge regression with a coefficient for every device. MLlib would hold all of them in one
+machine's memory, so the normal equations are solved here with the coefficients as rows.
+
+Given the gateways' effects, each sensor's has a closed form. Substituting it leaves a symmetric,
+diagonally dominant system in the gateways alone, coupled only through sensors that used several.
+Preconditioned conjugate gradients solve that, in the form of Chronopoulos and Gear (1989), which
+needs one pass per step.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetpulse.operators.joins import join_summary
+from fleetpulse.sources.scratch import materialize, materialize_measured
+
+
+class NotConverged(RuntimeError):
+    """The solver ran out of steps before it reached its tolerance."""
+
+
+def device_effects(pairs: DataFrame, tolerance: float, max_steps: int = 200) -> DataFrame:
+    """Minimise ``sum((value - sensor effect - gateway effect)^2) + sum(effect^2)``.
+
+    ``pairs`` has one row per ``(sensor, gateway_id)`` with a ``value``, and is read several times.
+    Returns ``(kind, device_id, pairs, effect)``, every effect within ``tolerance`` of the optimum.
+    """
+    sensors = pairs.groupBy("sensor").agg(F.count("*").alias("degree"), F.sum("value").alias("total"))
+    links = materialize(join_summary(pairs, sensors, "sensor")).withColumn("share", 1 / (F.col("degree") + 1))
+    system = links.groupBy("gateway_id").agg(
+        F.count("*").alias("pairs"),
+        (1 + F.sum(1 - F.col("share"))).alias("diagonal"),
+        F.sum(F.col("value") - F.col("total") * F.col("share")).alias("residual"),
+    )
+    gateways = _solve(system, links.where("degree > 1"), tolerance, max_steps)
+    sensor_effects = (
+        pairs.join(gateways.select("gateway_id", "effect"), "gateway_id")
+        .groupBy("sensor")
+        .agg(F.count("*").alias("pairs"), F.expr("sum(value - effect) / (count(*) + 1) AS effect"))
+    )
+    return gateways.selectExpr("'gateway' AS kind", "gateway_id AS device_id", "pairs", "effect").union(
+        sensor_effects.selectExpr("'sensor'", "sensor", "pairs", "effect")
+    )
+
+
+def _solve(system: DataFrame, shared_links: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
+    """Add each gateway's ``effect``. An "image" is a vector multiplied by the system's matrix."""
+    residual, correction, image = F.col("residual"), F.col("correction"), F.col("correction_image")
+    state = materialize(system).withColumns(
+        dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0))
+    )
+    last_progress = last_length = None
+    for _ in range(max_steps):
+        state, measured = materialize_measured(
+            _with_image(state.withColumn("correction", residual / F.col("diagonal")), shared_links),
+            worst=F.max(F.abs(residual)),
+            progress=F.sum(residual * correction),
+            curvature=F.sum(image * correction),
+        )
+        # Each diagonal entry exceeds the rest of its row by at least 1, so this bounds the error.
+        if (measured["worst"] or 0.0) <= tolerance:
+            return state
+        progress, curvature, inertia = measured["progress"], measured["curvature"], 0.0
+        if last_progress:
+            inertia = progress / last_progress
+            curvature -= inertia * progress / last_length
+        last_progress, last_length = progress, progress / curvature
+        direction = correction + inertia * F.col("direction")
+        direction_image = image + inertia * F.col("direction_image")
+        state = state.withColumns(
+            {
+                "direction": direction,
+                "direction_image": direction_image,
+                "effect": F.col("effect") + last_length * direction,
+                "residual": residual - last_length * direction_image,
+            }
+        )
+    raise NotConverged(f"the effects are not within {tolerance} after {max_steps} steps")
+
+
+def _with_image(state: DataFrame, shared_links: DataFrame) -> DataFrame:
+    """Multiply ``correction`` by the matrix, through the sensors and so without pairing gateways."""
+    pulls = (
+        shared_links.join(state.select("gateway_id", "correction"), "gateway_id")
+        .groupBy("sensor")
+        .agg(F.sum(F.col("correction") * F.col("share")).alias("pull"))
+    )
+    coupling = (
+        join_summary(shared_links, pulls, "sensor", "inner")
+        .groupBy("gateway_id")
+        .agg(F.sum("pull").alias("pull"), F.sum("share").alias("own_share"))
+    )
+    from_others = F.zeroifnull(F.col("pull") - F.col("own_share") * F.col("correction"))
+    return (
+        state.join(coupling, "gateway_id", "left")
+        .withColumn("correction_image", F.col("diagonal") * F.col("correction") - from_others)
+        .drop("pull", "own_share")
+    )

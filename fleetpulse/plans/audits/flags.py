@@ -1,0 +1,43 @@
+"""An audit of what sensors claim about their gateway."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetpulse.operators.gateways import is_online, registry
+from fleetpulse.operators.hierarchy import live_fleet
+from fleetpulse.operators.joins import join_summary
+from fleetpulse.operators.reports import TEXT_FIELDS, with_summary
+from fleetpulse.settings import DEFAULTS, Settings
+from fleetpulse.sources.schemas import HIERARCHY
+from fleetpulse.sources.snapshot import read_tables
+
+
+def gateway_flag_audit(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Live positions whose summary contradicts the registry about its gateway, one row per flag.
+
+    A summary says whether its gateway is at the sensor's facility and whether it is connected. The
+    report shows both as sent. Gateways that the registry lacks cannot be checked.
+    """
+    tables = read_tables(spark, source, *HIERARCHY, "endpoint_summaries", "gateways")
+    items = registry(tables["gateways"])
+    online = items.groupBy("gateway_id").agg(is_online(F.max("heartbeat_ms"), settings).alias("online"))
+    on_site = items.select("gateway_id", "facility_id").distinct().withColumn("on_site", F.lit(True))
+
+    def check(field: str, truth: str) -> Column:
+        claimed = F.when(F.col(field).isin("true", "false"), F.col(field) == "true")
+        return F.struct(
+            F.lit(TEXT_FIELDS[field]).alias("flag"),
+            claimed.alias("claimed"),
+            F.coalesce(truth, F.lit(False)).alias("registered"),
+        )
+
+    checks = F.array(check("gateway_on_facility", "on_site"), check("gateway_online", "online"))
+    fields = ("gateway_id", "gateway_on_facility", "gateway_online")
+    return (
+        with_summary(live_fleet(tables, settings), tables["endpoint_summaries"], *fields)
+        .transform(join_summary, online, "gateway_id", "inner")
+        .transform(join_summary, on_site, ["gateway_id", "facility_id"])
+        .select("position_id", "gateway_id", F.inline(checks))
+        .where("claimed <> registered")
+        .select("position_id", "flag", "gateway_id", "claimed")
+    )

@@ -11,7 +11,12 @@ _PACKAGE = Path(__file__).parent
 
 
 def expected_sql(result: str) -> str:
-    """The statement in ``<result>.sql``, with the shared views that it may use in front of it."""
+    """The statement in ``<result>.sql``, ready to run."""
     (statement,) = _PACKAGE.rglob(f"{result}.sql")
+    return with_shared_views(statement.read_text(encoding="utf-8"))
+
+
+def with_shared_views(statement: str) -> str:
+    """Put the views of ``shared_views.sql`` in front of a statement that may use them."""
     views = (_PACKAGE / "operators" / "shared_views.sql").read_text(encoding="utf-8")
-    return f"WITH\n{views}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"WITH\n{views}SELECT * FROM (\n{statement})"

@@ -1,38 +1,71 @@
 """Strict reading of the JSON documents that sensors and the web application store as text."""
 
 import re
+from collections.abc import Callable, Collection, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PLAIN_VALUE = r':(?<=\w":) ?(?:(?<open>")[\w .-]*+(?<close>")|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}]))'
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
 
-def parse_object(document: Column, schema: str) -> Column:
-    """Parse one JSON object as ``schema``, a struct or map type. Anything else gives null."""
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def parse_object(
+    document: Column, schema: str, use: Callable[[Column], Column] = lambda parsed: parsed
+) -> Column:
+    """Parse one JSON object as ``schema``, a struct or map type, and ``use`` it. Else null."""
     # from_json stops after the first value. Inside brackets, trailing text is an error.
     values = F.from_json(F.concat(F.lit("["), document, F.lit("]")), f"array<{schema}>", _STRICT)
-    return F.transform(F.array(values), lambda parsed: F.when(F.size(parsed) == 1, F.get(parsed, 0)))[0]
+    return let(values, lambda found: F.when(F.size(found) == 1, use(found[0])))
+
+
+def parse_fields(document: Column, keys: Iterable[str], verbatim: Collection[str] = ()) -> Column:
+    """A struct of the named top-level members as text; null unless ``document`` is an object.
+
+    The parser prints bare decimal numbers anew, so hardware ``1.30`` would pass for ``1.3``. The
+    few documents in which that may have hit a ``verbatim`` key are read again with it in quotes.
+    """
+    schema = "struct<" + ", ".join(f"`{key}`: string" for key in dict.fromkeys(keys)) + ">"
+    if not verbatim:
+        return parse_object(document, schema)
+    names = "|".join(map(re.escape, verbatim))
+    quoted = F.regexp_replace(document, rf'("(?:{names})"\s*:\s*)(-?[0-9][-+.0-9eE]*)', '$1"$2"')
+
+    def maybe_reprinted(text: Column, key: str) -> Column:
+        # Digits and the minus sign sort before the colon, so most texts fail the first, cheapest test.
+        like_a_double = (text < ":") & (text.contains(".") | text.endswith('Infinity"'))
+        return like_a_double & ~(document.contains(f'{key}": "') | document.contains(f'{key}":"'))
+
+    def as_written(fields: Column) -> Column:
+        texts = {key: fields[key] for key in verbatim}
+        doubts = {key: maybe_reprinted(text, key) for key, text in texts.items()}
+
+        def restore(reread: Column) -> Column:
+            restored = fields
+            for key, doubt in doubts.items():
+                restored = restored.withField(key, F.when(doubt, reread[key]).otherwise(texts[key]))
+            return restored
 
+        return F.when(reduce(or_, doubts.values()), let(F.from_json(quoted, schema), restore)).otherwise(fields)
 
-def parse_fields(document: Column, *keys: str) -> Column:
-    """A struct of the named top-level members as text; null unless ``document`` is an object."""
-    return parse_object(document, "struct<" + ", ".join(f"`{key}`: string" for key in keys) + ">")
+    return parse_object(document, schema, as_written)
 
 
-def as_written(parsed: Column, document: Column, key: str) -> Column:
-    """Restore the spelling of a member that was sent as a bare decimal number.
+def skeleton(document: Column) -> Column:
+    """A document with its plain values blanked, so that reports of one shape become equal.
 
-    The parser prints such numbers anew, so hardware ``1.30`` would pass for ``1.3``. The few
-    documents that may be affected are read again with the number in quotes.
+    Keys and types stay, and so does any damage: a quote after a word character can only close a
+    string, so in a sound document every match is a whole value.
     """
-    quoted = F.regexp_replace(document, rf'("{re.escape(key)}"\s*:\s*)(-?[0-9][-+.0-9eE]*)', '$1"$2"')
-    maybe_reprinted = parsed.contains(".") | parsed.endswith('Infinity"')
-    sent_as_string = document.contains(f'"{key}": "') | document.contains(f'"{key}":"')
-    return F.when(maybe_reprinted & ~sent_as_string, F.from_json(quoted, f"`{key}` string")[key]).otherwise(
-        parsed
-    )
+    return F.regexp_replace(document, _PLAIN_VALUE, ":${open}0${close}")
 
 
 def member_types(document: Column) -> Column:
@@ -63,7 +96,7 @@ def member_types(document: Column) -> Column:
         )
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), found).otherwise(last)
 
-    return F.transform(F.array(F.transform(F.map_entries(members), typed)), last_of_each_key)[0]
+    return let(F.transform(F.map_entries(members), typed), last_of_each_key)
 
 
 def measures(details: Column) -> Column:
@@ -73,4 +106,4 @@ def measures(details: Column) -> Column:
 
 def first_measure(details: Column) -> Column:
     """The ``label`` and ``unit`` of a position's first measure, which says what it is for."""
-    return parse_fields(F.get(measures(details), 0), "label", "unit")
+    return parse_fields(F.get(measures(details), 0), ["label", "unit"])

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.sources.scratch import materialize
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -20,17 +22,14 @@ def join_summary(
     return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
-def join_all(
-    rows: DataFrame, details: DataFrame, on: str, matched_keys: DataFrame | None = None
-) -> DataFrame:
+def join_all(rows: DataFrame, details: DataFrame, on: str) -> DataFrame:
     """Left-join ``rows`` to all their ``details`` by a non-null key that may be hot on either side.
 
     Adaptive execution cannot split the optional side of an outer join. So keys without details
-    get one row of nulls, and the join is an inner one. ``matched_keys`` may stand in for
-    ``details`` where only its keys are needed, if they can be had more cheaply.
+    get one row of nulls, and the join is an inner one.
     """
-    matched = (details if matched_keys is None else matched_keys).select(on).distinct()
-    unmatched = rows.select(on).distinct().join(matched, on, "left_anti")
+    details = materialize(details)
+    unmatched = rows.select(on).distinct().join(details.select(on).distinct(), on, "left_anti")
     return rows.join(details.unionByName(unmatched, allowMissingColumns=True), on)
 
 

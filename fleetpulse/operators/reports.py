@@ -6,7 +6,7 @@ Parsing dominates the cost of every job on it, so callers name the fields they n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.documents import as_written, parse_fields
+from fleetpulse.functions.documents import parse_fields
 from fleetpulse.functions.numbers import read_integer, read_number, round_half_even, truncating_div
 from fleetpulse.functions.text import firmware_name, has_letter
 from fleetpulse.functions.times import local_minute, minute_of_millis, read_millis
@@ -65,31 +65,17 @@ DISPLAY_PLACES = {"initial_voltage": 2, "voltage": 2, "consumption": 3, "tempera
 IS_DAILY = "report_type = 'DAILY' AND sensor IS NOT NULL"
 
 
-def with_parsed(reports: DataFrame, *keys: str) -> DataFrame:
-    """Add ``parsed``, a struct of the given JSON keys as text; null for an unreadable report."""
-    # Spark copies a projected expression into each filter that uses it, which would parse the
-    # document again every time. Filters do not pass through a generator.
-    parsed = parse_fields(F.col("report"), *dict.fromkeys(keys))
-    return reports.withColumn("parsed", F.explode(F.array(parsed)))
-
-
-def field_text(key: str) -> Column:
-    """A member of ``parsed`` exactly as the sensor wrote it."""
-    return as_written(F.col("parsed")[key], F.col("report"), key)
-
-
 def with_fields(reports: DataFrame, *names: str) -> DataFrame:
     """Add the named fields of ``report`` as columns, numbers unrounded."""
-    keys, columns = [], {}
-    for name in names:
-        if name in TEXT_FIELDS:
-            key = TEXT_FIELDS[name]
-            columns[name] = field_text(key)
-        else:
-            key, read = _READERS[name]
-            columns[name] = read(F.col("parsed")[key])
-        keys.append(key)
-    return with_parsed(reports, *keys).withColumns(columns).drop("parsed")
+    texts = {name: TEXT_FIELDS[name] for name in names if name in TEXT_FIELDS}
+    typed = {name: _READERS[name] for name in names if name not in texts}
+    keys = [*texts.values(), *(key for key, _ in typed.values())]
+    columns = {name: F.col(f"parsed.{key}") for name, key in texts.items()}
+    columns |= {name: read(F.col(f"parsed.{key}")) for name, (key, read) in typed.items()}
+    # Spark copies a projected expression into each filter that uses it, which would parse the
+    # document again every time. Filters do not pass through a generator.
+    parsed = F.explode(F.array(parse_fields(F.col("report"), keys, verbatim=texts.values())))
+    return reports.withColumn("parsed", parsed).withColumns(columns).drop("parsed")
 
 
 def timed_daily(reports: DataFrame, field: str) -> DataFrame:

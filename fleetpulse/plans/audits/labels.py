@@ -16,10 +16,11 @@ def measure_label_catalog(spark: SparkSession, source: str, settings: Settings =
     Frequent labels of type "other" call for a new keyword. Labels with many uses but few first uses
     are hidden in the report, which classifies a position by its first measure alone.
     """
+    measure = parse_fields(F.col("measure"), ["label"], verbatim=["label"])
     return (
         adapter_positions(read_tables(spark, source, "positions", "lookups"))
         .select("position_id", F.posexplode(measures(F.col("details"))).alias("place", "measure"))
-        .select("position_id", "place", F.inline(F.array(parse_fields(F.col("measure"), "label"))))
+        .select("position_id", "place", F.inline(F.array(measure)))
         .where("label IS NOT NULL")
         .groupBy("label")
         .agg(

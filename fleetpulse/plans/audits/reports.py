@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.documents import member_types
-from fleetpulse.operators.reports import TYPED_FIELDS, field_text, with_parsed
+from fleetpulse.functions.documents import let, member_types, parse_fields, skeleton
+from fleetpulse.operators.reports import TYPED_FIELDS
 from fleetpulse.sources.scratch import materialize, output_folder
 from fleetpulse.sources.snapshot import read_table
 from fleetpulse.sources.stored import VersionedFolder
@@ -22,8 +22,11 @@ def summary_validation(spark: SparkSession, source: str, output: str | None = No
     no sensor id, type or time, or a field that is there but cannot be read. Both tables keep the raw
     text and are written in one pass and one commit.
     """
-    judged = with_faults(read_table(spark, source, "endpoint_summaries").distinct()).withColumn(
-        "outcome", F.when(F.size("faults") == 0, "accepted").otherwise("quarantined")
+    judged = (
+        read_table(spark, source, "endpoint_summaries")
+        .distinct()
+        .withColumn("faults", report_faults(F.col("report"), F.col("reported_at")))
+        .withColumn("outcome", F.when(F.size("faults") == 0, "accepted").otherwise("quarantined"))
     )
     with validated_reports(spark, output_folder(spark, output)).new_version() as version:
         judged.write.partitionBy("outcome").parquet(version.path)
@@ -31,25 +34,25 @@ def summary_validation(spark: SparkSession, source: str, output: str | None = No
     return stored.where("outcome = 'quarantined'").select("summary_id", F.inline("faults"))
 
 
-def with_faults(reports: DataFrame) -> DataFrame:
-    """Add ``faults``, an array of ``(fault, bad_value)`` that is empty for a sound report."""
+def report_faults(report: Column, reported_at: Column) -> Column:
+    """An array of ``(fault, bad_value)`` that is empty for a sound report."""
+    readers = dict(TYPED_FIELDS.values())
 
     def fault(name: str, bad_value: Column | None = None) -> Column:
         return F.struct(F.lit(name).alias("fault"), F.lit(bad_value).cast("string").alias("bad_value"))
 
-    parsed = F.col("parsed")
-    readers = dict(TYPED_FIELDS.values())
-    found = F.array(
-        F.when(parsed["id"].isNull(), fault("no_id")),
-        F.when(parsed["type"].isNull(), fault("no_type")),
-        F.when(F.col("reported_at").isNull(), fault("no_time")),
-        *(
-            F.when(parsed[key].isNotNull() & read(parsed[key]).isNull(), fault(key, field_text(key)))
-            for key, read in readers.items()
-        ),
-    )
-    faults = F.when(parsed.isNull(), F.array(fault("unreadable"))).otherwise(F.array_compact(found))
-    return with_parsed(reports, "id", "type", *readers).withColumn("faults", faults).drop("parsed")
+    def faults(parsed: Column) -> Column:
+        found = [
+            F.when(parsed["id"].isNull(), fault("no_id")),
+            F.when(parsed["type"].isNull(), fault("no_type")),
+            F.when(reported_at.isNull(), fault("no_time")),
+        ]
+        for key, read in readers.items():
+            unreadable = parsed[key].isNotNull() & read(parsed[key]).isNull()
+            found.append(F.when(unreadable, fault(key, parse_fields(report, [key], verbatim=[key])[key])))
+        return F.array_compact(F.when(parsed.isNull(), F.array(fault("unreadable"))).otherwise(F.array(found)))
+
+    return let(parse_fields(report, ["id", "type", *readers]), faults)
 
 
 def summary_field_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -62,13 +65,15 @@ def summary_field_profile(spark: SparkSession, source: str) -> DataFrame:
     # Reports come in few shapes, so those are counted before they are taken apart.
     shapes = materialize(
         read_table(spark, source, "endpoint_summaries")
+        .withColumn("report", skeleton(F.col("report")))
         .distinct()
-        .groupBy(member_types(F.col("report")).alias("members"))
+        .groupBy("report")
         .agg(
             F.count("*").alias("reports"),
             F.min("reported_at").alias("first_seen"),
             F.max("reported_at").alias("last_seen"),
         )
+        .withColumn("members", member_types(F.col("report")))
     ).where("members IS NOT NULL")
     share = F.col("reports") / shapes.agg(F.sum("reports")).scalar()
     return (

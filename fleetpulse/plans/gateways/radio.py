@@ -5,17 +5,13 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.numbers import read_number
 from fleetpulse.operators.components import connected_components
-from fleetpulse.operators.effects import device_effects
 from fleetpulse.operators.joins import join_summary
 from fleetpulse.operators.percentiles import percentile, ranked_values
-from fleetpulse.operators.reports import IS_DAILY, latest_daily, sensor_sequences, with_fields
+from fleetpulse.operators.reports import latest_daily, sensor_sequences, with_fields
 from fleetpulse.settings import DAY, MINUTE
-from fleetpulse.sources.scratch import materialize, materialize_measured
+from fleetpulse.sources.scratch import materialize
 from fleetpulse.sources.snapshot import read_table
 
-# No solver gets closer to the optimum, relative to the largest value, in double precision.
-_RELATIVE_PRECISION = 1e-13
-
 
 def gateway_load(spark: SparkSession, source: str) -> DataFrame:
     """The sensors and daily acquisitions that each gateway carries now, and how well it hears them.
@@ -98,28 +94,3 @@ def radio_zones(spark: SparkSession, source: str) -> DataFrame:
         F.sum("sensors").alias("zone_sensors"),
     )
     return join_summary(gateways, zones, "component").drop("component", "sensors")
-
-
-def signal_effects(spark: SparkSession, source: str, tolerance: float = 1e-6) -> DataFrame:
-    """Split radio signal into each sensor's part and each gateway's, to tell which device to move.
-
-    ``adjusted_rssi`` is the signal, to within ``tolerance`` dBm, that a device would have with an
-    average partner. Devices seen in few pairs are drawn toward the fleet's mean.
-    """
-    reports = read_table(spark, source, "endpoint_summaries")
-    pairs, measured = materialize_measured(
-        with_fields(reports, "sensor", "report_type", "gateway_id", "dbm")
-        .where(f"{IS_DAILY} AND gateway_id IS NOT NULL AND dbm IS NOT NULL")
-        .select("summary_id", "sensor", "gateway_id", "dbm")
-        .distinct()
-        .groupBy("sensor", "gateway_id")
-        .agg(F.avg("dbm").alias("dbm")),
-        mean=F.avg("dbm"),
-        weakest=F.min("dbm"),
-    )
-    # Scaling keeps the solver's sums of squares finite when a sensor sends an absurd value.
-    mean, scale = measured["mean"] or 0.0, -(measured["weakest"] or -1.0)
-    effects = device_effects(
-        pairs.withColumn("value", (F.col("dbm") - mean) / scale), max(tolerance / scale, _RELATIVE_PRECISION)
-    )
-    return effects.withColumn("adjusted_rssi", mean + scale * F.col("effect")).drop("effect")

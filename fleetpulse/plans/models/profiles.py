@@ -21,13 +21,16 @@ _SINGULAR = 1e-12
 
 def sensor_profile_clusters(spark: SparkSession, source: str, profiles: int = 5, seed: int = 1) -> DataFrame:
     """Group sensors into operating profiles by k-means on temperature, battery drain and signal."""
-    sensors, count = standardized_summaries(read_table(spark, source, "endpoint_summaries"), PROFILE_READINGS)
-    if count:
+    sensors, _ = standardized_summaries(read_table(spark, source, "endpoint_summaries"), PROFILE_READINGS)
+    some_points = sorted(row.scores for row in sensors.select("scores").distinct().take(profiles + 1))
+    if len(some_points) > profiles:
         points = sensors.withColumn("features", array_to_vector(F.col("scores")))
         means = KMeans(k=profiles, predictionCol="cluster", seed=seed, maxIter=40, tol=0.01)
         sensors = means.fit(points).transform(points)
     else:
-        sensors = sensors.withColumn("cluster", F.lit(0))
+        # With no more points than profiles, each point is one.
+        own = F.array_position(F.lit(some_points).cast("array<array<double>>"), F.col("scores")) - 1
+        sensors = sensors.withColumn("cluster", own.cast("int"))
     return sensors.selectExpr("sensor", "temperature", "consumption", "dbm AS rssi", "cluster")
 
 

@@ -56,12 +56,11 @@ def sensor_inventory(spark: SparkSession, source: str, settings: Settings = DEFA
     A position that has none appears once, with the report's stand-ins for its readings.
     """
     tables = read_tables(spark, source, *INVENTORY_TABLES)
-    reports = tables["endpoint_summaries"]
-    daily = with_fields(reports, "sensor", "report_type", *READING_FIELDS).where(IS_DAILY)
-    reporting = with_fields(reports, "sensor", "report_type").where(IS_DAILY)
+    reports = with_fields(tables["endpoint_summaries"], "sensor", "report_type", *READING_FIELDS)
+    daily = reports.where(IS_DAILY).select("sensor", "summary_id", *READING_FIELDS)
     columns = [name for name in REPORT_COLUMNS if name not in (*PROBLEM_SLOTS, "link")]
     return (
-        join_all(described_fleet(tables, settings), daily, "sensor", matched_keys=reporting)
+        join_all(described_fleet(tables, settings), daily, "sensor")
         .transform(with_readings_and_version, settings)
         .transform(with_rounding)
         .select(*columns, "summary_id")

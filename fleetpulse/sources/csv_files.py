@@ -10,6 +10,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this makes the writer drop NUL characters from values that hold a quote.
+    "charToEscapeQuoteEscaping": '"',
     # Naming the separator keeps line breaks inside values from being normalised.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,

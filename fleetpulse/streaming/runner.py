@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.sources.schemas import source_schema
-from fleetpulse.sources.scratch import scratch_space
+from fleetpulse.sources.scratch import materialize, scratch_space
 from fleetpulse.sources.snapshot import table_path
 
 

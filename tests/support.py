@@ -1,5 +1,6 @@
 """Helpers for building small snapshots and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetpulse.settings import DEFAULTS, MINUTE
 from fleetpulse.sources.schemas import SOURCE_SCHEMAS, source_schema
 
 
@@ -34,6 +36,33 @@ def write_snapshot(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def one_sensor(report: Mapping | None = None, **position: object) -> dict[str, list[dict]]:
+    """The tables of a healthy fleet with one position, and a daily report if its fields are given."""
+    as_of = DEFAULTS.as_of
+    healthy = {"position_id": 1, "board_id": 1, "visible": True, "last_acquisition_date": as_of}
+    summary = json.dumps({"id": "S1", "type": "DAILY", **(report or {})})
+    return {
+        "companies": [{"company_id": 1, "skip_metrics": False}],
+        "facilities": [{"facility_id": 1, "tenant_id": 1}],
+        "assets": [{"asset_id": 1, "facility_id": 1}],
+        "boards": [{"board_id": 1, "asset_id": 1, "activator_id": "S1"}],
+        "positions": [{**healthy, **position}],
+        "endpoint_summaries": [{"summary_id": 1, "reported_at": as_of, "report": summary}] if report else [],
+    }
+
+
+def daily_reports(fields: Iterable[Mapping]) -> list[dict]:
+    """Rows of the report table with the given JSON fields, a minute apart."""
+    return [
+        {
+            "summary_id": number,
+            "reported_at": DEFAULTS.as_of + number * MINUTE,
+            "report": json.dumps({"type": "DAILY", **report}),
+        }
+        for number, report in enumerate(fields)
+    ]
+
+
 def run_sql(source: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over a snapshot's tables."""
     with duckdb.connect() as database:

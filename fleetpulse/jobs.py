@@ -1,6 +1,6 @@
 """The jobs that the command line offers."""
 
-from fleetpulse.plans.audits.flags import gateway_flag_audit
+from fleetpulse.plans.audits.gateways import gateway_flag_audit, heartbeat_feed_quality, misplaced_gateways
 from fleetpulse.plans.audits.labels import measure_label_catalog
 from fleetpulse.plans.audits.links import broken_link_audit, position_exclusion_audit
 from fleetpulse.plans.audits.reports import summary_field_profile, summary_validation
@@ -32,7 +32,12 @@ from fleetpulse.plans.gateways.attribution import (
 )
 from fleetpulse.plans.gateways.effects import signal_effects
 from fleetpulse.plans.gateways.impact import gateway_outage_impact, gateway_repair_order
-from fleetpulse.plans.gateways.radio import gateway_handovers, gateway_load, radio_zones
+from fleetpulse.plans.gateways.radio import (
+    gateway_failure_exposure,
+    gateway_handovers,
+    gateway_load,
+    radio_zones,
+)
 from fleetpulse.plans.gateways.status import (
     facility_gateway_coverage,
     facility_outage_lists,
@@ -48,7 +53,7 @@ from fleetpulse.plans.models.labels import measure_label_model
 from fleetpulse.plans.models.profiles import reading_outliers, sensor_profile_clusters
 from fleetpulse.plans.models.silence import silence_risk_model
 from fleetpulse.plans.report.health import fleet_health_report, sensor_inventory
-from fleetpulse.plans.report.maintenance import maintenance_actions
+from fleetpulse.plans.report.maintenance import facility_work_orders, maintenance_actions
 from fleetpulse.plans.report.publish import bi_extract, refresh_fleet_report
 from fleetpulse.plans.report.rules import fleet_report_with_rules, problem_stack
 from fleetpulse.plans.report.views import (
@@ -60,7 +65,7 @@ from fleetpulse.plans.report.views import (
     summary_readings,
 )
 from fleetpulse.plans.telemetry.activity import approx_active_sensors, chatty_sensors, reporting_gaps
-from fleetpulse.plans.telemetry.firmware import firmware_adoption, firmware_history
+from fleetpulse.plans.telemetry.firmware import firmware_adoption, firmware_drain_change, firmware_history
 from fleetpulse.plans.telemetry.readings import approx_reading_quantiles, signal_trend, temperature_spikes
 from fleetpulse.streaming.gateways import stream_gateway_sessions, stream_gateway_status
 from fleetpulse.streaming.ingest import stream_summary_ingest
@@ -75,6 +80,7 @@ JOBS_BY_SUBJECT = {
         fleet_health_report,
         sensor_inventory,
         maintenance_actions,
+        facility_work_orders,
         bi_extract,
         refresh_fleet_report,
         problem_stack,
@@ -94,6 +100,8 @@ JOBS_BY_SUBJECT = {
     ),
     "Audits": (
         gateway_flag_audit,
+        misplaced_gateways,
+        heartbeat_feed_quality,
         measure_label_catalog,
         position_exclusion_audit,
         broken_link_audit,
@@ -126,6 +134,7 @@ JOBS_BY_SUBJECT = {
         gateway_load,
         gateway_handovers,
         radio_zones,
+        gateway_failure_exposure,
         gateway_status,
         gateway_outages,
         facility_outage_lists,
@@ -139,6 +148,7 @@ JOBS_BY_SUBJECT = {
         chatty_sensors,
         firmware_history,
         firmware_adoption,
+        firmware_drain_change,
         temperature_spikes,
         signal_trend,
         approx_reading_quantiles,

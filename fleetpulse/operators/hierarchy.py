@@ -92,8 +92,13 @@ def with_connectivity(fleet: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def with_sensor_type(fleet: DataFrame, lookups: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``sensor_type``: the catalogue name, refined for bus adapters and the product variant."""
+def typed_fleet(tables: Tables, settings: Settings) -> DataFrame:
+    """The :func:`live_fleet` with each position's ``sensor_type``.
+
+    That is its catalogue name, except that a bus adapter is named for what its ``measure_label``
+    says it measures, and that one pairing of board and sensor is a product of its own.
+    """
+    lookups = tables["lookups"]
     sensor_types = catalogue(lookups, "sys_sensor_type", "catalogue_type").withColumn(
         "variant_sensor", F.col("sys_sensor_type_id") == classification.VARIANT_SENSOR_TYPE_ID
     )
@@ -101,18 +106,22 @@ def with_sensor_type(fleet: DataFrame, lookups: DataFrame, settings: Settings) -
         "sys_board_type_id",
         (F.col("sys_board_type_id") == classification.VARIANT_BOARD_TYPE_ID).alias("variant_board"),
     )
-    measured = classification.measure_type(F.col("measure_label"), settings.labels)
     is_adapter = F.col("catalogue_type") == classification.MODBUS_TYPE
+    # Taking the label first keeps the JSON details out of the hierarchy's shuffles.
+    positions = (
+        tables["positions"]
+        .join(sensor_types, "sys_sensor_type_id", "left")
+        .withColumn("measure_label", F.when(is_adapter, first_measure(F.col("details"))["label"]))
+    )
+    sensor_type = (
+        F.when(F.col("variant_sensor") & F.col("variant_board"), settings.labels.variant_type)
+        .when(is_adapter, classification.measure_type(F.col("measure_label"), settings.labels))
+        .otherwise(F.col("catalogue_type"))
+    )
     return (
-        fleet.join(sensor_types, "sys_sensor_type_id", "left")
+        live_fleet({**tables, "positions": positions}, settings)
         .join(board_types, "sys_board_type_id", "left")
-        .withColumn("measure_label", F.when(is_adapter, first_measure(F.col("details"))["label"]))
-        .withColumn(
-            "sensor_type",
-            F.when(F.col("variant_sensor") & F.col("variant_board"), settings.labels.variant_type)
-            .when(is_adapter, measured)
-            .otherwise(F.col("catalogue_type")),
-        )
+        .withColumn("sensor_type", sensor_type)
     )
 
 

@@ -64,6 +64,10 @@ DISPLAY_PLACES = {"initial_voltage": 2, "voltage": 2, "consumption": 3, "tempera
 
 IS_DAILY = "report_type = 'DAILY' AND sensor IS NOT NULL"
 
+# A few fields are far less to shuffle than the raw text. Many are about as much once compressed,
+# and then it is cheaper to extract them from the surviving reports only.
+_FEW_FIELDS = 6
+
 
 def with_fields(reports: DataFrame, *names: str) -> DataFrame:
     """Add the named fields of ``report`` as columns, numbers unrounded."""
@@ -106,18 +110,17 @@ def latest_daily(reports: DataFrame, *fields: str) -> DataFrame:
     """Each sensor's summary: the daily report that arrived last, with the named fields.
 
     Each task passes on one report per sensor, so a flooding sensor costs no more than another.
-    Only the winners are parsed in full. This works on a stream as well.
+    This works on a stream as well.
     """
-    newest = F.max_by(F.struct("summary_id", "reported_at", "report"), "summary_id")
-    return (
-        with_fields(reports, "sensor", "report_type")
-        .where(IS_DAILY)
-        .groupBy("sensor")
-        .agg(newest.alias("newest"))
-        .select("sensor", "newest.*")
-        .transform(with_fields, *fields)
-        .drop("report")
-    )
+
+    def newest(daily: DataFrame, *carried: str) -> DataFrame:
+        report = F.max_by(F.struct("summary_id", "reported_at", *carried), "summary_id")
+        return daily.where(IS_DAILY).groupBy("sensor").agg(report.alias("last")).select("sensor", "last.*")
+
+    if len(fields) <= _FEW_FIELDS:
+        return newest(with_fields(reports, "sensor", "report_type", *fields), *fields)
+    winners = newest(with_fields(reports, "sensor", "report_type"), "report")
+    return with_fields(winners, *fields).drop("report")
 
 
 def with_summary(fleet: DataFrame, reports: DataFrame, *fields: str) -> DataFrame:

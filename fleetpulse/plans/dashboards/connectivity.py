@@ -9,7 +9,7 @@ from fleetpulse.operators import hierarchy
 from fleetpulse.operators.joins import with_name
 from fleetpulse.operators.outages import diagnosed_fleet
 from fleetpulse.operators.tickets import undeleted
-from fleetpulse.plans.report.views import with_model
+from fleetpulse.plans.report.views import versioned_fleet
 from fleetpulse.settings import DAY, DEFAULTS, EPOCH, MINUTE, Settings
 from fleetpulse.sources.schemas import HIERARCHY
 from fleetpulse.sources.snapshot import read_tables
@@ -77,9 +77,8 @@ def sensor_model_cube(spark: SparkSession, source: str, settings: Settings = DEF
     tables = read_tables(spark, source, *HIERARCHY, "app_users", "lookups", "endpoint_summaries")
     filters = ("sensor_type", "version", "deployed_by")
     return (
-        hierarchy.live_fleet(tables, settings)
+        versioned_fleet(tables, settings)
         .transform(hierarchy.with_installer, tables["app_users"], settings)
-        .transform(with_model, tables, settings)
         # The cube copies each row eight times, so it gets one per company rather than per position.
         .groupBy(*filters, "company_id")
         .agg(F.count("*").alias("positions"), F.count_if("silent").alias("silent"))

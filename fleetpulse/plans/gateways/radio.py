@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.numbers import read_number
 from fleetpulse.operators.components import connected_components
+from fleetpulse.operators.gateways import is_online, registry
+from fleetpulse.operators.hierarchy import live_fleet
 from fleetpulse.operators.joins import join_summary
 from fleetpulse.operators.percentiles import percentile, ranked_values
 from fleetpulse.operators.reports import latest_daily, sensor_sequences, with_fields
-from fleetpulse.settings import DAY, MINUTE
+from fleetpulse.settings import DAY, DEFAULTS, MINUTE, Settings
+from fleetpulse.sources.schemas import HIERARCHY
 from fleetpulse.sources.scratch import materialize
-from fleetpulse.sources.snapshot import read_table
+from fleetpulse.sources.snapshot import read_table, read_tables
 
 
 def gateway_load(spark: SparkSession, source: str) -> DataFrame:
@@ -71,12 +74,7 @@ def radio_zones(spark: SparkSession, source: str) -> DataFrame:
 
     A gateway that is alone in its zone has no proven fallback.
     """
-    heard = materialize(
-        with_fields(read_table(spark, source, "endpoint_summaries"), "sensor", "gateway_id")
-        .select("sensor", "gateway_id")
-        .dropna()
-        .distinct()
-    )
+    heard = materialize(_radio_links(read_table(spark, source, "endpoint_summaries")))
     # Linking a sensor's gateways to just one of them connects the same zones as all pairs would.
     homes = heard.groupBy("sensor").agg(F.min("gateway_id").alias("home"))
     links = materialize(join_summary(heard, homes, "sensor").groupBy("gateway_id", "home").count())
@@ -94,3 +92,34 @@ def radio_zones(spark: SparkSession, source: str) -> DataFrame:
         F.sum("sensors").alias("zone_sensors"),
     )
     return join_summary(gateways, zones, "component").drop("component", "sensors")
+
+
+def gateway_failure_exposure(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What the loss of each online gateway would cost, to decide where a spare is worth fitting.
+
+    ``reachable`` counts the connected positions whose sensor has reported through the gateway, and
+    ``stranded`` those of them that have used no other gateway which is online.
+    """
+    tables = read_tables(spark, source, *HIERARCHY, "endpoint_summaries", "gateways")
+    online = registry(tables["gateways"]).where(is_online(F.col("heartbeat_ms"), settings))
+    usable = materialize(
+        _radio_links(tables["endpoint_summaries"]).transform(
+            join_summary, online.select("gateway_id").distinct(), "gateway_id", "left_semi"
+        )
+    )
+    positions = live_fleet(tables, settings).where("NOT silent").groupBy("sensor").count()
+    sensors = usable.groupBy("sensor").agg(F.count("*").alias("routes")).join(positions, "sensor")
+    return (
+        join_summary(usable, sensors, "sensor", "inner")
+        .groupBy("gateway_id")
+        .agg(
+            F.sum("count").alias("reachable"),
+            F.sum(F.when(F.col("routes") == 1, F.col("count")).otherwise(0)).alias("stranded"),
+        )
+        .withColumn("stranded_share", F.col("stranded") / F.col("reachable"))
+    )
+
+
+def _radio_links(reports: DataFrame) -> DataFrame:
+    """The distinct ``(sensor, gateway_id)`` of reports of any type."""
+    return with_fields(reports, "sensor", "gateway_id").select("sensor", "gateway_id").dropna().distinct()

@@ -60,8 +60,8 @@ def sensor_inventory(spark: SparkSession, source: str, settings: Settings = DEFA
     daily = reports.where(IS_DAILY).select("sensor", "summary_id", *READING_FIELDS)
     columns = [name for name in REPORT_COLUMNS if name not in (*PROBLEM_SLOTS, "link")]
     return (
-        join_all(described_fleet(tables, settings), daily, "sensor")
-        .transform(with_readings_and_version, settings)
+        join_all(_installed_fleet(tables, settings), daily, "sensor")
+        .transform(_for_display, tables["lookups"], settings)
         .transform(with_rounding)
         .select(*columns, "summary_id")
     )
@@ -89,10 +89,10 @@ def assess_fleet(
     of the asset's oldest aged fault, or null.
     """
     fleet = (
-        described_fleet(tables, settings)
+        _installed_fleet(tables, settings)
         .transform(with_explained, registry_outages(tables, settings), settings)
         .transform(with_summary, tables["endpoint_summaries"], *READING_FIELDS)
-        .transform(with_readings_and_version, settings)
+        .transform(_for_display, tables["lookups"], settings)
     )
     if "occurrences" in tables:
         oldest = F.min("created_local").alias("aged_fault_since")
@@ -106,20 +106,24 @@ def assess_fleet(
     )
 
 
-def described_fleet(tables: Tables, settings: Settings) -> DataFrame:
-    """The live fleet with all that the report says about it without looking at a sensor's reports."""
+def with_readings_and_version(positions: DataFrame, settings: Settings) -> DataFrame:
+    """Derive all that depends on the report attached to each position, still unrounded."""
+    version = sensor_version(F.col("sensor_type"), F.col("hardware"), F.col("firmware"), settings.labels)
+    return with_readings(positions, settings).withColumn("version", version)
+
+
+def _installed_fleet(tables: Tables, settings: Settings) -> DataFrame:
+    """The live fleet with each position's sensor type, portfolio and installer."""
     # Notes can be long, so they are tidied once per company rather than once per position.
     companies = hierarchy.with_portfolio(tables["companies"], settings)
+    fleet = hierarchy.typed_fleet({**tables, "companies": companies}, settings)
+    return hierarchy.with_installer(fleet, hierarchy.users_with_representative(tables), settings)
+
+
+def _for_display(fleet: DataFrame, lookups: DataFrame, settings: Settings) -> DataFrame:
+    """Add the names, labels and links that widen the rows, so best after the last shuffle."""
     return (
-        hierarchy.live_fleet({**tables, "companies": companies}, settings)
-        .transform(hierarchy.with_sensor_type, tables["lookups"], settings)
-        .transform(hierarchy.with_installer, hierarchy.users_with_representative(tables), settings)
-        .transform(hierarchy.with_placement, tables["lookups"], settings)
+        hierarchy.with_placement(fleet, lookups, settings)
         .transform(hierarchy.with_connectivity, settings)
+        .transform(with_readings_and_version, settings)
     )
-
-
-def with_readings_and_version(positions: DataFrame, settings: Settings) -> DataFrame:
-    """Derive all that depends on the report attached to each position, still unrounded."""
-    version = sensor_version(F.col("sensor_type"), F.col("hardware"), F.col("firmware"), settings.labels)
-    return with_readings(positions, settings).withColumn("version", version)

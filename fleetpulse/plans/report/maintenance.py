@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.times import to_millis
@@ -98,6 +98,21 @@ def maintenance_actions(
     )
 
 
+def facility_work_orders(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Bundle the recommended actions into one work order per facility and kind of work.
+
+    ``step`` is the order in which a crew should take a facility's work, most urgent first.
+    """
+    most_urgent_first = Window.partitionBy("facility_id").orderBy("priority", "cause")
+    return (
+        maintenance_actions(spark, source, settings)
+        .groupBy("facility_id", "priority", "cause", "action", "site_visit")
+        .agg(F.count("*").alias("positions"), F.count_distinct("asset_id").alias("assets"))
+        .withColumn("step", F.count("action").over(most_urgent_first).cast("int"))
+        .where("step > 0")
+    )
+
+
 def with_action(report: DataFrame, actions: Mapping[str, Action]) -> DataFrame:
     """Add ``priority``, ``cause``, ``action`` and ``site_visit`` to rows with problem slots."""
     offers = (

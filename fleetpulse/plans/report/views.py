@@ -47,9 +47,7 @@ def sensor_connectivity(spark: SparkSession, source: str, settings: Settings = D
 def sensor_models(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each live position measures, and the hardware generation of vibration sensors."""
     tables = read_tables(spark, source, *HIERARCHY, "lookups", "endpoint_summaries")
-    return with_model(hierarchy.live_fleet(tables, settings), tables, settings).select(
-        "position_id", "sensor_type", "version"
-    )
+    return versioned_fleet(tables, settings).select("position_id", "sensor_type", "version")
 
 
 def sensor_deployment(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,7 +62,7 @@ def sensor_deployment(spark: SparkSession, source: str, settings: Settings = DEF
 
 def summary_readings(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every distinct sensor report, of any type, as typed, cleaned and rounded readings."""
-    # Repeats are dropped after parsing, when rows are a third of their raw size.
+    # Repeats are dropped after parsing, when the rows no longer carry their raw text.
     return (
         typed_reports(read_table(spark, source, "endpoint_summaries"), settings)
         .select("summary_id", "sensor", "report_type", *READING_COLUMNS)
@@ -78,11 +76,11 @@ def company_portfolios(spark: SparkSession, source: str, settings: Settings = DE
     return hierarchy.with_portfolio(companies, settings).select("company_id", "portfolio", "company_note")
 
 
-def with_model(fleet: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
-    """Add ``sensor_type`` and ``version``, reading no more of the reports than that takes."""
+def versioned_fleet(tables: Tables, settings: Settings) -> DataFrame:
+    """The live fleet with ``sensor_type`` and ``version``, reading only two fields of the reports."""
     version = sensor_version(F.col("sensor_type"), F.col("hardware"), F.col("firmware"), settings.labels)
     return (
-        hierarchy.with_sensor_type(fleet, tables["lookups"], settings)
+        hierarchy.typed_fleet(tables, settings)
         .transform(with_summary, tables["endpoint_summaries"], "hardware", "firmware")
         .withColumn("version", version)
     )

@@ -39,8 +39,8 @@ def reporting_gaps(spark: SparkSession, source: str, settings: Settings = DEFAUL
 def approx_active_sensors(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each company's distinct sensors that reported on a day, and in the week up to that day.
 
-    Dashboards would do with an estimate, but the counts are exact at no more cost than a sketch:
-    a sensor joins the weekly count with a report after a quiet week, and leaves it after the next.
+    An estimate would do, but exact counts cost no more than sketches here. Each reporting day adds
+    its sensor to the weekly count until its next one, or for a week, and a running sum does the rest.
     """
     tables = read_tables(spark, source, "endpoint_summaries", "boards", "assets", "facilities")
     owners = (

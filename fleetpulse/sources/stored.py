@@ -56,9 +56,9 @@ class VersionedFolder:
         return versions[start:]
 
     def superseded(self) -> list[str]:
-        """Folders older than the present state, which a retention policy may expire."""
-        current = self.current()
-        return [path for path in self._attempts() if current and path < current[0].path]
+        """Folders that are replaced or were never finished, which a retention policy may expire."""
+        current = [version.path for version in self.current()]
+        return [path for path in self._attempts() if current and path < current[-1] and path not in current]
 
     def committed(self, step: str | None) -> Version | None:
         """The version that ``step`` wrote, if it got that far."""
@@ -130,7 +130,7 @@ class KeyedTable(_Table):
         with self.new_version("changes", step) as version:
             changes.withColumn("_version", F.lit(version.number).cast("long")).write.parquet(version.path)
         if pending >= self.max_change_sets:
-            self.replace(self.read())
+            self.replace(self.read(), step)
 
 
 class _DailyTable(_Table):
@@ -177,6 +177,11 @@ class DailyTable(_DailyTable):
         """Make ``rows`` the whole content of the days they touch."""
         self._write_days(rows, "days", None)
 
+    def superseded(self) -> list[str]:
+        folders = self._day_folders(None)
+        present = dict(folders)
+        return super().superseded() + [path for day, path in folders if path != present[day]]
+
 
 class DailyLedger(_DailyTable):
     """A growing table divided by day that takes each key once, however late its repeat comes.
@@ -198,6 +203,8 @@ class DailyLedger(_DailyTable):
         if not version:
             unseen = rows.select(self.columns).distinct()
             if self.versions():
-                unseen = unseen.join(self.read(self.days_of(rows)), self.key, "left_anti")
+                # The stored days dwarf a batch. This way round, a small batch spares them a shuffle.
+                repeats = self.read(self.days_of(rows)).join(unseen, self.key, "left_semi")
+                unseen = unseen.join(repeats, self.key, "left_anti")
             version = self._write_days(unseen, "append", step)
         return self._read_folders([version.path])

@@ -1,6 +1,7 @@
 """The fleet health report: its limits, settings, rules and publication."""
 
 import csv
+from collections import defaultdict
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -164,3 +165,16 @@ def test_every_problem_of_the_house_rules_has_an_action(spark, awkward):
     rows = maintenance.maintenance_actions(spark, awkward).collect()
     assert maintenance.LIGHT_FAULT in {row.cause for row in rows}
     assert all((row.action is None) == (row.problem == "Normal") for row in rows)
+
+
+def test_work_orders_hold_every_action_once_in_order_of_urgency(spark, awkward):
+    work = defaultdict(lambda: defaultdict(list))
+    for row in maintenance.maintenance_actions(spark, awkward).collect():
+        if row.action:
+            work[row.facility_id][row.priority, row.cause, row.action, row.site_visit].append(row.asset_id)
+    expected = [
+        (facility, *kind, len(assets), len(set(assets)), step)
+        for facility, kinds in work.items()
+        for step, (kind, assets) in enumerate(sorted(kinds.items()), 1)
+    ]
+    assert_same_rows(maintenance.facility_work_orders(spark, awkward).collect(), expected)

@@ -79,6 +79,7 @@ def test_a_daily_table_replaces_only_the_days_written(spark, tmp_path):
     table.replace_days(frame(spark, DATED, [(3, TUESDAY)]))
     assert_same_rows(table.read().collect(), [(1, MONDAY), (3, TUESDAY)])
     assert_same_rows(table.read([TUESDAY]).collect(), [(3, TUESDAY)])
+    assert table.superseded() == [f"{table.versions()[0].path}/day={TUESDAY}"]
 
 
 def test_a_ledger_takes_each_key_once_and_replays_what_was_new(spark, tmp_path):

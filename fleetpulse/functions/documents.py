@@ -54,7 +54,8 @@ def parse_fields(document: Column, keys: Iterable[str], verbatim: Collection[str
                 restored = restored.withField(key, F.when(doubt, reread[key]).otherwise(texts[key]))
             return restored
 
-        return F.when(reduce(or_, doubts.values()), let(F.from_json(quoted, schema), restore)).otherwise(fields)
+        any_doubt = reduce(or_, doubts.values())
+        return F.when(any_doubt, let(F.from_json(quoted, schema), restore)).otherwise(fields)
 
     return parse_object(document, schema, as_written)
 

@@ -1,6 +1,7 @@
 WITH links (link, target, ids) AS (
     SELECT 'positions.board_id', 'boards', list(board_id) FROM positions
-    UNION ALL SELECT 'positions.sys_sensor_type_id', 'sys_sensor_type', list(sys_sensor_type_id) FROM positions
+    UNION ALL SELECT 'positions.sys_sensor_type_id', 'sys_sensor_type',
+                     list(sys_sensor_type_id) FROM positions
     UNION ALL SELECT 'boards.asset_id', 'assets', list(asset_id) FROM boards
     UNION ALL SELECT 'boards.updated_by', 'app_users', list(updated_by) FROM boards
     UNION ALL SELECT 'boards.sys_board_type_id', 'sys_board_type', list(sys_board_type_id) FROM boards

@@ -57,6 +57,7 @@ def misplaced_gateways(
     """
     tables = read_tables(spark, source, *HIERARCHY, "endpoint_summaries", "gateways")
     items = registry(tables["gateways"])
+    listed_at = items.select("gateway_id", "facility_id").distinct()
     registered = items.groupBy("gateway_id").agg(
         F.max(F.struct("heartbeat_ms", "facility_id"))["facility_id"].alias("registered_facility_id")
     )
@@ -72,7 +73,7 @@ def misplaced_gateways(
         )
         .where((F.col("votes") >= min_sensors) & (2 * F.col("votes") > F.col("all_votes")))
         .join(registered, "gateway_id")
-        .join(items.select("gateway_id", "facility_id").distinct(), ["gateway_id", "facility_id"], "left_anti")
+        .join(listed_at, ["gateway_id", "facility_id"], "left_anti")
         .withColumnRenamed("facility_id", "likely_facility_id")
         .select("gateway_id", "registered_facility_id", "likely_facility_id", "votes", "all_votes")
     )

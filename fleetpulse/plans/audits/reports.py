@@ -50,7 +50,8 @@ def report_faults(report: Column, reported_at: Column) -> Column:
         for key, read in readers.items():
             unreadable = parsed[key].isNotNull() & read(parsed[key]).isNull()
             found.append(F.when(unreadable, fault(key, parse_fields(report, [key], verbatim=[key])[key])))
-        return F.array_compact(F.when(parsed.isNull(), F.array(fault("unreadable"))).otherwise(F.array(found)))
+        of_fields = F.array_compact(F.array(found))
+        return F.when(parsed.isNull(), F.array(fault("unreadable"))).otherwise(of_fields)
 
     return let(parse_fields(report, ["id", "type", *readers]), faults)
 

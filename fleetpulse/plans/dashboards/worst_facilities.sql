@@ -4,6 +4,7 @@ WITH counted AS (
     FROM diagnosed GROUP BY ALL
 )
 SELECT representative_id,
-       (row_number() OVER (PARTITION BY representative_id ORDER BY unexplained DESC, facility_id))::INT AS place,
+       (row_number() OVER (PARTITION BY representative_id ORDER BY unexplained DESC, facility_id))::INT
+           AS place,
        facility_id, facility, company_id, positions, unexplained
 FROM counted WHERE unexplained > 0 QUALIFY place <= 5

@@ -7,5 +7,6 @@ WITH used AS (
 days AS (SELECT DISTINCT facility_id, unnest([opened_on, closed_on]) AS activity_day FROM used)
 SELECT facility_id, activity_day, count(*) FILTER (opened_on = activity_day) AS opened,
        count(*) FILTER (closed_on = activity_day) AS closed,
-       count(*) FILTER (opened_on <= activity_day AND (closed_on IS NULL OR closed_on > activity_day)) AS backlog
+       count(*) FILTER (opened_on <= activity_day AND (closed_on IS NULL OR closed_on > activity_day))
+           AS backlog
 FROM days JOIN used USING (facility_id) WHERE activity_day IS NOT NULL GROUP BY facility_id, activity_day

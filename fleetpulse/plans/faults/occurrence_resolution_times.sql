@@ -1,5 +1,6 @@
 WITH closed AS (
-    SELECT lookups.name AS asset_type, diagnostic, (epoch_us(closed_at) - epoch_us(created_at)) / 3600e6 AS taken
+    SELECT lookups.name AS asset_type, diagnostic,
+           (epoch_us(closed_at) - epoch_us(created_at)) / 3600e6 AS taken
     FROM tickets JOIN diagnoses USING (occurrence_id) JOIN assets USING (asset_id)
     LEFT JOIN lookups ON kind = 'asset_type' AND lookup_id = asset_type_id
     WHERE deleted_at IS NULL AND closed_at >= created_at

@@ -17,7 +17,8 @@ def diagnostic_pairs(spark: SparkSession, source: str, min_tickets: int = 3) ->
     ``lift`` is how much more often that happens than chance would have it, and suggests a common cause.
     """
     tables = read_tables(spark, source, *TICKET_TABLES)
-    given = materialize(diagnoses(tables).join(undeleted(tables["occurrences"]), "occurrence_id", "left_semi"))
+    kept = undeleted(tables["occurrences"])
+    given = materialize(diagnoses(tables).join(kept, "occurrence_id", "left_semi"))
     pairs = frequent_pairs(given, min_tickets)
     counts = given.groupBy("diagnostic").count()
     for side in "ab":

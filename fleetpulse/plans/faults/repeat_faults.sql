@@ -12,5 +12,6 @@ ancestors AS (
     SELECT a.occurrence_id, a.diagnostic, r.previous_id
     FROM ancestors a JOIN repeats r ON r.occurrence_id = a.ancestor AND r.diagnostic = a.diagnostic
 )
-SELECT occurrence_id, diagnostic, asset_id, previous_id, gap // 1000000 AS gap_seconds, count(*) AS repeat_number
+SELECT occurrence_id, diagnostic, asset_id, previous_id, gap // 1000000 AS gap_seconds,
+       count(*) AS repeat_number
 FROM repeats JOIN ancestors USING (occurrence_id, diagnostic) GROUP BY ALL

@@ -8,5 +8,6 @@ followed AS (
     SELECT *, lead(since, 1, 86400000) OVER (PARTITION BY gateway_id ORDER BY beat) AS next_since FROM covers
 )
 SELECT gateway_id, sum(least(till, next_since) - since)::BIGINT AS online_ms,
-       online_ms / 86400000 AS availability, greatest(min(since), max(next_since - till)) AS longest_offline_ms
+       online_ms / 86400000 AS availability,
+       greatest(min(since), max(next_since - till)) AS longest_offline_ms
 FROM followed GROUP BY gateway_id

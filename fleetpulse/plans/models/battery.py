@@ -1,6 +1,5 @@
 """Remaining battery life for sensors that do not forecast it themselves."""
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.numbers import read_number
 from fleetpulse.functions.times import days_between, from_millis
 from fleetpulse.operators.reports import latest_daily
-from fleetpulse.plans.models.features import robustly_scaled
+from fleetpulse.plans.models.features import with_features
 from fleetpulse.sources.scratch import materialize_measured
 from fleetpulse.sources.snapshot import read_table
 
@@ -17,15 +16,19 @@ MAX_DAYS = 7300.0
 
 _TRAINING = "days_left IS NOT NULL AND NOT held_out"
 
+# These stand in for the sensor's age, which no report gives.
+_CATEGORIES = ("batch", "hardware")
+_CATEGORY_SLOTS = 512
+
 
 def battery_life_model(spark: SparkSession, source: str) -> DataFrame:
     """Learn the days of battery left from the sensors that forecast them, and predict them for all.
 
-    Life is roughly charge over drain, so the model is linear in logarithms. A fifth of the sensors
-    is ``held_out`` of training, to show how far it can be trusted. With nothing to learn from, every
-    prediction is 0.
+    The model is linear in the square root of the days, which evens out the errors of short and long
+    lives. A fifth of the sensors is ``held_out`` of training, to show how far it can be trusted. With
+    nothing to learn from, every prediction is 0.
     """
-    features = {
+    measures = {
         "log_drain": F.log("consumption"),
         "drain": F.col("consumption"),
         "charge": F.col("initial_voltage"),
@@ -35,21 +38,21 @@ def battery_life_model(spark: SparkSession, source: str) -> DataFrame:
     fields = ("consumption", "initial_voltage", "temperature", "acquisition_interval", "forecast_ms")
     days_left = days_between(F.col("reported_at"), from_millis(F.col("forecast_ms")))
     sensors, measured = materialize_measured(
-        latest_daily(read_table(spark, source, "endpoint_summaries"), *fields).select(
+        latest_daily(read_table(spark, source, "endpoint_summaries"), *fields, *_CATEGORIES).select(
             "sensor",
             F.when((days_left > 0) & (days_left <= MAX_DAYS), days_left).alias("days_left"),
             (F.col("summary_id") % 5 == 0).alias("held_out"),
-            *(feature.alias(name) for name, feature in features.items()),
+            *(measure.alias(name) for name, measure in measures.items()),
+            *_CATEGORIES,
         ),
         examples=F.count_if(F.expr(_TRAINING)),
     )
     predicted = F.lit(0.0)
     if measured["examples"]:
-        sensors = robustly_scaled(sensors, _TRAINING, list(features)).withColumns(
-            {"features": array_to_vector(F.array(*features)), "label": F.log1p("days_left")}
-        )
+        sensors = sensors.withColumn("label", F.sqrt("days_left"))
+        sensors = with_features(sensors, _TRAINING, list(measures), _CATEGORIES, _CATEGORY_SLOTS)
         # The slight penalty keeps the normal equations solvable when features coincide.
-        model = LinearRegression(solver="normal", regParam=1e-3).fit(sensors.where(_TRAINING))
+        model = LinearRegression(solver="normal", regParam=0.05).fit(sensors.where(_TRAINING))
         sensors = model.transform(sensors)
-        predicted = F.least(F.greatest(F.expm1("prediction"), predicted), F.lit(MAX_DAYS))
+        predicted = F.least(F.greatest(F.col("prediction"), F.lit(0.0)) ** 2, F.lit(MAX_DAYS))
     return sensors.select("sensor", "days_left", "held_out", predicted.alias("predicted_days"))

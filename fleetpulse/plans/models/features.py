@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,18 @@ from fleetpulse.sources.scratch import materialize_measured
 _NORMAL_RANGE = 4.65
 
 
+def with_features(
+    rows: DataFrame, training: str, measures: Sequence[str], categories: Sequence[str], slots: int
+) -> DataFrame:
+    """Add the vector ``features``: the scaled ``measures``, and the ``categories`` one-hot.
+
+    Categories are hashed to ``slots`` places, so that the model does not grow with the fleet.
+    """
+    hasher = FeatureHasher(inputCols=list(categories), outputCol="categories", numFeatures=slots)
+    assembler = VectorAssembler(inputCols=[*measures, "categories"], outputCol="features")
+    return assembler.transform(hasher.transform(robustly_scaled(rows, training, measures)))
+
+
 def robustly_scaled(rows: DataFrame, training: str, features: Sequence[str]) -> DataFrame:
     """Centre and scale ``features`` by the rows that meet the condition ``training``.
 

@@ -48,7 +48,8 @@ def reading_outliers(spark: SparkSession, source: str) -> DataFrame:
         variances, axes = np.linalg.eigh(np.array(sensors.agg(*rows).first()))
         if variances.min() > _SINGULAR:
             whitening = (axes / np.sqrt(variances)).T.tolist()
-            distance = sum(sum(weight * score for weight, score in zip(row, scores)) ** 2 for row in whitening)
+            whitened = (sum(weight * score for weight, score in zip(row, scores)) for row in whitening)
+            distance = sum(component**2 for component in whitened)
     return sensors.select("sensor", "summary_id", distance.alias("score")).withColumn(
         "is_outlier", F.col("score") > OUTLIER_SCORE
     )

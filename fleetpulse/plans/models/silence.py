@@ -3,7 +3,6 @@
 from datetime import datetime, time
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from fleetpulse.functions.times import days_between, from_millis, timestamp
 from fleetpulse.operators.joins import join_summary
 from fleetpulse.operators.outages import diagnosed_fleet
 from fleetpulse.operators.reports import IS_DAILY, with_fields
-from fleetpulse.plans.models.features import robustly_scaled
+from fleetpulse.plans.models.features import with_features
 from fleetpulse.settings import DAY, DEFAULTS, Settings
 from fleetpulse.sources.schemas import HIERARCHY
 from fleetpulse.sources.scratch import materialize_measured
@@ -46,7 +45,8 @@ def silence_risk_model(spark: SparkSession, source: str, settings: Settings = DE
     )
     risk = F.lit((training["silent"] + 1) / (training["examples"] + 2))
     if 0 < training["silent"] < training["examples"]:
-        positions = _with_features(positions).withColumn("label", F.col("fell_silent").cast("double"))
+        positions = positions.withColumn("label", F.col("fell_silent").cast("double"))
+        positions = with_features(positions, "NOT held_out", _MEASURES, ["batch"], _BATCH_SLOTS)
         penalty = _PRIOR_PRECISION / training["examples"]
         regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-4)
         positions = regression.fit(positions.where("NOT held_out")).transform(positions)
@@ -79,10 +79,3 @@ def sensor_condition(reports: DataFrame, cut: datetime) -> DataFrame:
         )
         .where("days_reported > 0")
     )
-
-
-def _with_features(positions: DataFrame) -> DataFrame:
-    """Add the vector ``features``. Lots are hashed, so its length does not grow with the fleet."""
-    lots = FeatureHasher(inputCols=["batch"], outputCol="lot", numFeatures=_BATCH_SLOTS)
-    assembler = VectorAssembler(inputCols=[*_MEASURES, "lot"], outputCol="features")
-    return assembler.transform(lots.transform(robustly_scaled(positions, "NOT held_out", _MEASURES)))

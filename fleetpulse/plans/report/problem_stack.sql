@@ -14,7 +14,8 @@ WITH fired AS (
 stacked AS (
     SELECT position_id, list_reduce(pushes, lambda stack, pushed: pushed || CASE
                WHEN stack[1] IN ('Normal', 'Desconectado') THEN stack[2:]
-               ELSE list_filter(stack, lambda label, slot: list_position(stack, label) = slot)[:3] END) AS stack
+               ELSE list_filter(stack, lambda label, slot: list_position(stack, label) = slot)[:3] END)
+                   AS stack
     FROM fired
 )
 SELECT position_id, stack[1] AS problem, coalesce(stack[2], '') AS problem_2,

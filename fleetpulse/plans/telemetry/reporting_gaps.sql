@@ -11,5 +11,6 @@ gaps AS (
     SELECT sensor, min(report_day) AS first_day, max(report_day) AS last_day, count(*) AS missed_days
     FROM missed GROUP BY sensor, run
 )
-SELECT *, EXISTS (FROM reported WHERE reported.sensor = gaps.sensor AND report_day = last_day + 1) AS recovered
+SELECT *,
+       EXISTS (FROM reported WHERE reported.sensor = gaps.sensor AND report_day = last_day + 1) AS recovered
 FROM gaps

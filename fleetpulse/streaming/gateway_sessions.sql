@@ -1,6 +1,7 @@
 WITH beats AS (
     SELECT *, lag(heartbeat) OVER (PARTITION BY gateway_id ORDER BY heartbeat) AS previous
-    FROM (SELECT DISTINCT gateway_id, heartbeat FROM feed WHERE gateway_id IS NOT NULL AND heartbeat IS NOT NULL)
+    FROM (SELECT DISTINCT gateway_id, heartbeat FROM feed
+        WHERE gateway_id IS NOT NULL AND heartbeat IS NOT NULL)
 ),
 numbered AS (
     SELECT *, count(*) FILTER (heartbeat > previous + INTERVAL 30 MINUTE)

@@ -44,7 +44,7 @@ def stream_outage_attribution(
     items = registry(tables["gateways"])
 
     def diagnose(silent: DataFrame) -> DataFrame:
-        current = items.join(heard.read(), "gateway_id", "left").withColumn(
+        current = join_summary(items, heard.read(), "gateway_id").withColumn(
             "heartbeat_ms", F.greatest("heartbeat_ms", "heard_ms")
         )
         return (

@@ -1,6 +1,7 @@
 WITH series AS (
     SELECT sensor, summary_id, reported_at, temperature, row_number() OVER in_order AS place,
-           count(*) FILTER (temperature <= 60) OVER in_order AS run, lead(reported_at) OVER in_order AS next_at
+           count(*) FILTER (temperature <= 60) OVER in_order AS run,
+           lead(reported_at) OVER in_order AS next_at
     FROM daily WHERE temperature IS NOT NULL
     WINDOW in_order AS (PARTITION BY sensor ORDER BY reported_at, summary_id)
 )

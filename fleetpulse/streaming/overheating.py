@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.joins import join_summary
 from fleetpulse.operators.reports import in_report_order, timed_daily
 from fleetpulse.operators.sequences import ORDINAL, Running
 from fleetpulse.sources.scratch import materialize, materialize_measured, output_folder
@@ -99,7 +100,7 @@ def _redo_points(new: DataFrame, stored_runs: DataFrame) -> DataFrame:
     new report.
     """
     arrivals = new.groupBy("sensor").agg(F.min(_place()).alias("arrival"))
-    disturbed = stored_runs.join(arrivals, "sensor").where("stop IS NULL OR stop > arrival")
+    disturbed = join_summary(stored_runs, arrivals, "sensor", "inner").where("stop IS NULL OR stop > arrival")
     newly_hot = new.where(F.col("temperature") > HOT_DEGREES).select("sensor", _place().alias("start"))
     return (
         newly_hot.union(disturbed.select("sensor", "start"))

@@ -28,6 +28,7 @@ DIAGNOSTICS = [DEFAULTS.fault_diagnostic, DEFAULTS.fault_diagnostic.lower(), "Ru
 UNREADABLE = ["", "3,6", "3d", "NaN", "Infinity", "1e999", "0x1p3", "\t4", "٣", True, [], {"id": 1}]
 SERIALS = [f"{n:06X}{n % 25:06X}" for n in range(10, 50)] + ["", "ab", " 00000a00000a", "00000B00000b "]
 GATEWAYS = [f"GW-{n}" for n in range(30)] + ["", "00000A00000A"]
+RELAYS = GATEWAYS + [f"unlisted-{n}" for n in range(16)]
 
 
 class Dice(Random):
@@ -151,6 +152,7 @@ def _board(dice: Dice, number: int) -> dict:
 def _position(dice: Dice, number: int) -> dict:
     measures = [dice.pick([{"unit": "m", "label": dice.pick(LABELS)}] * 5 + [{}, 3]) for _ in range(3)]
     details = json.dumps({"measures": measures[: dice.randint(0, 3)]}, ensure_ascii=number % 2 == 0)
+    damaged = [details[:-2], "[]", "null", '{"measures": {"label": "Nível"}}']
     return {
         "position_id": number,
         "name": dice.pick(NAMES),
@@ -162,7 +164,7 @@ def _position(dice: Dice, number: int) -> dict:
             + [datetime(1969, 12, 31, 23, 59, 30), datetime(2023, 3, 12, 2, 30)]
         ),
         "battery_voltage": dice.pick([0.0, float("nan"), 1.015, 2.345, 2.999, 3.0, 3.125, 3.6, 3.6]),
-        "details": dice.pick([details] * 9 + [details[:-2], "[]", "null", '{"measures": {"label": "Nível"}}']),
+        "details": dice.pick([details] * 9 + damaged),
         "visible": dice.pick([True] * 15 + [False]),
         "deleted_at": dice.deletion(),
     }
@@ -174,7 +176,7 @@ def _report(dice: Dice, number: int) -> dict:
     fields = {
         "id": sensor,
         "type": dice.pick(["DAILY"] * 12 + ["WEEKLY", "daily"]),
-        "gatewayId": dice.pick([*GATEWAYS, *(f"unlisted-{n}" for n in range(16))][near : near + 1 + near % 3]),
+        "gatewayId": dice.pick(RELAYS[near : near + 1 + near % 3]),
         "firmware": dice.pick(["FwC-1.7"] * 4 + ["FwC-1.6", "fwc-1.7", "2.0.3", 17, "", "1.é"]),
         "hardwareVersion": dice.pick(["1.1", "1.3", 1.3]),
         "batch": dice.pick(["L1", "L2", "l1", ""]),
@@ -194,7 +196,7 @@ def _report(dice: Dice, number: int) -> dict:
         {key: value for key, value in fields.items() if value is not None or dice.random() < 0.5},
         separators=dice.choice([(", ", ": "), (",", ":")]),
     )
-    damaged = [text[: dice.randrange(len(text))], f"[{text}]", text + text, text.replace('"', "'"), "{}", None]
+    damaged = [text[: dice.randrange(len(text))], f"[{text}]", text * 2, text.replace('"', "'"), "{}", None]
     return {
         "summary_id": number,
         "reported_at": dice.choice([dice.time(12 * HOUR, 30), dice.time(HOUR, 300), dice.time(HOUR / 2, 50)]),
@@ -217,9 +219,14 @@ def _fading_sensors() -> list[dict]:
 
 def _item(dice: Dice) -> dict:
     net = {"mode": dice.pick(NAMES), "signal": dice.pick([-60, 0])}
-    config = {"firmware": dice.pick(["G1"]), "net": dice.maybe(net), "channels": dice.pick([[], [20, None, 11]])}
+    config = {
+        "firmware": dice.pick(["G1"]),
+        "net": dice.maybe(net),
+        "channels": dice.pick([[], [20, None, 11]]),
+    }
+    pasted_in = ["", "", "", "\u200b", "\r\n", "\xa0", " "]
     return {
-        "gateway_id": dice.maybe(dice.choice(GATEWAYS) + dice.choice(["", "", "", "\u200b", "\r\n", "\xa0", " "])),
+        "gateway_id": dice.maybe(dice.choice(GATEWAYS) + dice.choice(pasted_in)),
         "facility_id": dice.facility_text(),
         "health_check_date": dice.choice(
             [dice.heartbeat(30 * MINUTE, 2), dice.heartbeat(HOUR, 60), dice.heartbeat(6 * HOUR, 130)]

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state, compared with that statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -26,12 +27,27 @@ CHECKED = {job: job for job in JOBS if job in STATEMENTS} | {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start the selected comparisons side by side, since no single one can keep the cores busy."""
+
+    def compare(job, source):
+        assert_matches_sql(JOBS[job](spark, source), source, expected_sql(CHECKED[job]))
+
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if "comparisons" in item.fixturenames:
+            job, snapshot = item.callspec.params["job"], item.callspec.params["snapshot"]
+            started[job, snapshot] = pool.submit(compare, job, request.getfixturevalue(snapshot))
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_statement_is_used():
     assert set(CHECKED.values()) == STATEMENTS
 
 
 @pytest.mark.parametrize("snapshot", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("job", CHECKED)
-def test_job_matches_its_statement(spark, request, job, snapshot):
-    source = request.getfixturevalue(snapshot)
-    assert_matches_sql(JOBS[job](spark, source), source, expected_sql(CHECKED[job]))
+def test_job_matches_its_statement(comparisons, job, snapshot):
+    comparisons[job, snapshot].result()

@@ -76,7 +76,7 @@ def test_times_in_a_daylight_saving_gap_of_the_session_zone_stay_put(evaluate):
         datetime(2023, 3, 12, 5, 30, 59, 999999): "2023-03-12 02:30:59",
         datetime(2023, 3, 12, 2, 30): "2023-03-11 23:30:00",
     }
-    shown = evaluate(lambda value: times.second_text(times.local_time(value, DEFAULTS)), cases, "timestamp_ntz")
+    shown = evaluate(lambda utc: times.second_text(times.local_time(utc, DEFAULTS)), cases, "timestamp_ntz")
     assert shown == cases
 
 
@@ -169,7 +169,8 @@ def test_anything_but_one_sound_object_has_no_fields(evaluate):
     whole = '{"id": "a", "inner": {"list": [1, "}"]}, "type": "DAILY", "level": -7.5}'
     damaged = [whole[:length] for length in range(len(whole))]
     damaged += [whole + ending for ending in (" x", "}", whole, f",{whole}")]
-    damaged += [f"[{whole}]", "[]", "null", '"id"', "{'id': 'a'}", '{"id": "a", "level": NaN}', '{"id": "a",}']
+    damaged += [f"[{whole}]", "[]", "null", '"id"']
+    damaged += ["{'id': 'a'}", '{"id": "a", "level": NaN}', '{"id": "a",}']
     damaged += ['{"id": "a", "inner": {"on": tru}, "type": "x"}', '{"id": "a\\q", "type": "x"}']
     parsed = evaluate(lambda value: documents.parse_fields(value, ["id", "inner", "type"]), damaged)
     assert parsed == dict.fromkeys(damaged)
@@ -178,14 +179,15 @@ def test_anything_but_one_sound_object_has_no_fields(evaluate):
 
 
 def test_only_the_first_measure_labels_a_position(evaluate):
-    cases = {'{"measures": [{"label": "A"}, 3, {"label": "B"}]}': "A"}
-    cases |= dict.fromkeys(['{"measures": [{}, {"label": "B"}]}', '{"measures": []}', '{"measures": 1}', "{}"])
+    cases = {'{"measures": [{"label": "A"}, 3, {"label": "B"}]}': "A", "{}": None}
+    cases |= dict.fromkeys(['{"measures": [{}, {"label": "B"}]}', '{"measures": []}', '{"measures": 1}'])
     assert evaluate(lambda value: documents.first_measure(value)["label"], cases) == cases
 
 
 TRICKY_TEXT = st.text('as1": \\,{}é.', max_size=6)
+NUMBERS = st.integers() | st.floats(allow_nan=False, allow_infinity=False)
 JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | TRICKY_TEXT,
+    st.none() | st.booleans() | NUMBERS | TRICKY_TEXT,
     lambda values: st.lists(values, max_size=2) | st.dictionaries(TRICKY_TEXT, values, max_size=2),
     max_leaves=4,
 )

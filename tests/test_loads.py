@@ -83,10 +83,14 @@ def test_connections_join_an_exported_snapshot_and_secrets_stay_out_of_logs():
 def test_an_export_is_read_from_all_files_and_flattened(spark, tmp_path):
     (tmp_path / "page-2").mkdir()
     (tmp_path / "page-1.json").write_text('{"gateway_id": "GW-1\\r\\n", "config": {"channels": []}}\n{}\n')
-    (tmp_path / "page-2" / "items.json").write_text('{"facility_id": " 12 ", "config": {"net": {"signal": -6}}}')
+    (tmp_path / "page-2/items.json").write_text('{"facility_id": " 12 ", "config": {"net": {"signal": -6}}}')
     assert_same_rows(
         load_gateway_export(spark, str(tmp_path)).collect(),
-        [("GW-1\r\n", None, None, None, None, None, []), (None,) * 7, (None, " 12 ", None, None, None, -6, None)],
+        [
+            ("GW-1\r\n", None, None, None, None, None, []),
+            (None, None, None, None, None, None, None),
+            (None, " 12 ", None, None, None, -6, None),
+        ],
     )
 
 
@@ -98,11 +102,9 @@ def test_a_damaged_export_fails_the_load(spark, tmp_path):
 
 
 def test_the_registry_upsert_keeps_config_and_can_be_repeated(spark, tmp_path, stopping):
-    source = write_snapshot(
-        tmp_path / "in",
-        gateways=[{"gateway_id": "A\n", "facility_id": "1", "health_check_date": 5, "config": {"firmware": "G1"}}],
-        gateway_heartbeats=[{"gateway_id": name, "health_check_date": 6} for name in "AB"],
-    )
+    item = {"gateway_id": "A\n", "facility_id": "1", "health_check_date": 5, "config": {"firmware": "G1"}}
+    beats = [{"gateway_id": name, "health_check_date": 6} for name in "AB"]
+    source = write_snapshot(tmp_path / "in", gateways=[item], gateway_heartbeats=beats)
     output = f"{tmp_path}/out"
     with stopping("changes"):
         gateway_registry_upsert(spark, source, output)

@@ -127,7 +127,8 @@ def test_quantiles_are_values_of_the_right_rank(spark, sample):
         sample,
         """SELECT hardware, reading, list(value) FROM (
             UNPIVOT (SELECT hardware, temperature, consumption AS batteryConsumption,
-                            initial_voltage AS initialBatteryVoltage, if(rssi < 0, rssi, NULL) AS lastCollectRSSI
+                            initial_voltage AS initialBatteryVoltage,
+                            if(rssi < 0, rssi, NULL) AS lastCollectRSSI
                      FROM reports WHERE report_type = 'DAILY')
             ON COLUMNS(* EXCLUDE hardware) INTO NAME reading VALUE value) GROUP BY ALL""",
     )
@@ -191,8 +192,8 @@ def test_label_suggestions_follow_the_rules_and_forgive_accents(spark, large_sam
         return unicodedata.normalize("NFD", text.lower()).encode("ascii", "ignore").decode()
 
     def type_ignoring_accents(label):
-        matching = (kind for kind, words in MEASURE_KEYWORDS.items() for word in words if plain(word) in plain(label))
-        return next(matching, None)
+        keywords = ((word, kind) for kind, words in MEASURE_KEYWORDS.items() for word in words)
+        return next((kind for word, kind in keywords if plain(word) in plain(label)), None)
 
     positions = measure_label_model(spark, large_sample).toPandas()
     assert set(positions.suggested_type) == set(MEASURE_KEYWORDS)

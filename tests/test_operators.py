@@ -1,7 +1,7 @@
 """The general operators, against brute force on small inputs with a hot key."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -82,7 +82,8 @@ def test_intervals_merge_as_in_a_sequential_sweep(spark, gap):
 def test_percentiles_are_exact_with_null_keys_and_values(series):
     rows = series.selectExpr("nullif(key, 0) AS key", "double(value * (id % 11)) AS value")
     fractions = (0.0, 0.5, 0.9, 1.0)
-    ours = ranked_values(rows, ["key"], "value").groupBy("key").agg(*(percentile("value", p) for p in fractions))
+    ranked = ranked_values(rows, ["key"], "value")
+    ours = ranked.groupBy("key").agg(*(percentile("value", p) for p in fractions))
     expected = rows.groupBy("key").agg(*(F.percentile("value", p) for p in fractions))
     assert_same_rows(ours.collect(), expected.collect())
 
@@ -119,7 +120,7 @@ def test_join_all_equals_a_left_join(spark):
 def test_an_outage_explains_signals_up_to_one_window_away(spark, window):
     minutes = [-30, -14, 0, 1, 20, 41]
     known = frame(spark, "facility_id bigint, minute bigint", [(1, minute) for minute in minutes])
-    signals = [(site, at, silent) for site in (1, 2) for at in [*range(-50, 60), None] for silent in (True, False)]
+    signals = product((1, 2), [*range(-50, 60), None], (True, False))
     fleet = frame(spark, "facility_id bigint, signal_minute bigint, silent boolean", signals)
     explained = with_explained(fleet, known, Settings(outage_window=window * MINUTE)).where("explained")
     in_reach = {minute + offset for minute in minutes for offset in range(-window, window + 1)}

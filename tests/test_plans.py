@@ -88,4 +88,5 @@ def test_scans_read_only_what_a_job_needs(spark, sample, plan_of):
     attribution = plan_of(gateway_outage_attribution(spark, sample))
     assert not re.search("details|complement|config", attribution)
     assert re.search(r"PushedFilters: .*IsNull\(deleted_at\)", attribution)
-    assert re.search(r"PushedFilters: .*LessThanOrEqual\(created_at", plan_of(aged_occurrences(spark, sample)))
+    aged = plan_of(aged_occurrences(spark, sample))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(created_at", aged)

@@ -81,8 +81,8 @@ def test_signal_levels_are_scaled(spark, tmp_path, integer_rssi, shown):
 
 def test_early_rules_see_raw_measures_and_late_rules_rounded_ones(spark, tmp_path):
     source = write_snapshot(tmp_path, **one_sensor({"temperature": 60.4}))
-    rules = {"early_rules": [Rule("temperature > 60", "early")], "late_rules": [Rule("temperature > 60", "late")]}
-    (row,) = fleet_health_report(spark, source, **rules).collect()
+    early, late = Rule("temperature > 60", "early"), Rule("temperature > 60", "late")
+    (row,) = fleet_health_report(spark, source, early_rules=[early], late_rules=[late]).collect()
     assert (row.problem, row.problem_2) == ("early", "")
 
 
@@ -109,8 +109,10 @@ def test_a_refresh_inserts_updates_and_deletes_once(spark, tmp_path, stopping):
         publish.refresh_fleet_report(spark, today, output)
     changes = publish.refresh_fleet_report(spark, today, output).select("position_id", "change")
     assert dict(changes.collect()) == {1: "deleted", 2: "unchanged", 3: "updated", 4: "inserted"}
-    assert_same_rows(report_table(spark, output).read().collect(), fleet_health_report(spark, today).collect())
-    assert {row.change for row in publish.refresh_fleet_report(spark, today, output).collect()} == {"unchanged"}
+    stored = report_table(spark, output).read()
+    assert_same_rows(stored.collect(), fleet_health_report(spark, today).collect())
+    again = publish.refresh_fleet_report(spark, today, output)
+    assert {row.change for row in again.collect()} == {"unchanged"}
 
 
 def test_the_extract_is_standard_csv_with_the_dashboard_headers(spark, awkward, tmp_path):

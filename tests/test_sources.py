@@ -95,10 +95,11 @@ def test_a_ledger_takes_each_key_once_and_replays_what_was_new(spark, tmp_path):
 def test_csv_gives_back_any_text(spark, tmp_path):
     # Made-up text that is meant to trip a CSV parser.
     dice = Random(4)
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "\ufeff", "é", "🙂", "null", "1E3"]
+    pieces = [*'",\\\n\r \t#\0\ufeffé🙂', '""', "\r\n", "null", "1E3"]
     texts = [None, "", *pieces, *("".join(dice.choices(pieces, k=dice.randint(2, 4))) for _ in range(3000))]
     texts.append("long " * 300_000)
-    rows = [(text, n, 0.1 * n, datetime(1969, 12, 31, 21), dice.choice(texts[:40])) for n, text in enumerate(texts)]
+    moment = datetime(1969, 12, 31, 21)
+    rows = [(text, n, 0.1 * n, moment, dice.choice(texts[:40])) for n, text in enumerate(texts)]
     written = frame(spark, "a string, n bigint, x double, at timestamp_ntz, z string", [*rows, (None,) * 5])
     headers = ["N° Coletas", "Tensão (V)", "x", "at", "z"]
     write_csv(written, f"{tmp_path}/csv", headers)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.joins import join_summary
-from fleetpulse.sources.scratch import materialize_measured
+from fleetpulse.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,8 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while True:
         proper = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges, measured = materialize_measured(proper, edges=F.count("*"))
-        if passes and not measured["edges"]:
+        edges = materialize(proper)
+        if passes and edges.isEmpty():
             break
         merges = _merges(edges, seed=len(passes))
         passes.append(merges)

@@ -24,7 +24,7 @@ def merge_intervals(intervals: DataFrame, key: str, gap: int = 0, sums: Sequence
     pieces = intervals.groupBy(key, floor_div(F.col("start"), gap + 1).alias("slot")).agg(*merged)
     opens_episode = F.col("reach").isNull() | (F.col("start") > F.col("reach") + gap)
     return (
-        Sequences.by_order(pieces, [key], ["slot"])
+        Sequences.by_order(pieces, [key], ["slot"], gapless=False)
         .running(reach=Running(F.max, "end", inclusive=False))
         .running(episode=Running(F.max, F.when(opens_episode, F.col("start"))))
         .rows.groupBy(key, "episode")

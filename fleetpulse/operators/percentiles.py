@@ -19,8 +19,9 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, *subtotals:
     aggregates to take along. Keys may be null.
     """
     histogram = rows.groupBy(*keys, value).agg(F.count(value).alias("weight"), *subtotals)
+    histogram = histogram.withColumn("_group", F.struct(*keys))
     return (
-        Sequences.by_order(histogram.withColumn("_group", F.struct(*keys)), ["_group"], [value])
+        Sequences.by_order(histogram, ["_group"], [value], gapless=False)
         .running(
             _below=Running(F.sum, "weight", inclusive=False),
             _from_here=Running(F.sum, "weight", backward=True),

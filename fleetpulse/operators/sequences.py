@@ -23,6 +23,7 @@ _BLOCK = "_block"
 
 # Blocks are hashed to tasks, so several per task even out the load.
 _BLOCKS_PER_PARTITION = 4
+_MAX_BLOCK_ROWS = 2**16
 
 # monotonically_increasing_id keeps the partition above, and the row's place in it below, this bit.
 _PARTITION_SHIFT = 33
@@ -73,10 +74,14 @@ class Sequences:
     block_size: int
 
     @classmethod
-    def by_order(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Number ``rows`` consecutively as ``ordinal``; ``order`` must be unique within a key.
+    def by_order(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], gapless: bool = True
+    ) -> "Sequences":
+        """Number ``rows`` as ``ordinal``; ``order`` must be unique within a key.
 
         A range partitioning follows the data, so this splits a hot key however its rows cluster.
+        Counting rows back or ahead needs ``gapless`` numbers; running aggregates do not, and save
+        a pass without them.
         """
         sort = [*keys, *order]
         placed = materialize(
@@ -84,12 +89,15 @@ class Sequences:
             .sortWithinPartitions(*sort)
             .withColumn(ORDINAL, F.monotonically_increasing_id())
         )
+        if not gapless:
+            return cls(placed, keys, ORDINAL, _MAX_BLOCK_ROWS)
         partition = F.shiftright(ORDINAL, _PARTITION_SHIFT).cast("int")
         sizes = dict(placed.groupBy(partition).count().collect())
         starts = [0, *accumulate(sizes.get(at, 0) for at in range(max(sizes, default=0) + 1))]
         start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[partition]
         numbered = placed.withColumn(ORDINAL, start + F.col(ORDINAL) % 2**_PARTITION_SHIFT)
-        return cls(numbered, keys, ORDINAL, 1 + starts[-1] // (_BLOCKS_PER_PARTITION * len(starts)))
+        even_size = 1 + starts[-1] // (_BLOCKS_PER_PARTITION * len(starts))
+        return cls(numbered, keys, ORDINAL, min(even_size, _MAX_BLOCK_ROWS))
 
     def nearby(
         self, *steps: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0

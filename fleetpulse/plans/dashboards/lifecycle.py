@@ -1,4 +1,7 @@
-"""Sensors over their service life: production lots, installation, survival and batteries."""
+"""Sensors over their service life: production lots, installation, survival and batteries.
+
+The windows here run over one row per month or day, so the calendar bounds them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

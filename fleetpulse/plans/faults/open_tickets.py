@@ -28,6 +28,7 @@ def sensor_occurrences(spark: SparkSession, source: str, settings: Settings = DE
 def occurrence_backlog(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tickets opened and closed per facility and local day, and how many stay open at its end."""
     tables = read_tables(spark, source, "occurrences", "assets")
+    # This runs over one row per day, however many tickets a facility has.
     to_date = Window.partitionBy("facility_id").orderBy("activity_day")
     return (
         placed_tickets(tables)

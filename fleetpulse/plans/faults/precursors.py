@@ -5,13 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import micros_between
 from fleetpulse.operators.hierarchy import sensor_assets
 from fleetpulse.operators.joins import join_summary
 from fleetpulse.operators.reports import timed_daily
 from fleetpulse.operators.sequences import Running, Sequences
 from fleetpulse.operators.tickets import placed_tickets
-from fleetpulse.settings import HOUR, MICROSECOND
+from fleetpulse.settings import HOUR
 from fleetpulse.sources.scratch import materialize
 from fleetpulse.sources.snapshot import read_tables
 
@@ -24,22 +23,16 @@ def reading_before_fault(spark: SparkSession, source: str, lookback: timedelta =
     """
     tables = read_tables(spark, source, "occurrences", "boards", "endpoint_summaries")
     tickets = placed_tickets(tables).selectExpr("occurrence_id", "asset_id", "created_at AS moment")
-    readings = materialize(
-        timed_daily(tables["endpoint_summaries"], "temperature")
-        .groupBy("sensor", F.col("reported_at").alias("moment"))
-        .agg(
-            F.max("summary_id").alias("summary_id"),
-            F.max_by("temperature", "summary_id").alias("temperature"),
-        )
-    )
-    timelines = _timelines(tickets, readings, sensor_assets(tables))
+    readings = timed_daily(tables["endpoint_summaries"], "temperature")
+    readings = materialize(readings.withColumnRenamed("reported_at", "moment"))
+    timelines = _timelines(tickets, readings, sensor_assets(tables), lookback)
     reading = F.struct("moment", "summary_id", "sensor", "temperature")
     # A reading has no occurrence_id, so it sorts before a ticket of the same instant.
     matches = (
-        Sequences.by_order(timelines, ["venue"], ["moment", "occurrence_id", "summary_id"])
+        Sequences.by_order(timelines, ["venue"], ["moment", "occurrence_id", "summary_id"], gapless=False)
         .running(latest=Running(F.max, F.when(F.col("occurrence_id").isNull(), reading)))
         .rows.where("occurrence_id IS NOT NULL")
-        .where(micros_between(F.col("latest.moment"), F.col("moment")) <= lookback // MICROSECOND)
+        .where(F.col("moment") - F.col("latest.moment") <= lookback)
         .groupBy("occurrence_id")
         .agg(F.max("latest").alias("latest"))
     )
@@ -53,23 +46,29 @@ def reading_before_fault(spark: SparkSession, source: str, lookback: timedelta =
     )
 
 
-def _timelines(tickets: DataFrame, readings: DataFrame, mounts: DataFrame) -> DataFrame:
+def _timelines(tickets: DataFrame, readings: DataFrame, mounts: DataFrame, lookback: timedelta) -> DataFrame:
     """Bring tickets and readings together under a ``venue``: a sensor or an asset.
 
     A serial may be on many assets and an asset may carry many sensors, so always copying one side
     to the other can multiply two hot keys. Each mount copies whichever side has fewer rows.
+    Readings outside the time that a venue's tickets look back on are left behind.
     """
+    period = [F.min("first").alias("first"), F.max("last").alias("last")]
+    assets = tickets.groupBy("asset_id").agg(
+        F.count("*").alias("tickets"), F.min("moment").alias("first"), F.max("moment").alias("last")
+    )
+    sensors = readings.groupBy("sensor").agg(F.count("*").alias("readings"))
+    venue = F.expr("if(tickets <= readings, concat(sensor, ' (sensor)'), concat(asset_id, ' (asset)'))")
     routes = materialize(
-        mounts.distinct()
-        .transform(join_summary, tickets.groupBy("asset_id").agg(F.count("*").alias("tickets")), "asset_id")
-        .transform(join_summary, readings.groupBy("sensor").agg(F.count("*").alias("readings")), "sensor")
-        .where("tickets > 0 AND readings > 0")
-        .selectExpr(
-            "sensor",
-            "asset_id",
-            "if(tickets <= readings, concat(sensor, ' (sensor)'), concat(asset_id, ' (asset)')) AS venue",
-        )
+        join_summary(mounts.distinct(), assets, "asset_id", "inner")
+        .transform(join_summary, sensors, "sensor", "inner")
+        .withColumn("venue", venue)
     )
-    return tickets.join(routes.select("asset_id", "venue").distinct(), "asset_id").unionByName(
-        readings.join(routes.select("sensor", "venue").distinct(), "sensor"), allowMissingColumns=True
+    wanted = (
+        readings.join(routes.groupBy("sensor", "venue").agg(*period), "sensor")
+        .where(F.col("moment").between(F.col("first") - lookback, F.col("last")))
+        .drop("first", "last")
+        .distinct()
     )
+    placed = tickets.join(routes.select("asset_id", "venue").distinct(), "asset_id")
+    return placed.unionByName(wanted, allowMissingColumns=True)

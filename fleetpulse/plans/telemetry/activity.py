@@ -76,6 +76,7 @@ def chatty_sensors(spark: SparkSession, source: str, min_share: float = 0.0025)
 
 def _reporting_days(reports: DataFrame, settings: Settings) -> DataFrame:
     """Each sensor's distinct local days with a report, and the ``next_day`` with one."""
+    # By then a flooding sensor is down to one row per day, like any other.
     by_day = Window.partitionBy("sensor").orderBy("report_day")
     return (
         reports.where("sensor IS NOT NULL AND reported_at IS NOT NULL")

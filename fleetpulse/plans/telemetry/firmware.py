@@ -55,6 +55,7 @@ def firmware_adoption(spark: SparkSession, source: str, settings: Settings = DEF
 
     Only the moves between firmwares are summed up, so no sensor is copied into every later day.
     """
+    # Both windows run over one row per day, however often a sensor reports.
     by_day = Window.partitionBy("sensor").orderBy("report_day")
     moves = materialize(
         timed_daily(read_table(spark, source, "endpoint_summaries"), "firmware")

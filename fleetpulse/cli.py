@@ -9,49 +9,61 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.jobs import JOBS
 from fleetpulse.operators.problems import Rule
+from fleetpulse.plans.loads.landing import extract_database
 from fleetpulse.session import build_session
-from fleetpulse.settings import MINUTE, Labels, Settings
+from fleetpulse.settings import MINUTE, Labels, Settings, Vocabulary
+from fleetpulse.sources.database import Database
 from fleetpulse.sources.scratch import scratch_space
-from fleetpulse.sources.stored import VersionedFolder
+from fleetpulse.sources.stored import VersionedFolder, newest_versions
 from fleetpulse.streaming.runner import Pace
 
 RULE_LISTS = ("rules", "early_rules", "late_rules")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and print where its result is."""
+    """Run one job, and print the newest version of every table that it wrote."""
     options = build_parser().parse_args(argv)
-    job = JOBS[options.job]
-    arguments = job_arguments(job, options)
     spark = build_session(options.master)
+    before = newest_versions(spark, options.output)
     with scratch_space(spark):
-        result = job(spark, options.source, **arguments)
-        # Jobs that take an output folder have stored their tables there already.
-        if "output" in arguments and not options.save_result:
-            print(options.output)
-            return
+        if options.job == extract_database.__name__:
+            extract_database(spark, Database(**read_json(options.database)), options.output)
+        else:
+            run_job(spark, options)
+    for path in sorted(newest_versions(spark, options.output) - before):
+        print(path)
+
+
+def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a job, and store the rows that it returns unless it keeps tables of its own."""
+    job = JOBS[options.job]
+    arguments = job_arguments(job, options)
+    result = job(spark, options.source, **arguments)
+    if "output" not in arguments or options.save_result:
         with VersionedFolder(spark, f"{options.output}/results/{options.job}").new_version() as version:
             result.write.parquet(version.path)
-        print(version.path)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with the options that it can use."""
     parser = argparse.ArgumentParser(prog="fleetpulse", description="Health analytics for a sensor fleet.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        description, parameters = inspect.getdoc(job), inspect.signature(job).parameters
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--source", required=True, help="the folder to read")
+    for job in (*JOBS.values(), extract_database):
+        description, parameters = inspect.getdoc(job).replace("``", ""), inspect.signature(job).parameters
+        command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
+        if "database" in parameters:
+            command.add_argument("--database", required=True, help="a JSON file with its url and options")
+        else:
+            command.add_argument("--source", required=True, help="the folder to read")
         command.add_argument("--output", required=True, help="the folder to write under")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         if "settings" in parameters:
             command.add_argument("--as-of", required=True, type=utc_time, help="an ISO time in UTC, or 'now'")
-            command.add_argument("--config", type=Path, help="a JSON file of settings, labels and rules")
+            command.add_argument("--config", help="a JSON file of settings, labels and rules")
         if "output" in parameters:
             command.add_argument("--save-result", action="store_true", help="also store the returned rows")
         if "pace" in parameters:
@@ -69,7 +81,7 @@ def job_arguments(job: Callable[..., DataFrame], options: argparse.Namespace) ->
     if "pace" in parameters:
         arguments["pace"] = Pace(options.every, options.files_per_batch)
     if "settings" in parameters:
-        config = json.loads(options.config.read_text(encoding="utf-8")) if options.config else {}
+        config = read_json(options.config) if options.config else {}
         for name in RULE_LISTS:
             rules = config.pop(name, None)
             if rules is not None and name in parameters:
@@ -82,7 +94,14 @@ def settings_from(config: dict[str, Any], as_of: datetime) -> Settings:
     """Settings from their JSON form, in which durations are minutes."""
     durations = {field.name for field in fields(Settings) if field.type is timedelta}
     values = {name: value * MINUTE if name in durations else value for name, value in config.items()}
-    return Settings(**{**values, "labels": Labels(**config.get("labels", {}))}, as_of=as_of)
+    values["labels"] = Labels(**config.get("labels", {}))
+    values["vocabulary"] = Vocabulary(**config.get("vocabulary", {}))
+    return Settings(as_of=as_of, **values)
+
+
+def read_json(path: str) -> dict[str, Any]:
+    """The object in a local JSON file."""
+    return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
 def utc_time(text: str) -> datetime:

@@ -1,87 +1,65 @@
 """The business rules that sort sensors, installers and companies into classes."""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.text import capitalize_words, strip_white_space
-from fleetpulse.settings import Labels
+from fleetpulse.settings import Settings
 
 # Catalogue names of the generic bus adapter and of the only product with hardware generations.
 MODBUS_TYPE = "Mod Bus"
 VIBRATION_TYPE = "Vibração e temperatura"
 
-# What a bus adapter measures, by the words in its label, in order of precedence.
-MEASURE_KEYWORDS = {
-    "Vazão / Hidrômetro": ("vazão", "velocidade", "volume", "consumo"),
-    "Nível": ("nível",),
-    "ON/OFF": ("status",),
-    "Pressão": ("pressão",),
-    "Temperatura Mod Bus": ("temperatura",),
-    "Multimedidor": ("tensão", "totalizador", "corrente"),
-}
-
 # The catalogue ids that together make the product variant.
 VARIANT_BOARD_TYPE_ID = 5
 VARIANT_SENSOR_TYPE_ID = 1
 
-# Firmware that runs only on generation 1.2 and later.
-NEWER_FIRMWARE = ("FwC-1.7", "FwC-1.6", "FwC-1.7-rc0")
-
-# Role codes of the customers' staff and of the maker's.
-CUSTOMER_PROFILES = ("CLIENTE_MASTER_VIEW", "CLIENTE_MASTER", "CLIENTE_COMUM", "MESA_ANALISTA")
-MAKER_PROFILES = ("MESA_MASTER", "EXECUTIVO_MASTER")
-
-# Account portfolios as sales staff write them in a company's note, in order of precedence.
-PORTFOLIOS = ("Carteira 1", "Carteira 2", "Carteira 3", "Carteira")
-
 
 def first_match(cases: Iterable[tuple[Column, str]], otherwise: str | None = None) -> Column:
     """The label of the first ``(condition, label)`` that holds."""
-    first, *rest = cases
-    return reduce(lambda chain, case: chain.when(*case), rest, F.when(*first)).otherwise(otherwise)
+    return F.coalesce(*(F.when(condition, label) for condition, label in cases), F.lit(otherwise))
 
 
-def measure_type(label: Column, labels: Labels) -> Column:
+def measure_type(label: Column, settings: Settings) -> Column:
     """What a measure's label says is measured. Case is ignored; accents are not."""
     lowered = F.lower(label)
-    return first_match(
-        ((reduce(or_, map(lowered.contains, words)), name) for name, words in MEASURE_KEYWORDS.items()),
-        labels.other_type,
-    )
+    keywords = settings.vocabulary.measure_keywords
+    cases = ((lowered.contains(word.lower()), name) for name, words in keywords.items() for word in words)
+    return first_match(cases, settings.labels.other_type)
 
 
-def sensor_version(sensor_type: Column, hardware: Column, firmware: Column, labels: Labels) -> Column:
+def sensor_version(sensor_type: Column, hardware: Column, firmware: Column, settings: Settings) -> Column:
     """A vibration sensor's generation. Older ones can only be told apart by their firmware."""
     return (
-        F.when(~sensor_type.eqNullSafe(VIBRATION_TYPE), labels.undefined)
+        F.when(~sensor_type.eqNullSafe(VIBRATION_TYPE), settings.labels.undefined)
         .when(hardware == "1.3", "1.3")
-        .when(firmware.isin(*NEWER_FIRMWARE), "1.2")
+        .when(firmware.isin(*settings.vocabulary.newer_firmware), "1.2")
         .otherwise("1.1")
     )
 
 
-def deployment_party(profile: Column, labels: Labels) -> Column:
+def deployment_party(profile: Column, settings: Settings) -> Column:
     """Whose staff installed a sensor, from the role of the user who activated it."""
     return (
-        F.when(profile.isin(*MAKER_PROFILES), labels.maker)
-        .when(profile.isin(*CUSTOMER_PROFILES), labels.customer)
-        .otherwise(labels.representative)
+        F.when(profile.isin(*settings.vocabulary.maker_roles), settings.labels.maker)
+        .when(profile.isin(*settings.vocabulary.customer_roles), settings.labels.customer)
+        .otherwise(settings.labels.representative)
     )
 
 
-def portfolio(note: Column, labels: Labels) -> Column:
+def portfolio(note: Column, settings: Settings) -> Column:
     """The account portfolio that a company's note names."""
     lowered = F.lower(note)
-    return first_match(((lowered.contains(name.lower()), name) for name in PORTFOLIOS), labels.empty)
+    cases = ((lowered.contains(name.lower()), name) for name in settings.vocabulary.portfolios)
+    return first_match(cases, settings.labels.empty)
 
 
-def note_remark(note: Column, labels: Labels) -> Column:
+def note_remark(note: Column, settings: Settings) -> Column:
     """What a company's note says besides its portfolio, in title case."""
     remark = F.lower(note)
-    for phrase in (*PORTFOLIOS, ","):
+    for phrase in (*settings.vocabulary.portfolios, ","):
         remark = F.replace(remark, F.lit(phrase.lower()))
-    return F.coalesce(capitalize_words(F.nullif(strip_white_space(remark), F.lit(""))), F.lit(labels.empty))
+    tidy = capitalize_words(F.nullif(strip_white_space(remark), F.lit("")))
+    return F.coalesce(tidy, F.lit(settings.labels.empty))

@@ -115,7 +115,7 @@ def typed_fleet(tables: Tables, settings: Settings) -> DataFrame:
     )
     sensor_type = (
         F.when(F.col("variant_sensor") & F.col("variant_board"), settings.labels.variant_type)
-        .when(is_adapter, classification.measure_type(F.col("measure_label"), settings.labels))
+        .when(is_adapter, classification.measure_type(F.col("measure_label"), settings))
         .otherwise(F.col("catalogue_type"))
     )
     return (
@@ -131,7 +131,7 @@ def with_installer(fleet: DataFrame, app_users: DataFrame, settings: Settings) -
         {"user_id": "updated_by", "name": "activated_by", "profile": "user_profile"}
     ).drop("representative_id")
     return fleet.join(installers, "updated_by", "left").withColumn(
-        "deployed_by", classification.deployment_party(F.col("user_profile"), settings.labels)
+        "deployed_by", classification.deployment_party(F.col("user_profile"), settings)
     )
 
 
@@ -145,8 +145,8 @@ def with_portfolio(companies: DataFrame, settings: Settings) -> DataFrame:
     note = F.col("complement")
     return companies.withColumns(
         {
-            "portfolio": classification.portfolio(note, settings.labels),
-            "company_note": classification.note_remark(note, settings.labels),
+            "portfolio": classification.portfolio(note, settings),
+            "company_note": classification.note_remark(note, settings),
         }
     )
 

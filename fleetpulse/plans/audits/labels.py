@@ -24,7 +24,7 @@ def measure_label_catalog(spark: SparkSession, source: str, settings: Settings =
         .where("label IS NOT NULL")
         .groupBy("label")
         .agg(
-            measure_type(F.col("label"), settings.labels).alias("sensor_type"),
+            measure_type(F.col("label"), settings).alias("sensor_type"),
             F.count("*").alias("uses"),
             F.count_if(F.col("place") == 0).alias("first_uses"),
             F.count_distinct("position_id").alias("positions"),

@@ -10,7 +10,7 @@ from fleetpulse.operators.reports import IS_DAILY, with_fields
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sources.scratch import materialize_measured, output_folder, scratch_space
 from fleetpulse.sources.snapshot import read_table
-from fleetpulse.sources.stored import DailyLedger, DailyTable
+from fleetpulse.sources.stored import DailyTable
 
 _SENSOR_DAY = ["sensor", "report_day"]
 
@@ -49,7 +49,7 @@ def merge_load(load: DataFrame, output: str, settings: Settings = DEFAULTS) -> N
     """
     spark = load.sparkSession
     history = history_table(spark, output)
-    seen = DailyLedger(
+    seen = DailyTable(
         spark,
         f"{output}/daily_history/seen",
         "summary_id bigint, sensor string, report_day date",

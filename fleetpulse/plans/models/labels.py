@@ -29,7 +29,7 @@ def measure_label_model(spark: SparkSession, source: str, settings: Settings = D
         adapter_positions(read_tables(spark, source, "positions", "lookups"))
         .select("position_id", F.inline(F.array(first_measure(F.col("details")))))
         .where("label IS NOT NULL")
-        .withColumn("rule_type", measure_type(F.col("label"), settings.labels))
+        .withColumn("rule_type", measure_type(F.col("label"), settings))
         .withColumn("held_out", F.col("position_id") % 5 == 0),
         types=F.collect_set(F.when(training, F.col("rule_type"))),
     )

@@ -108,7 +108,7 @@ def assess_fleet(
 
 def with_readings_and_version(positions: DataFrame, settings: Settings) -> DataFrame:
     """Derive all that depends on the report attached to each position, still unrounded."""
-    version = sensor_version(F.col("sensor_type"), F.col("hardware"), F.col("firmware"), settings.labels)
+    version = sensor_version(F.col("sensor_type"), F.col("hardware"), F.col("firmware"), settings)
     return with_readings(positions, settings).withColumn("version", version)
 
 

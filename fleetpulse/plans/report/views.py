@@ -78,7 +78,7 @@ def company_portfolios(spark: SparkSession, source: str, settings: Settings = DE
 
 def versioned_fleet(tables: Tables, settings: Settings) -> DataFrame:
     """The live fleet with ``sensor_type`` and ``version``, reading only two fields of the reports."""
-    version = sensor_version(F.col("sensor_type"), F.col("hardware"), F.col("firmware"), settings.labels)
+    version = sensor_version(F.col("sensor_type"), F.col("hardware"), F.col("firmware"), settings)
     return (
         hierarchy.typed_fleet(tables, settings)
         .transform(with_summary, tables["endpoint_summaries"], "hardware", "firmware")

@@ -1,6 +1,7 @@
 """What a run may vary: the instant it judges, its time limits and its wording."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 EPOCH = datetime(1970, 1, 1)
@@ -29,6 +30,35 @@ class Labels:
     gateway_offline: str = "Gateway Offline"
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """Words and codes of the source data by which sensors, installers and companies are classed."""
+
+    # What a bus adapter measures, by the words in its label, in order of precedence.
+    measure_keywords: Mapping[str, Sequence[str]] = field(
+        default_factory=lambda: {
+            "Vazão / Hidrômetro": ("vazão", "velocidade", "volume", "consumo"),
+            "Nível": ("nível",),
+            "ON/OFF": ("status",),
+            "Pressão": ("pressão",),
+            "Temperatura Mod Bus": ("temperatura",),
+            "Multimedidor": ("tensão", "totalizador", "corrente"),
+        }
+    )
+    # Firmware that marks a vibration sensor as generation 1.2 or later.
+    newer_firmware: Sequence[str] = ("FwC-1.7", "FwC-1.6", "FwC-1.7-rc0")
+    # Role codes of the customers' staff and of the maker's.
+    customer_roles: Sequence[str] = (
+        "CLIENTE_MASTER_VIEW",
+        "CLIENTE_MASTER",
+        "CLIENTE_COMUM",
+        "MESA_ANALISTA",
+    )
+    maker_roles: Sequence[str] = ("MESA_MASTER", "EXECUTIVO_MASTER")
+    # Account portfolios as sales staff write them in a company's note, in order of precedence.
+    portfolios: Sequence[str] = ("Carteira 1", "Carteira 2", "Carteira 3", "Carteira")
+
+
 @dataclass(frozen=True)
 class Settings:
     """Parameters shared by all jobs. No job reads the clock, so any run can be repeated.
@@ -61,6 +91,7 @@ class Settings:
     integer_rssi: bool = False
     missing_forecast_as_null: bool = False
     labels: Labels = Labels()
+    vocabulary: Vocabulary = field(default_factory=Vocabulary)
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is not None:

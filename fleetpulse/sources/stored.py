@@ -8,6 +8,7 @@ A ``step`` names a write, such as a micro-batch. A step that is already committe
 which makes replays harmless. Each table takes one writer at a time.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -37,6 +38,13 @@ class Version(NamedTuple):
         return cls(path, int(number), *rest)
 
 
+def newest_versions(spark: SparkSession, output: str) -> set[str]:
+    """The path of the last committed version of every table under an output folder."""
+    markers = list_paths(spark, f"{output}/{{*,*/*}}/version=*/{COMMITTED}")
+    newest = {marker.rpartition("/version=")[0]: marker for marker in markers}
+    return {marker.removesuffix(f"/{COMMITTED}") for marker in newest.values()}
+
+
 class VersionedFolder:
     """A folder whose content is published one complete version at a time."""
 
@@ -133,7 +141,9 @@ class KeyedTable(_Table):
             self.replace(self.read(), step)
 
 
-class _DailyTable(_Table):
+class DailyTable(_Table):
+    """A table divided by day, in which a write touches only the days that it has rows for."""
+
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], day: str):
         super().__init__(spark, folder, schema, key)
         self.day = day
@@ -142,63 +152,23 @@ class _DailyTable(_Table):
         """The days that ``rows`` touch. The calendar bounds this list, not the number of rows."""
         return [row[0] for row in rows.select(self.day).distinct().collect()]
 
-    def _day_folders(self, days: Collection[date | None] | None) -> list[tuple[date | None, str]]:
-        committed = {version.path for version in self.versions()}
-        folders = []
-        for path in list_paths(self.spark, f"{self.folder}/version=*/{self.day}=*"):
-            version, _, text = path.rpartition(f"/{self.day}=")
-            day = None if text == _NULL_PARTITION else date.fromisoformat(text)
-            if version in committed and (days is None or day in days):
-                folders.append((day, path))
-        return folders
-
-    def _read_folders(self, paths: Collection[str]) -> DataFrame:
-        if not paths:
-            return empty_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(self.columns)
-
-    def _write_days(self, rows: DataFrame, kind: str, step: str | None) -> Version:
-        with self.new_version(kind, step) as version:
-            # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-            by_day = rows.select(self.columns).hint("rebalance", self.day)
-            by_day.write.partitionBy(self.day).parquet(version.path)
-        return version
-
-
-class DailyTable(_DailyTable):
-    """A table divided by day, in which a write replaces the days that it has rows for."""
-
     def read(self, days: Collection[date | None] | None = None) -> DataFrame:
         """The present rows of ``days``, or of all days."""
-        return self._read_folders(dict(self._day_folders(days)).values())
+        return self._read([path for path, day in self._day_folders().items() if days is None or day in days])
+
+    def read_since(self, first_day: date) -> DataFrame:
+        """The present rows of ``first_day`` and later days."""
+        return self._read([path for path, day in self._day_folders().items() if day and day >= first_day])
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the days they touch."""
-        self._write_days(rows, "days", None)
-
-    def superseded(self) -> list[str]:
-        folders = self._day_folders(None)
-        present = dict(folders)
-        return super().superseded() + [path for day, path in folders if path != present[day]]
-
-
-class DailyLedger(_DailyTable):
-    """A growing table divided by day that takes each key once, however late its repeat comes.
-
-    Rows with equal keys must be copies, so a repeat is looked for in its own day only.
-    """
-
-    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
-        """The rows of ``days``, or of all days."""
-        return self._read_folders([path for _, path in self._day_folders(days)])
-
-    def read_since(self, first_day: date) -> DataFrame:
-        """The rows of ``first_day`` and later days."""
-        return self._read_folders([path for day, path in self._day_folders(None) if day and day >= first_day])
+        self._write(rows, "days", None)
 
     def append_new(self, rows: DataFrame, step: str | None = None) -> DataFrame:
-        """Store the rows not seen before and return them, also when ``step`` is replayed."""
+        """Store the rows whose key is new and return them, also when ``step`` is replayed.
+
+        Rows with equal keys must be copies, so a repeat is looked for in its own day only.
+        """
         version = self.committed(step)
         if not version:
             unseen = rows.select(self.columns).distinct()
@@ -206,5 +176,42 @@ class DailyLedger(_DailyTable):
                 # The stored days dwarf a batch. This way round, a small batch spares them a shuffle.
                 repeats = self.read(self.days_of(rows)).join(unseen, self.key, "left_semi")
                 unseen = unseen.join(repeats, self.key, "left_anti")
-            version = self._write_days(unseen, "append", step)
-        return self._read_folders([version.path])
+            version = self._write(unseen, "append", step)
+        return self._read([version.path])
+
+    def compact(self, days: Collection[date | None]) -> None:
+        """Merge the many small appends to ``days``, once few late rows are still to be expected."""
+        self.replace_days(self.read(days))
+
+    def current(self) -> list[Version]:
+        """The versions that still hold a day, and the last step's, which a replay would ask for."""
+        versions = self.versions()
+        in_use = {path.rpartition("/")[0] for path in self._day_folders()}
+        in_use.update([version.path for version in versions if version.step][-1:])
+        return [version for version in versions if version.path in in_use]
+
+    def _day_folders(self) -> dict[str, date | None]:
+        """The folders that make up the present state, each with its day."""
+        kinds = {version.path: version.kind for version in self.versions()}
+        folders = defaultdict(list)
+        for path in list_paths(self.spark, f"{self.folder}/version=*/{self.day}=*"):
+            version, _, text = path.rpartition(f"/{self.day}=")
+            day = None if text == _NULL_PARTITION else date.fromisoformat(text)
+            if kinds.get(version) == "days":
+                folders[day].clear()
+            if version in kinds:
+                folders[day].append(path)
+        return {path: day for day, paths in folders.items() for path in paths}
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        return reader.parquet(*paths).select(self.columns)
+
+    def _write(self, rows: DataFrame, kind: str, step: str | None) -> Version:
+        with self.new_version(kind, step) as version:
+            # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
+            by_day = rows.select(self.columns).hint("rebalance", self.day)
+            by_day.write.partitionBy(self.day).parquet(version.path)
+        return version

@@ -9,7 +9,7 @@ from fleetpulse.operators.intervals import merge_intervals
 from fleetpulse.operators.joins import join_summary
 from fleetpulse.settings import DEFAULTS, MILLISECOND, Settings
 from fleetpulse.sources.scratch import output_folder
-from fleetpulse.sources.stored import DailyLedger, KeyedTable
+from fleetpulse.sources.stored import DailyTable, KeyedTable
 from fleetpulse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 
@@ -97,7 +97,7 @@ def dated_heartbeats(feed: DataFrame) -> DataFrame:
     return readable_heartbeats(feed).select("gateway_id", "heartbeat_ms", day.alias("day"))
 
 
-def heartbeat_ledger(spark: SparkSession, folder: str) -> DailyLedger:
+def heartbeat_ledger(spark: SparkSession, folder: str) -> DailyTable:
     """The distinct heartbeats seen so far, by their UTC day."""
     schema = "gateway_id string, heartbeat_ms bigint, day date"
-    return DailyLedger(spark, folder, schema, ["gateway_id", "heartbeat_ms"], "day")
+    return DailyTable(spark, folder, schema, ["gateway_id", "heartbeat_ms"], "day")

@@ -9,7 +9,7 @@ from fleetpulse.operators.reports import READING_COLUMNS, READINGS_SCHEMA, typed
 from fleetpulse.session import concurrently
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sources.scratch import output_folder
-from fleetpulse.sources.stored import DailyLedger
+from fleetpulse.sources.stored import DailyTable
 from fleetpulse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 # What a report cannot be filed without, and the reason given if that is missing.
@@ -18,16 +18,16 @@ REQUIRED = {"sensor": "no_id", "report_type": "no_type", "reported_at": "no_time
 _IDENTITY = "summary_id bigint, reported_at timestamp_ntz, report_day date, sensor string"
 
 
-def accepted_table(spark: SparkSession, output: str) -> DailyLedger:
+def accepted_table(spark: SparkSession, output: str) -> DailyTable:
     """The typed reports under ``output``."""
     schema = f"{_IDENTITY}, report_type string, {READINGS_SCHEMA}"
-    return DailyLedger(spark, f"{output}/ingest/accepted", schema, ["summary_id"], "report_day")
+    return DailyTable(spark, f"{output}/ingest/accepted", schema, ["summary_id"], "report_day")
 
 
-def quarantine_table(spark: SparkSession, output: str) -> DailyLedger:
+def quarantine_table(spark: SparkSession, output: str) -> DailyTable:
     """The unusable reports under ``output``, with their raw text."""
     schema = f"{_IDENTITY}, reason string, report string"
-    return DailyLedger(spark, f"{output}/ingest/quarantined", schema, ["summary_id"], "report_day")
+    return DailyTable(spark, f"{output}/ingest/quarantined", schema, ["summary_id"], "report_day")
 
 
 def stream_summary_ingest(

@@ -7,7 +7,7 @@ from fleetpulse.operators.joins import join_summary
 from fleetpulse.operators.reports import in_report_order, timed_daily
 from fleetpulse.operators.sequences import ORDINAL, Running
 from fleetpulse.sources.scratch import materialize, materialize_measured, output_folder
-from fleetpulse.sources.stored import DailyLedger, KeyedTable
+from fleetpulse.sources.stored import DailyTable, KeyedTable
 from fleetpulse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 HOT_DEGREES = 60
@@ -38,7 +38,7 @@ def stream_overheat_alerts(
     alerts = alert_table(spark, output)
     runs = KeyedTable(spark, f"{folder}/runs", f"{_ALERT}, start {_PLACE}, stop {_PLACE}", alerts.key)
     schema = "sensor string, reported_at timestamp_ntz, summary_id bigint, temperature double, day date"
-    readings = DailyLedger(spark, f"{folder}/readings", schema, ["summary_id"], "day")
+    readings = DailyTable(spark, f"{folder}/readings", schema, ["summary_id"], "day")
 
     def apply(batch: DataFrame, step: str) -> None:
         stored_runs = runs.read()

@@ -10,7 +10,7 @@ from fleetpulse.operators.reports import with_fields
 from fleetpulse.operators.sequences import Sequences
 from fleetpulse.settings import DAY, DEFAULTS, MILLISECOND, Settings
 from fleetpulse.sources.scratch import materialize_measured, output_folder
-from fleetpulse.sources.stored import DailyLedger, KeyedTable
+from fleetpulse.sources.stored import DailyTable, KeyedTable
 from fleetpulse.streaming.gateways import dated_heartbeats, heartbeat_ledger
 from fleetpulse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
@@ -45,7 +45,7 @@ def stream_report_heartbeat_match(
     matches = match_table(spark, output)
     beats = heartbeat_ledger(spark, f"{folder}/beats")
     schema = "summary_id bigint, gateway_id string, reported_at timestamp_ntz, day date"
-    reports = DailyLedger(spark, f"{folder}/reports", schema, ["summary_id"], "day")
+    reports = DailyTable(spark, f"{folder}/reports", schema, ["summary_id"], "day")
     timeout = settings.gateway_timeout // MILLISECOND
     days_in_reach = [days * DAY for days in range(settings.gateway_timeout.days + 2)]
 

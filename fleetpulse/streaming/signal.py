@@ -10,7 +10,7 @@ from fleetpulse.operators.reports import IS_DAILY, with_fields
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sources.scratch import output_folder
 from fleetpulse.sources.snapshot import read_tables
-from fleetpulse.sources.stored import DailyLedger, KeyedTable
+from fleetpulse.sources.stored import DailyTable, KeyedTable
 from fleetpulse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 WINDOW_DAYS = 3
@@ -42,7 +42,7 @@ def stream_facility_signal(
     output = output_folder(spark, output)
     windows = facility_signal_table(spark, output)
     schema = "summary_id bigint, sensor string, dbm double, report_day date"
-    counted = DailyLedger(spark, f"{output}/facility_signal/reports", schema, ["summary_id"], "report_day")
+    counted = DailyTable(spark, f"{output}/facility_signal/reports", schema, ["summary_id"], "report_day")
     sites = sensor_facilities(read_tables(spark, source, "boards", "assets")).distinct()
     sums = [F.sum(name).alias(name) for name in _SUMS]
 

@@ -39,11 +39,21 @@ def test_a_config_file_gives_settings_labels_and_rules(spark, tmp_path, run):
     rules = [{"condition": "temperature > 60", "label": "Hot"}]
     config = tmp_path / "config.json"
     config.write_text(json.dumps({"utc_offset": 60, "labels": {"yes": "Yes"}, "late_rules": rules}))
-    output = run("fleet_health_report", "--as-of", "2024-01-31T01:00", "--config", str(config))
-    row = report_table(spark, output).read().first()
+    printed = run("fleet_health_report", "--as-of", "2024-01-31T01:00", "--config", str(config))
+    table = report_table(spark, f"{tmp_path}/out")
+    assert printed == table.current()[0].path
+    row = table.read().first()
     assert (row.connected, row.problem, row.last_signal_at) == ("Yes", "Hot", datetime(2024, 1, 31, 2))
 
 
+def test_a_database_is_described_in_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    description = tmp_path / "database.json"
+    description.write_text(json.dumps({"url": "jdbc:derby:memory:absent", "connections": 2}))
+    with pytest.raises(Exception, match="absent"):
+        cli.main(["extract_database", "--database", str(description), "--output", str(tmp_path)])
+
+
 def test_a_job_that_judges_freshness_needs_a_time(run):
     with pytest.raises(SystemExit):
         run("gateway_status")

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import classification, documents, numbers, text, times
-from fleetpulse.settings import DEFAULTS
+from fleetpulse.settings import DEFAULTS, Settings, Vocabulary
 from tests.support import frame
 
 LABELS = DEFAULTS.labels
@@ -109,7 +109,7 @@ def test_portfolio_goes_by_precedence_not_by_place_in_the_note(evaluate):
         "": "Vazio",
         None: "Vazio",
     }
-    assert evaluate(lambda value: classification.portfolio(value, LABELS), cases) == cases
+    assert evaluate(lambda value: classification.portfolio(value, DEFAULTS), cases) == cases
 
 
 def test_remark_is_the_rest_of_the_note_in_title_case(evaluate):
@@ -122,7 +122,7 @@ def test_remark_is_the_rest_of_the_note_in_title_case(evaluate):
         "\u00a0 uma  VISITA\t\n": "Uma  Visita",
         "a" + " " * 200_000 + "b ": "A" + " " * 200_000 + "B",
     } | dict.fromkeys(["CARTEIRA 2", "", None], "Vazio")
-    assert evaluate(lambda value: classification.note_remark(value, LABELS), cases) == cases
+    assert evaluate(lambda value: classification.note_remark(value, DEFAULTS), cases) == cases
 
 
 def test_measure_type_takes_the_first_keyword_group(evaluate):
@@ -134,7 +134,13 @@ def test_measure_type_takes_the_first_keyword_group(evaluate):
         "vazao": "Outro",
         None: "Outro",
     }
-    assert evaluate(lambda value: classification.measure_type(value, LABELS), cases) == cases
+    assert evaluate(lambda value: classification.measure_type(value, DEFAULTS), cases) == cases
+
+
+def test_a_vocabulary_can_add_keywords(evaluate):
+    custom = Settings(vocabulary=Vocabulary(measure_keywords={"Umidade": ["Umid"]}))
+    cases = {"umidade do ar": "Umidade", "Pressão": "Outro"}
+    assert evaluate(lambda value: classification.measure_type(value, custom), cases) == cases
 
 
 def test_version_prefers_hardware_to_firmware(spark):
@@ -147,7 +153,7 @@ def test_version_prefers_hardware_to_firmware(spark):
         (None, "1.3", "FwC-1.6", "Indefinido"),
     ]
     rows = frame(spark, "kind string, hardware string, firmware string, expected string", cases)
-    version = classification.sensor_version(rows.kind, rows.hardware, rows.firmware, LABELS)
+    version = classification.sensor_version(rows.kind, rows.hardware, rows.firmware, DEFAULTS)
     assert rows.where(~version.eqNullSafe(rows.expected)).collect() == []
 
 

@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 
 from fleetpulse.crosscheck import with_shared_views
-from fleetpulse.functions.classification import MEASURE_KEYWORDS
 from fleetpulse.functions.times import to_millis
 from fleetpulse.plans.gateways.effects import signal_effects
 from fleetpulse.plans.models.battery import battery_life_model
@@ -19,6 +18,7 @@ from fleetpulse.settings import DAY, DEFAULTS
 from tests.awkward import awkward_fleet
 from tests.support import assert_same_rows, daily_reports, one_sensor, run_sql, write_snapshot
 
+MEASURE_KEYWORDS = DEFAULTS.vocabulary.measure_keywords
 MODELS = [
     signal_effects,
     battery_life_model,

@@ -13,7 +13,7 @@ from fleetpulse.sources.csv_files import read_csv, write_csv
 from fleetpulse.sources.schemas import SchemaError
 from fleetpulse.sources.scratch import materialize, scratch_space, shared_folder
 from fleetpulse.sources.snapshot import read_table
-from fleetpulse.sources.stored import DailyLedger, DailyTable, KeyedTable
+from fleetpulse.sources.stored import DailyTable, KeyedTable
 from tests.support import assert_same_rows, frame
 
 PAIRS = "id int, value string"
@@ -79,17 +79,28 @@ def test_a_daily_table_replaces_only_the_days_written(spark, tmp_path):
     table.replace_days(frame(spark, DATED, [(3, TUESDAY)]))
     assert_same_rows(table.read().collect(), [(1, MONDAY), (3, TUESDAY)])
     assert_same_rows(table.read([TUESDAY]).collect(), [(3, TUESDAY)])
-    assert table.superseded() == [f"{table.versions()[0].path}/day={TUESDAY}"]
+    assert table.superseded() == []
+    table.replace_days(frame(spark, DATED, [(4, MONDAY)]))
+    assert table.superseded() == [table.versions()[0].path]
 
 
 def test_a_ledger_takes_each_key_once_and_replays_what_was_new(spark, tmp_path):
-    ledger = DailyLedger(spark, str(tmp_path), DATED, ["id"], "day")
+    ledger = DailyTable(spark, str(tmp_path), DATED, ["id"], "day")
     ledger.append_new(frame(spark, DATED, [(1, MONDAY), (1, MONDAY), (2, None)]), "batch0")
     second = frame(spark, DATED, [(1, MONDAY), (2, None), (3, TUESDAY)])
     for _ in range(2):
         assert_same_rows(ledger.append_new(second, "batch1").collect(), [(3, TUESDAY)])
     assert ledger.append_new(second, "batch2").collect() == []
-    assert_same_rows(ledger.read().collect(), [(1, MONDAY), (2, None), (3, TUESDAY)])
+    assert_same_rows(ledger.read().collect(), second.collect())
+
+
+def test_compacting_a_day_frees_its_appends_but_keeps_the_last_step(spark, tmp_path):
+    ledger = DailyTable(spark, str(tmp_path), DATED, ["id"], "day")
+    for number in range(3):
+        ledger.append_new(frame(spark, DATED, [(number, MONDAY)]), f"batch{number}")
+    ledger.compact([MONDAY])
+    assert_same_rows(ledger.read().collect(), [(number, MONDAY) for number in range(3)])
+    assert ledger.superseded() == [version.path for version in ledger.versions()[:2]]
 
 
 def test_csv_gives_back_any_text(spark, tmp_path):

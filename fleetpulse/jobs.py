@@ -3,7 +3,7 @@
 from fleetpulse.plans.audits.gateways import gateway_flag_audit, heartbeat_feed_quality, misplaced_gateways
 from fleetpulse.plans.audits.labels import measure_label_catalog
 from fleetpulse.plans.audits.links import broken_link_audit, position_exclusion_audit
-from fleetpulse.plans.audits.reports import summary_field_profile, summary_validation
+from fleetpulse.plans.audits.reports import report_delivery_audit, summary_field_profile, summary_validation
 from fleetpulse.plans.audits.serials import qr_code_collisions, unregistered_sensors
 from fleetpulse.plans.dashboards.connectivity import (
     blind_assets,
@@ -14,6 +14,7 @@ from fleetpulse.plans.dashboards.connectivity import (
     worst_facilities,
 )
 from fleetpulse.plans.dashboards.lifecycle import (
+    acquisition_yield,
     activation_cohorts,
     batch_quality,
     battery_replacement_plan,
@@ -107,6 +108,7 @@ JOBS_BY_SUBJECT = {
         broken_link_audit,
         summary_validation,
         summary_field_profile,
+        report_delivery_audit,
         qr_code_collisions,
         unregistered_sensors,
     ),
@@ -122,6 +124,7 @@ JOBS_BY_SUBJECT = {
         installer_scorecard,
         activation_cohorts,
         sensor_survival,
+        acquisition_yield,
     ),
     "Gateways": (
         gateway_outage_attribution,

@@ -2,7 +2,7 @@
 
 Every node merges into the neighbour, or itself, that comes first in a pseudo-random order. That
 shrinks each component by a constant factor per pass on average, whatever its shape, so a chain
-of a million nodes needs some dozen passes and the total work is linear in the edges. See
+of a million nodes needs a few dozen passes and the total work is linear in the edges. See
 Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.documents import let, member_types, parse_fields, skeleton
-from fleetpulse.operators.reports import TYPED_FIELDS
+from fleetpulse.functions.times import MICROS_PER_HOUR, micros_between
+from fleetpulse.operators.reports import TYPED_FIELDS, with_fields
+from fleetpulse.operators.sequences import Running, Sequences
 from fleetpulse.sources.scratch import materialize, output_folder
 from fleetpulse.sources.snapshot import read_table
 from fleetpulse.sources.stored import VersionedFolder
@@ -83,3 +85,39 @@ def summary_field_profile(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.sum("reports").alias("reports"), *seen)
         .select("field", "json_type", "reports", share.alias("share"), "first_seen", "last_seen")
     )
+
+
+def report_delivery_audit(spark: SparkSession, source: str) -> DataFrame:
+    """How cleanly each gateway delivers: the reports it repeats, resends or lets be overtaken.
+
+    A report is one text made at one time. It is ``repeated`` when a row comes twice, and ``resent``
+    when it comes again under a new id. It is ``overtaken`` if a later report of its sensor arrived
+    first, after which it displaces that one as the summary; ``worst_lag_hours`` is by how much.
+    """
+    reports = read_table(spark, source, "endpoint_summaries").where("reported_at IS NOT NULL")
+    deliveries = (
+        with_fields(reports, "sensor", "gateway_id")
+        .where("sensor IS NOT NULL")
+        # A digest tells texts apart at a tenth of their size.
+        .groupBy("sensor", "gateway_id", "reported_at", F.unhex(F.sha2("report", 256)).alias("digest"))
+        .agg(
+            F.min("summary_id").alias("first_id"),
+            F.count("*").alias("rows"),
+            F.count_distinct("summary_id").alias("ids"),
+        )
+        .drop("digest")
+    )
+    lag = micros_between(F.col("reported_at"), F.col("newest")) / MICROS_PER_HOUR
+    return (
+        Sequences.by_order(deliveries, ["sensor"], ["first_id"], gapless=False)
+        .running(newest=Running(F.max, "reported_at"))
+        .rows.where("gateway_id IS NOT NULL")
+        .groupBy("gateway_id")
+        .agg(
+            F.count("*").alias("reports"),
+            F.sum(F.col("rows") - F.col("ids")).alias("repeated"),
+            F.sum(F.col("ids") - 1).alias("resent"),
+            F.count_if(lag > 0).alias("overtaken"),
+            F.max(lag).alias("worst_lag_hours"),
+        )
+    )

@@ -6,6 +6,7 @@ The windows here run over one row per month or day, so the calendar bounds them.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.numbers import read_number
 from fleetpulse.functions.times import from_millis, local_month, to_millis
 from fleetpulse.operators.hierarchy import live_fleet, with_installer
 from fleetpulse.operators.percentiles import percentile, ranked_values
@@ -130,3 +131,31 @@ def sensor_survival(spark: SparkSession, source: str, settings: Settings = DEFAU
         )
         .withColumn("survival", F.product("survival").over(curve.orderBy("lifetime_days")))
     )
+
+
+def acquisition_yield(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, poor_below: float = 0.75
+) -> DataFrame:
+    """How many of the measurements that each facility's sensors owed have actually come in.
+
+    A position owes one per acquisition interval, as its summary has it, from activation to its last
+    signal; those that ran for less than a day are not judged. A surplus does not make up for another
+    position's losses. A low yield shows lossy radio even where every sensor counts as connected.
+    """
+    tables = read_tables(spark, source, *HIERARCHY, "endpoint_summaries")
+    interval = read_number(F.col("acquisition_interval"))
+    delivered = F.least("acquisition_count", "owed")
+    return (
+        live_fleet(tables, settings)
+        .where("lifetime_days >= 1 AND acquisition_count >= 0")
+        .transform(with_summary, tables["endpoint_summaries"], "acquisition_interval")
+        .where(interval > 0)
+        .withColumn("owed", (F.col("signal_minute") - F.col("activated_minute")) / interval)
+        .groupBy("company_id", "facility_id")
+        .agg(
+            F.count("*").alias("positions"),
+            F.count_if(delivered < poor_below * F.col("owed")).alias("poor_positions"),
+            F.sum("owed").alias("owed"),
+            (F.sum(delivered) / F.sum("owed")).alias("yield_share"),
+        )
+    )

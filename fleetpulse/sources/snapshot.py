@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     path = table_path(folder, table)
     check_schema(table, spark.read.parquet(path).schema)
     rows = spark.read.schema(source_schema(table)).parquet(path)
-    return _on_all_cores(rows) if table == "endpoint_summaries" else rows
+    return on_all_cores(rows, table, files=rows)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> dict[str, DataFrame]:
@@ -28,10 +28,13 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> dict[str, Dat
     return dict(zip(tables, concurrently(spark, lambda table: read_table(spark, folder, table), tables)))
 
 
-def _on_all_cores(reports: DataFrame) -> DataFrame:
-    """Spread a report table of only a few splits, as parsing costs far more than moving it.
+def on_all_cores(rows: DataFrame, table: str, files: DataFrame) -> DataFrame:
+    """Spread the reports if their ``files`` have only a few splits; other rows stay as they are.
 
-    JSON compresses tenfold, so a small file hides a lot of work. Larger tables are not shuffled.
+    JSON compresses tenfold and costs far more to parse than to move, so a small file hides a lot of
+    work. Larger tables are not shuffled.
     """
-    cores = reports.sparkSession.sparkContext.defaultParallelism
-    return reports.repartition(cores) if 2 * reports.rdd.getNumPartitions() <= cores else reports
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if table == "endpoint_summaries" and 0 < files.rdd.getNumPartitions() <= cores // 2:
+        return rows.repartition(cores)
+    return rows

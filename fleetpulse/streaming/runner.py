@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.sources.schemas import source_schema
 from fleetpulse.sources.scratch import materialize, scratch_space
-from fleetpulse.sources.snapshot import table_path
+from fleetpulse.sources.snapshot import on_all_cores, table_path
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,10 @@ def read_stream(spark: SparkSession, folder: str, table: str, pace: Pace) -> Dat
     # Spark would skip a file that is a week older than the newest, such as one restored from backup.
     reader = reader.option("maxFileAge", "36500d")
     # A plain path must be a folder, but a glob may match a single file too.
-    parent, _, name = table_path(folder, table).rpartition("/")
-    return reader.parquet(f"{parent}/{{{name}}}")
+    path = table_path(folder, table)
+    parent, _, name = path.rpartition("/")
+    arrived = spark.read.schema(source_schema(table)).parquet(path)
+    return on_all_cores(reader.parquet(f"{parent}/{{{name}}}"), table, files=arrived)
 
 
 def run_stream(stream: DataFrame, apply: Callable[[DataFrame, str], None], folder: str, pace: Pace) -> None:

@@ -25,6 +25,8 @@ SESSION_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs ship no classes of their own, and a class loader per stream would recompile all code.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A micro-batch runs more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

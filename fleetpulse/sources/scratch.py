@@ -50,13 +50,13 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         file_system.delete(located, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, reading them back in their session or ``reader``.
 
     A Parquet table serves better than ``checkpoint()`` here: later steps read only the columns
     they need, and joins are planned by its true size rather than by a compounding estimate.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     space = _current_space.get()
     path = f"{space}/{uuid.uuid4().hex}" if space else fresh_folder(spark, "scratch")
     rows.write.parquet(path)

@@ -49,9 +49,10 @@ def run_stream(stream: DataFrame, apply: Callable[[DataFrame, str], None], folde
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_space(batch.sparkSession):
+        with scratch_space(stream.sparkSession):
             # Each use of the raw batch would parse it, and update the stream's state, once more.
-            rows = materialize(batch)
+            # Its session may also have adaptive execution off, which the joins need for hot keys.
+            rows = materialize(batch, reader=stream.sparkSession)
             if not rows.isEmpty():
                 apply(rows, f"batch{batch_id}")
 

@@ -1,5 +1,6 @@
 """Jobs that SQL cannot state, against NumPy or by their accuracy on held-out rows."""
 
+import json
 import math
 import unicodedata
 
@@ -203,3 +204,14 @@ def test_label_suggestions_follow_the_rules_and_forgive_accents(spark, large_sam
     meant = missed.label.map(type_ignoring_accents).dropna()
     assert len(meant) >= 100
     assert (missed.suggested_type[meant.index] == meant).mean() >= 0.7
+
+
+@pytest.mark.parametrize(("known", "suggested"), [("Pressão", "Pressão"), ("Umidade", None)])
+def test_label_suggestions_come_only_from_types_seen_in_training(spark, tmp_path, known, suggested):
+    positions = [
+        {"position_id": n, "sys_sensor_type_id": 2, "details": json.dumps({"measures": [{"label": label}]})}
+        for n, label in {1: known, 2: "", 5: "Nível"}.items()
+    ]
+    lookups = [{"lookup_id": 2, "kind": "sys_sensor_type", "name": "Mod Bus"}]
+    rows = measure_label_model(spark, write_snapshot(tmp_path, positions=positions, lookups=lookups))
+    assert [row.suggested_type for row in rows.collect()] == [suggested] * 3

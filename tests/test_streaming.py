@@ -11,7 +11,7 @@ from fleetpulse.jobs import JOBS
 from fleetpulse.settings import DEFAULTS, HOUR, MINUTE, Settings
 from fleetpulse.streaming.gateways import stream_gateway_sessions, stream_gateway_status
 from fleetpulse.streaming.overheating import stream_overheat_alerts
-from fleetpulse.streaming.runner import Pace
+from fleetpulse.streaming.runner import Pace, read_stream, run_stream
 from fleetpulse.streaming.summaries import latest_summary_table, stream_latest_summary
 from tests.awkward import awkward_fleet
 from tests.support import assert_matches_sql, daily_reports, write_snapshot, write_table
@@ -78,6 +78,17 @@ def test_a_gateway_that_sends_nothing_more_goes_offline_in_a_later_run(spark, tm
         assert status.first().connected == connected
 
 
+def test_batches_of_a_stateful_stream_are_handled_with_adaptive_execution(spark, awkward, tmp_path):
+    adaptive = []
+    counts = read_stream(spark, awkward, "gateway_heartbeats", Pace()).groupBy("gateway_id").count()
+
+    def apply(batch, step):
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    run_stream(counts, apply, str(tmp_path), Pace())
+    assert adaptive == ["true"]
+
+
 def test_a_paced_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
     source, output = write_snapshot(tmp_path / "in"), f"{tmp_path}/out"
     table = latest_summary_table(spark, output)

@@ -31,7 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     before = newest_versions(spark, options.output)
     with scratch_space(spark):
         if options.job == extract_database.__name__:
-            extract_database(spark, Database(**read_json(options.database)), options.output)
+            database = Database(**read_json(options.database))
+            extract_database(spark, database, **job_arguments(extract_database, options))
         else:
             run_job(spark, options)
     for path in sorted(newest_versions(spark, options.output) - before):
@@ -66,6 +67,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--config", help="a JSON file of settings, labels and rules")
         if "output" in parameters:
             command.add_argument("--save-result", action="store_true", help="also store the returned rows")
+        if "gateway_export" in parameters:
+            command.add_argument("--gateway-export", help="JSON lines of the registry, to land as well")
         if "pace" in parameters:
             command.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")
             command.add_argument("--files-per-batch", type=int, help="the most files that a batch takes")
@@ -75,9 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
 def job_arguments(job: Callable[..., DataFrame], options: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments that the options give ``job``."""
     parameters = inspect.signature(job).parameters
-    arguments = {}
-    if "output" in parameters:
-        arguments["output"] = options.output
+    arguments = {name: getattr(options, name) for name in ("output", "gateway_export") if name in parameters}
     if "pace" in parameters:
         arguments["pace"] = Pace(options.every, options.files_per_batch)
     if "settings" in parameters:

@@ -15,6 +15,7 @@ from fleetpulse.plans.loads.landing import (
     source_snapshot_load,
 )
 from fleetpulse.plans.loads.registry import gateway_registry_upsert, load_gateway_export, registry_table
+from fleetpulse.plans.report.health import fleet_health_report
 from fleetpulse.sources.database import Database
 from fleetpulse.sources.schemas import RELATIONAL
 from fleetpulse.sources.snapshot import read_table, read_tables
@@ -47,6 +48,13 @@ def test_a_restarted_landing_holds_exactly_the_source_rows(spark, awkward, tmp_p
     assert_landed(spark, str(tmp_path), read_tables(spark, awkward, *RELATIONAL))
 
 
+def test_the_report_runs_on_a_landed_snapshot_with_a_registry_export(spark, awkward, tmp_path):
+    read_table(spark, awkward, "gateways").write.json(f"{tmp_path}/export")
+    source_snapshot_load(spark, awkward, str(tmp_path), gateway_export=f"{tmp_path}/export")
+    (landed,) = landed_snapshots(spark, str(tmp_path)).current()
+    assert_matches_sql(fleet_health_report(spark, landed.path), awkward, expected_sql("fleet_health_report"))
+
+
 def test_a_database_extract_equals_the_database(spark, awkward, tmp_path):
     tables = read_tables(spark, awkward, *RELATIONAL)
     # Derby cannot store NaN.

@@ -4,10 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.corpus import in_fold, read_corpus
+from fleetpulse.llm.decontamination import find_contamination
 from fleetpulse.llm.language_id import identify_languages, learn_profiles
+from fleetpulse.llm.near_dedup import near_duplicate_classes
+from fleetpulse.llm.neighbours import build_index, search_index
+from fleetpulse.llm.packing import pack_pieces
 from fleetpulse.llm.secrets import KNOWN_SHAPES, LIVE, scan_secrets
 from fleetpulse.llm.substring_dedup import remove_repeated_words
 from fleetpulse.llm.suffix_dedup import remove_repeated_bytes
+from fleetpulse.llm.token_counts import count_tokens
+from fleetpulse.llm.token_pieces import cut_pieces
+from fleetpulse.llm.toxicity import learn_toxicity, score_toxicity
+from fleetpulse.llm.vocabulary import UnigramVocabulary, tokenizer_file
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,5 +64,57 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of tokens under a unigram model of 32,000 scored pieces."""
+    vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    return count_tokens(read_corpus(spark, sf_dir), vocabulary)
+
+
+def sequence_packing(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The :func:`packing_layout` of the whole corpus."""
+    return packing_layout(read_corpus(spark, sf_dir), tokenizer_dir)
+
+
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = cut_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and its best similarity to one, or 0."""
+    found = find_contamination(read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").alias("n_items"),
+        F.zeroifnull(F.array_max("matches.similarity")).alias("similarity"),
+    )
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, by a model learnt from the four fifths not held out."""
+    docs, held_out = read_corpus(spark, sf_dir), in_fold(0, folds=5)
+    model = learn_toxicity(docs, read_corpus(spark, sf_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is a multiple of 100."""
+    vectors = read_corpus(spark, sf_dir, "embeddings")
+    return search_index(build_index(vectors), vectors.where("vec_id % 100 = 0"))
+
+
+def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, by shingles of five words and a similarity of 0.8."""
+    return near_duplicate_classes(read_corpus(spark, sf_dir))
+
+
 def _covered() -> Column:
     return F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

@@ -1,6 +1,7 @@
 """Strict reading of the JSON documents that sensors and the web application store as text."""
 
 import re
+import uuid
 from collections.abc import Callable, Collection, Iterable
 from functools import reduce
 from operator import or_
@@ -8,9 +9,17 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from fleetpulse.functions.text import strip_white_space
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _PLAIN_VALUE = r':(?<=\w":) ?(?:(?<open>")[\w .-]*+(?<close>")|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}]))'
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+# A bracket, a comma, or all that lies between two of them.
+_TOKEN = rf'[\[\]{{}},]|(?:{_STRING_LITERAL}|[^"\[\]{{}},]++)++'
+_KEY = rf"\A{_STRING_LITERAL}\s*:\s*"
+
+# A key that no document has, so that none can fake the end of its own text.
+_END = f"end_{uuid.uuid4().hex[:12]}"
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -18,46 +27,26 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def parse_object(
-    document: Column, schema: str, use: Callable[[Column], Column] = lambda parsed: parsed
-) -> Column:
-    """Parse one JSON object as ``schema``, a struct or map type, and ``use`` it. Else null."""
-    # from_json stops after the first value. Inside brackets, trailing text is an error.
-    values = F.from_json(F.concat(F.lit("["), document, F.lit("]")), f"array<{schema}>", _STRICT)
-    return let(values, lambda found: F.when(F.size(found) == 1, use(found[0])))
-
-
 def parse_fields(document: Column, keys: Iterable[str], verbatim: Collection[str] = ()) -> Column:
     """A struct of the named top-level members as text; null unless ``document`` is an object.
 
-    The parser prints bare decimal numbers anew, so hardware ``1.30`` would pass for ``1.3``. The
-    few documents in which that may have hit a ``verbatim`` key are read again with it in quotes.
+    The parser prints numbers and nested values anew, so hardware ``1.30`` would pass for ``1.3``.
+    In the few documents where that may have hit a ``verbatim`` key, its value is cut from the text.
     """
-    schema = "struct<" + ", ".join(f"`{key}`: string" for key in dict.fromkeys(keys)) + ">"
-    if not verbatim:
-        return parse_object(document, schema)
-    names = "|".join(map(re.escape, verbatim))
-    quoted = F.regexp_replace(document, rf'("(?:{names})"\s*:\s*)(-?[0-9][-+.0-9eE]*)', '$1"$2"')
-
-    def maybe_reprinted(text: Column, key: str) -> Column:
-        # Digits and the minus sign sort before the colon, so most texts fail the first, cheapest test.
-        like_a_double = (text < ":") & (text.contains(".") | text.endswith('Infinity"'))
-        return like_a_double & ~(document.contains(f'{key}": "') | document.contains(f'{key}":"'))
+    keys = list(dict.fromkeys(keys))
 
     def as_written(fields: Column) -> Column:
-        texts = {key: fields[key] for key in verbatim}
-        doubts = {key: maybe_reprinted(text, key) for key, text in texts.items()}
-
-        def restore(reread: Column) -> Column:
-            restored = fields
-            for key, doubt in doubts.items():
-                restored = restored.withField(key, F.when(doubt, reread[key]).otherwise(texts[key]))
-            return restored
+        def picked(members: Column) -> Column:
+            values = (_text(_member(members, key)) if key in verbatim else fields[key] for key in keys)
+            return F.struct(*(value.alias(key) for key, value in zip(keys, values)))
 
-        any_doubt = reduce(or_, doubts.values())
-        return F.when(any_doubt, let(F.from_json(quoted, schema), restore)).otherwise(fields)
+        as_parsed = F.struct(*(fields[key].alias(key) for key in keys))
+        if not verbatim:
+            return as_parsed
+        doubt = reduce(or_, (_like_a_reprint(fields[key]) & _maybe_bare(document, key) for key in verbatim))
+        return F.when(doubt, let(_members(document), picked)).otherwise(as_parsed)
 
-    return parse_object(document, schema, as_written)
+    return _parse_object(document, _struct(dict.fromkeys(keys, "string")), as_written)
 
 
 def skeleton(document: Column) -> Column:
@@ -76,7 +65,7 @@ def member_types(document: Column) -> Column:
     """
     # Parsing to text loses the difference between 12 and "12", so every string is first marked
     # with a leading "s".
-    members = parse_object(F.regexp_replace(document, _STRING_LITERAL, '"s$1"'), "map<string, string>")
+    members = _parse_object(F.regexp_replace(document, _STRING_LITERAL, '"s$1"'), "map<string, string>")
 
     def typed(member: Column) -> Column:
         first = member["value"].substr(1, 1)
@@ -101,10 +90,99 @@ def member_types(document: Column) -> Column:
 
 
 def measures(details: Column) -> Column:
-    """The elements of ``measures`` in a position's details, each as JSON text."""
-    return parse_object(details, "struct<measures: array<string>>")["measures"]
+    """The ``label`` and ``unit`` of each element of ``measures`` in a position's details.
+
+    An element that is no object is null. As that fails the typed parse, such details are taken
+    apart as text, like those with a label that is no string.
+    """
+    keys = ("label", "unit")
+    schema = _struct({"measures": "array<struct<label: string, unit: string>>"})
+    bare = reduce(or_, (_maybe_bare(details, key) for key in keys))
+
+    def elements(listed: Column) -> Column:
+        parsed = F.transform(_parts(listed), lambda element: parse_fields(element, keys, verbatim=keys))
+        return F.when(listed.startswith("["), parsed)
+
+    typed = F.when(~bare, _parse_object(details, schema)["measures"])
+    return F.coalesce(typed, let(F.when(_is_object(details), _member(_members(details), "measures")), elements))
 
 
 def first_measure(details: Column) -> Column:
     """The ``label`` and ``unit`` of a position's first measure, which says what it is for."""
-    return parse_fields(F.get(measures(details), 0), ["label", "unit"])
+    return F.get(measures(details), 0)
+
+
+def _struct(types: dict[str, str]) -> str:
+    return "struct<" + ", ".join(f"`{key}`: {kind}" for key, kind in {**types, _END: "string"}.items()) + ">"
+
+
+def _parse_object(
+    document: Column, schema: str, use: Callable[[Column], Column] = lambda parsed: parsed
+) -> Column:
+    """Parse one JSON object as a :func:`_struct` or a map, and ``use`` it. Else null."""
+    # from_json ignores all after the first value, so it has to reach a second object behind the
+    # document. It also skips damage within a member, and reports that only for an outermost struct.
+    wrapped = F.concat(F.lit(f'{{"{_END}":['), document, F.lit(f',{{"{_END}":"1"}}]}}'))
+
+    def use_sound(outer: Column) -> Column:
+        found = outer[_END]
+        sound = outer["damage"].isNull() & (F.size(found) == 2) & F.get(found, 1)[_END].isNotNull()
+        return F.when(sound & F.get(found, 0).isNotNull(), use(found[0]))
+
+    return let(F.from_json(wrapped, f"`{_END}` array<{schema}>, damage string", _STRICT), use_sound)
+
+
+def _is_object(document: Column) -> Column:
+    return _parse_object(document, _struct({})).isNotNull()
+
+
+def _like_a_reprint(text: Column) -> Column:
+    # Digits and the minus sign sort before the colon, so most texts fail the first, cheapest test.
+    number = (text < ":") & (text.contains(".") | text.endswith('Infinity"') | (text == "0"))
+    return number | text.startswith("{") | text.startswith("[")
+
+
+def _maybe_bare(document: Column, key: str) -> Column:
+    """Whether a number or a bracket follows this key, or a key with an escape, at any depth."""
+    bare = r'"\s*:\s*[-\d\[{]'
+    escaped = document.contains("\\u") & document.rlike(rf"\\u\w++{bare}")
+    return document.rlike(f'"{re.escape(key)}{bare}') | escaped
+
+
+def _parts(container: Column) -> Column:
+    """The members of a sound object, or the elements of a sound array, as written."""
+
+    def add(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        separates = (F.least(depth, state["depth"]) == 0) | ((depth == 1) & (token == ","))
+        # Sound JSON holds no NUL character.
+        text = F.concat(state["text"], F.when(separates, "\0").otherwise(token))
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    marked = F.aggregate(F.regexp_extract_all(container, F.lit(_TOKEN), 0), start, add)["text"]
+    return F.array_remove(F.transform(F.split(marked, "\0"), strip_white_space), "")
+
+
+def _members(document: Column) -> Column:
+    """A sound object's members as ``(key, value)``, the value as written."""
+
+    def member(part: Column) -> Column:
+        key = _text(F.regexp_extract(part, _STRING_LITERAL, 0))
+        return F.struct(key.alias("key"), F.regexp_replace(part, _KEY, "").alias("value"))
+
+    return F.transform(_parts(document), member)
+
+
+def _member(members: Column, key: str) -> Column:
+    return F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))["value"]
+
+
+def _text(written: Column) -> Column:
+    """The text of a value as written: a string unescaped, JSON null as null, and the rest as it is."""
+
+    def read(value: Column) -> Column:
+        unescaped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")[0]
+        return F.when(value.startswith('"'), unescaped).when(value != "null", value)
+
+    return let(written, read)

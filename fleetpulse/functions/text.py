@@ -23,10 +23,12 @@ def strip_white_space(text: Column) -> Column:
 
 def capitalize_words(text: Column) -> Column:
     """Upper-case every letter that does not follow a letter; ``initcap`` looks only for spaces."""
-    words = F.split(text, r"(?<!\p{L})(?=\p{L})")
-    return F.array_join(
-        F.transform(words, lambda word: F.concat(F.upper(word.substr(1, 1)), F.substr(word, F.lit(2)))), ""
-    )
+
+    def capitalized(run: Column) -> Column:
+        initial = run.substr(1, 1)
+        return F.when(has_letter(initial), F.concat(F.upper(initial), F.substr(run, F.lit(2)))).otherwise(run)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0), capitalized), "")
 
 
 def canonical_serial(serial: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.classification import measure_type
-from fleetpulse.functions.documents import measures, parse_fields
+from fleetpulse.functions.documents import measures
 from fleetpulse.operators.hierarchy import adapter_positions
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sources.snapshot import read_tables
@@ -16,11 +16,10 @@ def measure_label_catalog(spark: SparkSession, source: str, settings: Settings =
     Frequent labels of type "other" call for a new keyword. Labels with many uses but few first uses
     are hidden in the report, which classifies a position by its first measure alone.
     """
-    measure = parse_fields(F.col("measure"), ["label"], verbatim=["label"])
     return (
         adapter_positions(read_tables(spark, source, "positions", "lookups"))
         .select("position_id", F.posexplode(measures(F.col("details"))).alias("place", "measure"))
-        .select("position_id", "place", F.inline(F.array(measure)))
+        .select("position_id", "place", "measure.label")
         .where("label IS NOT NULL")
         .groupBy("label")
         .agg(

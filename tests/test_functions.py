@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -117,6 +118,8 @@ def test_remark_is_the_rest_of_the_note_in_title_case(evaluate):
         "Carteira 1, cliente premium": "Cliente Premium",
         "carteira 10": "0",
         "sul-norte, carteira 3": "Sul-Norte",
+        "a𝐚b": "A𝐚b",
+        "ⅳ ⅳa": "ⅳ ⅳA",
         "caixa d'água 3m": "Caixa D'Água 3M",
         "cartcarteira 1eira 2 nova": "Nova",
         "\u00a0 uma  VISITA\t\n": "Uma  Visita",
@@ -167,6 +170,12 @@ def test_fields_are_top_level_members_as_written(evaluate):
         '{"v" : "1.30"}': "1.30",
         '{"v": 1, "v": 2}': "2",
         '{"inner": {"v": 1.50}, "v": 2.50}': "2.50",
+        '{"v":1.30, "inner": {"v":"1.2"}}': "1.30",
+        '{"v":2023.10, "sub_v":"x"}': "2023.10",
+        '{"v": "1.2", "inner": {"v": 1.30}}': "1.2",
+        '{"v": -0}': "-0",
+        '{"\\u0076": 1.50}': "1.50",
+        '{"v": [ 1.50, {"a": "],"} ] }': '[ 1.50, {"a": "],"} ]',
     } | dict.fromkeys(['{"v": null}', '{"V": 1}', '{"inner": {"v": 1}}', "{}", None])
     assert evaluate(lambda value: documents.parse_fields(value, ["v"], verbatim=["v"])["v"], cases) == cases
 
@@ -174,7 +183,7 @@ def test_fields_are_top_level_members_as_written(evaluate):
 def test_anything_but_one_sound_object_has_no_fields(evaluate):
     whole = '{"id": "a", "inner": {"list": [1, "}"]}, "type": "DAILY", "level": -7.5}'
     damaged = [whole[:length] for length in range(len(whole))]
-    damaged += [whole + ending for ending in (" x", "}", whole, f",{whole}")]
+    damaged += [whole + ending for ending in (" x", "}", whole, f",{whole}", "]", "]garbage", ",{}]")]
     damaged += [f"[{whole}]", "[]", "null", '"id"']
     damaged += ["{'id': 'a'}", '{"id": "a", "level": NaN}', '{"id": "a",}']
     damaged += ['{"id": "a", "inner": {"on": tru}, "type": "x"}', '{"id": "a\\q", "type": "x"}']
@@ -190,6 +199,57 @@ def test_only_the_first_measure_labels_a_position(evaluate):
     assert evaluate(lambda value: documents.first_measure(value)["label"], cases) == cases
 
 
+def test_measures_are_objects_with_their_labels_as_written(evaluate):
+    cases = {
+        '{"measures": [{"label": 1.50}, {"label": "1.50"}, {"label": true}]}': ["1.50", "1.50", "true"],
+        json.dumps({"measures": ['{"label": "A"}', None, [{"label": "B"}], {"label": "ç"}]}): [None] * 3 + ["ç"],
+        '{"measures": {"a": {"label": 1}}}': None,
+        '{"measures": [{"label": 1}]}]': None,
+    }
+    assert evaluate(lambda value: documents.measures(value)["label"], cases) == cases
+
+
+def strict_fields(document, keys):
+    """Python's parser judges the document, and tells where each member's value ends."""
+    decoder, found = json.JSONDecoder(parse_constant=int), {}
+    try:
+        if not isinstance(decoder.decode(document), dict):
+            return None
+    except ValueError:
+        return None
+    rest = document.strip()[1:]
+    while (rest := rest.lstrip(", \n")) != "}":
+        key, end = decoder.raw_decode(rest)
+        rest = rest[end:].lstrip(": \n")
+        value, end = decoder.raw_decode(rest)
+        found[key], rest = value if value is None or isinstance(value, str) else rest[:end], rest[end:]
+    return tuple(found.get(key) for key in keys)
+
+
+def test_fields_agree_with_a_strict_parser_on_nested_and_damaged_text(evaluate):
+    dice = Random(5)
+    keys = ['"v"', '"w"', '"sub_v"', '"\\u0077"']
+    scalars = ["1.30", "-0", "0", "2E3", "-12", "true", "null", '"1.2"', '"}],\\"v\\": 1"', '"[\\u00e9"', '""']
+
+    def members(depth):
+        listed = (dice.choice(keys) + dice.choice([":", " :\n"]) + value(depth) for _ in range(dice.randrange(4)))
+        return "{" + ", ".join(listed) + "}"
+
+    def value(depth):
+        if not depth or dice.random() < 0.6:
+            return dice.choice(scalars)
+        return dice.choice([members(depth - 1), f"[ {value(depth - 1)},{value(depth - 1)}]"])
+
+    def damage(text):
+        at = dice.randint(0, len(text))
+        return text[:at] + dice.choice(["", *'[]{},:"0x']) + text[at + dice.randrange(2) :]
+
+    sound = [members(2) for _ in range(1000)]
+    expected = {text: strict_fields(text, "vw") for text in [*sound, *map(damage, sound * 3)]}
+    found = evaluate(lambda value: documents.parse_fields(value, "vw", verbatim="vw"), expected)
+    assert {text: fields for text, fields in found.items() if fields != expected[text]} == {}
+
+
 TRICKY_TEXT = st.text('as1": \\,{}é.', max_size=6)
 NUMBERS = st.integers() | st.floats(allow_nan=False, allow_infinity=False)
 JSON_VALUES = st.recursive(

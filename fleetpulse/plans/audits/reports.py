@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.documents import let, member_types, parse_fields, skeleton
 from fleetpulse.functions.times import MICROS_PER_HOUR, micros_between
-from fleetpulse.operators.reports import TYPED_FIELDS, with_fields
+from fleetpulse.operators.reports import IS_DAILY, TYPED_FIELDS, with_fields
 from fleetpulse.operators.sequences import Running, Sequences
 from fleetpulse.sources.scratch import materialize, output_folder
 from fleetpulse.sources.snapshot import read_table
@@ -91,26 +91,29 @@ def report_delivery_audit(spark: SparkSession, source: str) -> DataFrame:
     """How cleanly each gateway delivers: the reports it repeats, resends or lets be overtaken.
 
     A report is one text made at one time. It is ``repeated`` when a row comes twice, and ``resent``
-    when it comes again under a new id. It is ``overtaken`` if a later report of its sensor arrived
-    first, after which it displaces that one as the summary; ``worst_lag_hours`` is by how much.
+    when it comes again under a new id. A daily report is ``overtaken`` if a later daily report of its
+    sensor came before its own last arrival, so that it displaced a fresher summary.
+    ``worst_lag_hours`` is by how much, and null for a gateway without daily reports.
     """
     reports = read_table(spark, source, "endpoint_summaries").where("reported_at IS NOT NULL")
     deliveries = (
-        with_fields(reports, "sensor", "gateway_id")
+        with_fields(reports, "sensor", "report_type", "gateway_id")
         .where("sensor IS NOT NULL")
         # A digest tells texts apart at a tenth of their size.
-        .groupBy("sensor", "gateway_id", "reported_at", F.unhex(F.sha2("report", 256)).alias("digest"))
+        .withColumn("digest", F.unhex(F.sha2("report", 256)))
+        .groupBy("sensor", "report_type", "gateway_id", "reported_at", "digest")
         .agg(
-            F.min("summary_id").alias("first_id"),
+            F.max("summary_id").alias("last_id"),
             F.count("*").alias("rows"),
             F.count_distinct("summary_id").alias("ids"),
         )
         .drop("digest")
     )
-    lag = micros_between(F.col("reported_at"), F.col("newest")) / MICROS_PER_HOUR
+    daily_at = F.when(F.expr(IS_DAILY), F.col("reported_at"))
+    lag = micros_between(daily_at, F.col("newest")) / MICROS_PER_HOUR
     return (
-        Sequences.by_order(deliveries, ["sensor"], ["first_id"], gapless=False)
-        .running(newest=Running(F.max, "reported_at"))
+        Sequences.by_order(deliveries, ["sensor"], ["last_id"], gapless=False)
+        .running(newest=Running(F.max, daily_at))
         .rows.where("gateway_id IS NOT NULL")
         .groupBy("gateway_id")
         .agg(

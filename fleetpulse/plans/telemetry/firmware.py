@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.text import firmware_name
 from fleetpulse.functions.times import local_day
 from fleetpulse.operators.joins import join_summary
-from fleetpulse.operators.reports import IS_DAILY, sensor_sequences, timed_daily, with_fields
+from fleetpulse.operators.reports import IS_DAILY, in_report_order, sensor_sequences, timed_daily, with_fields
 from fleetpulse.operators.sequences import ORDINAL, Running, Sequences
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sources.scratch import materialize
 from fleetpulse.sources.snapshot import read_table
 
+_PERIODS_PER_BLOCK = 2**16
+
 
 def firmware_history(spark: SparkSession, source: str) -> DataFrame:
     """Each sensor's firmware as gapless validity periods; ``is_return`` marks a rollback."""
@@ -89,34 +91,42 @@ def firmware_adoption(spark: SparkSession, source: str, settings: Settings = DEF
 def firmware_drain_change(spark: SparkSession, source: str) -> DataFrame:
     """Whether an upgrade costs battery: the same sensors' mean drain before and after it.
 
-    Each sensor's firmwares are ordered by their first daily report, and each is compared with the
-    one before. Comparing sensors with themselves removes the effect of site and duty. ``t_statistic``
-    is that of the paired test, and is null without two different changes to go by.
+    Each unbroken period of a sensor on one firmware is compared with the period just before, so a
+    rollback is a change of its own. ``changes`` counts those with a drain on both sides. Comparing
+    sensors with themselves removes the effect of site and duty. ``t_statistic`` is that of the
+    paired test, and is null without two different changes to go by.
     """
 
+    def border(in_order: WindowSpec) -> dict[str, Column]:
+        return {"opens": ~F.col("firmware").eqNullSafe(F.lag("firmware").over(in_order))}
+
     def previous(in_order: WindowSpec) -> dict[str, Column]:
         return {"from_firmware": F.lag("firmware").over(in_order), "before": F.lag("drain").over(in_order)}
 
     reports = read_table(spark, source, "endpoint_summaries")
-    drains = (
+    series = (
         with_fields(reports, "sensor", "report_type", "firmware", "consumption")
-        .where(IS_DAILY)
+        .where(f"{IS_DAILY} AND reported_at IS NOT NULL AND firmware IS NOT NULL")
         .select("summary_id", "reported_at", "sensor", "firmware", "consumption")
-        .dropna()
         .distinct()
-        .groupBy("sensor", "firmware")
-        .agg(F.avg("consumption").alias("drain"), F.min(F.struct("reported_at", "summary_id")).alias("debut"))
+    )
+    drains = (
+        in_report_order(series)
+        .nearby(border, before=1)
+        .running(period=Running(F.sum, F.col("opens").cast("long")))
+        .rows.groupBy("sensor", "period", "firmware")
+        .agg(F.avg("consumption").alias("drain"))
     )
     change = F.col("drain") - F.col("before")
     # Means that are equal but for rounding must not pass for a tiny, highly significant spread.
     spread = F.when(F.stddev(change) > 1e-12, F.stddev(change))
     return (
-        Sequences.by_order(drains, ["sensor"], ["debut"])
+        Sequences(drains, ["sensor"], "period", _PERIODS_PER_BLOCK)
         .nearby(previous, before=1)
-        .rows.where("from_firmware IS NOT NULL")
+        .rows.where(change.isNotNull())
         .groupBy("from_firmware", F.col("firmware").alias("to_firmware"))
         .agg(
-            F.count("*").alias("sensors"),
+            F.count("*").alias("changes"),
             F.avg("before").alias("drain_before"),
             F.avg("drain").alias("drain_after"),
             (F.avg(change) * F.sqrt(F.count("*")) / spread).alias("t_statistic"),

@@ -4,7 +4,7 @@ Every join here is many-to-one and carries no hint. All of these tables grow wit
 Spark decides by their size whether to broadcast one, and splits a hot key where it shuffles.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import classification
@@ -52,8 +52,7 @@ def activated_positions(tables: Tables, settings: Settings) -> DataFrame:
 def in_reported_company(rows: DataFrame, tables: Tables) -> DataFrame:
     """Join rows by ``facility_id`` to their facility and company, if that one is reported on."""
     facilities = tables["facilities"].withColumnsRenamed({"name": "facility", "tenant_id": "company_id"})
-    companies = tables["companies"].where("NOT skip_metrics").withColumnRenamed("name", "company")
-    return rows.join(facilities, "facility_id").join(companies, "company_id")
+    return rows.join(facilities, "facility_id").join(_reported_companies(tables), "company_id")
 
 
 def live_fleet(tables: Tables, settings: Settings) -> DataFrame:
@@ -65,6 +64,23 @@ def live_fleet(tables: Tables, settings: Settings) -> DataFrame:
     return in_reported_company(activated_positions(tables, settings).join(assets, "asset_id"), tables)
 
 
+def company_counts(tables: Tables, settings: Settings, **conditions: Column) -> DataFrame:
+    """Each company of the :func:`live_fleet`, its ``facilities``, and its positions that meet each condition.
+
+    Counting before each join leaves one row per key on both sides, so no key is hot in any session.
+    """
+    return (
+        activated_positions(tables, settings)
+        .join(tables["assets"].select("asset_id", "facility_id"), "asset_id")
+        .groupBy("facility_id")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+        .join(tables["facilities"], "facility_id")
+        .groupBy(F.col("tenant_id").alias("company_id"))
+        .agg(F.count("*").alias("facilities"), *(F.sum(name).alias(name) for name in conditions))
+        .join(_reported_companies(tables), "company_id")
+    )
+
+
 def with_placement(fleet: DataFrame, lookups: DataFrame, settings: Settings) -> DataFrame:
     """Add what helps people find a sensor: asset type, sector, representative, sticker and link."""
     return (
@@ -164,3 +180,7 @@ def sensor_facilities(tables: Tables) -> DataFrame:
 def adapter_positions(tables: Tables) -> DataFrame:
     """All positions on a bus adapter, live or not. Only their labels say what they measure."""
     return where_named(tables["positions"], tables["lookups"], "sys_sensor_type", classification.MODBUS_TYPE)
+
+
+def _reported_companies(tables: Tables) -> DataFrame:
+    return tables["companies"].where("NOT skip_metrics").withColumnRenamed("name", "company")

@@ -1,14 +1,21 @@
 """Join shapes that recur across the jobs."""
 
+import json
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.sources.scratch import materialize
-
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
+# A Bloom filter has at most this many 64-bit words, and a key sets this many bits in one of them.
+_BLOOM_WORDS = 2**22
+_BLOOM_BITS = 3
+
+# The rows of one key are spread until they fill at most half an average task, or this share of all.
+_FINEST_SHARE = 1e-4
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -22,15 +29,51 @@ def join_summary(
     return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
-def join_all(rows: DataFrame, details: DataFrame, on: str) -> DataFrame:
-    """Left-join ``rows`` to all their ``details`` by a non-null key that may be hot on either side.
+def join_all(rows: DataFrame, details: DataFrame, on: str, sample: DataFrame | None = None) -> DataFrame:
+    """Left-join ``rows`` to all their ``details`` by a key that may be hot on either side.
 
-    Adaptive execution cannot split the optional side of an outer join. So keys without details
-    get one row of nulls, and the join is an inner one.
+    Adaptive execution splits a key that is hot in ``rows``, but not on the optional side. There it
+    is salted, and its ``rows`` are copied to every salt. A ``sample`` of the details can spare a
+    pass in finding such keys; it decides only where rows are joined.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _salts(details if sample is None else sample, on, max(0.5 / partitions, _FINEST_SHARE))
+    count = F.coalesce(F.try_element_at(salts, F.col(on).cast("string")), F.lit(1))
+    # Repeats of one row differ in nothing but the partition that they come from.
+    salted = details.withColumns(
+        {"_salt": F.pmod(F.hash("*", F.spark_partition_id()), count), "_matched": F.lit(True)}
+    )
+    return (
+        rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+        .join(salted, [on, "_salt"], "left")
+        # A salted key has details, if not under every salt.
+        .where(F.col("_matched") | (count == 1))
+        .drop("_salt", "_matched")
+    )
+
+
+def where_maybe_in(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """All ``rows`` whose ``on`` is in ``keys`` and a few more, without shuffling ``rows``.
+
+    What is broadcast is a Bloom filter, whose size has a fixed limit. It lets through about 3% of
+    the other rows with 30 million keys, and more with more.
     """
-    details = materialize(details)
-    unmatched = rows.select(on).distinct().join(details.select(on).distinct(), on, "left_anti")
-    return rows.join(details.unionByName(unmatched, allowMissingColumns=True), on)
+    word = F.pmod(F.shiftright(F.xxhash64(on), 6 * _BLOOM_BITS), _BLOOM_WORDS)
+    shifts = (f"shiftleft(1L, int(shiftright(xxhash64({on}), {6 * at}) & 63))" for at in range(_BLOOM_BITS))
+    bits = F.expr(" | ".join(shifts))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+
+
+def _salts(details: DataFrame, on: str, share: float) -> Column:
+    """A map from each key with more than ``share`` of the rows, as text, to its number of such shares."""
+    counts = details.groupBy(F.col(on).cast("string").alias("key")).count()
+    shares = F.col("count") / counts.agg(F.sum("count")).scalar() / share
+    # Fewer than 1 / share keys can be that frequent.
+    hot = counts.where(shares > 1).select("key", shares).collect()
+    salts = {key: math.ceil(size) for key, size in hot if key is not None}
+    return F.from_json(F.lit(json.dumps(salts)), "map<string, int>")
 
 
 def catalogue(lookups: DataFrame, kind: str, name: str) -> DataFrame:

@@ -53,8 +53,10 @@ def with_explained(fleet: DataFrame, known_outages: DataFrame, settings: Setting
         )
     )
     in_reach = (signal - F.col("last_outage") <= window) | (F.col("next_outage") - signal <= window)
+    # A facility's connected positions would all fall into the latest slots. They need none, so any will do.
+    slot = F.coalesce(F.when(F.col("silent"), floor_div(signal, window)), F.xxhash64("position_id"))
     return (
-        join_summary(fleet.withColumn("slot", floor_div(signal, window)), closest, ["facility_id", "slot"])
+        join_summary(fleet.withColumn("slot", slot), closest, ["facility_id", "slot"])
         .withColumn("explained", F.coalesce(F.col("silent") & in_reach, F.lit(False)))
         .drop("slot", "last_outage", "next_outage")
     )

@@ -10,7 +10,7 @@ from fleetpulse.functions.documents import parse_fields
 from fleetpulse.functions.numbers import read_integer, read_number, round_half_even, truncating_div
 from fleetpulse.functions.text import firmware_name, has_letter
 from fleetpulse.functions.times import local_minute, minute_of_millis, read_millis
-from fleetpulse.operators.joins import join_summary
+from fleetpulse.operators.joins import join_summary, where_maybe_in
 from fleetpulse.operators.sequences import Sequences
 from fleetpulse.settings import Settings
 
@@ -64,8 +64,7 @@ DISPLAY_PLACES = {"initial_voltage": 2, "voltage": 2, "consumption": 3, "tempera
 
 IS_DAILY = "report_type = 'DAILY' AND sensor IS NOT NULL"
 
-# A few fields are far less to shuffle than the raw text. Many are about as much once compressed,
-# and then it is cheaper to extract them from the surviving reports only.
+# Up to this many fields cost less to take from every report than a second scan for the winners does.
 _FEW_FIELDS = 6
 
 
@@ -109,18 +108,17 @@ def sensor_sequences(reports: DataFrame, field: str) -> Sequences:
 def latest_daily(reports: DataFrame, *fields: str) -> DataFrame:
     """Each sensor's summary: the daily report that arrived last, with the named fields.
 
-    Each task passes on one report per sensor, so a flooding sensor costs no more than another.
-    This works on a stream as well.
+    Each task passes on one report per sensor, so a flooding sensor costs no more than another. But
+    files in arrival order hold a sensor about once each, so for many fields the winning ids are
+    found first, and the other reports stay in their scan. This works on a stream as well.
     """
-
-    def newest(daily: DataFrame, *carried: str) -> DataFrame:
-        report = F.max_by(F.struct("summary_id", "reported_at", *carried), "summary_id")
-        return daily.where(IS_DAILY).groupBy("sensor").agg(report.alias("last")).select("sensor", "last.*")
-
-    if len(fields) <= _FEW_FIELDS:
-        return newest(with_fields(reports, "sensor", "report_type", *fields), *fields)
-    winners = newest(with_fields(reports, "sensor", "report_type"), "report")
-    return with_fields(winners, *fields).drop("report")
+    if len(fields) > _FEW_FIELDS and not reports.isStreaming:
+        daily = with_fields(reports, "sensor", "report_type").where(IS_DAILY)
+        winners = daily.groupBy("sensor").agg(F.max("summary_id").alias("summary_id"))
+        reports = where_maybe_in(reports, winners, "summary_id")
+    last = F.max_by(F.struct("summary_id", "reported_at", *fields), "summary_id").alias("last")
+    daily = with_fields(reports, "sensor", "report_type", *fields).where(IS_DAILY)
+    return daily.groupBy("sensor").agg(last).select("sensor", "last.*")
 
 
 def with_summary(fleet: DataFrame, reports: DataFrame, *fields: str) -> DataFrame:

@@ -42,13 +42,11 @@ def portfolio_scorecard(spark: SparkSession, source: str, settings: Settings = D
     tables["companies"] = hierarchy.with_portfolio(tables["companies"], settings)
     portfolio = Window.partitionBy("portfolio")
     return (
-        hierarchy.live_fleet(tables, settings)
-        .groupBy("portfolio", "representative_id", "company_id", "facility_id")
-        .agg(F.count("*").alias("positions"), F.count_if("silent").alias("silent"))
+        hierarchy.company_counts(tables, settings, positions=F.lit(True), silent=F.col("silent"))
         .groupBy("portfolio", "representative_id")
         .agg(
-            F.count_distinct("company_id").alias("companies"),
-            F.count("*").alias("facilities"),
+            F.count("*").alias("companies"),
+            F.sum("facilities").alias("facilities"),
             F.sum("positions").alias("positions"),
             F.sum("silent").alias("silent"),
         )
@@ -107,13 +105,9 @@ def silence_age_profile(spark: SparkSession, source: str, settings: Settings = D
         ],
         otherwise="older",
     )
-    classes = ("connected", *SILENCE_CLASSES, "older", "never")
-    return (
-        hierarchy.live_fleet(read_tables(spark, source, *HIERARCHY), settings)
-        .withColumn("age_class", age_class)
-        .groupBy("company_id", "company")
-        .agg(*(F.count_if(F.col("age_class") == name).alias(name) for name in classes))
-    )
+    classes = {name: age_class == name for name in ("connected", *SILENCE_CLASSES, "older", "never")}
+    counts = hierarchy.company_counts(read_tables(spark, source, *HIERARCHY), settings, **classes)
+    return counts.select("company_id", "company", *classes)
 
 
 def worst_facilities(

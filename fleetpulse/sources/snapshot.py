@@ -19,22 +19,9 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one table with its declared schema, after checking the files against it."""
     path = table_path(folder, table)
     check_schema(table, spark.read.parquet(path).schema)
-    rows = spark.read.schema(source_schema(table)).parquet(path)
-    return on_all_cores(rows, table, files=rows)
+    return spark.read.schema(source_schema(table)).parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> dict[str, DataFrame]:
     """Read several tables, by name."""
     return dict(zip(tables, concurrently(spark, lambda table: read_table(spark, folder, table), tables)))
-
-
-def on_all_cores(rows: DataFrame, table: str, files: DataFrame) -> DataFrame:
-    """Spread the reports if their ``files`` have only a few splits; other rows stay as they are.
-
-    JSON compresses tenfold and costs far more to parse than to move, so a small file hides a lot of
-    work. Larger tables are not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if table == "endpoint_summaries" and 0 < files.rdd.getNumPartitions() <= cores // 2:
-        return rows.repartition(cores)
-    return rows

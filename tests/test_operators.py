@@ -122,9 +122,11 @@ def test_an_outage_explains_signals_up_to_one_window_away(spark, window):
     known = frame(spark, "facility_id bigint, minute bigint", [(1, minute) for minute in minutes])
     signals = product((1, 2), [*range(-50, 60), None], (True, False))
     fleet = frame(spark, "facility_id bigint, signal_minute bigint, silent boolean", signals)
+    fleet = fleet.withColumn("position_id", F.monotonically_increasing_id())
     explained = with_explained(fleet, known, Settings(outage_window=window * MINUTE)).where("explained")
     in_reach = {minute + offset for minute in minutes for offset in range(-window, window + 1)}
-    assert_same_rows(explained.collect(), [(1, minute, True, True) for minute in in_reach])
+    expected = [(1, minute, True, True) for minute in in_reach]
+    assert_same_rows(explained.drop("position_id").collect(), expected)
 
 
 @pytest.mark.parametrize("min_tickets", [1, 3])

@@ -6,30 +6,34 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.joins import join_all, join_summary
-from fleetpulse.operators.reports import daily_series, latest_daily, sensor_sequences
+from fleetpulse.operators.reports import READING_FIELDS, daily_series, latest_daily, sensor_sequences
 from fleetpulse.operators.sequences import ORDINAL
-from fleetpulse.plans.dashboards.connectivity import worst_facilities
+from fleetpulse.plans.dashboards.connectivity import portfolio_scorecard, silence_age_profile, worst_facilities
 from fleetpulse.plans.faults.open_tickets import aged_occurrences
 from fleetpulse.plans.gateways.attribution import gateway_outage_attribution
-from fleetpulse.plans.report.health import REPORT_TABLES, build_report
+from fleetpulse.plans.report.health import REPORT_TABLES, build_report, sensor_inventory
 from fleetpulse.sources.snapshot import read_table, read_tables
+from tests.support import one_sensor, write_snapshot
 
 # Under these, the test tables count as too large to broadcast and their hot keys as worth splitting.
+# The last is Spark's default, which a caller's session may have.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 
 
 @pytest.fixture
 def as_if_large(spark):
+    before = {key: spark.conf.get(key) for key in AS_IF_LARGE}
     for key, value in AS_IF_LARGE.items():
         spark.conf.set(key, value)
     yield
-    for key in AS_IF_LARGE:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -45,10 +49,65 @@ def hot_rows(spark):
     return spark.range(0, 60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
 
 
-def test_the_report_forces_no_broadcast_and_stays_in_the_jvm(spark, sample, as_if_large, plan_of):
+def shuffles(rows):
+    """Run a query, and give each shuffle's partitioning and the bytes of its partitions."""
+    rows.toArrow()
+    found, steps = {}, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "ShuffleQueryStage":
+            stats = step.mapStats().get()
+            found[stats.shuffleId()] = step.outputPartitioning().toString(), list(stats.bytesByPartitionId())
+        if step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+    return list(found.values())
+
+
+def test_the_report_broadcasts_only_a_bloom_filter_and_stays_in_the_jvm(spark, sample, as_if_large, plan_of):
     plan = plan_of(build_report(read_tables(spark, sample, *REPORT_TABLES)))
-    assert not re.search(r"Broadcast|Cartesian|Python|SinglePartition|\bWindow|collect_", plan)
-    assert plan.count("endpoint_summaries.parquet") == 1
+    assert not re.search(r"NestedLoop|Cartesian|Python|SinglePartition|RoundRobin|\bWindow|collect_", plan)
+    (broadcast,) = re.findall(r"\) BroadcastExchange\nInput .*", plan)
+    assert re.findall(r"(\w+)#", broadcast) == ["_word", "_bits"]
+
+
+def test_reports_that_are_no_summary_stay_out_of_the_shuffles(spark, as_if_large):
+    # One partition a day, each with every sensor once, and 300 bytes of text that does not compress.
+    noise = F.concat(*(F.sha2(F.concat_ws("-", "id", F.lit(n)), 384) for n in range(3)))
+    fields = F.struct((F.col("id") % 1000).cast("string").alias("id"), F.lit("DAILY").alias("type"))
+    reports = spark.range(0, 24_000, numPartitions=24).select(
+        F.col("id").alias("summary_id"),
+        F.lit(None).cast("timestamp_ntz").alias("reported_at"),
+        F.to_json(fields.withField("batch", noise)).alias("report"),
+    )
+    summaries = latest_daily(reports, *READING_FIELDS)
+    assert sum(sum(sizes) for _, sizes in shuffles(summaries)) < 40 * 24_000
+    assert sorted(row.summary_id for row in summaries.collect()) == list(range(23_000, 24_000))
+
+
+def test_the_inventory_reads_the_history_and_the_hierarchy_once(spark, sample, plan_of):
+    plan = plan_of(sensor_inventory(spark, sample))
+    assert plan.count("endpoint_summaries.parquet") == plan.count("positions.parquet") == 1
+    assert "scratch" not in plan
+
+
+@pytest.mark.parametrize("job", [silence_age_profile, portfolio_scorecard])
+def test_a_large_company_is_one_row_in_its_shuffle(spark, tmp_path, as_if_large, job):
+    tables = one_sensor()
+    tables["positions"] = [{**tables["positions"][0], "position_id": n, "board_id": n} for n in range(3000)]
+    tables["boards"] = [{"board_id": n, "asset_id": n, "activator_id": "S"} for n in range(3000)]
+    tables["assets"] = [{"asset_id": n, "facility_id": n} for n in range(3000)]
+    tables["facilities"] = [{"facility_id": n, "tenant_id": 1} for n in range(3000)]
+    moved = shuffles(job(spark, write_snapshot(tmp_path, **tables)))
+    assert max(max(sizes) for keys, sizes in moved if re.search("company_id|tenant_id", keys)) < 500
+
+
+def test_a_large_facilitys_connected_positions_do_not_meet_in_one_task(spark, tmp_path, as_if_large):
+    tables = one_sensor() | {"gateways": [{"facility_id": "1", "health_check_date": 0}]}
+    tables["positions"] = [{**tables["positions"][0], "position_id": n} for n in range(3000)]
+    moved = shuffles(gateway_outage_attribution(spark, write_snapshot(tmp_path, **tables)))
+    positions = max((sizes for keys, sizes in moved if "slot" in keys), key=sum)
+    assert max(positions) < 1.3 * min(positions)
 
 
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, as_if_large, plan_of):
@@ -57,10 +116,11 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, as_if_large, plan
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_hot_key_is_split_on_the_optional_side_of_a_join(spark, as_if_large, plan_of):
+def test_a_hot_key_is_split_on_the_optional_side_of_a_join(spark, as_if_large):
     joined = join_all(spark.range(1001).toDF("key"), hot_rows(spark), "key")
-    assert len(joined.toArrow()) == 60_001
-    assert "skew=true" in plan_of(joined)
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 60_001
+    assert len({row.task for row in rows if row.key == 0}) > 1
 
 
 def test_a_flooding_sensor_is_spread_over_blocks(spark, awkward):

@@ -12,8 +12,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.jobs import JOBS
-from fleetpulse.operators.problems import Rule
+from fleetpulse.operators.problems import Action, Rule
 from fleetpulse.plans.loads.landing import extract_database
+from fleetpulse.plans.report.maintenance import house_rules
 from fleetpulse.session import build_session
 from fleetpulse.settings import MINUTE, Labels, Settings, Vocabulary
 from fleetpulse.sources.database import Database
@@ -21,7 +22,8 @@ from fleetpulse.sources.scratch import scratch_space
 from fleetpulse.sources.stored import VersionedFolder, newest_versions
 from fleetpulse.streaming.runner import Pace
 
-RULE_LISTS = ("rules", "early_rules", "late_rules")
+PLAIN_OPTIONS = {"output", "gateway_export", "keep_undeclared"}
+RULE_LISTS = {"rules", "early_rules", "late_rules"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -64,11 +66,15 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         if "settings" in parameters:
             command.add_argument("--as-of", required=True, type=utc_time, help="an ISO time in UTC, or 'now'")
-            command.add_argument("--config", help="a JSON file of settings, labels and rules")
+            command.add_argument("--config", help="a JSON file of settings, labels, rules and actions")
+        if "actions" in parameters:
+            command.add_argument("--house-rules", action="store_true", help="default to the built-in rules")
         if "output" in parameters:
             command.add_argument("--save-result", action="store_true", help="also store the returned rows")
         if "gateway_export" in parameters:
             command.add_argument("--gateway-export", help="JSON lines of the registry, to land as well")
+        if "keep_undeclared" in parameters:
+            command.add_argument("--keep-undeclared", action="store_true", help="load unknown attributes too")
         if "pace" in parameters:
             command.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")
             command.add_argument("--files-per-batch", type=int, help="the most files that a batch takes")
@@ -78,19 +84,28 @@ def build_parser() -> argparse.ArgumentParser:
 def job_arguments(job: Callable[..., DataFrame], options: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments that the options give ``job``."""
     parameters = inspect.signature(job).parameters
-    arguments = {name: getattr(options, name) for name in ("output", "gateway_export") if name in parameters}
+    arguments = {name: getattr(options, name) for name in PLAIN_OPTIONS & parameters.keys()}
     if "pace" in parameters:
         arguments["pace"] = Pace(options.every, options.files_per_batch)
     if "settings" in parameters:
         config = read_json(options.config) if options.config else {}
-        for name in RULE_LISTS:
-            rules = config.pop(name, None)
-            if rules is not None and name in parameters:
-                arguments[name] = [Rule(**rule) for rule in rules]
-        arguments["settings"] = settings_from(config, options.as_of)
+        rules = rules_from(config)
+        if unused := sorted(rules.keys() - parameters.keys()):
+            raise SystemExit(f"{job.__name__} cannot apply the {' and '.join(unused)} in {options.config}")
+        settings = settings_from({name: config[name] for name in config.keys() - rules.keys()}, options.as_of)
+        built_in = house_rules(settings) if "actions" in parameters and options.house_rules else {}
+        arguments |= {"settings": settings, **built_in, **rules}
     return arguments
 
 
+def rules_from(config: dict[str, Any]) -> dict[str, Any]:
+    """Those lists of rules, and the actions, that a configuration has."""
+    rules: dict[str, Any] = {name: [Rule(**rule) for rule in config[name]] for name in RULE_LISTS & config.keys()}
+    if "actions" in config:
+        rules["actions"] = {problem: Action(**action) for problem, action in config["actions"].items()}
+    return rules
+
+
 def settings_from(config: dict[str, Any], as_of: datetime) -> Settings:
     """Settings from their JSON form, in which durations are minutes."""
     durations = {field.name for field in fields(Settings) if field.type is timedelta}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.sources.scratch import materialize, materialize_measured
+from fleetpulse.sources.scratch import Iterates, materialize, measure
 
 # An "image" is a vector multiplied by the system's matrix.
 _ITERATES = ("solution", "direction", "direction_image")
@@ -22,16 +22,17 @@ def solve(equations: DataFrame, couplings: DataFrame, tolerance: float, max_step
     The method is conjugate gradients, preconditioned by the diagonal, in the form of Chronopoulos
     and Gear (1989), which takes one pass per step.
     """
-    couplings = materialize(couplings)
-    state = materialize(equations).selectExpr(
+    couplings, iterates = materialize(couplings), Iterates()
+    state = iterates.advance(equations).selectExpr(
         "unknown", "diagonal", "target AS residual", *(f"0d AS {name}" for name in _ITERATES)
     )
     residual, image = F.col("residual"), F.col("image")
     correction = residual / F.col("diagonal")
     last_progress = last_length = None
     for _ in range(max_steps):
-        state, measured = materialize_measured(
-            _with_correction_image(state, couplings),
+        state = iterates.advance(_with_correction_image(state, couplings))
+        measured = measure(
+            state,
             worst=F.max(F.abs(residual)),
             progress=F.sum(residual * correction),
             curvature=F.sum(image * correction),

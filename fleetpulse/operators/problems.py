@@ -1,7 +1,8 @@
-"""Problem rules, and the stack of a position's four latest problems."""
+"""Problem rules, the stack of a position's four latest problems, and the action that they call for."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +28,26 @@ class Rule:
         return F.expr(self.condition) if isinstance(self.condition, str) else self.condition
 
 
+class Action(NamedTuple):
+    """What to do about a problem. Priority 1 is the most urgent."""
+
+    priority: int
+    action: str
+    site_visit: bool
+
+
+# The action for each problem label.
+Actions = Mapping[str, Action]
+
+
 def without_problems(rows: DataFrame, labels: Labels) -> DataFrame:
-    """Add the problem slots in their starting state: normal, and three empty ones."""
+    """Add the problem slots in their starting state: normal, and three empty ones.
+
+    ``fired`` will list every problem found, also those that the slots no longer show.
+    """
     top, *lower = PROBLEM_SLOTS
-    return rows.withColumns({top: F.lit(labels.normal), **dict.fromkeys(lower, F.lit(""))})
+    slots = {top: F.lit(labels.normal), **dict.fromkeys(lower, F.lit(""))}
+    return rows.withColumns({**slots, "fired": F.array().cast("array<string>")})
 
 
 def push_problems(rows: DataFrame, rules: Sequence[Rule], labels: Labels) -> DataFrame:
@@ -52,13 +69,37 @@ def push_problems(rows: DataFrame, rules: Sequence[Rule], labels: Labels) -> Dat
 
     # A fold keeps the plan linear in the number of rules; nested conditions would double it each.
     fired = F.array_compact(F.array(*(F.when(rule.fires, rule.label) for rule in rules)))
-    stack = F.aggregate(fired, F.array(*PROBLEM_SLOTS).cast("array<string>"), push)
+    stack = F.aggregate("_fired", F.array(*PROBLEM_SLOTS).cast("array<string>"), push)
     slots = {slot: F.coalesce(F.get("_stack", at), F.lit("")) for at, slot in enumerate(PROBLEM_SLOTS)}
-    return rows.withColumn("_stack", stack).withColumns(slots).drop("_stack")
+    return (
+        rows.withColumn("_fired", fired)
+        .withColumn("_stack", stack)
+        .withColumns({**slots, "fired": F.concat("fired", "_fired")})
+        .drop("_fired", "_stack")
+    )
 
 
 def blame_gateway(rows: DataFrame, labels: Labels) -> DataFrame:
     """Overwrite the top problem of ``explained`` positions: the fault is not the sensor's."""
-    return rows.withColumn(
-        "problem", F.when(F.col("explained"), labels.gateway_offline).otherwise(F.col("problem"))
+    blamed = F.when(F.col("explained"), labels.gateway_offline)
+    return rows.withColumns({"problem": F.coalesce(blamed, "problem"), "fired": F.array_append("fired", blamed)})
+
+
+def with_action(rows: DataFrame, actions: Actions) -> DataFrame:
+    """Add ``priority``, ``cause``, ``action`` and ``site_visit`` for the most urgent problem found.
+
+    All problems that fired count, so a further fault never makes a position less urgent.
+    """
+    offers = (
+        F.when(
+            F.array_contains("fired", problem),
+            F.struct(
+                F.lit(action.priority).alias("priority"),
+                F.lit(problem).alias("cause"),
+                F.lit(action.action).alias("action"),
+                F.lit(action.site_visit).alias("site_visit"),
+            ),
+        )
+        for problem, action in actions.items()
     )
+    return rows.withColumn("urgent", F.array_min(F.array(*offers))).select(*rows.columns, "urgent.*")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from fleetpulse.functions.times import from_millis
 from fleetpulse.operators.gateways import latest_heartbeats, readable_heartbeats, registry
 from fleetpulse.operators.nested import flatten
-from fleetpulse.sources.gateway_export import read_gateway_export
+from fleetpulse.sources.gateway_export import read_gateway_export, with_undeclared
 from fleetpulse.sources.schemas import source_schema
 from fleetpulse.sources.scratch import materialize, output_folder
 from fleetpulse.sources.snapshot import read_tables
@@ -15,13 +15,20 @@ from fleetpulse.sources.stored import KeyedTable, VersionedFolder
 
 
 def load_gateway_export(
-    spark: SparkSession, source: str, output: str | None = None, schema: StructType | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    schema: StructType | None = None,
+    keep_undeclared: bool = False,
 ) -> DataFrame:
     """Load a JSON-lines export of the registry from ``source`` into a flat table, and return that.
 
     Nested attributes become columns such as ``config_net_mode``. Nothing is cleaned or dropped, so
-    the table shows the registry as it is. ``schema`` may declare further attributes.
+    the table shows the registry as it is. ``schema`` may declare further attributes, and
+    ``keep_undeclared`` adds all others that any item has, at the cost of a second pass.
     """
+    if keep_undeclared:
+        schema = with_undeclared(spark, source, schema)
     items = flatten(read_gateway_export(spark, source, schema))
     with VersionedFolder(spark, f"{output_folder(spark, output)}/gateway_items").new_version() as version:
         items.write.parquet(version.path)
@@ -42,7 +49,7 @@ def gateway_registry_upsert(spark: SparkSession, source: str, output: str | None
     """
     tables = read_tables(spark, source, "gateways", "gateway_heartbeats")
     stored = registry_table(spark, output_folder(spark, output))
-    if not stored.versions():
+    if not stored.current():
         stored.replace(_newest_items(tables["gateways"]))
     return merge_heartbeats(stored, tables["gateway_heartbeats"])
 

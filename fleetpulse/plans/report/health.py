@@ -9,7 +9,15 @@ from fleetpulse.functions.classification import sensor_version
 from fleetpulse.operators import hierarchy
 from fleetpulse.operators.joins import join_all, join_summary
 from fleetpulse.operators.outages import registry_outages, with_explained
-from fleetpulse.operators.problems import PROBLEM_SLOTS, Rule, blame_gateway, push_problems, without_problems
+from fleetpulse.operators.problems import (
+    PROBLEM_SLOTS,
+    Actions,
+    Rule,
+    blame_gateway,
+    push_problems,
+    with_action,
+    without_problems,
+)
 from fleetpulse.operators.reports import (
     IS_DAILY,
     READING_FIELDS,
@@ -19,7 +27,7 @@ from fleetpulse.operators.reports import (
     with_summary,
 )
 from fleetpulse.operators.tickets import TICKET_TABLES, aged_faults
-from fleetpulse.plans.report.layout import REPORT_COLUMNS, report_table
+from fleetpulse.plans.report.layout import ACTION_COLUMNS, REPORT_COLUMNS, report_table
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sources.schemas import HIERARCHY
 from fleetpulse.sources.scratch import output_folder
@@ -28,6 +36,9 @@ from fleetpulse.sources.snapshot import Tables, read_tables
 INVENTORY_TABLES = (*HIERARCHY, "app_users", "lookups", "endpoint_summaries")
 REPORT_TABLES = (*INVENTORY_TABLES, "gateways")
 
+# The share of the reports that is enough to tell which sensors flood.
+_FLOOD_SAMPLE = 0.01
+
 
 def fleet_health_report(
     spark: SparkSession,
@@ -36,17 +47,18 @@ def fleet_health_report(
     settings: Settings = DEFAULTS,
     early_rules: Sequence[Rule] = (),
     late_rules: Sequence[Rule] = (),
+    actions: Actions | None = None,
 ) -> DataFrame:
     """Build the fleet health report, publish it under ``output`` and return the stored rows.
 
     Each row says where a sensor is, what it is, what it last reported, who installed it, whether it
     still reports and, if not, whether a gateway outage explains that. The new report takes the
     place of the earlier one at once, and only when it is complete. See :func:`assess_fleet` for
-    the rules.
+    the rules. With ``actions``, four more columns say what to do about the most urgent problem.
     """
-    needed = (*REPORT_TABLES, *TICKET_TABLES) if early_rules or late_rules else REPORT_TABLES
-    table = report_table(spark, output_folder(spark, output))
-    table.replace(build_report(read_tables(spark, source, *needed), settings, early_rules, late_rules))
+    tables = report_sources(spark, source, with_rules=bool(early_rules or late_rules))
+    table = report_table(spark, output_folder(spark, output), bool(actions))
+    table.replace(build_report(tables, settings, early_rules, late_rules, actions))
     return table.read()
 
 
@@ -56,25 +68,36 @@ def sensor_inventory(spark: SparkSession, source: str, settings: Settings = DEFA
     A position that has none appears once, with the report's stand-ins for its readings.
     """
     tables = read_tables(spark, source, *INVENTORY_TABLES)
-    reports = with_fields(tables["endpoint_summaries"], "sensor", "report_type", *READING_FIELDS)
+    history = tables["endpoint_summaries"]
+    reports = with_fields(history, "sensor", "report_type", *READING_FIELDS)
     daily = reports.where(IS_DAILY).select("sensor", "summary_id", *READING_FIELDS)
+    sample = with_fields(history.sample(_FLOOD_SAMPLE, seed=0), "sensor", "report_type").where(IS_DAILY)
     columns = [name for name in REPORT_COLUMNS if name not in (*PROBLEM_SLOTS, "link")]
     return (
-        join_all(_installed_fleet(tables, settings), daily, "sensor")
+        join_all(_installed_fleet(tables, settings), daily, "sensor", sample)
         .transform(_for_display, tables["lookups"], settings)
         .transform(with_rounding)
         .select(*columns, "summary_id")
     )
 
 
+def report_sources(spark: SparkSession, source: str, with_rules: bool) -> Tables:
+    """The tables that the report is built from. Only rules can ask about tickets."""
+    return read_tables(spark, source, *REPORT_TABLES, *(TICKET_TABLES if with_rules else ()))
+
+
 def build_report(
     tables: Tables,
     settings: Settings = DEFAULTS,
     early_rules: Sequence[Rule] = (),
     late_rules: Sequence[Rule] = (),
+    actions: Actions | None = None,
 ) -> DataFrame:
     """The report's rows, without storing them."""
-    return assess_fleet(tables, settings, early_rules, late_rules).select(*REPORT_COLUMNS)
+    assessed = assess_fleet(tables, settings, early_rules, late_rules)
+    if actions:
+        return with_action(assessed, actions).select(*REPORT_COLUMNS, *ACTION_COLUMNS)
+    return assessed.select(*REPORT_COLUMNS)
 
 
 def assess_fleet(

@@ -54,11 +54,25 @@ _LAYOUT = (
     ("link", "string", "Link"),
 )
 
+# These follow in a report that recommends actions.
+_ACTION_LAYOUT = (
+    ("priority", "int", "Prioridade"),
+    ("cause", "string", "Causa"),
+    ("action", "string", "Ação"),
+    ("site_visit", "boolean", "Visita"),
+)
+
 REPORT_COLUMNS = tuple(name for name, _, _ in _LAYOUT)
-REPORT_HEADERS = tuple(header for _, _, header in _LAYOUT)
-REPORT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind, _ in _LAYOUT)
+ACTION_COLUMNS = tuple(name for name, _, _ in _ACTION_LAYOUT)
+HEADERS = {name: header for name, _, header in _LAYOUT + _ACTION_LAYOUT}
+
+
+def report_schema(with_actions: bool = False) -> str:
+    """The report's columns and their types."""
+    layout = _LAYOUT + _ACTION_LAYOUT if with_actions else _LAYOUT
+    return ", ".join(f"{name} {kind}" for name, kind, _ in layout)
 
 
-def report_table(spark: SparkSession, output: str, name: str = "fleet_health_report") -> KeyedTable:
+def report_table(spark: SparkSession, output: str, with_actions: bool = False) -> KeyedTable:
     """The stored report under ``output``."""
-    return KeyedTable(spark, f"{output}/{name}", REPORT_SCHEMA, ["position_id"])
+    return KeyedTable(spark, f"{output}/fleet_health_report", report_schema(with_actions), ["position_id"])

@@ -1,17 +1,16 @@
 """The house rules: a diagnosis and a recommended action for every position."""
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.times import to_millis
-from fleetpulse.operators.problems import PROBLEM_SLOTS, Rule
-from fleetpulse.operators.tickets import TICKET_TABLES
-from fleetpulse.plans.report.health import REPORT_TABLES, assess_fleet
+from fleetpulse.operators.problems import PROBLEM_SLOTS, Action, Actions, Rule
+from fleetpulse.plans.report.health import build_report, report_sources
+from fleetpulse.plans.report.layout import ACTION_COLUMNS
 from fleetpulse.settings import DAY, DEFAULTS, Labels, Settings
-from fleetpulse.sources.snapshot import read_tables
 
 UNKNOWN_FIRMWARE = "Firmware desconhecido"
 HIGH_DRAIN = "Consumo elevado"
@@ -24,14 +23,6 @@ LIGHT_FAULT = "Luminária com defeito"
 OVERHEATING = "Superaquecimento"
 
 
-class Action(NamedTuple):
-    """What to do about a problem. Priority 1 is the most urgent."""
-
-    priority: int
-    action: str
-    site_visit: bool
-
-
 def sensor_rules(settings: Settings) -> list[Rule]:
     """Faults of the sensor itself, mildest first so that the gravest ends on top.
 
@@ -76,55 +67,49 @@ def house_actions(labels: Labels) -> dict[str, Action]:
     }
 
 
+def house_rules(settings: Settings = DEFAULTS) -> dict[str, Any]:
+    """All of the above as keyword arguments for the jobs that publish the report."""
+    actions = house_actions(settings.labels)
+    return {"early_rules": sensor_rules(settings), "late_rules": ASSET_RULES, "actions": actions}
+
+
 def maintenance_actions(
     spark: SparkSession,
     source: str,
     settings: Settings = DEFAULTS,
     early_rules: Sequence[Rule] | None = None,
     late_rules: Sequence[Rule] = ASSET_RULES,
-    actions: Mapping[str, Action] | None = None,
+    actions: Actions | None = None,
 ) -> DataFrame:
     """Diagnose every live position and recommend the most urgent action among its problems.
 
     ``cause`` is the problem that the action answers, and ``site_visit`` whether someone has to go
-    to the position. These are null for a position that needs nothing.
+    to the position. These are null for a position that needs nothing. The cause may be a problem
+    that the four slots do not show, such as the silence of a sensor that also had a weak signal.
     """
-    tables = read_tables(spark, source, *REPORT_TABLES, *TICKET_TABLES)
+    tables = report_sources(spark, source, with_rules=True)
     early_rules = sensor_rules(settings) if early_rules is None else early_rules
-    return (
-        assess_fleet(tables, settings, early_rules, late_rules)
-        .select("position_id", "facility_id", "asset_id", "qr_code", *PROBLEM_SLOTS)
-        .transform(with_action, actions or house_actions(settings.labels))
-    )
+    report = build_report(tables, settings, early_rules, late_rules, actions or house_actions(settings.labels))
+    return report.select("position_id", "facility_id", "asset_id", "qr_code", *PROBLEM_SLOTS, *ACTION_COLUMNS)
 
 
-def facility_work_orders(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def facility_work_orders(
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULTS,
+    early_rules: Sequence[Rule] | None = None,
+    late_rules: Sequence[Rule] = ASSET_RULES,
+    actions: Actions | None = None,
+) -> DataFrame:
     """Bundle the recommended actions into one work order per facility and kind of work.
 
     ``step`` is the order in which a crew should take a facility's work, most urgent first.
     """
     most_urgent_first = Window.partitionBy("facility_id").orderBy("priority", "cause")
     return (
-        maintenance_actions(spark, source, settings)
+        maintenance_actions(spark, source, settings, early_rules, late_rules, actions)
         .groupBy("facility_id", "priority", "cause", "action", "site_visit")
         .agg(F.count("*").alias("positions"), F.count_distinct("asset_id").alias("assets"))
         .withColumn("step", F.count("action").over(most_urgent_first).cast("int"))
         .where("step > 0")
     )
-
-
-def with_action(report: DataFrame, actions: Mapping[str, Action]) -> DataFrame:
-    """Add ``priority``, ``cause``, ``action`` and ``site_visit`` to rows with problem slots."""
-    offers = (
-        F.when(
-            F.array_contains(F.array(*PROBLEM_SLOTS), problem),
-            F.struct(
-                F.lit(action.priority).alias("priority"),
-                F.lit(problem).alias("cause"),
-                F.lit(action.action).alias("action"),
-                F.lit(action.site_visit).alias("site_visit"),
-            ),
-        )
-        for problem, action in actions.items()
-    )
-    return report.withColumn("urgent", F.array_min(F.array(*offers))).select(*report.columns, "urgent.*")

@@ -1,15 +1,17 @@
 """Handing the report to a BI tool, and keeping a stored copy of it up to date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.plans.report.health import REPORT_TABLES, build_report
-from fleetpulse.plans.report.layout import REPORT_COLUMNS, REPORT_HEADERS, report_table
+from fleetpulse.operators.problems import Actions, Rule
+from fleetpulse.plans.report.health import build_report, report_sources
+from fleetpulse.plans.report.layout import HEADERS, report_table
 from fleetpulse.session import concurrently
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sources.csv_files import read_csv, write_csv
 from fleetpulse.sources.scratch import materialize, output_folder
-from fleetpulse.sources.snapshot import read_tables
 from fleetpulse.sources.stored import KeyedTable, VersionedFolder
 
 
@@ -23,19 +25,28 @@ def extract_folder(spark: SparkSession, output: str) -> VersionedFolder:
 
 
 def bi_extract(
-    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    early_rules: Sequence[Rule] = (),
+    late_rules: Sequence[Rule] = (),
+    actions: Actions | None = None,
 ) -> DataFrame:
     """Publish the report as CSV files with the dashboards' headers, and as a typed table.
 
     The extract takes the place of the earlier one only after its files have read back with the
-    same row count and checksum. Returns the rows as read from the CSV files.
+    same row count and checksum. From then on ``<output>/bi_extract/_current.json`` lists them.
+    Rules and actions are those of ``fleet_health_report``. Returns the rows as read from the CSV files.
     """
-    report = build_report(read_tables(spark, source, *REPORT_TABLES), settings)
+    tables = report_sources(spark, source, with_rules=bool(early_rules or late_rules))
+    report = build_report(tables, settings, early_rules, late_rules, actions)
+    headers = [HEADERS[name] for name in report.columns]
     with extract_folder(spark, output_folder(spark, output)).new_version() as version:
         report.write.parquet(f"{version.path}/table")
         typed = spark.read.schema(report.schema).parquet(f"{version.path}/table")
-        write_csv(typed, f"{version.path}/csv", REPORT_HEADERS)
-        extract = read_csv(spark, f"{version.path}/csv", report.schema, REPORT_HEADERS)
+        write_csv(typed, f"{version.path}/csv", headers)
+        extract = read_csv(spark, f"{version.path}/csv", report.schema, headers)
         written, read_back = concurrently(spark, _fingerprint, [typed, extract])
         if written != read_back:
             raise ExtractError(f"wrote {written} but read back {read_back} from {version.path}")
@@ -43,11 +54,24 @@ def bi_extract(
 
 
 def refresh_fleet_report(
-    spark: SparkSession, source: str, output: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    output: str,
+    settings: Settings = DEFAULTS,
+    early_rules: Sequence[Rule] = (),
+    late_rules: Sequence[Rule] = (),
+    actions: Actions | None = None,
 ) -> DataFrame:
-    """Bring the report stored under ``output`` up to date with a snapshot, and say what changed."""
-    report = build_report(read_tables(spark, source, *REPORT_TABLES), settings)
-    return merge_report(report_table(spark, output), report)
+    """Bring the report stored under ``output`` up to date with a snapshot, and say what changed.
+
+    Pass the rules and actions that the report is to follow; they are not stored with it.
+    """
+    tables = report_sources(spark, source, with_rules=bool(early_rules or late_rules))
+    stored = report_table(spark, output, bool(actions))
+    changes = merge_report(stored, build_report(tables, settings, early_rules, late_rules, actions))
+    # Other tools cannot merge sets of changes, so they are left plain files again.
+    stored.compact()
+    return changes
 
 
 def merge_report(stored: KeyedTable, report: DataFrame) -> DataFrame:
@@ -63,7 +87,7 @@ def merge_report(stored: KeyedTable, report: DataFrame) -> DataFrame:
         .when(old == new, "unchanged")
         .otherwise("updated")
     )
-    whole_row = F.struct(*REPORT_COLUMNS)
+    whole_row = F.struct(*stored.columns)
     changes = materialize(
         stored.read()
         .select("position_id", whole_row.alias("old"))

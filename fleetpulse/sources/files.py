@@ -1,5 +1,8 @@
 """The few file operations that Spark has no API for, on any file system that it can read."""
 
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -10,6 +13,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in the absolute form, with its scheme, in which listings give it."""
+    file_system, located = locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
     file_system, located = locate(spark, pattern)
@@ -20,3 +29,34 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file that must not exist yet."""
     file_system, located = locate(spark, path)
     file_system.create(located, False).close()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, located = locate(spark, path)
+    return file_system.exists(located)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, located = locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that must not exist yet."""
+    file_system, located = locate(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(content)
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file new content by a rename, so that no reader sees half of it."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_bytes(spark, draft, text.encode())
+    hadoop, (file_system, located) = spark._jvm.org.apache.hadoop.fs, locate(spark, path)
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(hadoop.Path(draft), located, overwrite)

@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetpulse-"))
     return context.getCheckpointDir()
@@ -56,17 +56,44 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     A Parquet table serves better than ``checkpoint()`` here: later steps read only the columns
     they need, and joins are planned by its true size rather than by a compounding estimate.
     """
-    spark = reader or rows.sparkSession
-    space = _current_space.get()
-    path = f"{space}/{uuid.uuid4().hex}" if space else fresh_folder(spark, "scratch")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, _scratch_path(reader or rows.sparkSession), reader)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, also returning the named aggregates of all rows."""
+class Iterates:
+    """Materializes the states of an iteration, and removes each as soon as the next is complete."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Store ``state``, after which the one before can no longer be read."""
+        path = _scratch_path(state.sparkSession)
+        stored = _write(state, path)
+        if self._path:
+            file_system, superseded = locate(state.sparkSession, self._path)
+            file_system.delete(superseded, True)
+        self._path = path
+        return stored
+
+
+def measure(rows: DataFrame, **aggregates: Column) -> dict[str, Any]:
+    """The named aggregates of all ``rows``, which should be materialized."""
     # An Observation would save this pass, but in Spark 4.1 it leaves the session unserializable,
     # after which no fitted MLlib model can be applied in it.
+    return rows.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items())).first().asDict()
+
+
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, also returning the named aggregates of all rows."""
     stored = materialize(rows)
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return stored, stored.agg(*named).first().asDict()
+    return stored, measure(stored, **aggregates)
+
+
+def _scratch_path(spark: SparkSession) -> str:
+    space = _current_space.get()
+    return f"{space}/{uuid.uuid4().hex}" if space else fresh_folder(spark, "scratch")
+
+
+def _write(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    rows.write.parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

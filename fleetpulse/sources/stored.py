@@ -2,28 +2,39 @@
 
 Spark's overwrite deletes the old files before the new ones are complete. So every write goes to
 a new subfolder, ``version=<number>-<kind>[-<step>]``, which counts once it holds a ``_COMMITTED``
-marker. Readers see the old state or the new one, and nothing is ever overwritten or deleted.
+marker. Readers see the old state or the new one, and no data is ever overwritten or deleted.
 
-A ``step`` names a write, such as a micro-batch. A step that is already committed is skipped,
-which makes replays harmless. Each table takes one writer at a time.
+A ``full`` version replaces all earlier ones, a ``parts`` version replaces the parts of the table
+that it holds, and any other adds to them. The manifest ``_current.json`` says which versions are
+in use, so that nobody need list the history. While one full version is all, the manifest also
+lists its ``files``, for tools that know nothing of versions.
+
+A ``step`` names a write, such as a micro-batch. The last step is skipped if it comes again, which
+makes replays harmless. Each table takes one writer at a time.
 """
 
-from collections import defaultdict
-from collections.abc import Collection, Iterator, Sequence
+import json
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetpulse.sources.files import create_marker, list_paths
+from fleetpulse.sources.files import create_marker, exists, list_paths, publish_text, qualified, read_text
 from fleetpulse.sources.schemas import empty_rows
 
 COMMITTED = "_COMMITTED"
+MANIFEST = "_current.json"
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A part is named by a day or an integer. The name for null sorts after any day.
+Part = date | int | str | None
+_NULL_PART = "none"
 
 
 class Version(NamedTuple):
@@ -34,15 +45,40 @@ class Version(NamedTuple):
 
     @classmethod
     def at(cls, path: str) -> "Version":
-        number, *rest = path.rpartition("/version=")[2].split("-", 2)
+        number, *rest = path.rpartition("version=")[2].split("-", 2)
         return cls(path, int(number), *rest)
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
+@dataclass
+class _Manifest:
+    """Paths here are relative to the table's folder.
+
+    Attributes:
+        files: The data files, if they can be read without merging versions.
+        versions: The versions in use, oldest first, each with its folders that are.
+        last_step: The last version that a step committed.
+        attempt: The last version that was begun; it may have been committed since.
+    """
+
+    files: list[str] | None = None
+    versions: dict[str, list[str]] = field(default_factory=dict)
+    last_step: str | None = None
+    attempt: str | None = None
+
 
 def newest_versions(spark: SparkSession, output: str) -> set[str]:
     """The path of the last committed version of every table under an output folder."""
-    markers = list_paths(spark, f"{output}/{{*,*/*}}/version=*/{COMMITTED}")
-    newest = {marker.rpartition("/version=")[0]: marker for marker in markers}
-    return {marker.removesuffix(f"/{COMMITTED}") for marker in newest.values()}
+    folders = (path.removesuffix(f"/{MANIFEST}") for path in list_paths(spark, f"{output}/{{*,*/*}}/{MANIFEST}"))
+    return {version.path for folder in folders for version in VersionedFolder(spark, folder).current()[-1:]}
+
+
+def bucket(key: str, buckets: int = 16) -> Column:
+    """Divides a table by the hash of a column."""
+    return F.pmod(F.xxhash64(key), buckets)
 
 
 class VersionedFolder:
@@ -50,119 +86,214 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = qualified(spark, folder)
 
     def versions(self) -> list[Version]:
-        """The committed versions, oldest first."""
+        """All versions ever committed, oldest first."""
         markers = list_paths(self.spark, f"{self.folder}/version=*/{COMMITTED}")
         return [Version.at(marker.removesuffix(f"/{COMMITTED}")) for marker in markers]
 
     def current(self) -> list[Version]:
-        """The versions that make up the present state: the last full one and all after it."""
-        versions = self.versions()
-        start = max((at for at, version in enumerate(versions) if version.kind == "full"), default=0)
-        return versions[start:]
+        """The versions that make up the present state, oldest first."""
+        return [self._version(name) for name in self._manifest().versions]
 
     def superseded(self) -> list[str]:
         """Folders that are replaced or were never finished, which a retention policy may expire."""
-        current = [version.path for version in self.current()]
-        return [path for path in self._attempts() if current and path < current[-1] and path not in current]
+        manifest = self._manifest()
+        needed, newest = {*manifest.versions, manifest.last_step}, max(manifest.versions, default="")
+        attempts = map(Version.at, list_paths(self.spark, f"{self.folder}/version=*"))
+        return [version.path for version in attempts if version.name < newest and version.name not in needed]
 
     def committed(self, step: str | None) -> Version | None:
-        """The version that ``step`` wrote, if it got that far."""
-        return next((version for version in self.versions() if step and version.step == step), None)
+        """The version that ``step`` wrote, if that is the last step and got that far."""
+        name = step and self._manifest().last_step
+        return self._version(name) if name and self._version(name).step == step else None
 
     @contextmanager
     def new_version(self, kind: str = "full", step: str | None = None) -> Iterator[Version]:
         """Yield a version to fill, and commit it unless the block fails."""
-        number = 1 + max((Version.at(path).number for path in self._attempts()), default=0)
-        version = Version.at(f"{self.folder}/version={number:08d}-{kind}" + (f"-{step}" if step else ""))
+        manifest = self._manifest()
+        number = self._version(manifest.attempt).number + 1 if manifest.attempt else 1
+        manifest.attempt = f"version={number:08d}-{kind}" + (f"-{step}" if step else "")
+        self._publish(manifest)
+        version = self._version(manifest.attempt)
         yield version
         create_marker(self.spark, f"{version.path}/{COMMITTED}")
-
-    def _attempts(self) -> list[str]:
-        return list_paths(self.spark, f"{self.folder}/version=*")
+        self._include(manifest, version)
+        self._publish(manifest)
+
+    def _version(self, name: str) -> Version:
+        return Version.at(f"{self.folder}/{name}")
+
+    def _publish(self, manifest: _Manifest) -> None:
+        publish_text(self.spark, f"{self.folder}/{MANIFEST}", json.dumps(asdict(manifest), indent=1))
+
+    def _manifest(self) -> _Manifest:
+        try:
+            manifest = _Manifest(**json.loads(read_text(self.spark, f"{self.folder}/{MANIFEST}")))
+            unsettled = [] if manifest.attempt in manifest.versions else [self._version(manifest.attempt)]
+        except Py4JJavaError:
+            # The table is new, or its file system was caught replacing the manifest in two steps.
+            manifest, unsettled = _Manifest(), map(Version.at, list_paths(self.spark, f"{self.folder}/version=*"))
+        for version in unsettled:
+            manifest.attempt = version.name
+            if exists(self.spark, f"{version.path}/{COMMITTED}"):
+                self._include(manifest, version)
+        return manifest
+
+    def _include(self, manifest: _Manifest, version: Version) -> None:
+        own = self._folders_of(version)
+        replaced = set(map(_part_of, own)) if version.kind == "parts" else set()
+        earlier = {} if version.kind == "full" else manifest.versions
+        left = {name: [each for each in held if _part_of(each) not in replaced] for name, held in earlier.items()}
+        manifest.versions = {name: held for name, held in left.items() if held} | {version.name: own}
+        manifest.files = self._find(f"{version.name}/{{part-*,*/part-*}}") if version.kind == "full" else None
+        if version.step:
+            manifest.last_step = version.name
+
+    def _folders_of(self, version: Version) -> list[str]:
+        return [version.name]
+
+    def _find(self, pattern: str) -> list[str]:
+        return [path.removeprefix(f"{self.folder}/") for path in list_paths(self.spark, f"{self.folder}/{pattern}")]
 
 
 class _Table(VersionedFolder):
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
+    """Rows that are divided into parts, which can be read and compacted on their own.
+
+    ``divided_by`` is a day or an integer that follows from a row, and should have few values.
+    Without it the table is one part.
+    """
+
+    # A part is compacted once readers would have to merge it with this many additions.
+    max_change_sets = 16
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        divided_by: Column | str | None = None,
+    ):
         super().__init__(spark, folder)
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.names
         self.key = list(key)
+        self._is_divided = divided_by is not None
+        division = F.col(divided_by) if isinstance(divided_by, str) else F.lit(divided_by)
+        self._part = F.coalesce(division.cast("string"), F.lit(_NULL_PART)).alias("_part")
 
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that ``rows`` touch. The division bounds this list, not the number of rows."""
+        return [row[0] for row in rows.select(self._part).distinct().collect()]
 
-class KeyedTable(_Table):
-    """One row per non-null key. An upsert writes only the rows that it changes."""
+    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
+        """The present rows of ``parts``, or all; none if nothing was committed yet."""
+        wanted = {_NULL_PART if part is None else str(part) for part in parts or ()}
+        return self._rows([each for each in self._folders() if parts is None or _part_of(each) in wanted])
 
-    # Readers merge this many sets of changes at most; then they are folded into a full version.
-    max_change_sets = 16
+    def read_since(self, first_day: date) -> DataFrame:
+        """In a table divided by day, the present rows of ``first_day``, of later days and of no day."""
+        return self._rows([each for each in self._folders() if _part_of(each) >= first_day.isoformat()])
 
-    def read(self) -> DataFrame:
-        """The present rows; none if nothing was committed yet."""
-        current = self.current()
-        if not current:
-            return empty_rows(self.spark, self.schema)
-        full, *changes = current
-        rows = self.spark.read.schema(self.schema).parquet(full.path)
-        if not changes:
-            return rows
-        change_schema = StructType([*self.schema]).add("_version", "long").add("_deleted", "boolean")
-        newest = (
-            self.spark.read.schema(change_schema)
-            .parquet(*(version.path for version in changes))
-            .groupBy(*self.key)
-            .agg(F.max_by(F.struct(*self.columns, "_deleted"), "_version").alias("change"))
-            .select("change.*")
-        )
-        return rows.join(newest, self.key, "left_anti").select(self.columns).unionByName(
-            newest.where(~F.col("_deleted")).drop("_deleted")
-        )
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders, self.schema)
+
+    def _folders(self) -> list[str]:
+        return [each for held in self._manifest().versions.values() for each in held]
+
+    def _crowded_parts(self) -> list[str]:
+        counts = Counter(map(_part_of, self._folders()))
+        return [part for part, count in counts.items() if count > self.max_change_sets]
+
+    def _folders_of(self, version: Version) -> list[str]:
+        return self._find(f"{version.name}/part=*") if self._is_divided else [version.name]
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return empty_rows(self.spark, schema)
+        # This keeps Spark from taking the folders' names for columns.
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.folder}/{each}" for each in folders))
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        writer = rows.write
+        if self._is_divided:
+            # A deletion has only its key, so changes bring their part along.
+            part = F.col("_part") if version.kind == "changes" else self._part
+            # Rebalancing gives a quiet part one file and splits a busy one over many tasks.
+            writer = rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part")
+        writer.parquet(version.path)
+
+
+class KeyedTable(_Table):
+    """One row per non-null key. An upsert writes only the rows that it changes."""
 
     def replace(self, rows: DataFrame, step: str | None = None) -> None:
         """Make ``rows`` the whole table."""
         with self.new_version("full", step) as version:
-            rows.select(self.columns).write.parquet(version.path)
+            self._write(rows.select(self.columns), version)
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, step: str | None = None) -> None:
-        """Insert or update ``rows``, and delete the keys of ``replacing`` that they lack."""
+        """Delete the rows in ``replacing``, and insert or update ``rows``.
+
+        A row that moves to another part must be in ``replacing`` as it was.
+        """
         if self.committed(step):
             return
-        pending = len(self.current())
-        if not pending:
+        if not self.current():
             self.replace(rows, step)
             return
-        changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
+        changes = rows.select(*self.columns, self._part, F.lit(False).alias("_deleted"))
         if replacing is not None:
-            changes = changes.join(replacing.select(self.key), self.key, "full").fillna({"_deleted": True})
+            gone = replacing.select(*self.key, self._part, F.lit(True).alias("_deleted"))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
         with self.new_version("changes", step) as version:
-            changes.withColumn("_version", F.lit(version.number).cast("long")).write.parquet(version.path)
-        if pending >= self.max_change_sets:
-            self.replace(self.read(), step)
+            # Within one version, a key's new row outranks its deletion.
+            order = 2 * version.number - F.col("_deleted").cast("long")
+            self._write(changes.withColumn("_order", order), version)
+        if crowded := self._crowded_parts():
+            self.compact(crowded if self._is_divided else None)
+
+    def compact(self, parts: Collection[str] | None = None) -> None:
+        """Fold the changes into the rows of some ``parts``, or of the whole table."""
+        if parts is None:
+            self.replace(self.read())
+            return
+        with self.new_version("parts") as version:
+            self._write(self.read(parts), version)
+            # A part whose last row was deleted needs a folder too, to replace the earlier ones.
+            for part in parts:
+                create_marker(self.spark, f"{version.path}/part={part}/_COMPACTED")
+
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        changed = [each for each in folders if self._version(each.partition("/")[0]).kind == "changes"]
+        rows = self._scan(sorted({*folders} - {*changed}), self.schema)
+        if not changed:
+            return rows
+        identity = [*self.key, "_part"]
+        schema = StructType([*self.schema, *StructType.fromDDL("_part string, _deleted boolean, _order long")])
+        newest = (
+            self._scan(changed, schema)
+            .groupBy(identity)
+            .agg(F.max_by(F.struct(*self.columns, "_deleted"), "_order").alias("change"))
+        )
+        unchanged = rows.select("*", self._part).join(newest, identity, "left_anti").select(self.columns)
+        return unchanged.unionByName(newest.select("change.*").where(~F.col("_deleted")).drop("_deleted"))
 
 
 class DailyTable(_Table):
     """A table divided by day, in which a write touches only the days that it has rows for."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], day: str):
-        super().__init__(spark, folder, schema, key)
-        self.day = day
-
     def days_of(self, rows: DataFrame) -> list[date | None]:
-        """The days that ``rows`` touch. The calendar bounds this list, not the number of rows."""
-        return [row[0] for row in rows.select(self.day).distinct().collect()]
-
-    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
-        """The present rows of ``days``, or of all days."""
-        return self._read([path for path, day in self._day_folders().items() if days is None or day in days])
-
-    def read_since(self, first_day: date) -> DataFrame:
-        """The present rows of ``first_day`` and later days."""
-        return self._read([path for path, day in self._day_folders().items() if day and day >= first_day])
+        """The days that ``rows`` touch."""
+        return [None if part == _NULL_PART else date.fromisoformat(part) for part in self.parts_of(rows)]
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the days they touch."""
-        self._write(rows, "days", None)
+        with self.new_version("parts") as version:
+            self._write(rows.select(self.columns), version)
 
     def append_new(self, rows: DataFrame, step: str | None = None) -> DataFrame:
         """Store the rows whose key is new and return them, also when ``step`` is replayed.
@@ -171,47 +302,22 @@ class DailyTable(_Table):
         """
         version = self.committed(step)
         if not version:
+            if crowded := self._crowded_parts():
+                self.compact(crowded)
             unseen = rows.select(self.columns).distinct()
-            if self.versions():
+            if self.current():
                 # The stored days dwarf a batch. This way round, a small batch spares them a shuffle.
-                repeats = self.read(self.days_of(rows)).join(unseen, self.key, "left_semi")
+                repeats = self.read(self.parts_of(rows)).join(unseen, self.key, "left_semi")
                 unseen = unseen.join(repeats, self.key, "left_anti")
-            version = self._write(unseen, "append", step)
-        return self._read([version.path])
+            with self.new_version("append", step) as version:
+                self._write(unseen.select(self.columns), version)
+        return self._rows(self._folders_of(version))
 
-    def compact(self, days: Collection[date | None]) -> None:
-        """Merge the many small appends to ``days``, once few late rows are still to be expected."""
+    def compact(self, days: Collection[Part]) -> None:
+        """Merge the many small appends to ``days``."""
         self.replace_days(self.read(days))
 
-    def current(self) -> list[Version]:
-        """The versions that still hold a day, and the last step's, which a replay would ask for."""
-        versions = self.versions()
-        in_use = {path.rpartition("/")[0] for path in self._day_folders()}
-        in_use.update([version.path for version in versions if version.step][-1:])
-        return [version for version in versions if version.path in in_use]
-
-    def _day_folders(self) -> dict[str, date | None]:
-        """The folders that make up the present state, each with its day."""
-        kinds = {version.path: version.kind for version in self.versions()}
-        folders = defaultdict(list)
-        for path in list_paths(self.spark, f"{self.folder}/version=*/{self.day}=*"):
-            version, _, text = path.rpartition(f"/{self.day}=")
-            day = None if text == _NULL_PARTITION else date.fromisoformat(text)
-            if kinds.get(version) == "days":
-                folders[day].clear()
-            if version in kinds:
-                folders[day].append(path)
-        return {path: day for day, paths in folders.items() for path in paths}
-
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return empty_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(self.columns)
-
-    def _write(self, rows: DataFrame, kind: str, step: str | None) -> Version:
-        with self.new_version(kind, step) as version:
-            # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-            by_day = rows.select(self.columns).hint("rebalance", self.day)
-            by_day.write.partitionBy(self.day).parquet(version.path)
-        return version
+
+def _part_of(folder: str) -> str:
+    """The text after ``version=.../<column>=``, which is empty in a table without parts."""
+    return folder.partition("/")[2].partition("=")[2]

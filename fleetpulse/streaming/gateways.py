@@ -1,17 +1,21 @@
 """Following the gateways through their heartbeat feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.numbers import floor_div
 from fleetpulse.functions.times import from_millis
 from fleetpulse.operators.gateways import heartbeats, latest_heartbeats, readable_heartbeats, with_status
 from fleetpulse.operators.intervals import merge_intervals
 from fleetpulse.operators.joins import join_summary
-from fleetpulse.settings import DEFAULTS, MILLISECOND, Settings
+from fleetpulse.settings import DAY, DEFAULTS, MILLISECOND, Settings
 from fleetpulse.sources.scratch import output_folder
 from fleetpulse.sources.stored import DailyTable, KeyedTable
 from fleetpulse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
+# No session of readable heartbeats spans 2 ** this many days.
+_SESSION_LEVELS = 20
+
 
 def gateway_status_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that :func:`stream_gateway_status` keeps under ``output``."""
@@ -33,7 +37,7 @@ def stream_gateway_status(
     own ``as_of``.
     """
     table = gateway_status_table(spark, output_folder(spark, output))
-    if table.versions():
+    if table.current():
         rejudged = with_status(table.read().withColumnRenamed("connected", "was"), settings)
         table.upsert(rejudged.where("connected <> was"))
 
@@ -46,9 +50,16 @@ def stream_gateway_status(
 
 
 def session_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The sessions, in epoch milliseconds, that :func:`stream_gateway_sessions` keeps."""
+    """The sessions, in epoch milliseconds, that :func:`stream_gateway_sessions` keeps.
+
+    A session that passes fewer than ``2 ** level`` midnights is filed under the stretch of that many
+    days in which it starts. So those open on a given day are in two parts per level.
+    """
     schema = "gateway_id string, start bigint, end bigint, beats bigint"
-    return KeyedTable(spark, f"{output}/gateway_sessions/sessions", schema, ["gateway_id", "start"])
+    first_day = _day(F.col("start"))
+    level = F.length(F.bin(_day(F.col("end")) - first_day))
+    folder = f"{output}/gateway_sessions/sessions"
+    return KeyedTable(spark, folder, schema, ["gateway_id", "start"], _session_part(first_day, level))
 
 
 def stream_gateway_sessions(
@@ -74,7 +85,7 @@ def stream_gateway_sessions(
         )
         earliest = new.groupBy("gateway_id").agg(F.min("start").alias("earliest"))
         in_reach = (
-            join_summary(sessions.read(), earliest, "gateway_id", "inner")
+            join_summary(sessions.read(_parts_in_reach(new, timeout)), earliest, "gateway_id", "inner")
             .where(F.col("end") + timeout >= F.col("earliest"))
             .drop("earliest")
         )
@@ -101,3 +112,24 @@ def heartbeat_ledger(spark: SparkSession, folder: str) -> DailyTable:
     """The distinct heartbeats seen so far, by their UTC day."""
     schema = "gateway_id string, heartbeat_ms bigint, day date"
     return DailyTable(spark, folder, schema, ["gateway_id", "heartbeat_ms"], "day")
+
+
+def _day(millis: Column) -> Column:
+    return floor_div(millis, DAY // MILLISECOND)
+
+
+def _session_part(day: Column, level: Column) -> Column:
+    return F.floor(day / F.pow(2, level)) * _SESSION_LEVELS + level
+
+
+def _parts_in_reach(beats: DataFrame, timeout: int) -> list[int]:
+    """The parts of the session table that can hold a session within ``timeout`` of the beats' ``start``."""
+    days = F.sequence(_day(F.col("start") - timeout), _day(F.col("start") + timeout))
+    part = _session_part(F.col("day"), F.col("level"))
+    parts = (
+        beats.select(F.explode(days).alias("day"))
+        .distinct()
+        .withColumn("level", F.explode(F.lit(list(range(1, _SESSION_LEVELS)))))
+        .select(F.explode(F.array(part, part - _SESSION_LEVELS)))
+    )
+    return [row[0] for row in parts.distinct().collect()]

@@ -10,16 +10,17 @@ from fleetpulse.operators.outages import outages, with_explained
 from fleetpulse.operators.problems import blame_gateway, without_problems
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sources.schemas import HIERARCHY
-from fleetpulse.sources.scratch import output_folder
+from fleetpulse.sources.scratch import materialize, output_folder
 from fleetpulse.sources.snapshot import read_tables
-from fleetpulse.sources.stored import KeyedTable
+from fleetpulse.sources.stored import KeyedTable, bucket
 from fleetpulse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 
 def diagnosis_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that :func:`stream_outage_attribution` keeps under ``output``."""
     schema = "position_id bigint, facility_id bigint, problem string, signal_minute bigint"
-    return KeyedTable(spark, f"{output}/outage_attribution/diagnoses", schema, ["position_id"])
+    folder = f"{output}/outage_attribution/diagnoses"
+    return KeyedTable(spark, folder, schema, ["position_id"], bucket("facility_id"))
 
 
 def stream_outage_attribution(
@@ -39,12 +40,13 @@ def stream_outage_attribution(
     output = output_folder(spark, output)
     folder = f"{output}/outage_attribution"
     diagnoses = diagnosis_table(spark, output)
-    heard = KeyedTable(spark, f"{folder}/heartbeats", "gateway_id string, heard_ms bigint", ["gateway_id"])
+    schema = "gateway_id string, heard_ms bigint"
+    heard = KeyedTable(spark, f"{folder}/heartbeats", schema, ["gateway_id"], bucket("gateway_id"))
     tables = read_tables(spark, source, *HIERARCHY, "gateways")
     items = registry(tables["gateways"])
 
-    def diagnose(silent: DataFrame) -> DataFrame:
-        current = join_summary(items, heard.read(), "gateway_id").withColumn(
+    def diagnose(silent: DataFrame, gateways: DataFrame) -> DataFrame:
+        current = join_summary(gateways, heard.read(heard.parts_of(gateways)), "gateway_id").withColumn(
             "heartbeat_ms", F.greatest("heartbeat_ms", "heard_ms")
         )
         return (
@@ -56,11 +58,15 @@ def stream_outage_attribution(
     def apply(newest: DataFrame, step: str) -> None:
         heard.upsert(newest, step=step)
         facilities = join_summary(items, newest, "gateway_id", "left_semi").select("facility_id").distinct()
-        revisited = join_summary(diagnoses.read(), facilities, "facility_id", "left_semi")
-        changed = diagnose(revisited.withColumnRenamed("problem", "was")).where("problem <> was")
+        facilities = materialize(facilities)
+        revisited, gateways = (
+            join_summary(rows, facilities, "facility_id", "left_semi")
+            for rows in (diagnoses.read(diagnoses.parts_of(facilities)), items)
+        )
+        changed = diagnose(revisited.withColumnRenamed("problem", "was"), gateways).where("problem <> was")
         diagnoses.upsert(changed, step=step)
 
-    diagnoses.replace(diagnose(live_fleet(tables, settings).where("silent")))
+    diagnoses.replace(diagnose(live_fleet(tables, settings).where("silent"), items))
     beats = readable_heartbeats(read_stream(spark, source, "gateway_heartbeats", pace))
     run_stream(beats.groupBy("gateway_id").agg(F.max("heartbeat_ms").alias("heard_ms")), apply, folder, pace)
     return diagnoses.read().drop("signal_minute")

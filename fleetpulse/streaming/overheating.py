@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetpulse.operators.joins import join_summary
 from fleetpulse.operators.reports import in_report_order, timed_daily
 from fleetpulse.operators.sequences import ORDINAL, Running
-from fleetpulse.sources.scratch import materialize, materialize_measured, output_folder
+from fleetpulse.sources.scratch import materialize, materialize_measured, measure, output_folder
 from fleetpulse.sources.stored import DailyTable, KeyedTable
 from fleetpulse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
@@ -22,7 +22,7 @@ _PLACE = "struct<reported_at: timestamp_ntz, summary_id: bigint>"
 
 def alert_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that :func:`stream_overheat_alerts` keeps under ``output``."""
-    return KeyedTable(spark, f"{output}/overheating/alerts", _ALERT, ["first_summary_id"])
+    return _by_clearing_day(spark, f"{output}/overheating/alerts", _ALERT)
 
 
 def stream_overheat_alerts(
@@ -32,23 +32,26 @@ def stream_overheat_alerts(
 
     A late report can create, extend, split or withdraw an alert. So every run of hot reports is
     stored, however short, and a batch redoes a sensor's runs from the first one that it can affect.
+    The few hot readings are kept apart, since only they are needed from before a batch's first day.
     """
     output = output_folder(spark, output)
     folder = f"{output}/overheating"
     alerts = alert_table(spark, output)
-    runs = KeyedTable(spark, f"{folder}/runs", f"{_ALERT}, start {_PLACE}, stop {_PLACE}", alerts.key)
+    runs = _by_clearing_day(spark, f"{folder}/runs", f"{_ALERT}, start {_PLACE}, stop {_PLACE}")
     schema = "sensor string, reported_at timestamp_ntz, summary_id bigint, temperature double, day date"
-    readings = DailyTable(spark, f"{folder}/readings", schema, ["summary_id"], "day")
+    hot, cool = (DailyTable(spark, f"{folder}/{name}", schema, ["summary_id"], "day") for name in ("hot", "cool"))
+    is_hot = F.col("temperature") > HOT_DEGREES
 
     def apply(batch: DataFrame, step: str) -> None:
-        stored_runs = runs.read()
+        new = hot.append_new(batch.where(is_hot), step).union(cool.append_new(batch.where(~is_hot), step))
+        arrival_day = measure(batch, day=F.min("day"))["day"]
+        stored_runs = runs.read_since(arrival_day)
         redo, measured = materialize_measured(
-            _redo_points(readings.append_new(batch, step), stored_runs),
-            first_day=F.min("since.reported_at").cast("date"),
+            _redo_points(new, stored_runs), first_day=F.min("since.reported_at").cast("date")
         )
         if measured["first_day"] is None:
             return
-        tails = readings.read_since(measured["first_day"]).join(redo, "sensor")
+        tails = hot.read_since(measured["first_day"]).union(cool.read_since(arrival_day)).join(redo, "sensor")
         redone = materialize(hot_runs(tails.where(_place() >= F.col("since")).drop("since")))
         stale = stored_runs.join(redo, "sensor").where("start >= since")
         # The runs go last: until they are committed, a replay finds the same ones to be stale.
@@ -93,6 +96,11 @@ def hot_runs(readings: DataFrame) -> DataFrame:
     )
 
 
+def _by_clearing_day(spark: SparkSession, folder: str, schema: str) -> KeyedTable:
+    """Runs that were cleared before a batch's first day are out of its reach, and so are filed apart."""
+    return KeyedTable(spark, folder, schema, ["first_summary_id"], F.col("cleared_at").cast("date"))
+
+
 def _redo_points(new: DataFrame, stored_runs: DataFrame) -> DataFrame:
     """The place ``since`` which each sensor's runs may have changed. Most sensors have none.
 

@@ -22,7 +22,8 @@ def match_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that :func:`stream_report_heartbeat_match` keeps under ``output``."""
     schema = """summary_id bigint, gateway_id string, reported_at timestamp_ntz, beats bigint,
         last_beat_at timestamp_ntz"""
-    return KeyedTable(spark, f"{output}/relays/matches", schema, ["summary_id"])
+    day = F.col("reported_at").cast("date")
+    return KeyedTable(spark, f"{output}/relays/matches", schema, ["summary_id"], day)
 
 
 def stream_report_heartbeat_match(

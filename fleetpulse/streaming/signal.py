@@ -8,7 +8,7 @@ from fleetpulse.operators.hierarchy import sensor_facilities
 from fleetpulse.operators.joins import join_summary
 from fleetpulse.operators.reports import IS_DAILY, with_fields
 from fleetpulse.settings import DEFAULTS, Settings
-from fleetpulse.sources.scratch import output_folder
+from fleetpulse.sources.scratch import materialize, output_folder
 from fleetpulse.sources.snapshot import read_tables
 from fleetpulse.sources.stored import DailyTable, KeyedTable
 from fleetpulse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
@@ -24,7 +24,7 @@ def facility_signal_table(spark: SparkSession, output: str) -> KeyedTable:
     """The sums per facility and window that :func:`stream_facility_signal` keeps under ``output``."""
     schema = """facility_id bigint, window_start date, reports bigint, weak_reports bigint,
         dbm_count bigint, dbm_sum double"""
-    return KeyedTable(spark, f"{output}/facility_signal/windows", schema, _WINDOW)
+    return KeyedTable(spark, f"{output}/facility_signal/windows", schema, _WINDOW, F.col("window_start"))
 
 
 def stream_facility_signal(
@@ -58,13 +58,13 @@ def stream_facility_signal(
             )
         )
         starts = F.sequence(F.date_sub("report_day", WINDOW_DAYS - 1), "report_day")
-        added = (
+        added = materialize(
             join_summary(sensor_days, sites, "sensor", "inner")
             .withColumn("window_start", F.explode(starts))
             .groupBy(_WINDOW)
             .agg(*sums)
         )
-        so_far = windows.read().join(added, _WINDOW, "left_semi")
+        so_far = windows.read(windows.parts_of(added)).join(added, _WINDOW, "left_semi")
         windows.upsert(added.unionByName(so_far).groupBy(_WINDOW).agg(*sums), step=step)
 
     reports = (

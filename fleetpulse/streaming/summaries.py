@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.operators.joins import join_summary
 from fleetpulse.operators.reports import READING_COLUMNS, READING_FIELDS, latest_daily, with_rounding
 from fleetpulse.plans.report.health import REPORT_TABLES, build_report, with_readings_and_version
-from fleetpulse.plans.report.layout import report_table
+from fleetpulse.plans.report.layout import report_schema
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sources.schemas import empty_rows, source_schema
 from fleetpulse.sources.scratch import output_folder
 from fleetpulse.sources.snapshot import read_tables
-from fleetpulse.sources.stored import KeyedTable
+from fleetpulse.sources.stored import KeyedTable, bucket
 from fleetpulse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 
@@ -32,6 +32,11 @@ def stream_latest_summary(
     return table.read()
 
 
+def live_report_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The report that :func:`stream_fleet_report` keeps under ``output``, divided by sensor."""
+    return KeyedTable(spark, f"{output}/live_fleet_report", report_schema(), ["position_id"], bucket("uuid"))
+
+
 def stream_fleet_report(
     spark: SparkSession,
     source: str,
@@ -44,17 +49,18 @@ def stream_fleet_report(
     The first run stores every live position without readings. From then on, a sensor's new summary
     rewrites the readings and version of its positions only. The other tables count as fixed.
     """
-    table = report_table(spark, output_folder(spark, output), "live_fleet_report")
-    if not table.versions():
+    table = live_report_table(spark, output_folder(spark, output))
+    if not table.current():
         tables = read_tables(spark, source, *(name for name in REPORT_TABLES if name != "endpoint_summaries"))
         tables["endpoint_summaries"] = empty_rows(spark, source_schema("endpoint_summaries"))
         table.replace(build_report(tables, settings))
 
-    def apply(summaries: DataFrame, step: str) -> None:
+    def apply(batch: DataFrame, step: str) -> None:
+        summaries = batch.withColumnRenamed("sensor", "uuid")
         updated = (
-            table.read()
+            table.read(table.parts_of(summaries))
             .drop(*READING_COLUMNS)
-            .transform(join_summary, summaries.withColumnRenamed("sensor", "uuid"), "uuid", "inner")
+            .transform(join_summary, summaries, "uuid", "inner")
             .transform(with_readings_and_version, settings)
             .transform(with_rounding)
         )

@@ -46,6 +46,22 @@ def test_a_config_file_gives_settings_labels_and_rules(spark, tmp_path, run):
     assert (row.connected, row.problem, row.last_signal_at) == ("Yes", "Hot", datetime(2024, 1, 31, 2))
 
 
+def test_actions_come_from_the_config_and_rules_from_the_house(spark, tmp_path, run):
+    config = tmp_path / "config.json"
+    action = {"priority": 3, "action": "Cool it", "site_visit": False}
+    config.write_text(json.dumps({"actions": {"Superaquecimento": action}}))
+    run("fleet_health_report", "--as-of", "2024-01-31T01:00", "--house-rules", "--config", str(config))
+    row = report_table(spark, f"{tmp_path}/out", with_actions=True).read().first()
+    assert row[-4:] == (3, "Superaquecimento", "Cool it", False)
+
+
+def test_rules_that_a_job_cannot_apply_are_refused(tmp_path, run):
+    config = tmp_path / "config.json"
+    config.write_text(json.dumps({"rules": [{"condition": "silent", "label": "Silent"}]}))
+    with pytest.raises(SystemExit, match="bi_extract cannot apply the rules"):
+        run("bi_extract", "--as-of", "2024-01-31T01:00", "--config", str(config))
+
+
 def test_a_database_is_described_in_a_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     description = tmp_path / "database.json"

@@ -102,6 +102,12 @@ def test_an_export_is_read_from_all_files_and_flattened(spark, tmp_path):
     )
 
 
+def test_undeclared_attributes_can_be_kept(spark, tmp_path):
+    (tmp_path / "items.json").write_text('{"facility_id": 12, "vendor": "V", "config": {"net": {"apn": "a"}}}')
+    (item,) = load_gateway_export(spark, str(tmp_path), keep_undeclared=True).collect()
+    assert (item.facility_id, item.vendor, item.config_net_apn, item.config_net_mode) == ("12", "V", "a", None)
+
+
 def test_a_damaged_export_fails_the_load(spark, tmp_path):
     # Cut off on purpose.
     (tmp_path / "items.json").write_text('{"gateway_id": "GW-')

@@ -1,10 +1,12 @@
 """The fleet health report: its limits, settings, rules and publication."""
 
 import csv
+import json
 from collections import defaultdict
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetpulse.functions.times import to_millis
@@ -12,7 +14,7 @@ from fleetpulse.operators.problems import Rule
 from fleetpulse.plans.gateways.status import gateway_status
 from fleetpulse.plans.report import maintenance, publish
 from fleetpulse.plans.report.health import fleet_health_report
-from fleetpulse.plans.report.layout import REPORT_HEADERS, report_table
+from fleetpulse.plans.report.layout import HEADERS, REPORT_COLUMNS, report_table
 from fleetpulse.plans.report.views import sensor_connectivity, summary_readings
 from fleetpulse.settings import DAY, DEFAULTS, HOUR, MILLISECOND, MINUTE, Labels, Settings
 from fleetpulse.sources.csv_files import write_csv
@@ -122,12 +124,40 @@ def test_the_extract_is_standard_csv_with_the_dashboard_headers(spark, awkward,
     for file in Path(version.path.removeprefix("file:"), "csv").glob("*.csv"):
         with file.open(encoding="utf-8", newline="") as lines:
             reader = csv.DictReader(lines)
-            assert tuple(reader.fieldnames) == REPORT_HEADERS
+            assert reader.fieldnames == [HEADERS[name] for name in REPORT_COLUMNS]
             points |= {int(row["Position"]): row["Ponto"] for row in reader}
     typed = spark.read.parquet(f"{version.path}/table")
     assert points == {row.position_id: row.point or "" for row in typed.collect()}
 
 
+def listed_files(folder, suffix):
+    """What a tool without this library does: it opens the manifest and takes the files named there."""
+    manifest = json.loads((folder / "_current.json").read_text())
+    return [folder / name for name in manifest["files"] if name.endswith(suffix)]
+
+
+def test_a_fixed_path_names_the_current_extract_with_its_problems_and_actions(spark, tmp_path, stopping):
+    cool, hot = (write_snapshot(tmp_path / str(n), **one_sensor({"temperature": n})) for n in (20, 80))
+    publish.bi_extract(spark, cool, str(tmp_path))
+    publish.bi_extract(spark, hot, str(tmp_path), **maintenance.house_rules())
+    with stopping("bi_extract"):
+        publish.bi_extract(spark, cool, str(tmp_path))
+    files = listed_files(tmp_path / "bi_extract", ".csv")
+    (row,) = (row for file in files for row in csv.DictReader(file.read_text(encoding="utf-8").splitlines()))
+    assert (row["Temperatura"], row["Problema"]) == ("80.0", "Superaquecimento")
+    assert (row["Prioridade"], row["Ação"], row["Visita"]) == ("1", "Inspecionar o equipamento", "true")
+
+
+def test_a_refresh_follows_rules_and_leaves_plain_files(spark, tmp_path):
+    rules = [Rule("temperature > 60", "Hot")]
+    before, after = (write_snapshot(tmp_path / str(n), **one_sensor({"temperature": n})) for n in (70, 80))
+    fleet_health_report(spark, before, str(tmp_path), late_rules=rules)
+    publish.refresh_fleet_report(spark, after, str(tmp_path), late_rules=rules)
+    files = listed_files(tmp_path / "fleet_health_report", ".parquet")
+    (row,) = (row for file in files for row in pq.ParquetFile(file).read().to_pylist())
+    assert (row["temperature"], row["problem"]) == (80, "Hot")
+
+
 def test_an_extract_that_reads_back_changed_is_not_published(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(publish, "write_csv", lambda rows, *rest: write_csv(rows.fillna(""), *rest))
     with pytest.raises(publish.ExtractError):
@@ -149,6 +179,9 @@ def test_maintenance_recommends_the_most_urgent_action(spark, tmp_path):
         (silent, {}, "Gateway Offline"),
         (unexplained, {"temperature": 80}, "Desconectado"),
         ({**unexplained, "battery_voltage": 2.5}, {}, maintenance.LOW_BATTERY),
+        # A further, milder fault takes silence out of the slots, but must not make it less urgent.
+        (unexplained, {"lastCollectRSSI": -95}, "Desconectado"),
+        (unexplained, {"batteryLifeForecast": to_millis(AS_OF + DAY)}, "Desconectado"),
     ]
     tables = one_sensor()
     tables["positions"] = [

@@ -8,10 +8,12 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from fleetpulse.sources import stored
 from fleetpulse.sources.csv_files import read_csv, write_csv
 from fleetpulse.sources.schemas import SchemaError
-from fleetpulse.sources.scratch import materialize, scratch_space, shared_folder
+from fleetpulse.sources.scratch import Iterates, materialize, scratch_space, shared_folder
 from fleetpulse.sources.snapshot import read_table
 from fleetpulse.sources.stored import DailyTable, KeyedTable
 from tests.support import assert_same_rows, frame
@@ -36,8 +38,8 @@ def test_every_missing_or_mistyped_column_is_named(spark, tmp_path):
 
 
 def test_narrower_types_and_extra_columns_are_read(spark, tmp_path):
-    stored = frame(spark, "extra int, tenant_id int, name string, facility_id bigint", [(0, 2, "Site", 1)])
-    stored.write.parquet(f"{tmp_path}/facilities.parquet")
+    narrow = frame(spark, "extra int, tenant_id int, name string, facility_id bigint", [(0, 2, "Site", 1)])
+    narrow.write.parquet(f"{tmp_path}/facilities.parquet")
     assert_same_rows(read_table(spark, str(tmp_path), "facilities").collect(), [(1, "Site", 2)])
 
 
@@ -56,6 +58,43 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
     assert len(table.superseded()) == 4
 
 
+def test_rows_move_between_parts_that_are_compacted_on_their_own(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), DATED, ["id"], F.col("day"))
+    table.max_change_sets = 2
+    dice, expected = Random(3), {}
+    for _ in range(7):
+        rows = {key: dice.choice([MONDAY, TUESDAY, None]) for key in dice.sample(range(4), 2)}
+        old = {key: expected.pop(key) for key in {*rows, dice.randrange(4)} & expected.keys()}
+        table.upsert(frame(spark, DATED, rows.items()), replacing=frame(spark, DATED, old.items()))
+        expected |= rows
+        assert_same_rows(table.read().collect(), expected.items())
+    assert "parts" in {version.kind for version in table.current()}
+    assert_same_rows(table.read_since(TUESDAY).collect(), (row for row in expected.items() if row[1] != MONDAY))
+
+
+def test_reading_and_writing_do_not_list_the_history(spark, tmp_path, monkeypatch):
+    ledger = DailyTable(spark, str(tmp_path), DATED, ["id"], "day")
+    ledger.max_change_sets = 2
+    ledger.append_new(frame(spark, DATED, [(0, MONDAY)]), "batch0")
+    patterns, list_paths = [], stored.list_paths
+    monkeypatch.setattr(stored, "list_paths", lambda *args: patterns.append(args[1]) or list_paths(*args))
+    for number in range(1, 6):
+        ledger.append_new(frame(spark, DATED, [(number, MONDAY)]), f"batch{number}")
+    assert ledger.read().count() == 6 and len(ledger.current()) <= 3
+    assert not any("version=*" in pattern for pattern in patterns)
+
+
+def test_a_stale_or_lost_manifest_loses_no_commit(spark, tmp_path, stopping):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"])
+    table.replace(frame(spark, PAIRS, [(1, "old")]))
+    with stopping("changes"):
+        table.upsert(frame(spark, PAIRS, [(1, "new")]), step="batch0")
+    (tmp_path / "version=00000002-changes-batch0" / stored.COMMITTED).touch()
+    assert table.committed("batch0") and table.read().collect() == [(1, "new")]
+    (tmp_path / stored.MANIFEST).unlink()
+    assert table.committed("batch0") and table.read().collect() == [(1, "new")]
+
+
 def test_a_stopped_write_leaves_the_earlier_state(spark, tmp_path, stopping):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"])
     table.replace(frame(spark, PAIRS, [(1, "old")]))
@@ -117,12 +156,23 @@ def test_csv_gives_back_any_text(spark, tmp_path):
     assert_same_rows(read_csv(spark, f"{tmp_path}/csv", written.schema, headers).collect(), written.collect())
 
 
+def first_file(rows):
+    return Path(rows.inputFiles()[0].removeprefix("file:"))
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    iterates = Iterates()
+    first = iterates.advance(spark.range(1))
+    second = iterates.advance(first.selectExpr("id + 1 AS id"))
+    assert not first_file(first).exists() and second.collect() == [(1,)]
+
+
 def test_scratch_lives_in_the_shared_folder_and_only_its_own_is_removed(spark):
     kept = materialize(spark.range(3))
     with scratch_space(spark):
-        (stored, *_) = (Path(file.removeprefix("file:")) for file in materialize(spark.range(3)).inputFiles())
-        assert stored.exists() and stored.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-    assert not stored.exists()
+        own = first_file(materialize(spark.range(3)))
+        assert own.exists() and own.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert not own.exists()
     assert kept.count() == 3
 
 

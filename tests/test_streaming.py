@@ -1,20 +1,23 @@
 """The streams end in the batch result whatever the arrival order, batch size and restarts."""
 
+import sys
 import threading
 import time
+from collections import defaultdict
 
 import pytest
 
 from fleetpulse.crosscheck import expected_sql
 from fleetpulse.functions.times import to_millis
 from fleetpulse.jobs import JOBS
-from fleetpulse.settings import DEFAULTS, HOUR, MINUTE, Settings
+from fleetpulse.settings import DAY, DEFAULTS, HOUR, MINUTE, Settings
+from fleetpulse.sources.stored import DailyTable, KeyedTable
 from fleetpulse.streaming.gateways import stream_gateway_sessions, stream_gateway_status
 from fleetpulse.streaming.overheating import stream_overheat_alerts
 from fleetpulse.streaming.runner import Pace, read_stream, run_stream
 from fleetpulse.streaming.summaries import latest_summary_table, stream_latest_summary
 from tests.awkward import awkward_fleet
-from tests.support import assert_matches_sql, daily_reports, write_snapshot, write_table
+from tests.support import assert_matches_sql, daily_reports, one_sensor, write_snapshot, write_table
 from tests.test_against_sql import CHECKED
 
 FEEDS = ("endpoint_summaries", "gateway_heartbeats")
@@ -51,6 +54,63 @@ def test_shuffled_arrivals_and_a_stop_do_not_change_the_result(spark, tmp_path,
     assert_matches_sql(result, source, expected_sql(CHECKED[name]))
 
 
+def month_of_feeds(days):
+    """Thirty sites with one sensor and gateway each. Sensor 0 is always hot, and the others every other day."""
+    reports = [
+        {**report, "summary_id": 100 * day + n, "reported_at": DEFAULTS.as_of + (day - 31) * DAY}
+        for day in days
+        for n, report in enumerate(
+            daily_reports({"id": f"S{n}", "temperature": 20 if n and day % 2 else 70} for n in range(30))
+        )
+    ]
+    beats = [
+        {"gateway_id": f"G{row['summary_id'] % 100}", "health_check_date": to_millis(row["reported_at"])}
+        for row in reports
+    ]
+    return dict(zip(FEEDS, (reports, beats)))
+
+
+@pytest.mark.parametrize(
+    ("name", "most_parts"),
+    [
+        ("stream_fleet_report", {"live_fleet_report": 1}),
+        ("stream_outage_attribution", {"diagnoses": 1, "heartbeats": 1}),
+        ("stream_gateway_sessions", {"sessions": 4, "beats": 1}),
+        ("stream_facility_signal", {"windows": 3, "reports": 1}),
+        ("stream_overheat_alerts", {"runs": 1, "cool": 1, "hot": 31}),
+    ],
+)
+def test_a_one_row_batch_reads_only_the_parts_it_touches(spark, tmp_path, monkeypatch, name, most_parts):
+    fleet, sites = one_sensor(last_acquisition_date=DEFAULTS.as_of - DAY), range(30)
+    fleet["positions"] = [{**fleet["positions"][0], "position_id": n, "board_id": n} for n in sites]
+    fleet["boards"] = [{"board_id": n, "asset_id": n, "activator_id": f"S{n}"} for n in sites]
+    fleet["assets"] = [{"asset_id": n, "facility_id": n} for n in sites]
+    fleet["facilities"] = [{"facility_id": n, "tenant_id": 1} for n in sites]
+    fleet["gateways"] = [{"gateway_id": f"G{n}", "facility_id": str(n), "health_check_date": 0} for n in sites]
+    job, output = JOBS[name], f"{tmp_path}/out"
+    source = write_snapshot(tmp_path / "in", **fleet | month_of_feeds(range(30)))
+    job(spark, source, output)
+    for feed, rows in month_of_feeds([30]).items():
+        deliver(tmp_path / "in", feed, 1, rows[:1])
+
+    read, scan = defaultdict(set), KeyedTable._scan
+
+    def recording_scan(table, folders, schema):
+        read[table.folder.rpartition("/")[2]] |= {folder.partition("/")[2] for folder in folders}
+        return scan(table, folders, schema)
+
+    def recorded_run(*arguments):
+        with monkeypatch.context() as patch:
+            for kind in (KeyedTable, DailyTable):
+                patch.setattr(kind, "_scan", recording_scan)
+            run_stream(*arguments)
+
+    monkeypatch.setattr(sys.modules[job.__module__], "run_stream", recorded_run)
+    assert_matches_sql(job(spark, source, output), source, expected_sql(CHECKED[name]))
+    assert read.keys() == most_parts.keys()
+    assert all(len(parts) <= most_parts[table] for table, parts in read.items()), read
+
+
 def test_a_late_report_withdraws_an_alert_and_another_raises_it_again(spark, tmp_path):
     reports = daily_reports({"id": "S1", "temperature": degrees} for degrees in (70, 20, 71, 90, 72, 20))
     source = write_snapshot(tmp_path / "in")

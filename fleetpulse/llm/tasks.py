@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from fleetpulse.llm.corpus import whole_text
-from fleetpulse.sources.files import locate
+from fleetpulse.sources.files import qualified, write_bytes
 from fleetpulse.sources.scratch import fresh_folder
 
 Rows = Iterable[tuple]
@@ -36,13 +36,9 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as zipped:
             for module in package.rglob("*.py"):
                 zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        file_system, path = locate(spark, fresh_folder(spark, "library") + ".zip")
-        stream = file_system.create(path, False)
-        try:
-            stream.write(archive.getvalue())
-        finally:
-            stream.close()
-        spark.sparkContext.addPyFile(file_system.makeQualified(path).toString())
+        path = qualified(spark, fresh_folder(spark, "library") + ".zip")
+        write_bytes(spark, path, archive.getvalue())
+        spark.sparkContext.addPyFile(path)
     _shipped.add(spark.sparkContext)
 
 

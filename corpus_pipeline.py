@@ -1,18 +1,25 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes all the documents that the one before it kept. Its result is written as Parquet to
-the cluster's shared folder, so losing an executor costs at most a part of one stage.
+Each stage takes all the documents that the one before it kept. Its result is written as Parquet to a
+folder that the whole cluster shares, so losing an executor costs at most a part of one stage.
+
+    spark-submit --conf spark.checkpoint.dir=SCRATCH corpus_pipeline.py --source CORPUS --output FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.corpus import read_corpus, store
+from fleetpulse.llm.corpus import read_corpus
 from fleetpulse.llm.decontamination import drop_contaminated
 from fleetpulse.llm.near_dedup import drop_near_duplicates
 from fleetpulse.llm.queries import packing_layout
 from fleetpulse.llm.secrets import redact_secrets
 from fleetpulse.llm.toxicity import drop_toxic, learn_toxicity
+from fleetpulse.session import build_session
+from fleetpulse.sources.scratch import output_folder, scratch_space
+from fleetpulse.sources.stored import VersionedFolder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +56,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus in ``sf_dir`` and return the layout of the sequences."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the corpus in ``sf_dir`` and return the layout of the sequences.
+
+    Each stage's result stays under ``<output>/<stage>``, and its working tables are removed.
+    """
+    docs, output = read_corpus(spark, sf_dir), output_folder(spark, output)
+    for name, stage in STAGES:
+        with VersionedFolder(spark, f"{output}/{name}").new_version() as version, scratch_space(spark):
+            stage(spark, docs, sf_dir).write.parquet(version.path)
+        docs = spark.read.parquet(version.path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder to write every stage's result under")
+    options = parser.parse_args()
+    run(build_session(), options.source, options.output)

@@ -36,7 +36,9 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int, iterations: int
     return min(plans, key=lambda plan: sum(plan.values()))
 
 
-def solve_relaxation(histogram: Mapping[int, int], capacity: int, iterations: int) -> dict[Configuration, float]:
+def solve_relaxation(
+    histogram: Mapping[int, int], capacity: int, iterations: int
+) -> dict[Configuration, float]:
     """Fractional uses of configurations that cover no length too often, and most lengths fully."""
     demand = np.zeros(capacity + 1)
     demand[list(histogram)] = list(histogram.values())
@@ -103,7 +105,8 @@ def _rounded(
     left, plan = Counter(histogram), {}
     for configuration, amount in usage.items():
         pieces = Counter(configuration).items()
-        if count := min(int(share * amount + _NEGLIGIBLE), *(left[length] // each for length, each in pieces)):
+        available = min(left[length] // each for length, each in pieces)
+        if count := min(int(share * amount + _NEGLIGIBLE), available):
             plan[configuration] = count
             left.subtract({length: count * each for length, each in pieces})
     return best_fit(left, capacity, plan)

@@ -101,7 +101,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: Contamination) -> Dat
     """Every window of a document that is similar to an item."""
     items = store(_items(benchmark, rules.shingle))
     windows = store(_windows(docs, items, rules))
-    bags = store(windows.select("window", "size", "width", "bag").distinct().withColumn("fingerprint", _simhash()))
+    bags = store(windows.drop(*ROW_KEY, "start").distinct().withColumn("fingerprint", _simhash()))
     candidates = within_radius(
         bags.select("window", "size", "fingerprint", F.col("bag")[0].alias("shingle")),
         items.select("item", "size", "fingerprint", F.explode(F.array_distinct("bag")).alias("shingle")),

@@ -35,7 +35,7 @@ def learn_profiles(docs: DataFrame, size: int = 400, max_languages: int = 2000)
     frequent n-grams the shorter comes first, then the one with lower code points. More than
     ``max_languages`` languages are an error, which bounds what is collected.
     """
-    labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), whole_text().cast("binary"))
+    labelled = docs.select(F.col("lang").cast("string"), whole_text().cast("binary").alias("text")).dropna()
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
     profiles = (
         map_rows(labelled, _count_by_language, "lang string, gram long, count long")

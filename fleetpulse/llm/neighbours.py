@@ -32,13 +32,14 @@ def build_index(vectors: DataFrame, shard_rows: int = 20_000, degree: int = 16,
         flat, and the ``ids`` of each vector, which begin at ``id_starts``.
     """
     usable = _usable(vectors)
-    shards = max(math.ceil(vectors.count() / shard_rows), vectors.sparkSession.sparkContext.defaultParallelism)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(vectors.count() / shard_rows), cores)
     dealt = usable.withColumn("shard", F.pmod(F.hash("vec_id", "embedding"), shards))
     return store(
         map_rows(
             dealt.repartitionById(shards, "shard").sortWithinPartitions("shard", "dimensions", "vec_id"),
             partial(_build, degree, beam),
-            f"shard int, dimensions int, degree int, vectors {usable.schema['embedding'].dataType.simpleString()},"
+            f"shard int, dimensions int, degree int, vectors {dict(usable.dtypes)['embedding']},"
             " neighbours array<int>, ids array<long>, id_starts array<long>",
         )
     )
@@ -88,10 +89,11 @@ def search_index(
 def _usable(vectors: DataFrame) -> DataFrame:
     is_single = isinstance(vectors.schema["embedding"].dataType.elementType, FloatType)
     embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
-    finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
+    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     return (
-        vectors.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda component: component != 0))
-        .select(F.col("vec_id").cast("long"), embedding.alias("embedding"), F.size("embedding").alias("dimensions"))
+        vectors.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda value: value != 0))
+        .select(F.col("vec_id").cast("long"), embedding.alias("embedding"))
+        .withColumn("dimensions", F.size("embedding"))
         .distinct()
     )
 

@@ -37,7 +37,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     plan = plan_sequences(dict(sorted(rows.where(fits).groupBy("length").count().collect())), capacity)
     numbered = Sequences.by_order(rows, ["length"], ["draw", "serial"]).rows
     placed = numbered.select("piece", F.when(fits, _slot(plan, F.col(ORDINAL))).alias("slot"))
-    piece = F.col("piece").withField("sequence_id", F.col("slot.sequence")).withField("offset", F.col("slot.offset"))
+    slot = F.col("slot")
+    piece = F.col("piece").withField("sequence_id", slot["sequence"]).withField("offset", slot["offset"])
     return placed.select(piece.alias("piece")).select("piece.*")
 
 

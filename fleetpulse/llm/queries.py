@@ -47,10 +47,11 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, counted by kind; the digest omits live spans."""
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("findings", lambda found: found["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter("findings", lambda found: found["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+        spans = F.transform(findings, lambda each: F.concat_ws(":", each["kind"], each["start"], each["end"]))
         return F.array_join(spans, ",")
 
     by_shape = F.filter("findings", lambda found: found["kind"] != LIVE)
@@ -71,7 +72,7 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
 
 
 def sequence_packing(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The :func:`packing_layout` of the whole corpus."""
+    """Where the pieces of all documents lie in as few sequences of 2,048 tokens as were found."""
     return packing_layout(read_corpus(spark, sf_dir), tokenizer_dir)
 
 
@@ -117,4 +118,4 @@ def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _covered() -> Column:
-    return F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")

@@ -6,10 +6,12 @@ hold it. Everything here runs in Spark's built-in functions, and values are shuf
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.documents import let
 from fleetpulse.llm.corpus import ROW_KEY, boxed, row_key, store, whole_text, with_results
 from fleetpulse.operators.joins import join_summary
 
@@ -26,7 +28,12 @@ class Shape:
 
 # Shapes that are reported wherever they occur.
 KNOWN_SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Shape(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        shortest=6,
+    ),
     Shape("access", r"AKIA[A-Z0-9]{16,}"),
     Shape("hex", r"[0-9a-f]{24,}"),
 )
@@ -82,11 +89,11 @@ def redact_secrets(
     ``keep_examples``, widely copied values stay too.
     """
     findings = F.filter("findings", lambda found: ~found["example"]) if keep_examples else F.col("findings")
-    masked = _findings(docs, ownership).select(*ROW_KEY, findings.alias("findings")).where("size(findings) > 0")
+    masked = _findings(docs, ownership).withColumn("findings", findings).where("size(findings) > 0")
     rows = join_summary(boxed(docs), masked, ROW_KEY)
     # Four bytes to a code point make every slice a direct one, however long the text.
-    rows = rows.withColumn("wide", F.when(F.isnotnull("findings"), F.encode(F.make_valid_utf8("doc.text"), "UTF-32")))
-    text = F.when(F.isnull("wide"), F.col("doc.text")).otherwise(_masked("wide", "findings", mask))
+    wide = F.encode(F.make_valid_utf8("doc.text"), "UTF-32")
+    text = F.when(F.isnull("findings"), F.col("doc.text")).otherwise(let(wide, partial(_masked, mask)))
     return rows.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
@@ -171,17 +178,18 @@ def _looks_live(value: Column, least_entropy: float) -> Column:
         return total - share * F.log2(share)
 
     entropy = F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), add_information)
-    return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(_PLACEHOLDER) & (entropy >= least_entropy)
+    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+    return mixed & ~value.rlike(_PLACEHOLDER) & (entropy >= least_entropy)
 
 
-def _masked(wide: str, findings: str, mask: str) -> Column:
-    """Join the stretches between findings.
+def _masked(mask: str, wide: Column) -> Column:
+    """Join the stretches of a UTF-32 text between its ``findings``.
 
     With starts and ends sorted apart, no finding is open between the n-th end and the start after
     the n-th, if that comes later.
     """
-    starts = F.array_append(F.col(f"{findings}.start"), (F.length(wide) / 4).cast("long"))
-    ends = F.array_prepend(F.sort_array(f"{findings}.end"), F.lit(0).cast("long"))
+    starts = F.array_append("findings.start", (F.length(wide) / 4).cast("long"))
+    ends = F.array_prepend(F.sort_array("findings.end"), F.lit(0).cast("long"))
 
     def stretch(end: Column, start: Column) -> Column:
         between = F.substring(wide, (4 * end + 1).cast("int"), (4 * (start - end)).cast("int"))

@@ -16,6 +16,7 @@ _WAVE = 256
 # set once the node has been expanded. Sorting the integers sorts the beam.
 _NODE_BITS = 23
 _NODE_MASK = 2**_NODE_BITS - 1
+_DISTANCE_MASK = -1 << (_NODE_BITS + 1)
 _NOTHING = np.iinfo(np.int64).max
 
 
@@ -25,7 +26,9 @@ class SmallWorld:
     The bottom layer has twice as many. Without ``neighbours`` the graph is built.
     """
 
-    def __init__(self, vectors: np.ndarray, degree: int, neighbours: np.ndarray | None = None, beam: int = 100):
+    def __init__(
+        self, vectors: np.ndarray, degree: int, neighbours: np.ndarray | None = None, beam: int = 100
+    ):
         if len(vectors) >= _NODE_MASK or degree < 2:
             raise ValueError(f"a graph needs a degree of 2 or more and fewer than {_NODE_MASK} nodes")
         self.vectors, self.degree = vectors.astype(np.float64), degree
@@ -58,7 +61,8 @@ class SmallWorld:
             entries = _nodes(found[:, 0])
             if len(joining):
                 # The graph does not hold this wave yet, so its earlier nodes are offered directly.
-                mates = self._entries(self.vectors[joining], np.where(joining < joining[:, None], joining, _EMPTY))
+                earlier = np.where(joining < joining[:, None], joining, _EMPTY)
+                mates = self._entries(self.vectors[joining], earlier)
                 candidates = np.sort(np.hstack([found[: len(joining)], mates]))[:, :beam]
                 layer[joining, : self.degree] = self._diverse(candidates, self.degree)
                 self._link_back(layer, joining)
@@ -89,14 +93,15 @@ class SmallWorld:
         gaps = self.vectors[present]
         gaps -= queries[rows]
         entries = np.full(nodes.shape, _NOTHING)
-        entries[rows, slots] = np.einsum("ij,ij->i", gaps, gaps).view(np.int64) & -2 << _NODE_BITS | present << 1
+        squares = np.einsum("ij,ij->i", gaps, gaps)
+        entries[rows, slots] = (squares.view(np.int64) & _DISTANCE_MASK) | (present << 1)
         return entries
 
     def _diverse(self, candidates: np.ndarray, count: int) -> np.ndarray:
         """From sorted entries, pick those that are closer to their query than to any earlier pick."""
         nodes, rows = _nodes(candidates), np.arange(len(candidates))
         eligible = nodes != _EMPTY
-        distances = np.where(eligible, candidates & -2 << _NODE_BITS, 0).view(np.float64)
+        distances = np.where(eligible, candidates & _DISTANCE_MASK, 0).view(np.float64)
         points = self.vectors[nodes] - self.vectors[nodes[:, :1]]
         norms = np.einsum("ijk,ijk->ij", points, points)
         products = points @ points.transpose(0, 2, 1)
@@ -114,7 +119,8 @@ class SmallWorld:
         linked = layer[joining[rows], slots]
         targets, counts = np.unique(linked, return_counts=True)
         offered = np.full((len(targets), counts.max()), _EMPTY)
-        offered[np.repeat(np.arange(len(targets)), counts), ranges(0, counts)] = joining[rows[linked.argsort()]]
+        places = np.repeat(np.arange(len(targets)), counts), ranges(0, counts)
+        offered[places] = joining[rows[linked.argsort()]]
         merged = -np.sort(-np.hstack([layer[targets], offered]))
         capacity = layer.shape[1]
         layer[targets] = merged[:, :capacity]

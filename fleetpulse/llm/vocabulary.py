@@ -35,7 +35,8 @@ class UnigramVocabulary:
     @classmethod
     def from_sentencepiece(cls, path: Path | str) -> "UnigramVocabulary":
         """The ordinary pieces of a ``.model`` file; control pieces never match text."""
-        pieces = [dict(_fields(value)) for number, value in _fields(Path(path).read_bytes()) if number == _PIECES]
+        model = _fields(Path(path).read_bytes())
+        pieces = [dict(_fields(value)) for number, value in model if number == _PIECES]
         scored = tuple(
             (piece[_TEXT].decode(), struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0])
             for piece in pieces

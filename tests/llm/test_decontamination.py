@@ -75,7 +75,7 @@ def test_blocks_find_every_fingerprint_within_the_radius(spark):
     draw = random.Random(1)
     centre = draw.getrandbits(63)
     near = [centre ^ sum(1 << bit for bit in draw.sample(range(63), n % 8 + 16)) for n in range(400)]
-    probes = spark.createDataFrame([(0, n, each) for n, each in enumerate(near)], "key int, n int, fingerprint long")
+    probes = spark.createDataFrame([(0, *row) for row in enumerate(near)], "key int, n int, fingerprint long")
     index = spark.createDataFrame([(0, centre)], "key int, fingerprint long")
     found = sorted(row.n for row in within_radius(probes, index, ["key"], 20).collect())
     assert found == [n for n, each in enumerate(near) if (each ^ centre).bit_count() <= 20]

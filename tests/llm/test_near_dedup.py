@@ -45,7 +45,8 @@ def tangled_rows():
     texts += [f"{boilerplate} {prose(100 + n // 2, 15 + n)}" for n in range(40)]
     # Exactly at the threshold and just below it, by distinct shingles and by their weights.
     texts += [prose(4, 84), prose(4, 104), prose(5, 83), prose(5, 104), "ho " * 84, "HO " * 104, "ho " * 20]
-    texts += ["Two words", "two\nwords", "words two", edited(prose(9009, 60_000), 5, 59_000), *[prose(6, 30)] * 50]
+    texts += ["Two words", "two\nwords", "words two", edited(prose(9009, 60_000), 5, 59_000)]
+    texts += [prose(6, 30)] * 50
     return [*enumerate(texts), *odd_rows(), (None, prose(6, 30)), (0, edited(texts[0], 1))]
 
 

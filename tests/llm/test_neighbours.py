@@ -1,6 +1,7 @@
 """Nearest neighbours against brute force."""
 
 import math
+from heapq import nsmallest
 
 import numpy as np
 import pytest
@@ -13,7 +14,8 @@ from tests.llm.support import same_rows
 
 
 def embeddings(spark, rows):
-    return spark.createDataFrame([(*row, "extra") for row in rows], "vec_id long, embedding array<float>, shard string")
+    schema = "vec_id long, embedding array<float>, shard string"
+    return spark.createDataFrame([(*row, "extra") for row in rows], schema)
 
 
 def test_a_narrow_beam_finds_most_neighbours_in_a_large_shard():
@@ -31,7 +33,7 @@ def test_recall_and_exact_scores_on_the_sample(spark, large_sample):
         (query, other)
         for query in vectors
         if query % 100 == 0
-        for other in sorted(vectors.keys() - {query}, key=lambda at: math.dist(vectors[at], vectors[query]))[:10]
+        for other in nsmallest(10, vectors.keys() - {query}, lambda n: math.dist(vectors[n], vectors[query]))
     }
     assert len(found) == len(exact)
     assert len(exact & {(row.query_id, row.vec_id) for row in found}) >= 0.95 * len(exact)
@@ -41,11 +43,12 @@ def test_recall_and_exact_scores_on_the_sample(spark, large_sample):
 
 def test_ties_among_many_copies_go_to_the_smaller_id(spark):
     vectors = embeddings(spark, [(n, [1.0, 1.0 if n % 3 == 0 else n + 9.0]) for n in range(900)])
-    found = search_index(build_index(vectors, shard_rows=100), vectors.where("vec_id IN (3, 600)"), block_rows=1)
+    index = build_index(vectors, shard_rows=100)
+    found = search_index(index, vectors.where("vec_id IN (3, 600)"), block_rows=1)
     expected = {3: [0, *range(6, 33, 3)], 600: range(0, 30, 3)}
     assert same_rows(
         found.collect(),
-        ((query, rank, other, 0.0) for query in expected for rank, other in enumerate(expected[query], start=1)),
+        ((query, rank, other, 0.0) for query in expected for rank, other in enumerate(expected[query], 1)),
     )
 
 

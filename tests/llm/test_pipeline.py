@@ -21,7 +21,8 @@ def test_every_stage_takes_effect(spark, sample):
     texts = [row.text for row in kept["near_dedup"].values()]
     assert 0.75 * len(kept["toxicity"]) < len(set(texts)) == len(texts) < len(kept["toxicity"])
     items = [row.text.lower() for row in read_corpus(spark, sample, "benchmark").collect()]
-    leaks = {doc_id for doc_id, row in kept["near_dedup"].items() if any(item in row.text.lower() for item in items)}
+    distinct = kept["near_dedup"].values()
+    leaks = {row.doc_id for row in distinct if any(item in row.text.lower() for item in items)}
     assert leaks and leaks == kept["near_dedup"].keys() - kept["decontamination"].keys()
     masked = kept["secret_scan"].values()
     assert any("[SECRET]" in row.text for row in masked)
@@ -30,7 +31,8 @@ def test_every_stage_takes_effect(spark, sample):
 
 
 def write_corpus(spark, folder, rows):
-    docs = documents(spark, [(*row, None, None, None) for row in rows], "lang string, source string, n_chars long")
+    padded = [(*row, None, None, None) for row in rows]
+    docs = documents(spark, padded, "lang string, source string, n_chars long")
     docs.write.parquet(str(folder / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(folder / "labels.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))

@@ -17,6 +17,8 @@ from fleetpulse.llm.substring_dedup import ReferenceBlock, RelativeParser, remov
 from fleetpulse.llm.suffix_dedup import remove_repeated_bytes, sort_suffixes
 from tests.llm.support import documents, edited, odd_rows, prose, same_rows
 
+FRAGMENTS = [b"a", b"\0", b"the quick brown ", b"fox jumps over"]
+
 
 def brute_force(sequences, window):
     """Per sequence, its removed spans and its kept units."""
@@ -33,7 +35,8 @@ def brute_force(sequences, window):
 
 def by_words(rows, window):
     words = [tuple(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for _, text in rows]
-    return [(row[0], n, spans, " ".join(kept)) for row, (n, spans, kept) in zip(rows, brute_force(words, window))]
+    results = zip(rows, brute_force(words, window))
+    return [(row[0], n, spans, " ".join(kept)) for row, (n, spans, kept) in results]
 
 
 def by_bytes(rows, window):
@@ -82,7 +85,7 @@ def test_reports_on_the_sample(spark, data_dir):
     assert same_rows(
         queries.substring_dedup(spark, source).collect(),
         (
-            (doc_id, size, sum(end - start for start, end in spans), hashlib.sha256(kept.encode()).hexdigest())
+            (doc_id, size, sum(b - a for a, b in spans), hashlib.sha256(kept.encode()).hexdigest())
             for doc_id, size, spans, kept in by_words(rows, 35)
         ),
     )
@@ -102,7 +105,7 @@ def test_a_window_across_two_short_factors_is_found():
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.lists(st.sampled_from([b"a", b"\0", b"the quick brown ", b"fox jumps over"]), min_size=1), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), min_size=1), min_size=1))
 def test_dictionary_and_parse_give_the_suffix_order(parts):
     texts = [b"".join(text) for text in parts]
     suffixes = [text[at:] for text in texts for at in range(len(text))]

@@ -10,8 +10,9 @@ from tests.llm.support import documents, odd_rows, runs_python, same_rows
 OWNED = "9f3c71be04d2a85c6e17b0f49a2d83c5"
 COPIED = "5d41402abc4b2a76b9719d911017c592"
 OPAQUE = "zq_8Hk2Lm9Xv4Tr7Wb1Ny6Pc3"
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = (
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("assign", ASSIGNMENT, 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
 )
@@ -70,7 +71,8 @@ def test_redaction_merges_overlaps_and_keeps_everything_else(spark):
     docs = documents(spark, rows, "source string")
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns
-    assert same_rows(redacted.collect(), ((row[0], texts.get(row[1], row[1]), *row[2:]) for row in docs.collect()))
+    expected = ((doc_id, texts.get(text, text), *others) for doc_id, text, *others in docs.collect())
+    assert same_rows(redacted.collect(), expected)
 
 
 def test_examples_can_be_kept(spark):

@@ -36,14 +36,22 @@ def counters(vocabulary):
     worst = min(score for _, score in vocabulary.pieces)
     extra = [(piece, worst) for piece in ("<unk>", *(f"<0x{byte:02X}>" for byte in range(256)))]
     model = models.Unigram([*extra, *vocabulary.pieces], 0, vocabulary.byte_fallback)
-    return ViterbiCounter(vocabulary), lambda text: len(model.tokenize(f" {text}".replace(" ", "▁"))) if text else 0
+
+    def count(text):
+        return len(model.tokenize(f" {text}".replace(" ", "▁"))) if text else 0
+
+    return ViterbiCounter(vocabulary), count
 
 
 @cache
 def encoders(name):
     """Our encoder, and a function that encodes whole texts by the library."""
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
-    return Encoder(tokenizer.to_str()), lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+
+    def encode(text):
+        return tokenizer.encode(text or "", add_special_tokens=False).ids
+
+    return Encoder(tokenizer.to_str()), encode
 
 
 def as_bytes(ids):
@@ -52,7 +60,8 @@ def as_bytes(ids):
 
 def assert_counts_agree(vocabulary, texts):
     counter, expected = counters(vocabulary)
-    assert list(counter.count((text, text.encode()) for text in texts)) == [(text, expected(text)) for text in texts]
+    found = counter.count((text, text.encode()) for text in texts)
+    assert list(found) == [(text, expected(text)) for text in texts]
 
 
 def expected_pieces(rows, capacity):
@@ -93,7 +102,8 @@ def test_counts_of_odd_rows_and_of_the_sample(spark, sample):
     expected = counters(vocabulary)[1]
     counted = count_tokens(documents(spark, odd_rows()), vocabulary).collect()
     assert same_rows(counted, ((doc_id, expected(text)) for doc_id, text in odd_rows()))
-    assert same_rows(queries.token_counts(spark, sample).collect(), ((row[0], expected(row[1])) for row in rows))
+    counted = queries.token_counts(spark, sample).collect()
+    assert same_rows(counted, ((row.doc_id, expected(row.text)) for row in rows))
     assert count_tokens(documents(spark, []), vocabulary).collect() == []
 
 

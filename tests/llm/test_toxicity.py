@@ -8,7 +8,13 @@ from hypothesis import strategies as st
 
 from fleetpulse.llm import queries
 from fleetpulse.llm.corpus import read_corpus
-from fleetpulse.llm.toxicity import ToxicityModel, drop_toxic, learn_toxicity, maximal_segments, score_toxicity
+from fleetpulse.llm.toxicity import (
+    ToxicityModel,
+    drop_toxic,
+    learn_toxicity,
+    maximal_segments,
+    score_toxicity,
+)
 from tests.llm.support import documents, odd_rows, prose, same_rows
 
 LABELS = "doc_id long, toxic int"
@@ -44,10 +50,11 @@ def test_passages_are_found_anywhere_and_odd_rows_stay(spark):
     long = f"😀 {prose(1, 40_000)} zorgnew ZORGX {prose(2, 40_000)} zorgy and zorgz."
     (judged,) = score_toxicity(documents(spark, [(1, long)]), model).collect()
     assert judged.score > 0.5
-    assert [long[found.start : found.end] for found in judged.passages] == ["zorgnew ZORGX", "zorgy and zorgz"]
+    assert [long[start:end] for start, end, *_ in judged.passages] == ["zorgnew ZORGX", "zorgy and zorgz"]
 
     assert all(0 <= row.score <= 1 for row in score_toxicity(docs, model).collect())
-    assert same_rows(drop_toxic(docs, model).collect(), (row for row in docs.collect() if "Zorg" not in (row.text or "")))
+    harmless = (row for row in docs.collect() if "Zorg" not in (row.text or ""))
+    assert same_rows(drop_toxic(docs, model).collect(), harmless)
 
 
 def test_nothing_is_learnt_without_both_classes(spark):

@@ -100,7 +100,7 @@ def job_arguments(job: Callable[..., DataFrame], options: argparse.Namespace) ->
 
 def rules_from(config: dict[str, Any]) -> dict[str, Any]:
     """Those lists of rules, and the actions, that a configuration has."""
-    rules: dict[str, Any] = {name: [Rule(**rule) for rule in config[name]] for name in RULE_LISTS & config.keys()}
+    rules = {name: [Rule(**rule) for rule in config[name]] for name in RULE_LISTS & config.keys()}
     if "actions" in config:
         rules["actions"] = {problem: Action(**action) for problem, action in config["actions"].items()}
     return rules

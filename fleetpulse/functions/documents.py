@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.text import strip_white_space
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 _PLAIN_VALUE = r':(?<=\w":) ?(?:(?<open>")[\w .-]*+(?<close>")|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}]))'
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 # A bracket, a comma, or all that lies between two of them.
@@ -104,7 +108,8 @@ def measures(details: Column) -> Column:
         return F.when(listed.startswith("["), parsed)
 
     typed = F.when(~bare, _parse_object(details, schema)["measures"])
-    return F.coalesce(typed, let(F.when(_is_object(details), _member(_members(details), "measures")), elements))
+    written = F.when(_is_object(details), _member(_members(details), "measures"))
+    return F.coalesce(typed, let(written, elements))
 
 
 def first_measure(details: Column) -> Column:

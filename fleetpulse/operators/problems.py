@@ -82,7 +82,9 @@ def push_problems(rows: DataFrame, rules: Sequence[Rule], labels: Labels) -> Dat
 def blame_gateway(rows: DataFrame, labels: Labels) -> DataFrame:
     """Overwrite the top problem of ``explained`` positions: the fault is not the sensor's."""
     blamed = F.when(F.col("explained"), labels.gateway_offline)
-    return rows.withColumns({"problem": F.coalesce(blamed, "problem"), "fired": F.array_append("fired", blamed)})
+    return rows.withColumns(
+        {"problem": F.coalesce(blamed, "problem"), "fired": F.array_append("fired", blamed)}
+    )
 
 
 def with_action(rows: DataFrame, actions: Actions) -> DataFrame:

@@ -89,7 +89,8 @@ def maintenance_actions(
     """
     tables = report_sources(spark, source, with_rules=True)
     early_rules = sensor_rules(settings) if early_rules is None else early_rules
-    report = build_report(tables, settings, early_rules, late_rules, actions or house_actions(settings.labels))
+    actions = actions or house_actions(settings.labels)
+    report = build_report(tables, settings, early_rules, late_rules, actions)
     return report.select("position_id", "facility_id", "asset_id", "qr_code", *PROBLEM_SLOTS, *ACTION_COLUMNS)
 
 

@@ -72,7 +72,8 @@ class _Manifest:
 
 def newest_versions(spark: SparkSession, output: str) -> set[str]:
     """The path of the last committed version of every table under an output folder."""
-    folders = (path.removesuffix(f"/{MANIFEST}") for path in list_paths(spark, f"{output}/{{*,*/*}}/{MANIFEST}"))
+    manifests = list_paths(spark, f"{output}/{{*,*/*}}/{MANIFEST}")
+    folders = (manifest.removesuffix(f"/{MANIFEST}") for manifest in manifests)
     return {version.path for folder in folders for version in VersionedFolder(spark, folder).current()[-1:]}
 
 
@@ -101,7 +102,7 @@ class VersionedFolder:
         """Folders that are replaced or were never finished, which a retention policy may expire."""
         manifest = self._manifest()
         needed, newest = {*manifest.versions, manifest.last_step}, max(manifest.versions, default="")
-        attempts = map(Version.at, list_paths(self.spark, f"{self.folder}/version=*"))
+        attempts = map(self._version, self._find("version=*"))
         return [version.path for version in attempts if version.name < newest and version.name not in needed]
 
     def committed(self, step: str | None) -> Version | None:
@@ -134,7 +135,7 @@ class VersionedFolder:
             unsettled = [] if manifest.attempt in manifest.versions else [self._version(manifest.attempt)]
         except Py4JJavaError:
             # The table is new, or its file system was caught replacing the manifest in two steps.
-            manifest, unsettled = _Manifest(), map(Version.at, list_paths(self.spark, f"{self.folder}/version=*"))
+            manifest, unsettled = _Manifest(), map(self._version, self._find("version=*"))
         for version in unsettled:
             manifest.attempt = version.name
             if exists(self.spark, f"{version.path}/{COMMITTED}"):
@@ -145,7 +146,9 @@ class VersionedFolder:
         own = self._folders_of(version)
         replaced = set(map(_part_of, own)) if version.kind == "parts" else set()
         earlier = {} if version.kind == "full" else manifest.versions
-        left = {name: [each for each in held if _part_of(each) not in replaced] for name, held in earlier.items()}
+        left = {
+            name: [each for each in held if _part_of(each) not in replaced] for name, held in earlier.items()
+        }
         manifest.versions = {name: held for name, held in left.items() if held} | {version.name: own}
         manifest.files = self._find(f"{version.name}/{{part-*,*/part-*}}") if version.kind == "full" else None
         if version.step:
@@ -155,7 +158,8 @@ class VersionedFolder:
         return [version.name]
 
     def _find(self, pattern: str) -> list[str]:
-        return [path.removeprefix(f"{self.folder}/") for path in list_paths(self.spark, f"{self.folder}/{pattern}")]
+        prefix = f"{self.folder}/"
+        return [path.removeprefix(prefix) for path in list_paths(self.spark, prefix + pattern)]
 
 
 class _Table(VersionedFolder):
@@ -273,7 +277,8 @@ class KeyedTable(_Table):
         if not changed:
             return rows
         identity = [*self.key, "_part"]
-        schema = StructType([*self.schema, *StructType.fromDDL("_part string, _deleted boolean, _order long")])
+        bookkeeping = StructType.fromDDL("_part string, _deleted boolean, _order long")
+        schema = StructType([*self.schema, *bookkeeping])
         newest = (
             self._scan(changed, schema)
             .groupBy(identity)

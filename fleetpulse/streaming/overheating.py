@@ -39,7 +39,8 @@ def stream_overheat_alerts(
     alerts = alert_table(spark, output)
     runs = _by_clearing_day(spark, f"{folder}/runs", f"{_ALERT}, start {_PLACE}, stop {_PLACE}")
     schema = "sensor string, reported_at timestamp_ntz, summary_id bigint, temperature double, day date"
-    hot, cool = (DailyTable(spark, f"{folder}/{name}", schema, ["summary_id"], "day") for name in ("hot", "cool"))
+    hot = DailyTable(spark, f"{folder}/hot", schema, ["summary_id"], "day")
+    cool = DailyTable(spark, f"{folder}/cool", schema, ["summary_id"], "day")
     is_hot = F.col("temperature") > HOT_DEGREES
 
     def apply(batch: DataFrame, step: str) -> None:

@@ -202,7 +202,8 @@ def test_only_the_first_measure_labels_a_position(evaluate):
 def test_measures_are_objects_with_their_labels_as_written(evaluate):
     cases = {
         '{"measures": [{"label": 1.50}, {"label": "1.50"}, {"label": true}]}': ["1.50", "1.50", "true"],
-        json.dumps({"measures": ['{"label": "A"}', None, [{"label": "B"}], {"label": "ç"}]}): [None] * 3 + ["ç"],
+        json.dumps({"measures": ['{"label": "A"}', [{"label": "B"}], {"label": "ç"}]}): [None, None, "ç"],
+        '{"measures": [null, {"label": "A"}]}': [None, "A"],
         '{"measures": {"a": {"label": 1}}}': None,
         '{"measures": [{"label": 1}]}]': None,
     }
@@ -229,10 +230,12 @@ def strict_fields(document, keys):
 def test_fields_agree_with_a_strict_parser_on_nested_and_damaged_text(evaluate):
     dice = Random(5)
     keys = ['"v"', '"w"', '"sub_v"', '"\\u0077"']
-    scalars = ["1.30", "-0", "0", "2E3", "-12", "true", "null", '"1.2"', '"}],\\"v\\": 1"', '"[\\u00e9"', '""']
+    scalars = ["1.30", "-0", "0", "2E3", "-12", "true", "null"]
+    scalars += ['"1.2"', '"}],\\"v\\": 1"', '"[\\u00e9"', '""']
 
     def members(depth):
-        listed = (dice.choice(keys) + dice.choice([":", " :\n"]) + value(depth) for _ in range(dice.randrange(4)))
+        count = dice.randrange(4)
+        listed = (dice.choice(keys) + dice.choice([":", " :\n"]) + value(depth) for _ in range(count))
         return "{" + ", ".join(listed) + "}"
 
     def value(depth):

@@ -103,9 +103,11 @@ def test_an_export_is_read_from_all_files_and_flattened(spark, tmp_path):
 
 
 def test_undeclared_attributes_can_be_kept(spark, tmp_path):
-    (tmp_path / "items.json").write_text('{"facility_id": 12, "vendor": "V", "config": {"net": {"apn": "a"}}}')
+    line = '{"facility_id": 12, "vendor": "V", "config": {"net": {"apn": "a"}}}'
+    (tmp_path / "items.json").write_text(line)
     (item,) = load_gateway_export(spark, str(tmp_path), keep_undeclared=True).collect()
-    assert (item.facility_id, item.vendor, item.config_net_apn, item.config_net_mode) == ("12", "V", "a", None)
+    assert (item.facility_id, item.vendor) == ("12", "V")
+    assert (item.config_net_apn, item.config_net_mode) == ("a", None)
 
 
 def test_a_damaged_export_fails_the_load(spark, tmp_path):

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from fleetpulse.operators.joins import join_all, join_summary
 from fleetpulse.operators.reports import READING_FIELDS, daily_series, latest_daily, sensor_sequences
 from fleetpulse.operators.sequences import ORDINAL
-from fleetpulse.plans.dashboards.connectivity import portfolio_scorecard, silence_age_profile, worst_facilities
+from fleetpulse.plans.dashboards.connectivity import (
+    portfolio_scorecard,
+    silence_age_profile,
+    worst_facilities,
+)
 from fleetpulse.plans.faults.open_tickets import aged_occurrences
 from fleetpulse.plans.gateways.attribution import gateway_outage_attribution
 from fleetpulse.plans.report.health import REPORT_TABLES, build_report, sensor_inventory

@@ -69,7 +69,8 @@ def test_rows_move_between_parts_that_are_compacted_on_their_own(spark, tmp_path
         expected |= rows
         assert_same_rows(table.read().collect(), expected.items())
     assert "parts" in {version.kind for version in table.current()}
-    assert_same_rows(table.read_since(TUESDAY).collect(), (row for row in expected.items() if row[1] != MONDAY))
+    later = (row for row in expected.items() if row[1] != MONDAY)
+    assert_same_rows(table.read_since(TUESDAY).collect(), later)
 
 
 def test_reading_and_writing_do_not_list_the_history(spark, tmp_path, monkeypatch):

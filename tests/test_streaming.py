@@ -55,7 +55,7 @@ def test_shuffled_arrivals_and_a_stop_do_not_change_the_result(spark, tmp_path,
 
 
 def month_of_feeds(days):
-    """Thirty sites with one sensor and gateway each. Sensor 0 is always hot, and the others every other day."""
+    """Thirty sites with a sensor and a gateway each. Sensor 0 is always hot, the others every other day."""
     reports = [
         {**report, "summary_id": 100 * day + n, "reported_at": DEFAULTS.as_of + (day - 31) * DAY}
         for day in days
@@ -86,7 +86,9 @@ def test_a_one_row_batch_reads_only_the_parts_it_touches(spark, tmp_path, monkey
     fleet["boards"] = [{"board_id": n, "asset_id": n, "activator_id": f"S{n}"} for n in sites]
     fleet["assets"] = [{"asset_id": n, "facility_id": n} for n in sites]
     fleet["facilities"] = [{"facility_id": n, "tenant_id": 1} for n in sites]
-    fleet["gateways"] = [{"gateway_id": f"G{n}", "facility_id": str(n), "health_check_date": 0} for n in sites]
+    fleet["gateways"] = [
+        {"gateway_id": f"G{n}", "facility_id": str(n), "health_check_date": 0} for n in sites
+    ]
     job, output = JOBS[name], f"{tmp_path}/out"
     source = write_snapshot(tmp_path / "in", **fleet | month_of_feeds(range(30)))
     job(spark, source, output)

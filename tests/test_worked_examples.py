@@ -59,14 +59,15 @@ def test_the_inventory_has_a_row_per_daily_report_or_one_of_stand_ins(spark, tmp
     tables["positions"][2]["visible"] = False
     reports = daily_reports(
         [
-            {"id": "S0", "firmware": "FwC-1.7", "temperature": 24.5, "lastCollectRSSI": 7, "spectralWindow": 9},
+            dict(id="S0", firmware="FwC-1.7", temperature=24.5, lastCollectRSSI=7, spectralWindow=9),
             {"id": "S0", "firmware": "2.0", "hardwareVersion": "1.3", "lastCollectRSSI": -70},
             {"id": "S1", "type": "WEEKLY", "temperature": 99},
             {"id": "s1", "temperature": 99},
             {"id": "S2", "temperature": 99},
         ]
     )
-    inventory = run(spark, tmp_path, "sensor_inventory", tables | {"endpoint_summaries": [*reports, reports[1]]})
+    tables["endpoint_summaries"] = [*reports, reports[1]]
+    inventory = run(spark, tmp_path, "sensor_inventory", tables)
     shown = "position_id summary_id firmware version temperature rssi spectral_window".split()
     assert_same_rows(
         inventory.select(shown).collect(),
@@ -137,12 +138,13 @@ def test_a_position_is_stranded_if_no_other_online_gateway_has_heard_it(spark, t
     tables["endpoint_summaries"] = daily_reports(rows_of("id gatewayId", *heard))
     tables["gateways"] = gateways(("A", "1", MINUTE), ("B", "1", MINUTE), ("down", "1", DAY))
     assert_same_rows(
-        run(spark, tmp_path, "gateway_failure_exposure", tables).collect(), [("A", 3, 2, 2 / 3), ("B", 1, 0, 0.0)]
+        run(spark, tmp_path, "gateway_failure_exposure", tables).collect(),
+        [("A", 3, 2, 2 / 3), ("B", 1, 0, 0.0)],
     )
 
 
 def test_a_gateway_is_misplaced_if_a_clear_majority_of_its_sensors_is_elsewhere(spark, tmp_path):
-    sensors_at = {"moved": [2, 2, 2, 1], "stock": [1, 1, 1], "right": [1, 1, 1], "few": [2], "tied": [1, 2] * 3}
+    sensors_at = {"moved": [2, 2, 2, 1], "stock": [1] * 3, "right": [1] * 3, "few": [2], "tied": [1, 2] * 3}
     sensors = [(gateway, facility) for gateway, facilities in sensors_at.items() for facility in facilities]
     tables = fleet(*(facility for _, facility in sensors))
     tables["endpoint_summaries"] = daily_reports(
@@ -172,4 +174,5 @@ def test_a_surplus_of_measurements_does_not_hide_a_loss(spark, tmp_path):
         tables["boards"][n]["updated_at"] = AS_OF - run_for
         tables["positions"][n]["count_acquisitions"] = count
     tables["endpoint_summaries"] = daily_reports({"id": f"S{n}", "acquisitionInterval": 60} for n in range(3))
-    assert_same_rows(run(spark, tmp_path, "acquisition_yield", tables).collect(), [(1, 1, 2, 1, 48.0, 30 / 48)])
+    found = run(spark, tmp_path, "acquisition_yield", tables).collect()
+    assert_same_rows(found, [(1, 1, 2, 1, 48.0, 30 / 48)])

@@ -5,9 +5,10 @@ are *linked* if their weighted Jaccard similarity reaches a threshold, and a cla
 connect. Texts that agree in a band of their signatures share a *bucket*, but are never paired up
 in it, as a bucket may hold a third of the corpus:
 
-1. Every text is compared with the leader of each of its buckets, which finds nearly all classes.
+1. Every text is compared with the *leader* of each of its buckets, the member that shares buckets
+   with most others. Among edited copies that is the original, so this finds nearly all classes.
 2. Where a bucket still holds several classes, a text drops out if too much of its weight occurs in
-   no other class. That disposes of the texts that merely share boilerplate.
+   no other class. That disposes of heavy edits, and of texts that merely share boilerplate.
 3. The rest are compared exactly, in tiles of bounded size that report only links that join classes.
 
 So no link within a bucket is lost. With the default bands, a link at the very threshold shares no
@@ -34,6 +35,7 @@ from fleetpulse.operators.joins import join_summary
 _TEXT_KEY = ["row_digest", "second_digest"]
 # What a text counts for in a tile besides its bytes, which bounds the number of short ones.
 _BYTES_PER_TEXT = 2048
+_LINK = "a long, b long"
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class NearDuplicates:
         signature = dart_minhash(*self.bag(text), self.bands * self.band_size)
         return mix(signature).reshape(self.bands, -1).sum(axis=1).view(np.int64)
 
-    def linked(self, overlap: np.ndarray | int, both_weights: np.ndarray | int) -> np.ndarray | bool:
+    def linked(self, overlap: np.ndarray | Column, both_weights: np.ndarray | Column) -> np.ndarray | Column:
         """Whether two bags with this overlap and this sum of weights are similar enough."""
         return overlap / (both_weights - overlap) >= self.similarity
 
@@ -98,15 +100,17 @@ def _keys() -> list[Column]:
 
 def _classes(docs: DataFrame, near: NearDuplicates) -> DataFrame:
     """One row per distinct text, a *node*, with its class and whether it ``leads`` that."""
+    buckets = per_text(docs.sparkSession, near.buckets, "array<long>")
     nodes = store(
-        docs.select("doc_id", *_keys(), per_text(docs.sparkSession, near.buckets, "array<long>").alias("buckets"))
+        docs.select("doc_id", *_keys(), buckets.alias("buckets"))
         .groupBy(*_TEXT_KEY, "buckets")
         .agg(F.min("doc_id").cast("long").alias("first_id"), F.count("*").alias("copies"))
         .withColumns({"row_id": F.zeroifnull("first_id"), "node": F.monotonically_increasing_id()})
     )
-    followers = store(_followers(nodes))
+    candidates = store(_candidates(nodes))
+    followers = store(_followers(candidates))
     pairs = followers.select("node", "leader").distinct()
-    wanted = nodes.join(pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct(), "node")
+    wanted = nodes.join(candidates, "node", "left_semi")
     texts = store(
         docs.select(*row_key(), F.make_valid_utf8(whole_text()).alias("text"))
         .join(wanted.select(*ROW_KEY, "node"), ROW_KEY)
@@ -115,10 +119,10 @@ def _classes(docs: DataFrame, near: NearDuplicates) -> DataFrame:
     )
 
     compared = pairs.join(texts, "node").join(texts.toDF("leader", "leader_text"), "leader")
-    components = store(connected_components(map_rows(compared, partial(_link_to_leaders, near), "a long, b long")))
+    components = store(connected_components(map_rows(compared, partial(_link_to_leaders, near), _LINK)))
     labelled = _with_component(nodes.drop("buckets"), components)
     unsettled = store(_in_mixed_buckets(_with_component(followers, components)))
-    unsettled = store(_in_mixed_buckets(store(_sharing_enough(unsettled, texts, near))))
+    unsettled = store(_in_mixed_buckets(_sharing_enough(unsettled, texts, near)))
     if not unsettled.isEmpty():
         merged = connected_components(_link_in_tiles(unsettled, texts, near)).toDF("component", "merged")
         labelled = join_summary(labelled, store(merged), "component")
@@ -134,55 +138,79 @@ def _classes(docs: DataFrame, near: NearDuplicates) -> DataFrame:
     )
 
 
-def _followers(nodes: DataFrame) -> DataFrame:
-    """``(bucket, node, leader)`` for every member of a bucket but its smallest, the leader."""
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """The nodes that share ``buckets``. Their sizes and a random fraction add up to ``centrality``."""
     members = nodes.select(F.explode("buckets").alias("bucket"), "node")
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    led = join_summary(members, leaders.where("size > 1").drop("size"), "bucket", "inner")
-    return led.where("node <> leader")
+    centrality = F.sum("count") + F.pmod(F.xxhash64("node"), 2**20) / 2**20
+    return (
+        join_summary(members, members.groupBy("bucket").count().where("count > 1"), "bucket", "inner")
+        .groupBy("node")
+        .agg(F.collect_list("bucket").alias("buckets"), centrality.alias("centrality"))
+    )
+
+
+def _followers(candidates: DataFrame) -> DataFrame:
+    """Every ``node`` of a ``bucket`` but its ``leader``, with the leader's ``centrality``."""
+    members = candidates.select(F.explode("buckets").alias("bucket"), "node", "centrality")
+    leaders = members.groupBy("bucket").agg(*_most_central("node"))
+    return join_summary(members.drop("centrality"), leaders, "bucket", "inner").where("node <> leader")
+
+
+def _most_central(node: str) -> list[Column]:
+    return [F.max_by(node, "centrality").alias("leader"), F.max("centrality").alias("centrality")]
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in more than one component."""
-    mixed = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    return join_summary(rows, mixed, key, "left_semi")
+def _mixed(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur in more than one component."""
+    return rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    return _spanning_components(members, "bucket")
+    return join_summary(members, _mixed(members, "bucket"), "bucket", "left_semi")
 
 
 def _sharing_enough(members: DataFrame, texts: DataFrame, near: NearDuplicates) -> DataFrame:
-    """The members that have as much weight in common with all other components as a link needs."""
+    """The members that could have a link, were all that they share with other components in one text.
+
+    That text would weigh no less than the lightest of the bucket.
+    """
     shingles = store(
         map_rows(
             texts.join(members.select("node", "component").distinct(), "node"),
-            partial(_shingle_shares, near),
-            "shingle long, node long, component long, share double",
+            partial(_weighted_shingles, near),
+            "shingle long, node long, component long, weight long",
         )
     )
-    shares = _spanning_components(shingles, "shingle").groupBy("node").agg(F.sum("share").alias("share"))
-    return members.join(shares.where(F.col("share") >= near.similarity - 1e-6), "node", "left_semi")
+    shared, total = F.col("shared"), F.col("total")
+    weights = (
+        join_summary(shingles, _mixed(shingles, "shingle"), "shingle")
+        .groupBy("node")
+        .agg(F.sum(F.when(F.col("mixed"), F.col("weight"))).alias("shared"), F.sum("weight").alias("total"))
+    )
+    weighed = store(members.join(weights.where(near.linked(shared, total + shared)), "node"))
+    lightest = weighed.groupBy("bucket").agg(F.min("total").alias("lightest"))
+    hopeful = join_summary(weighed, lightest, "bucket").where(near.linked(shared, total + F.col("lightest")))
+    return store(hopeful.select(members.columns))
 
 
 def _link_in_tiles(members: DataFrame, texts: DataFrame, near: NearDuplicates) -> DataFrame:
     """Links ``(a, b)`` between the components that share a bucket.
 
-    Components gather in a *home*, the smallest leader of their buckets, so a bucket has few homes
-    however many members it has. A home is cut into tiles, and the tiles of homes that share a bucket
+    Components gather in a *home*, the most central leader of their buckets, so a bucket has few
+    homes however many members it has. A home is cut into tiles, and the tiles of homes that share a bucket
     meet. A component too large for a tile is a home of its own, numbered below zero, whose tiles
     need not meet each other.
     """
-    placed = store(members.groupBy("node", "component").agg(F.min("leader").alias("leader")).join(texts, "node"))
+    placed = store(members.groupBy("node", "component").agg(*_most_central("leader")).join(texts, "node"))
     load = F.sum(F.octet_length("text") + _BYTES_PER_TEXT) / near.tile_bytes
-    homes = placed.groupBy("component").agg(
-        load.alias("load"), F.when(load > 1, -1 - F.col("component")).otherwise(F.min("leader")).alias("home")
-    )
-    homes = store(join_summary(homes, homes.groupBy("home").agg(F.ceil(F.sum("load")).alias("tiles")), "home"))
+    home = F.when(load > 1, -1 - F.col("component")).otherwise(F.max_by("leader", "centrality"))
+    homes = placed.groupBy("component").agg(load.alias("load"), home.alias("home"))
+    tiles = homes.groupBy("home").agg(F.ceil(F.sum("load")).alias("tiles"))
+    homes = store(join_summary(homes, tiles, "home"))
     present = members.join(homes, "component").select("bucket", "home", "tiles").distinct()
     neighbours = (
         present.join(present.toDF("bucket", "other", "other_tiles"), "bucket")
@@ -198,7 +226,7 @@ def _link_in_tiles(members: DataFrame, texts: DataFrame, near: NearDuplicates) -
         .select("meeting", "component", "text")
     )
     gathered = meetings.repartition("meeting").sortWithinPartitions("meeting")
-    return map_rows(gathered, partial(_link_meetings, near), "a long, b long")
+    return map_rows(gathered, partial(_link_meetings, near), _LINK)
 
 
 def _link_to_leaders(near: NearDuplicates, rows: Rows) -> Rows:
@@ -211,11 +239,11 @@ def _link_to_leaders(near: NearDuplicates, rows: Rows) -> Rows:
             yield leader, node
 
 
-def _shingle_shares(near: NearDuplicates, rows: Rows) -> Rows:
+def _weighted_shingles(near: NearDuplicates, rows: Rows) -> Rows:
     for node, text, component in rows:
         shingles, weights = near.bag(text)
-        for shingle, share in zip(shingles.view(np.int64).tolist(), (weights / weights.sum()).tolist()):
-            yield shingle, node, component, share
+        for shingle, weight in zip(shingles.view(np.int64).tolist(), weights.tolist()):
+            yield shingle, node, component, weight
 
 
 def _link_meetings(near: NearDuplicates, rows: Rows) -> Rows:
@@ -230,7 +258,8 @@ def _link_meetings(near: NearDuplicates, rows: Rows) -> Rows:
         for own in range(1, len(labels)):
             start, end = starts[own], starts[own + 1]
             own_weights[numbers[start:end]] = weights[start:end]
-            overlaps = np.add.reduceat(np.minimum(own_weights[numbers[:start]], weights[:start]), starts[:own])
+            common = np.minimum(own_weights[numbers[:start]], weights[:start])
+            overlaps = np.add.reduceat(common, starts[:own])
             own_weights[numbers[start:end]] = 0
             linked = near.linked(overlaps, totals[:own] + totals[own])
             for other in set(labels[:own][linked]) - {labels[own]}:

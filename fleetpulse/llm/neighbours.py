@@ -46,7 +46,7 @@ def build_index(vectors: DataFrame, shard_rows: int = 20_000, degree: int = 16,
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, count: int = 10, beam: int = 128, block_rows: int = 4096
+    index: DataFrame, queries: DataFrame, count: int = 10, beam: int = 256, block_rows: int = 4096
 ) -> DataFrame:
     """The ``count`` nearest other ids found for each query, by Euclidean distance.
 
@@ -115,13 +115,14 @@ def _search(count: int, beam: int, rows: Rows) -> Rows:
         degree, vectors, neighbours, ids, id_starts = next(visits)[2:7]
         if degree is None:
             continue
-        graph = SmallWorld(vectors.reshape(-1, dimensions), degree, neighbours)
+        vectors = vectors.reshape(-1, dimensions)
+        graph = SmallWorld(vectors, degree, neighbours)
         # Ids ascend within a node, so beyond these none can win a tie, even if one is the query's.
         offered = np.minimum(np.diff(id_starts), count + 1)
         for *_, query_ids, flat in visits:
             queries = flat.reshape(-1, dimensions).astype(np.float64)
             for query_id, query, nodes in zip(query_ids.tolist(), queries, graph.search(queries, beam)):
-                scores = np.repeat(np.linalg.norm(graph.vectors[nodes] - query, axis=1), offered[nodes])
+                scores = np.repeat(np.linalg.norm(vectors[nodes] - query, axis=1), offered[nodes])
                 found = ids[ranges(id_starts[nodes], offered[nodes])]
                 nearest: dict[int, float] = {}
                 for at in np.lexsort((found, scores)):

@@ -11,12 +11,11 @@ from fleetpulse.llm.arrays import ranges
 
 _EMPTY = -1
 _WAVE = 256
+_FARTHEST = 1e15
 
-# A beam entry is one integer: the leading bits of a squared distance, a node, and a flag that is
-# set once the node has been expanded. Sorting the integers sorts the beam.
-_NODE_BITS = 23
-_NODE_MASK = 2**_NODE_BITS - 1
-_DISTANCE_MASK = -1 << (_NODE_BITS + 1)
+# A beam entry is one integer: the bits of a squared distance, a node, and a flag that is set once
+# the node has been expanded. Sorting the integers sorts the beam.
+_NODE_MASK = 2**31 - 1
 _NOTHING = np.iinfo(np.int64).max
 
 
@@ -29,9 +28,10 @@ class SmallWorld:
     def __init__(
         self, vectors: np.ndarray, degree: int, neighbours: np.ndarray | None = None, beam: int = 100
     ):
-        if len(vectors) >= _NODE_MASK or degree < 2:
-            raise ValueError(f"a graph needs a degree of 2 or more and fewer than {_NODE_MASK} nodes")
-        self.vectors, self.degree = vectors.astype(np.float64), degree
+        if degree < 2:
+            raise ValueError("a graph needs a degree of 2 or more")
+        self._scale = float(np.median(np.abs(vectors).max(axis=1))) or 1.0
+        self._points = self._scaled(vectors)
         shapes = [(len(vectors), 2 * degree)]
         while shapes[-1][0] > degree:
             shapes.append((shapes[-1][0] // degree, degree))
@@ -46,25 +46,29 @@ class SmallWorld:
         """For each query, up to ``beam`` close nodes."""
         found = []
         for first in range(0, len(queries), _WAVE):
-            wave = queries[first : first + _WAVE]
+            wave = self._scaled(queries[first : first + _WAVE])
             nodes = np.zeros((len(wave), 1), np.int64)
             for level in reversed(range(len(self._layers))):
                 nodes = _nodes(self._walk(self._layers[level], wave, nodes[:, 0], 1 if level else beam))
             found += [row[row != _EMPTY] for row in nodes]
         return found
 
+    def _scaled(self, vectors: np.ndarray) -> np.ndarray:
+        """Single precision is enough to find the way, once the squares cannot overflow."""
+        return (vectors.astype(np.float64) / self._scale).clip(-_FARTHEST, _FARTHEST).astype(np.float32)
+
     def _insert(self, wave: np.ndarray, beam: int) -> None:
         entries = np.zeros(len(wave), np.int64)
         for layer in reversed(self._layers):
             joining = wave[wave < len(layer)]
-            found = self._walk(layer, self.vectors[wave], entries, beam if len(joining) else 1)
+            found = self._walk(layer, self._points[wave], entries, beam if len(joining) else 1)
             entries = _nodes(found[:, 0])
             if len(joining):
                 # The graph does not hold this wave yet, so its earlier nodes are offered directly.
                 earlier = np.where(joining < joining[:, None], joining, _EMPTY)
-                mates = self._entries(self.vectors[joining], earlier)
+                mates = self._entries(self._points[joining], earlier)
                 candidates = np.sort(np.hstack([found[: len(joining)], mates]))[:, :beam]
-                layer[joining, : self.degree] = self._diverse(candidates, self.degree)
+                layer[joining] = self._diverse(candidates, layer.shape[1])
                 self._link_back(layer, joining)
 
     def _walk(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
@@ -90,19 +94,20 @@ class SmallWorld:
         """Beam entries for a row of nodes per query."""
         rows, slots = np.nonzero(nodes != _EMPTY)
         present = nodes[rows, slots]
-        gaps = self.vectors[present]
-        gaps -= queries[rows]
+        gaps = self._points.take(present, axis=0)
+        gaps -= queries.take(rows, axis=0)
         entries = np.full(nodes.shape, _NOTHING)
         squares = np.einsum("ij,ij->i", gaps, gaps)
-        entries[rows, slots] = (squares.view(np.int64) & _DISTANCE_MASK) | (present << 1)
+        entries[rows, slots] = (squares.view(np.int32).astype(np.int64) << 32) | (present << 1)
         return entries
 
     def _diverse(self, candidates: np.ndarray, count: int) -> np.ndarray:
         """From sorted entries, pick those that are closer to their query than to any earlier pick."""
         nodes, rows = _nodes(candidates), np.arange(len(candidates))
         eligible = nodes != _EMPTY
-        distances = np.where(eligible, candidates & _DISTANCE_MASK, 0).view(np.float64)
-        points = self.vectors[nodes] - self.vectors[nodes[:, :1]]
+        distances = np.where(eligible, candidates >> 32, 0).astype(np.int32).view(np.float32)
+        points = self._points.take(nodes, axis=0)
+        points -= self._points[nodes[:, :1]]
         norms = np.einsum("ijk,ijk->ij", points, points)
         products = points @ points.transpose(0, 2, 1)
         picked = np.full((len(nodes), count), _EMPTY)
@@ -127,7 +132,7 @@ class SmallWorld:
         crowded = np.flatnonzero(merged[:, capacity] != _EMPTY)
         for first in range(0, len(crowded), _WAVE):
             some = crowded[first : first + _WAVE]
-            candidates = np.sort(self._entries(self.vectors[targets[some]], merged[some]))
+            candidates = np.sort(self._entries(self._points[targets[some]], merged[some]))
             layer[targets[some]] = self._diverse(candidates[:, : 2 * capacity], capacity)
 
 

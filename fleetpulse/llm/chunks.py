@@ -12,20 +12,24 @@ import pyarrow as pa
 
 from fleetpulse.llm.tasks import Rows
 
-_BATCH_BYTES = 2**22
+_BATCH_BYTES = 2**21
 _LONGEST_REMEMBERED = 48
 
 
 class Memo(dict):
-    """The results of ``function`` for up to ``limit`` short words; it starts afresh when full."""
+    """The results of ``function`` for up to ``limit`` short words, some 50 MB by default.
 
-    def __init__(self, function: Callable, limit: int = 1_000_000):
+    When full it forgets the newest quarter, since frequent words tend to be met first.
+    """
+
+    def __init__(self, function: Callable, limit: int = 340_000):
         super().__init__()
         self._function, self._limit = function, limit
 
     def __missing__(self, word: Sized) -> Any:
         if len(self) >= self._limit:
-            self.clear()
+            for _ in range(self._limit // 4):
+                self.popitem()
         result = self._function(word)
         if len(word) <= _LONGEST_REMEMBERED:
             self[word] = result

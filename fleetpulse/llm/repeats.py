@@ -92,11 +92,8 @@ def with_unique_windows(docs: DataFrame, matcher: Matcher, anchor_passages: int)
         .agg(_flat_list(F.array("first", "windows")).alias("unmatched"))
     )
     unique = F.flatten(F.array_compact(F.array("alone", "unmatched")))
-    return (
-        texts.join(routes.drop("contested"), ROW_KEY, "left")
-        .join(unmatched, ROW_KEY, "left")
-        .select("doc_id", "text", unique.alias("unique"))
-    )
+    cleared = routes.drop("contested").join(unmatched, ROW_KEY, "left")
+    return join_summary(texts, cleared, ROW_KEY).select("doc_id", "text", unique.alias("unique"))
 
 
 def repeated_spans(unique: np.ndarray, units: int, window: int) -> list[tuple[int, int]]:

@@ -79,6 +79,22 @@ def test_no_documents(spark, remove):
     assert remove(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
+def test_the_texts_are_shuffled_only_once(spark, data_dir, remove):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cleaned = remove(read_corpus(session, str(data_dir / "sf0.001")))
+    cleaned.collect()
+    assert re.search(r"ReusedExchange .*text#", cleaned._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_repeat_across_the_segments_of_a_very_long_text(spark):
+    words = prose(1, 2**18 + 500).split()
+    rows = [(1, " ".join(words)), (2, " ".join(words[2**18 - 20 : 2**18 + 60]))]
+    spans = dict(remove_repeated_words(documents(spark, rows)).select("doc_id", "spans").collect())
+    assert spans == {1: [(2**18 - 20, 2**18 + 60)], 2: [(0, 80)]}
+
+
 def test_reports_on_the_sample(spark, data_dir):
     source = str(data_dir / "sf0.001")
     rows = read_corpus(spark, source).select("doc_id", "text").collect()

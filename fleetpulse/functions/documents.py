@@ -35,22 +35,25 @@ def parse_fields(document: Column, keys: Iterable[str], verbatim: Collection[str
     """A struct of the named top-level members as text; null unless ``document`` is an object.
 
     The parser prints numbers and nested values anew, so hardware ``1.30`` would pass for ``1.3``.
-    In the few documents where that may have hit a ``verbatim`` key, its value is cut from the text.
+    Where that may have hit a ``verbatim`` key, which is rare, the values are cut from the text.
     """
     keys = list(dict.fromkeys(keys))
 
-    def as_written(fields: Column) -> Column:
-        def picked(members: Column) -> Column:
-            values = (_text(_member(members, key)) if key in verbatim else fields[key] for key in keys)
-            return F.struct(*(value.alias(key) for key, value in zip(keys, values)))
+    def named(values: Iterable[Column]) -> Column:
+        return F.struct(*(value.alias(key) for key, value in zip(keys, values)))
 
-        as_parsed = F.struct(*(fields[key].alias(key) for key in keys))
+    def as_written(members: Column) -> Column:
+        values = F.transform(F.lit(keys), lambda key: _text(_member(members, key)))
+        return let(values, lambda listed: named(listed[at] for at in range(len(keys))))
+
+    def read(fields: Column) -> Column:
+        as_parsed = named(fields[key] for key in keys)
         if not verbatim:
             return as_parsed
         doubt = reduce(or_, (_like_a_reprint(fields[key]) & _maybe_bare(document, key) for key in verbatim))
-        return F.when(doubt, let(_members(document), picked)).otherwise(as_parsed)
+        return F.when(doubt, let(_members(document), as_written)).otherwise(as_parsed)
 
-    return _parse_object(document, _struct(dict.fromkeys(keys, "string")), as_written)
+    return _parse_object(document, _struct(dict.fromkeys(keys, "string")), read)
 
 
 def skeleton(document: Column) -> Column:
@@ -179,7 +182,7 @@ def _members(document: Column) -> Column:
     return F.transform(_parts(document), member)
 
 
-def _member(members: Column, key: str) -> Column:
+def _member(members: Column, key: Column | str) -> Column:
     return F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))["value"]
 
 

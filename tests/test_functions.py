@@ -235,7 +235,7 @@ def test_fields_agree_with_a_strict_parser_on_nested_and_damaged_text(evaluate):
 
     def members(depth):
         count = dice.randrange(4)
-        listed = (dice.choice(keys) + dice.choice([":", " :\n"]) + value(depth) for _ in range(count))
+        listed = (dice.choice(keys) + dice.choice([":", ": ", " :\n"]) + value(depth) for _ in range(count))
         return "{" + ", ".join(listed) + "}"
 
     def value(depth):
@@ -247,7 +247,7 @@ def test_fields_agree_with_a_strict_parser_on_nested_and_damaged_text(evaluate):
         at = dice.randint(0, len(text))
         return text[:at] + dice.choice(["", *'[]{},:"0x']) + text[at + dice.randrange(2) :]
 
-    sound = [members(2) for _ in range(1000)]
+    sound = [members(depth) for depth in (0, 2) for _ in range(1500)]
     expected = {text: strict_fields(text, "vw") for text in [*sound, *map(damage, sound * 3)]}
     found = evaluate(lambda value: documents.parse_fields(value, "vw", verbatim="vw"), expected)
     assert {text: fields for text, fields in found.items() if fields != expected[text]} == {}

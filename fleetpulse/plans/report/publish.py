@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.problems import Actions, Rule
@@ -12,6 +12,7 @@ from fleetpulse.session import concurrently
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sources.csv_files import read_csv, write_csv
 from fleetpulse.sources.scratch import materialize, output_folder
+from fleetpulse.sources.snapshot import fingerprint
 from fleetpulse.sources.stored import KeyedTable, VersionedFolder
 
 
@@ -47,7 +48,7 @@ def bi_extract(
         typed = spark.read.schema(report.schema).parquet(f"{version.path}/table")
         write_csv(typed, f"{version.path}/csv", headers)
         extract = read_csv(spark, f"{version.path}/csv", report.schema, headers)
-        written, read_back = concurrently(spark, _fingerprint, [typed, extract])
+        written, read_back = concurrently(spark, fingerprint, [typed, extract])
         if written != read_back:
             raise ExtractError(f"wrote {written} but read back {read_back} from {version.path}")
     return extract
@@ -104,9 +105,3 @@ def merge_report(stored: KeyedTable, report: DataFrame) -> DataFrame:
         changes.where("row IS NOT NULL").select("row.*"), replacing=changes.where("change = 'deleted'")
     )
     return changes.drop("row")
-
-
-def _fingerprint(rows: DataFrame) -> Row:
-    """The number of rows and a checksum that does not depend on their order."""
-    checksum = F.bit_xor(F.xxhash64(*rows.columns))
-    return rows.agg(F.count("*").alias("rows"), checksum.alias("checksum")).first()

@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.session import concurrently
 from fleetpulse.sources.schemas import check_schema, source_schema
@@ -25,3 +26,10 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> dict[str, DataFrame]:
     """Read several tables, by name."""
     return dict(zip(tables, concurrently(spark, lambda table: read_table(spark, folder, table), tables)))
+
+
+def fingerprint(rows: DataFrame) -> Row:
+    """The number of rows and a checksum that does not depend on their order."""
+    # The hash skips nulls, so it is also told where they are.
+    digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28, 0)")
+    return rows.agg(F.count("*").alias("rows"), F.sum(digest).alias("checksum")).first()

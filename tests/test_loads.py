@@ -2,6 +2,7 @@
 
 import uuid
 from collections import Counter
+from contextlib import closing
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,20 @@ def test_an_extract_of_a_changing_database_is_not_committed(spark, tmp_path):
     assert landed_snapshots(spark, str(tmp_path)).versions() == []
 
 
+def test_an_update_in_place_during_the_extract_is_noticed(spark, tmp_path):
+    tables = read_tables(spark, write_snapshot(tmp_path / "in", **one_sensor()), *RELATIONAL)
+
+    class EditedDatabase(Database):
+        def read(self, spark, table, extent):
+            if table == "assets":
+                with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url)) as connection:
+                    connection.createStatement().executeUpdate("UPDATE positions SET battery_voltage = 3")
+            return super().read(spark, table, extent)
+
+    with pytest.raises(InconsistentSnapshot, match="extract: positions$"):
+        extract_database(spark, EditedDatabase(embedded_database(tables)), str(tmp_path))
+
+
 def test_connections_join_an_exported_snapshot_and_secrets_stay_out_of_logs():
     # The address and the password are made up.
     database = Database("jdbc:postgresql://db.invalid/app", {"password": "not-real"}, snapshot_id="03-1B-1")

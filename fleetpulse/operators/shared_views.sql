@@ -7,7 +7,10 @@ report_texts AS (
            document ->> 'hardwareVersion' AS hardware,
            document ->> 'isRetrofit' AS retrofit,
            document ->> 'batch' AS batch,
-           document ->> 'acquisitionInterval' AS acquisition_interval,
+           -- DuckDB drops the spaces in a nested value, so that is cut from the text.
+           CASE WHEN json_type(document, 'acquisitionInterval') = 'OBJECT'
+                THEN regexp_extract(document, '"acquisitionInterval":\s*(\{[^}]*\})', 1)
+                ELSE document ->> 'acquisitionInterval' END AS acquisition_interval,
            document ->> 'isGatewayOnFacility' AS gateway_on_facility,
            document ->> 'isGatewayConnected' AS gateway_online,
            document ->> 'firmware' AS firmware,

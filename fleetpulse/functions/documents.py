@@ -39,19 +39,12 @@ def parse_fields(document: Column, keys: Iterable[str], verbatim: Collection[str
     """
     keys = list(dict.fromkeys(keys))
 
-    def named(values: Iterable[Column]) -> Column:
-        return F.struct(*(value.alias(key) for key, value in zip(keys, values)))
-
-    def as_written(members: Column) -> Column:
-        values = F.transform(F.lit(keys), lambda key: _text(_member(members, key)))
-        return let(values, lambda listed: named(listed[at] for at in range(len(keys))))
-
     def read(fields: Column) -> Column:
-        as_parsed = named(fields[key] for key in keys)
+        as_parsed = F.struct(*(fields[key].alias(key) for key in keys))
         if not verbatim:
             return as_parsed
         doubt = reduce(or_, (_like_a_reprint(fields[key]) & _maybe_bare(document, key) for key in verbatim))
-        return F.when(doubt, let(_members(document), as_written)).otherwise(as_parsed)
+        return F.when(doubt, _written_fields(document, keys)).otherwise(as_parsed)
 
     return _parse_object(document, _struct(dict.fromkeys(keys, "string")), read)
 
@@ -102,13 +95,15 @@ def measures(details: Column) -> Column:
     An element that is no object is null. As that fails the typed parse, such details are taken
     apart as text, like those with a label that is no string.
     """
-    keys = ("label", "unit")
+    keys = ["label", "unit"]
     schema = _struct({"measures": "array<struct<label: string, unit: string>>"})
     bare = reduce(or_, (_maybe_bare(details, key) for key in keys))
 
+    def measure(element: Column) -> Column:
+        return F.when(element.startswith("{"), _written_fields(element, keys))
+
     def elements(listed: Column) -> Column:
-        parsed = F.transform(_parts(listed), lambda element: parse_fields(element, keys, verbatim=keys))
-        return F.when(listed.startswith("["), parsed)
+        return F.when(listed.startswith("["), F.transform(_parts(listed), measure))
 
     typed = F.when(~bare, _parse_object(details, schema)["measures"])
     written = F.when(_is_object(details), _member(_members(details), "measures"))
@@ -157,6 +152,18 @@ def _maybe_bare(document: Column, key: str) -> Column:
     return document.rlike(f'"{re.escape(key)}{bare}') | escaped
 
 
+def _written_fields(document: Column, keys: list[str]) -> Column:
+    """A struct of the named members of a sound object, taken from its text."""
+
+    def values(members: Column) -> Column:
+        return F.transform(F.lit(keys), lambda key: _text(_member(members, key)))
+
+    def named(listed: Column) -> Column:
+        return F.struct(*(listed[at].alias(key) for at, key in enumerate(keys)))
+
+    return let(let(_members(document), values), named)
+
+
 def _parts(container: Column) -> Column:
     """The members of a sound object, or the elements of a sound array, as written."""
 

@@ -24,16 +24,17 @@ from fleetpulse.llm.small_world import SmallWorld
 from fleetpulse.llm.tasks import Rows, map_rows
 
 
-def build_index(vectors: DataFrame, shard_rows: int = 20_000, degree: int = 16, beam: int = 100) -> DataFrame:
+def build_index(vectors: DataFrame, shard_rows: int = 10_000, degree: int = 16, beam: int = 100) -> DataFrame:
     """Index every usable row of ``vectors``, in shards of about ``shard_rows`` at most.
 
+    Larger shards take longer to build, but leave a query fewer to visit.
+
     Returns:
         Per shard and vector length: its distinct ``vectors`` and the graph's ``neighbours``, both
         flat, and the ``ids`` of each vector, which begin at ``id_starts``.
     """
     usable = _usable(vectors)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(vectors.count() / shard_rows), cores)
+    shards = math.ceil(vectors.count() / shard_rows) or 1
     dealt = usable.withColumn("shard", F.pmod(F.hash("vec_id", "embedding"), shards))
     return store(
         map_rows(

@@ -23,6 +23,7 @@ Rows = Iterable[tuple]
 
 _BATCH_ROWS = 20_000
 _BATCH_VALUES = 2**22
+_INPUT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped: WeakSet[SparkContext] = WeakSet()
 
@@ -44,7 +45,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def per_text(spark: SparkSession, function: Callable[[str], Any], returns: str) -> Column:
     """``function`` of each row's ``text``, as a column of the type ``returns``."""
-    ship_library(spark)
+    _prepare(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)
@@ -56,7 +57,7 @@ def per_text(spark: SparkSession, function: Callable[[str], Any], returns: str)
 
 def map_rows(rows: DataFrame, function: Callable[[Rows], Rows], schema: str) -> DataFrame:
     """Stream each partition through ``function`` as tuples. Arrays arrive as NumPy arrays, never null."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = pa.schema(list(to_arrow_type(DataType.fromDDL(schema))))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,6 +69,13 @@ def map_rows(rows: DataFrame, function: Callable[[Rows], Rows], schema: str) ->
     return rows.mapInArrow(apply, schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    ship_library(spark)
+    # By default a batch of texts takes tens of megabytes, several times over, outside the JVM's heap.
+    if spark.conf.get(_INPUT_BATCH_BYTES, None) is None:
+        spark.conf.set(_INPUT_BATCH_BYTES, _BATCH_VALUES)
+
+
 def _values(column: pa.Array) -> Iterable:
     if pa.types.is_list(column.type):
         flat = column.values.to_numpy(zero_copy_only=False)

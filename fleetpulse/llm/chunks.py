@@ -17,12 +17,12 @@ _LONGEST_REMEMBERED = 48
 
 
 class Memo(dict):
-    """The results of ``function`` for up to ``limit`` short words, some 50 MB by default.
+    """The results of ``function`` for up to ``limit`` short words, some 75 MB by default.
 
     When full it forgets the newest quarter, since frequent words tend to be met first.
     """
 
-    def __init__(self, function: Callable, limit: int = 340_000):
+    def __init__(self, function: Callable, limit: int = 500_000):
         super().__init__()
         self._function, self._limit = function, limit
 

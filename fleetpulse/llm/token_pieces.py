@@ -1,6 +1,7 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
 import json
+import re
 import string
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -29,6 +30,11 @@ _KINDS = {
     _DOUBTFUL: b"\xc2\xe1\xe2\xe3\x1c\x1d\x1e\x1f",
 }
 
+# A byte-level model spells the printable bytes as in Latin-1, and the others from U+0100 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_SPELLING = [256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
 
 def cut_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenize every text with a ``tokenizers`` JSON file, append ``end_id``, and cut what is too long.
@@ -55,10 +61,12 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._ids = Memo(self._encode)
         self._kinds = np.full(256, _VISIBLE, np.uint8)
         settings = json.loads(definition)
-        if _splits_into_words(settings):
+        self._by_words = _splits_into_words(settings)
+        if self._by_words:
             for kind, codes in _KINDS.items():
                 self._kinds[list(codes)] = kind
             # An added token ends the text before it, which changes how white space is grouped there.
@@ -85,7 +93,12 @@ class Encoder:
         return cuts
 
     def _encode(self, chunk: bytes) -> bytes:
-        ids = self._tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
+        text = chunk.decode()
+        if self._by_words and _LATIN_WORD.fullmatch(text):
+            # There is nothing left to split, and going straight to the merges takes half the time.
+            ids = [token.id for token in self._merge(chunk.decode("latin-1").translate(_SPELLING))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
 
@@ -98,6 +111,7 @@ def _splits_into_words(settings: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and not any(token["content"].isalpha() for token in settings["added_tokens"])
         and not any(
             token["lstrip"] or token["rstrip"] or cut_at & set(token["content"].encode())
             for token in settings["added_tokens"]

@@ -116,6 +116,12 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(name, texts):
     assert list(found) == [(text, as_bytes(expected(text))) for text in texts]
 
 
+def test_every_latin_letter_is_encoded_as_by_the_library():
+    encoder, expected = encoders("byte_bpe_50k.json")
+    text = " ".join(f"a{chr(code)}b {chr(code)}" for code in range(0x300))
+    assert list(encoder.encode([(1, text.encode())])) == [(1, as_bytes(expected(text)))]
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 5) | st.integers(1, 10**11)))
 def test_a_plan_holds_exactly_the_pieces(histogram):

@@ -16,6 +16,9 @@ VIBRATION_TYPE = "Vibração e temperatura"
 VARIANT_BOARD_TYPE_ID = 5
 VARIANT_SENSOR_TYPE_ID = 1
 
+# ASCII's file, group, record and unit separators, which count as white space around a note.
+_SEPARATORS = r"\x1C-\x1F"
+
 
 def first_match(cases: Iterable[tuple[Column, str]], otherwise: str | None = None) -> Column:
     """The label of the first ``(condition, label)`` that holds."""
@@ -61,5 +64,5 @@ def note_remark(note: Column, settings: Settings) -> Column:
     remark = F.lower(note)
     for phrase in (*settings.vocabulary.portfolios, ","):
         remark = F.replace(remark, F.lit(phrase.lower()))
-    tidy = capitalize_words(F.nullif(strip_white_space(remark), F.lit("")))
+    tidy = capitalize_words(F.nullif(strip_white_space(remark, also=_SEPARATORS), F.lit("")))
     return F.coalesce(tidy, F.lit(settings.labels.empty))

@@ -176,7 +176,7 @@ def _parts(container: Column) -> Column:
 
     start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
     marked = F.aggregate(F.regexp_extract_all(container, F.lit(_TOKEN), 0), start, add)["text"]
-    return F.array_remove(F.transform(F.split(marked, "\0"), strip_white_space), "")
+    return F.array_remove(F.transform(F.split(marked, "\0"), lambda part: strip_white_space(part)), "")
 
 
 def _members(document: Column) -> Column:

@@ -8,6 +8,7 @@ from fleetpulse.settings import Labels
 QR_CODE_LENGTH = 6
 
 _SPACE = r"\p{IsWhite_Space}"
+_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 
 def strip_nonprintable(text: Column) -> Column:
@@ -15,20 +16,21 @@ def strip_nonprintable(text: Column) -> Column:
     return F.regexp_replace(text, r"[\p{C}\p{Z}&&[^ ]]", "")
 
 
-def strip_white_space(text: Column) -> Column:
-    """Remove outer Unicode white space; ``trim`` knows only the plain space."""
+def strip_white_space(text: Column, *, also: str = "") -> Column:
+    """Remove outer Unicode white space and the regex class ``also``; ``trim`` knows only the plain space."""
+    space = f"[{_SPACE}{also}]"
     # The look-behind keeps a long inner run of spaces from being rescanned at each of them.
-    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.regexp_replace(text, rf"\A{space}++|(?<!{space}){space}++\z", "")
 
 
 def capitalize_words(text: Column) -> Column:
-    """Upper-case every letter that does not follow a letter; ``initcap`` looks only for spaces."""
+    """Title-case every character that does not follow a cased one; ``initcap`` looks only for spaces."""
 
     def capitalized(run: Column) -> Column:
-        initial = run.substr(1, 1)
-        return F.when(has_letter(initial), F.concat(F.upper(initial), F.substr(run, F.lit(2)))).otherwise(run)
+        return F.concat(F.initcap(run.substr(1, 1)), F.substr(run, F.lit(2)))
 
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0), capitalized), "")
+    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
+    return F.array_join(F.transform(runs, capitalized), "")
 
 
 def canonical_serial(serial: Column) -> Column:

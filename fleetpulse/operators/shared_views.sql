@@ -125,13 +125,15 @@ notes AS (
     SELECT company_id,
            coalesce([name FOR name IN ['Carteira 1', 'Carteira 2', 'Carteira 3', 'Carteira']
                      IF contains(lower(complement), lower(name))][1], 'Vazio') AS portfolio,
+           -- DuckDB knows neither title case nor the Cased property; this is right for Latin-1 letters.
            coalesce(nullif(array_to_string(
-               [if(regexp_matches(run, '^\pL'), upper(run[1]) || run[2:], run)
-                FOR run IN regexp_extract_all(remark, '\pL+|\PL+')], ''), ''), 'Vazio') AS company_note
+               [if(run[1] = 'ß', 'Ss', upper(run[1])) || run[2:]
+                FOR run IN regexp_extract_all(remark, '[\p{Ll}\p{Lu}ªº]+|[^\p{Ll}\p{Lu}ªº]+')],
+               ''), ''), 'Vazio') AS company_note
     FROM (SELECT *, regexp_replace(
                      list_reduce(['carteira 1', 'carteira 2', 'carteira 3', 'carteira', ','],
                                  lambda text, phrase: replace(text, phrase, ''), lower(complement)),
-                     '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS remark
+                     '^[\pZ\t-\r\x1C-\x1F\x85]+|[\pZ\t-\r\x1C-\x1F\x85]+$', '', 'g') AS remark
           FROM companies)
 ),
 described AS (

@@ -18,7 +18,7 @@ NOTES = [
     "CARTEIRA 2",
     "sul-norte, carteira 3",
     "carteira 12",
-    "torre d'óleo 4b",
+    "\x1c torre d'óleo 4b, nºum ßa 中a\x1f",
     "cartcarteira 1eira 2 nova",
     "\u00a0 Carteira\u00a01,  ÁREA\túmida\u2003\n",
 ]

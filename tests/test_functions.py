@@ -3,6 +3,7 @@
 import json
 from datetime import date, datetime
 from random import Random
+from unicodedata import ucd_3_2_0
 
 import pytest
 from hypothesis import given, settings
@@ -119,7 +120,9 @@ def test_remark_is_the_rest_of_the_note_in_title_case(evaluate):
         "carteira 10": "0",
         "sul-norte, carteira 3": "Sul-Norte",
         "a𝐚b": "A𝐚b",
-        "ⅳ ⅳa": "ⅳ ⅳA",
+        "ⅳ ⅳa": "Ⅳ Ⅳa",
+        "ßa 中a ǆa ﬁm nºum": "Ssa 中A ǅa Fim Nºum",
+        "\x1c a\x1db\x1f": "A\x1dB",
         "caixa d'água 3m": "Caixa D'Água 3M",
         "cartcarteira 1eira 2 nova": "Nova",
         "\u00a0 uma  VISITA\t\n": "Uma  Visita",
@@ -128,6 +131,13 @@ def test_remark_is_the_rest_of_the_note_in_title_case(evaluate):
     assert evaluate(lambda value: classification.note_remark(value, DEFAULTS), cases) == cases
 
 
+def test_title_case_agrees_with_python_on_every_long_established_character(evaluate):
+    # Java and Python differ in their Unicode version, and ƛ and ɤ got capitals only in the 16th.
+    established = (chr(code) for code in range(0x10000) if ucd_3_2_0.category(chr(code))[0] != "C")
+    notes = {f"{each}a".lower() for each in established if each not in "ƛɤ"}
+    assert evaluate(text.capitalize_words, notes) == {note: note.title() for note in notes}
+
+
 def test_measure_type_takes_the_first_keyword_group(evaluate):
     cases = {
         "Consumo de corrente": "Vazão / Hidrômetro",

@@ -1,7 +1,7 @@
 """Health analytics for fleets of wireless sensors, on PySpark."""
 
-from fleetpulse.operators.problems import Action, Rule
+from fleetpulse.operators.problems import Action, Rule, RuleError
 from fleetpulse.session import build_session
 from fleetpulse.settings import Labels, Settings
 
-__all__ = ["Action", "Labels", "Rule", "Settings", "build_session"]
+__all__ = ["Action", "Labels", "Rule", "RuleError", "Settings", "build_session"]

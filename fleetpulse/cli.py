@@ -22,7 +22,7 @@ from fleetpulse.sources.scratch import scratch_space
 from fleetpulse.sources.stored import VersionedFolder, newest_versions
 from fleetpulse.streaming.runner import Pace
 
-PLAIN_OPTIONS = {"output", "gateway_export", "keep_undeclared"}
+PLAIN_OPTIONS = {"output", "gateway_export", "keep_undeclared", "days_ahead"}
 RULE_LISTS = {"rules", "early_rules", "late_rules"}
 
 
@@ -75,6 +75,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--gateway-export", help="JSON lines of the registry, to land as well")
         if "keep_undeclared" in parameters:
             command.add_argument("--keep-undeclared", action="store_true", help="load unknown attributes too")
+        if "days_ahead" in parameters:
+            default = parameters["days_ahead"].default
+            command.add_argument("--days-ahead", type=int, default=default, help="days to await an outcome")
         if "pace" in parameters:
             command.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")
             command.add_argument("--files-per-batch", type=int, help="the most files that a batch takes")
@@ -93,8 +96,9 @@ def job_arguments(job: Callable[..., DataFrame], options: argparse.Namespace) ->
         if unused := sorted(rules.keys() - parameters.keys()):
             raise SystemExit(f"{job.__name__} cannot apply the {' and '.join(unused)} in {options.config}")
         settings = settings_from({name: config[name] for name in config.keys() - rules.keys()}, options.as_of)
-        built_in = house_rules(settings) if "actions" in parameters and options.house_rules else {}
-        arguments |= {"settings": settings, **built_in, **rules}
+        if "actions" in parameters and options.house_rules:
+            rules = house_rules(settings, **rules)
+        arguments |= {"settings": settings, **rules}
     return arguments
 
 

@@ -48,14 +48,20 @@ from fleetpulse.plans.gateways.status import (
 from fleetpulse.plans.gateways.uptime import facility_blackouts, gateway_availability
 from fleetpulse.plans.loads.history import daily_summary_compaction
 from fleetpulse.plans.loads.landing import source_snapshot_load
-from fleetpulse.plans.loads.registry import gateway_registry_upsert, load_gateway_export
+from fleetpulse.plans.loads.registry import (
+    discover_gateway_attributes,
+    gateway_registry_upsert,
+    load_gateway_export,
+)
 from fleetpulse.plans.models.battery import battery_life_model
 from fleetpulse.plans.models.labels import measure_label_model
 from fleetpulse.plans.models.profiles import reading_outliers, sensor_profile_clusters
 from fleetpulse.plans.models.silence import silence_risk_model
+from fleetpulse.plans.report.backtest import rule_backtest
 from fleetpulse.plans.report.health import fleet_health_report, sensor_inventory
 from fleetpulse.plans.report.maintenance import facility_work_orders, maintenance_actions
-from fleetpulse.plans.report.publish import bi_extract, refresh_fleet_report
+from fleetpulse.plans.report.problem_log import refresh_diagnoses
+from fleetpulse.plans.report.publish import bi_extract, publish_action_report, refresh_fleet_report
 from fleetpulse.plans.report.rules import fleet_report_with_rules, problem_stack
 from fleetpulse.plans.report.views import (
     company_portfolios,
@@ -83,8 +89,11 @@ JOBS_BY_SUBJECT = {
         maintenance_actions,
         facility_work_orders,
         bi_extract,
+        publish_action_report,
         refresh_fleet_report,
+        refresh_diagnoses,
         problem_stack,
+        rule_backtest,
         fleet_report_with_rules,
         live_positions,
         sensor_connectivity,
@@ -97,6 +106,7 @@ JOBS_BY_SUBJECT = {
         daily_summary_compaction,
         source_snapshot_load,
         load_gateway_export,
+        discover_gateway_attributes,
         gateway_registry_upsert,
     ),
     "Audits": (

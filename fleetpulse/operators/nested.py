@@ -1,11 +1,11 @@
-"""Turning nested documents into plain columns."""
+"""Turning nested documents into plain columns, and saying what those hold."""
 
 from collections import Counter
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, NumericType, StructField, StructType
 
 
 def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
@@ -18,6 +18,35 @@ def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
     return rows.select(*(F.col(".".join(map(_quoted, path))).alias(name) for path, name in zip(paths, names)))
 
 
+def profile_attributes(items: DataFrame) -> DataFrame:
+    """For each column of flattened documents that holds a value: its JSON type and exact counts.
+
+    Values are counted as rows, as a distinct count per column would copy each item for every column.
+    """
+    attributes = F.lit(items.columns)[F.col("place")].alias("attribute")
+    json_types = F.lit([_json_type(field) for field in items.schema])[F.col("place")].alias("json_type")
+    return (
+        items.select(F.posexplode(F.array(*map(_as_text, items.schema))).alias("place", "value"))
+        .where("value IS NOT NULL")
+        .groupBy("place", "value")
+        .count()
+        .groupBy("place")
+        .agg(F.sum("count").alias("items"), F.count("*").alias("distinct_values"))
+        .select(attributes, json_types, "items", "distinct_values")
+        .withColumn("share", F.col("items") / items.agg(F.count("*")).scalar())
+    )
+
+
+def _json_type(field: StructField) -> str:
+    return "number" if isinstance(field.dataType, NumericType) else field.dataType.typeName()
+
+
+def _as_text(field: StructField) -> Column:
+    value = F.col(_quoted(field.name))
+    # A cast would print ["a, b"] and ["a", "b"] alike.
+    return F.to_json(value) if isinstance(field.dataType, ArrayType) else value.cast("string")
+
+
 def _leaf_paths(schema: StructType) -> Iterator[tuple[str, ...]]:
     for field in schema:
         if isinstance(field.dataType, StructType):

@@ -4,13 +4,21 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.settings import Labels
+from fleetpulse.sources.schemas import empty_rows
 
 PROBLEM_SLOTS = ("problem", "problem_2", "problem_3", "problem_4")
 
+_OFFERS = "array<struct<priority: int, cause: string, action: string, site_visit: boolean>>"
+
+
+class RuleError(ValueError):
+    """A problem rule or an action cannot be applied."""
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -40,6 +48,28 @@ class Action(NamedTuple):
 Actions = Mapping[str, Action]
 
 
+def check_rules(rows: DataFrame, rules: Sequence[Rule]) -> None:
+    """Refuse a rule whose condition is not a true-or-false test of one of these rows."""
+    columns_only = empty_rows(rows.sparkSession, rows.schema)
+    for rule in rules:
+        try:
+            columns_only.where(rule.fires)
+        except AnalysisException as error:
+            reason = str(error).strip().splitlines()[0]
+            raise RuleError(f"the rule {rule.label!r} cannot be applied: {reason}") from None
+
+
+def possible_problems(rules: Sequence[Rule], labels: Labels) -> set[str]:
+    """The labels that ``rules`` and outage attribution can give."""
+    return {labels.gateway_offline, *(rule.label for rule in rules)}
+
+
+def check_actions(actions: Actions, rules: Sequence[Rule], labels: Labels) -> None:
+    """Refuse an action for a problem that nothing can raise, such as one with a mistyped label."""
+    if unreachable := sorted(actions.keys() - possible_problems(rules, labels)):
+        raise RuleError(f"the actions for {unreachable} cannot be applied: no rule gives such a label")
+
+
 def without_problems(rows: DataFrame, labels: Labels) -> DataFrame:
     """Add the problem slots in their starting state: normal, and three empty ones.
 
@@ -59,6 +89,7 @@ def push_problems(rows: DataFrame, rules: Sequence[Rule], labels: Labels) -> Dat
     """
     if not rules:
         return rows
+    check_rules(rows, rules)
     depth = len(PROBLEM_SLOTS) - 1
 
     def push(stack: Column, label: Column) -> Column:
@@ -87,6 +118,11 @@ def blame_gateway(rows: DataFrame, labels: Labels) -> DataFrame:
     )
 
 
+def with_findings(rows: DataFrame) -> DataFrame:
+    """Add ``findings``: every problem found, once and sorted, whether or not a slot shows it."""
+    return rows.withColumn("findings", F.sort_array(F.array_distinct(F.array_compact("fired"))))
+
+
 def with_action(rows: DataFrame, actions: Actions) -> DataFrame:
     """Add ``priority``, ``cause``, ``action`` and ``site_visit`` for the most urgent problem found.
 
@@ -104,4 +140,5 @@ def with_action(rows: DataFrame, actions: Actions) -> DataFrame:
         )
         for problem, action in actions.items()
     )
-    return rows.withColumn("urgent", F.array_min(F.array(*offers))).select(*rows.columns, "urgent.*")
+    urgent = F.array_min(F.array(*offers).cast(_OFFERS))
+    return rows.withColumn("urgent", urgent).select(*rows.columns, "urgent.*")

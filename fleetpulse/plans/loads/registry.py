@@ -6,8 +6,8 @@ from pyspark.sql.types import StructType
 
 from fleetpulse.functions.times import from_millis
 from fleetpulse.operators.gateways import latest_heartbeats, readable_heartbeats, registry
-from fleetpulse.operators.nested import flatten
-from fleetpulse.sources.gateway_export import read_gateway_export, with_undeclared
+from fleetpulse.operators.nested import flatten, profile_attributes
+from fleetpulse.sources.gateway_export import found_schema, read_gateway_export, with_undeclared
 from fleetpulse.sources.schemas import source_schema
 from fleetpulse.sources.scratch import materialize, output_folder
 from fleetpulse.sources.snapshot import read_tables
@@ -35,6 +35,18 @@ def load_gateway_export(
     return spark.read.schema(items.schema).parquet(version.path)
 
 
+def discover_gateway_attributes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Load a registry export with whatever attributes its items carry, and list what was found.
+
+    Nothing is declared and every item is looked at, so the rarest attribute gets its column too.
+    Each row gives a column's JSON type, how many items have it, its number of different values and
+    its share of all items, as measured on the stored table. An attribute whose type differs between
+    items is kept as text. Two that would get the same column name, case aside, stop the load. If no
+    item has any attribute, the table gets the declared columns, as Parquet needs at least one.
+    """
+    return profile_attributes(load_gateway_export(spark, source, output, found_schema(spark, source)))
+
+
 def registry_table(spark: SparkSession, output: str) -> KeyedTable:
     """The stored registry under ``output``, with one item per gateway."""
     config = source_schema("gateways")["config"].dataType.simpleString()

@@ -14,8 +14,10 @@ from fleetpulse.operators.problems import (
     Actions,
     Rule,
     blame_gateway,
+    check_actions,
     push_problems,
     with_action,
+    with_findings,
     without_problems,
 )
 from fleetpulse.operators.reports import (
@@ -100,6 +102,26 @@ def build_report(
     return assessed.select(*REPORT_COLUMNS)
 
 
+def diagnose_fleet(
+    tables: Tables,
+    settings: Settings = DEFAULTS,
+    early_rules: Sequence[Rule] = (),
+    late_rules: Sequence[Rule] = (),
+    actions: Actions | None = None,
+) -> DataFrame:
+    """The report's rows with all their ``findings`` and the action columns, null where none is due.
+
+    Raises ``RuleError`` for a rule or an action that cannot be applied, before any row is read.
+    """
+    check_actions(actions or {}, [*early_rules, *late_rules], settings.labels)
+    return (
+        assess_fleet(tables, settings, early_rules, late_rules)
+        .transform(with_findings)
+        .transform(with_action, actions or {})
+        .select(*REPORT_COLUMNS, "findings", *ACTION_COLUMNS)
+    )
+
+
 def assess_fleet(
     tables: Tables, settings: Settings, early_rules: Sequence[Rule], late_rules: Sequence[Rule]
 ) -> DataFrame:

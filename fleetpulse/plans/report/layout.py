@@ -65,12 +65,17 @@ _ACTION_LAYOUT = (
 REPORT_COLUMNS = tuple(name for name, _, _ in _LAYOUT)
 ACTION_COLUMNS = tuple(name for name, _, _ in _ACTION_LAYOUT)
 HEADERS = {name: header for name, _, header in _LAYOUT + _ACTION_LAYOUT}
+_TYPES = {name: kind for name, kind, _ in _LAYOUT + _ACTION_LAYOUT} | {"findings": "array<string>"}
+
+
+def schema_of(*columns: str) -> str:
+    """The named columns of the report with their types."""
+    return ", ".join(f"{name} {_TYPES[name]}" for name in columns)
 
 
 def report_schema(with_actions: bool = False) -> str:
     """The report's columns and their types."""
-    layout = _LAYOUT + _ACTION_LAYOUT if with_actions else _LAYOUT
-    return ", ".join(f"{name} {kind}" for name, kind, _ in layout)
+    return schema_of(*REPORT_COLUMNS, *(ACTION_COLUMNS if with_actions else ()))
 
 
 def report_table(spark: SparkSession, output: str, with_actions: bool = False) -> KeyedTable:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.times import to_millis
-from fleetpulse.operators.problems import PROBLEM_SLOTS, Action, Actions, Rule
-from fleetpulse.plans.report.health import build_report, report_sources
+from fleetpulse.operators.problems import PROBLEM_SLOTS, Action, Actions, Rule, possible_problems
+from fleetpulse.plans.report.health import diagnose_fleet, report_sources
 from fleetpulse.plans.report.layout import ACTION_COLUMNS
 from fleetpulse.settings import DAY, DEFAULTS, Labels, Settings
 
@@ -67,10 +67,18 @@ def house_actions(labels: Labels) -> dict[str, Action]:
     }
 
 
-def house_rules(settings: Settings = DEFAULTS) -> dict[str, Any]:
-    """All of the above as keyword arguments for the jobs that publish the report."""
-    actions = house_actions(settings.labels)
-    return {"early_rules": sensor_rules(settings), "late_rules": ASSET_RULES, "actions": actions}
+def house_rules(
+    settings: Settings = DEFAULTS,
+    early_rules: Sequence[Rule] | None = None,
+    late_rules: Sequence[Rule] = ASSET_RULES,
+    actions: Actions | None = None,
+) -> dict[str, Any]:
+    """Keyword arguments for the jobs that publish the report: the above, for whatever is not given."""
+    early_rules = sensor_rules(settings) if early_rules is None else early_rules
+    if not actions:
+        possible = possible_problems([*early_rules, *late_rules], settings.labels)
+        actions = {label: each for label, each in house_actions(settings.labels).items() if label in possible}
+    return {"early_rules": early_rules, "late_rules": late_rules, "actions": actions}
 
 
 def maintenance_actions(
@@ -86,12 +94,12 @@ def maintenance_actions(
     ``cause`` is the problem that the action answers, and ``site_visit`` whether someone has to go
     to the position. These are null for a position that needs nothing. The cause may be a problem
     that the four slots do not show, such as the silence of a sensor that also had a weak signal.
+    ``findings`` lists them all.
     """
     tables = report_sources(spark, source, with_rules=True)
-    early_rules = sensor_rules(settings) if early_rules is None else early_rules
-    actions = actions or house_actions(settings.labels)
-    report = build_report(tables, settings, early_rules, late_rules, actions)
-    return report.select("position_id", "facility_id", "asset_id", "qr_code", *PROBLEM_SLOTS, *ACTION_COLUMNS)
+    report = diagnose_fleet(tables, settings, **house_rules(settings, early_rules, late_rules, actions))
+    place = ("position_id", "facility_id", "asset_id", "qr_code")
+    return report.select(*place, *PROBLEM_SLOTS, "findings", *ACTION_COLUMNS)
 
 
 def facility_work_orders(

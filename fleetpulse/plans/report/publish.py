@@ -4,17 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetpulse.operators.problems import Actions, Rule
-from fleetpulse.plans.report.health import build_report, report_sources
-from fleetpulse.plans.report.layout import HEADERS, report_table
+from fleetpulse.plans.report.health import build_report, diagnose_fleet, report_sources
+from fleetpulse.plans.report.layout import HEADERS, REPORT_COLUMNS, report_table, schema_of
 from fleetpulse.session import concurrently
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sources.csv_files import read_csv, write_csv
+from fleetpulse.sources.files import list_paths, publish_text, read_text
 from fleetpulse.sources.scratch import materialize, output_folder
 from fleetpulse.sources.snapshot import fingerprint
 from fleetpulse.sources.stored import KeyedTable, VersionedFolder
 
+ACTION_REPORT_COLUMNS = (*REPORT_COLUMNS, "action", "priority")
+FILE_LIST = "current.txt"
+
 
 class ExtractError(RuntimeError):
     """The extract's files do not read back as the rows that were written."""
@@ -42,16 +47,44 @@ def bi_extract(
     """
     tables = report_sources(spark, source, with_rules=bool(early_rules or late_rules))
     report = build_report(tables, settings, early_rules, late_rules, actions)
-    headers = [HEADERS[name] for name in report.columns]
     with extract_folder(spark, output_folder(spark, output)).new_version() as version:
-        report.write.parquet(f"{version.path}/table")
-        typed = spark.read.schema(report.schema).parquet(f"{version.path}/table")
-        write_csv(typed, f"{version.path}/csv", headers)
-        extract = read_csv(spark, f"{version.path}/csv", report.schema, headers)
-        written, read_back = concurrently(spark, fingerprint, [typed, extract])
-        if written != read_back:
-            raise ExtractError(f"wrote {written} but read back {read_back} from {version.path}")
-    return extract
+        return _write_extract(report, version.path)
+
+
+def publish_action_report(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    early_rules: Sequence[Rule] = (),
+    late_rules: Sequence[Rule] = (),
+    actions: Actions | None = None,
+) -> DataFrame:
+    """Diagnose every position, add its action, and publish that where a BI tool always finds it.
+
+    ``<output>/action_report/current.txt`` names the current CSV files, one per line and relative to
+    itself. It is replaced in one step, after the new files have read back unchanged, so a stopped
+    run leaves the last publication in place. The headers are the same with or without rules. A rule
+    or action that cannot be applied raises ``RuleError`` before anything is written.
+    """
+    tables = report_sources(spark, source, with_rules=bool(early_rules or late_rules))
+    report = diagnose_fleet(tables, settings, early_rules, late_rules, actions)
+    output = output_folder(spark, output)
+    publications = VersionedFolder(spark, f"{output}/action_report")
+    with publications.new_version() as version:
+        _write_extract(report.select(*ACTION_REPORT_COLUMNS), version.path)
+    files = list_paths(spark, f"{version.path}/csv/*.csv")
+    lines = "".join(file.removeprefix(f"{publications.folder}/") + "\n" for file in files)
+    publish_text(spark, f"{publications.folder}/{FILE_LIST}", lines)
+    return read_action_report(spark, output)
+
+
+def read_action_report(spark: SparkSession, output: str) -> DataFrame:
+    """The current publication under ``output``, found as a BI tool finds it: by the file list alone."""
+    folder = f"{output}/action_report"
+    files = [f"{folder}/{line}" for line in read_text(spark, f"{folder}/{FILE_LIST}").splitlines()]
+    schema = StructType.fromDDL(schema_of(*ACTION_REPORT_COLUMNS))
+    return read_csv(spark, files, schema, [HEADERS[name] for name in schema.names])
 
 
 def refresh_fleet_report(
@@ -81,6 +114,16 @@ def merge_report(stored: KeyedTable, report: DataFrame) -> DataFrame:
     Returns each position of either side with its ``change`` (inserted, updated, deleted or
     unchanged) and its firmware before and after, so that a rollout can be followed.
     """
+    changes = find_changes(stored, report, "firmware")
+    apply_changes(stored, changes)
+    return changes.drop("row")
+
+
+def find_changes(stored: KeyedTable, report: DataFrame, *followed: str) -> DataFrame:
+    """Each position's ``change``, the ``old_`` and ``new_`` values of ``followed``, and its new ``row``.
+
+    The result is materialized, with a ``row`` only where one has to be written.
+    """
     old, new = F.col("old"), F.col("new")
     change = (
         F.when(old.isNull(), "inserted")
@@ -89,19 +132,30 @@ def merge_report(stored: KeyedTable, report: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     whole_row = F.struct(*stored.columns)
-    changes = materialize(
+    values = (F.col(side)[name].alias(f"{side}_{name}") for name in followed for side in ("old", "new"))
+    return materialize(
         stored.read()
         .select("position_id", whole_row.alias("old"))
         .join(report.select("position_id", whole_row.alias("new")), "position_id", "full")
-        .select(
-            "position_id",
-            change.alias("change"),
-            old["firmware"].alias("old_firmware"),
-            new["firmware"].alias("new_firmware"),
-            F.when(~old.eqNullSafe(new), new).alias("row"),
-        )
+        .select("position_id", change.alias("change"), *values, F.when(~old.eqNullSafe(new), new).alias("row"))
     )
+
+
+def apply_changes(stored: KeyedTable, changes: DataFrame) -> None:
+    """Commit the inserts, updates and deletes that :func:`find_changes` found."""
     stored.upsert(
         changes.where("row IS NOT NULL").select("row.*"), replacing=changes.where("change = 'deleted'")
     )
-    return changes.drop("row")
+
+
+def _write_extract(report: DataFrame, folder: str) -> DataFrame:
+    """Write ``report`` to the subfolders ``table`` and ``csv``, and return the latter if they agree."""
+    spark, headers = report.sparkSession, [HEADERS[name] for name in report.columns]
+    report.write.parquet(f"{folder}/table")
+    typed = spark.read.schema(report.schema).parquet(f"{folder}/table")
+    write_csv(typed, f"{folder}/csv", headers)
+    extract = read_csv(spark, f"{folder}/csv", report.schema, headers)
+    written, read_back = concurrently(spark, fingerprint, [typed, extract])
+    if written != read_back:
+        raise ExtractError(f"wrote {written} but read back {read_back} from {folder}")
+    return extract

@@ -28,9 +28,11 @@ def write_csv(rows: DataFrame, folder: str, headers: Sequence[str]) -> None:
     rows.toDF(*headers).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType, headers: Sequence[str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths: str | list[str], schema: StructType, headers: Sequence[str]
+) -> DataFrame:
     """Read what :func:`write_csv` wrote, failing on other headers or an unreadable value."""
     headed = StructType([StructField(header, field.dataType) for header, field in zip(headers, schema)])
     # Spark reads both nothing and the null text as null, so that must be a text no value equals.
     options = {**_DIALECT, "nullValue": uuid.uuid4().hex, "multiLine": True, "enforceSchema": False}
-    return spark.read.schema(headed).options(**options, mode="FAILFAST").csv(folder).toDF(*schema.names)
+    return spark.read.schema(headed).options(**options, mode="FAILFAST").csv(paths).toDF(*schema.names)

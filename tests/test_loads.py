@@ -1,5 +1,6 @@
 """The load jobs: round trips, repeats and restarts."""
 
+import json
 import uuid
 from collections import Counter
 from contextlib import closing
@@ -15,7 +16,12 @@ from fleetpulse.plans.loads.landing import (
     landed_snapshots,
     source_snapshot_load,
 )
-from fleetpulse.plans.loads.registry import gateway_registry_upsert, load_gateway_export, registry_table
+from fleetpulse.plans.loads.registry import (
+    discover_gateway_attributes,
+    gateway_registry_upsert,
+    load_gateway_export,
+    registry_table,
+)
 from fleetpulse.plans.report.health import fleet_health_report
 from fleetpulse.sources.database import Database
 from fleetpulse.sources.schemas import RELATIONAL
@@ -125,6 +131,37 @@ def test_undeclared_attributes_can_be_kept(spark, tmp_path):
     assert (item.config_net_apn, item.config_net_mode) == ("a", None)
 
 
+def write_export(folder, *files):
+    folder.mkdir()
+    for number, items in enumerate(files):
+        (folder / f"{number}.json").write_text("".join(json.dumps(item) + "\n" for item in items))
+    return str(folder)
+
+
+def test_discovery_finds_every_attribute_of_every_file(spark, tmp_path):
+    usual = {"id": "12", "tags": ["a", "b"], "never": None}
+    others = [{"id": "", "tags": tags} for tags in (["b", "a"], ["a, b"], [], [None], ["null"])]
+    rare = {"id": "012", "on": True, "a": {"b.c": {"d-1": {"volts": 3.5}}}}
+    export = write_export(tmp_path / "in", [usual] * 3, others, [{}, rare])
+    assert_same_rows(
+        discover_gateway_attributes(spark, export, f"{tmp_path}/out").collect(),
+        [
+            ("id", "string", 9, 3, 0.9),
+            ("tags", "array", 8, 6, 0.8),
+            ("on", "boolean", 1, 1, 0.1),
+            ("a_b.c_d-1_volts", "number", 1, 1, 0.1),
+        ],
+    )
+    stored = spark.read.parquet(*map(str, (tmp_path / "out" / "gateway_items").glob("version=*")))
+    assert (stored.count(), len(stored.columns)) == (10, 5)
+
+
+def test_items_without_attributes_are_stored_and_list_nothing(spark, tmp_path):
+    export = write_export(tmp_path / "in", [{}, {"config": {}}])
+    assert discover_gateway_attributes(spark, export, f"{tmp_path}/out").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/out/gateway_items").count() == 2
+
+
 def test_a_damaged_export_fails_the_load(spark, tmp_path):
     # Cut off on purpose.
     (tmp_path / "items.json").write_text('{"gateway_id": "GW-')

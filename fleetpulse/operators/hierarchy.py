@@ -4,6 +4,8 @@ Every join here is many-to-one and carries no hint. All of these tables grow wit
 Spark decides by their size whether to broadcast one, and splits a hot key where it shuffles.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,7 +129,7 @@ def typed_fleet(tables: Tables, settings: Settings) -> DataFrame:
     positions = (
         tables["positions"]
         .join(sensor_types, "sys_sensor_type_id", "left")
-        .withColumn("measure_label", F.when(is_adapter, first_measure(F.col("details"))["label"]))
+        .withColumn("measure_label", F.when(is_adapter, _measure_label()))
     )
     sensor_type = (
         F.when(F.col("variant_sensor") & F.col("variant_board"), settings.labels.variant_type)
@@ -182,5 +184,11 @@ def adapter_positions(tables: Tables) -> DataFrame:
     return where_named(tables["positions"], tables["lookups"], "sys_sensor_type", classification.MODBUS_TYPE)
 
 
+@cache
+def _measure_label() -> Column:
+    """Kept, as this expression takes hundreds of calls to the JVM to build."""
+    return first_measure(F.col("details"))["label"]
+
+
 def _reported_companies(tables: Tables) -> DataFrame:
     return tables["companies"].where("NOT skip_metrics").withColumnRenamed("name", "company")

@@ -3,6 +3,8 @@
 Parsing dominates the cost of every job on it, so callers name the fields they need.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,15 +72,21 @@ _FEW_FIELDS = 6
 
 def with_fields(reports: DataFrame, *names: str) -> DataFrame:
     """Add the named fields of ``report`` as columns, numbers unrounded."""
+    parsed, columns = _field_readers(names)
+    # Spark copies a projected expression into each filter that uses it, which would parse the
+    # document again every time. Filters do not pass through a generator.
+    return reports.withColumn("parsed", F.explode(F.array(parsed))).withColumns(columns).drop("parsed")
+
+
+@cache
+def _field_readers(names: tuple[str, ...]) -> tuple[Column, dict[str, Column]]:
+    """The parse of ``report``, and each field of that. A stream would build these anew for every batch."""
     texts = {name: TEXT_FIELDS[name] for name in names if name in TEXT_FIELDS}
     typed = {name: _READERS[name] for name in names if name not in texts}
     keys = [*texts.values(), *(key for key, _ in typed.values())]
     columns = {name: F.col(f"parsed.{key}") for name, key in texts.items()}
     columns |= {name: read(F.col(f"parsed.{key}")) for name, (key, read) in typed.items()}
-    # Spark copies a projected expression into each filter that uses it, which would parse the
-    # document again every time. Filters do not pass through a generator.
-    parsed = F.explode(F.array(parse_fields(F.col("report"), keys, verbatim=texts.values())))
-    return reports.withColumn("parsed", parsed).withColumns(columns).drop("parsed")
+    return parse_fields(F.col("report"), keys, verbatim=texts.values()), columns
 
 
 def timed_daily(reports: DataFrame, field: str) -> DataFrame:

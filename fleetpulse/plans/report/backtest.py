@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.times import local_day
+from fleetpulse.operators.hierarchy import sensor_assets
 from fleetpulse.operators.joins import join_summary
 from fleetpulse.operators.problems import Rule, RuleError, check_rules
 from fleetpulse.operators.reports import IS_DAILY, READING_FIELDS, with_fields
@@ -91,8 +92,8 @@ def _ticket_days(tables: Tables, settings: Settings) -> DataFrame:
     """The days on which a ticket was opened for an asset that a sensor is on."""
     day = local_day(F.col("created_at"), settings).alias("day")
     opened = placed_tickets(tables).select("asset_id", day).distinct()
-    fitted = tables["boards"].selectExpr("activator_id AS sensor", "asset_id").dropna()
-    return join_summary(fitted, opened, "asset_id", "inner").selectExpr("sensor", "day", "true AS opened")
+    affected = join_summary(sensor_assets(tables), opened, "asset_id", "inner")
+    return affected.selectExpr("sensor", "day", "true AS opened")
 
 
 def _score(label: str, flag: str, outcome: str) -> Column:

@@ -131,13 +131,13 @@ def find_changes(stored: KeyedTable, report: DataFrame, *followed: str) -> DataF
         .when(old == new, "unchanged")
         .otherwise("updated")
     )
-    whole_row = F.struct(*stored.columns)
+    whole_row, to_write = F.struct(*stored.columns), F.when(~old.eqNullSafe(new), new)
     values = (F.col(side)[name].alias(f"{side}_{name}") for name in followed for side in ("old", "new"))
     return materialize(
         stored.read()
         .select("position_id", whole_row.alias("old"))
         .join(report.select("position_id", whole_row.alias("new")), "position_id", "full")
-        .select("position_id", change.alias("change"), *values, F.when(~old.eqNullSafe(new), new).alias("row"))
+        .select("position_id", change.alias("change"), *values, to_write.alias("row"))
     )
 
 

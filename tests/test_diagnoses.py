@@ -87,7 +87,7 @@ def test_what_cannot_be_applied_is_named_before_anything_is_written(spark, empty
 
 
 @pytest.mark.parametrize("stopped_in", ["problem_log", "diagnosed_report"])
-def test_a_refresh_logs_each_change_once_wherever_it_was_stopped(spark, fleet, tmp_path, stopping, stopped_in):
+def test_a_refresh_logs_each_change_once_wherever_it_stopped(spark, fleet, tmp_path, stopping, stopped_in):
     output, today = f"{tmp_path}/out", fleet({2: 3.6, 3: 1.5, 4: 2.4, 5: 2.5})
     first = refresh_diagnoses(spark, fleet({1: 2.5, 2: 2.5, 3: 2.5, 4: 2.5}), output, **RULES).collect()
     assert_same_rows(first, [(n, "Low", "raised", None, "Order") for n in (1, 2, 3, 4)])

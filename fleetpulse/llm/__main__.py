@@ -18,7 +18,10 @@ JOBS = (
     queries.language_id,
     queries.token_counts,
     queries.sequence_packing,
+    queries.retrieval_packing,
+    queries.tokenizer_alignment,
     queries.nearest_neighbours,
+    queries.merkle_manifest,
 )
 
 

@@ -12,6 +12,9 @@ import pyarrow as pa
 
 from fleetpulse.llm.tasks import Rows
 
+# What a row counts for besides its text, which bounds the number of short ones in a batch.
+BYTES_PER_ROW = 48
+
 _BATCH_BYTES = 2**21
 _LONGEST_REMEMBERED = 48
 
@@ -43,7 +46,7 @@ def map_chunks(
 
     ``cuts`` gets the bytes of a text and flags the gaps between them at which it may be cut.
     """
-    for batch in _batches(rows):
+    for batch in batches(rows):
         keys, texts = zip(*batch)
         codes = np.frombuffer(b"".join(texts), np.uint8)
         bounds = np.cumsum([0, *map(len, texts)])
@@ -59,12 +62,20 @@ def map_chunks(
         yield from ((key, mapped[first:end]) for key, first, end in zip(keys, firsts, firsts[1:]))
 
 
-def _batches(rows: Rows) -> Iterator[list[tuple]]:
+def concatenated(chunks: pa.LargeBinaryArray) -> bytes:
+    """The values of an array end to end."""
+    _, offsets, data = chunks.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[chunks.offset, chunks.offset + len(chunks)]]
+    return data[start:end].to_pybytes() if start < end else b""
+
+
+def batches(rows: Rows, limit: int = _BATCH_BYTES) -> Iterator[list[tuple]]:
+    """Gather rows of (key, text as bytes) into lists, each closed by the row that reaches ``limit`` bytes."""
     batch, size = [], 0
     for key, text in rows:
         batch.append((key, text))
-        size += len(text) + _LONGEST_REMEMBERED
-        if size >= _BATCH_BYTES:
+        size += len(text) + BYTES_PER_ROW
+        if size >= limit:
             yield batch
             batch, size = [], 0
     if batch:

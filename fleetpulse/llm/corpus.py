@@ -23,6 +23,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text_bytes() -> Column:
+    """A document's text as valid UTF-8; null is empty."""
+    return F.make_valid_utf8(whole_text()).cast("binary")
+
+
 def row_key() -> list[Column]:
     """The columns of ``ROW_KEY``, neither of them ever null."""
     row_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.alignment import align_tokens, count_links, score_links, with_groups
 from fleetpulse.llm.corpus import in_fold, read_corpus
 from fleetpulse.llm.decontamination import find_contamination
 from fleetpulse.llm.language_id import identify_languages, learn_profiles
+from fleetpulse.llm.manifest import build_manifest
 from fleetpulse.llm.near_dedup import near_duplicate_classes
 from fleetpulse.llm.neighbours import build_index, search_index
 from fleetpulse.llm.packing import pack_pieces
+from fleetpulse.llm.retrieval_packing import pack_by_retrieval
 from fleetpulse.llm.secrets import KNOWN_SHAPES, LIVE, scan_secrets
 from fleetpulse.llm.substring_dedup import remove_repeated_words
 from fleetpulse.llm.suffix_dedup import remove_repeated_bytes
@@ -117,5 +120,28 @@ def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_classes(read_corpus(spark, sf_dir))
 
 
+def retrieval_packing(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where the pieces of all documents lie in sequences of 1,024 tokens, beside their BM25 neighbours."""
+    pieces = pack_by_retrieval(read_corpus(spark, sf_dir), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "score"
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are in the corpus."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    alignments = align_tokens(read_corpus(spark, sf_dir), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return with_groups(score_links(alignments, count_links(alignments))).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
+    )
+
+
+def merkle_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's leaf and proof in the Merkle trees, with its source's subroot and the root."""
+    return build_manifest(read_corpus(spark, sf_dir)).proofs()
+
+
 def _covered() -> Column:
     return F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")

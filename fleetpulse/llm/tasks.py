@@ -43,26 +43,37 @@ def ship_library(spark: SparkSession) -> None:
     _shipped.add(spark.sparkContext)
 
 
-def per_text(spark: SparkSession, function: Callable[[str], Any], returns: str) -> Column:
-    """``function`` of each row's ``text``, as a column of the type ``returns``."""
+def per_batch(spark: SparkSession, function: Callable, returns: str, *columns: Column | str) -> Column:
+    """``function`` of Arrow arrays of the ``columns``, giving a value of the type ``returns`` per row."""
     _prepare(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.array([function(text.as_py().decode(errors="replace")) for text in texts], arrow_type)
+    def apply(*arrays: pa.Array) -> pa.Array:
+        return pa.array(function(*arrays), arrow_type)
+
+    return apply(*columns)
+
+
+def per_text(spark: SparkSession, function: Callable[[str], Any], returns: str) -> Column:
+    """``function`` of each row's ``text``, as a column of the type ``returns``."""
+
+    def each(texts: pa.Array) -> list:
+        return [function(text.as_py().decode(errors="replace")) for text in texts]
 
-    return apply(whole_text().cast("binary"))
+    return per_batch(spark, each, returns, whole_text().cast("binary"))
 
 
-def map_rows(rows: DataFrame, function: Callable[[Rows], Rows], schema: str) -> DataFrame:
+def map_rows(
+    rows: DataFrame, function: Callable[[Rows], Rows], schema: str, batch_rows: int = _BATCH_ROWS
+) -> DataFrame:
     """Stream each partition through ``function`` as tuples. Arrays arrive as NumPy arrays, never null."""
     _prepare(rows.sparkSession)
     fields = pa.schema(list(to_arrow_type(DataType.fromDDL(schema))))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tuples = chain.from_iterable(zip(*map(_values, batch.columns)) for batch in batches)
-        for chunk in _chunks(function(tuples), fields):
+        for chunk in _chunks(function(tuples), fields, batch_rows):
             columns = [pa.array(column, field.type) for column, field in zip(zip(*chunk), fields)]
             yield pa.RecordBatch.from_arrays(columns, schema=fields)
 
@@ -85,14 +96,14 @@ def _values(column: pa.Array) -> Iterable:
     return (value.as_py() for value in column)
 
 
-def _chunks(rows: Rows, fields: pa.Schema) -> Iterator[list[tuple]]:
+def _chunks(rows: Rows, fields: pa.Schema, batch_rows: int) -> Iterator[list[tuple]]:
     sized = [at for at, field in enumerate(fields) if not pa.types.is_primitive(field.type)]
     chunk, values = [], 0
     for row in rows:
         chunk.append(row)
         for at in sized:
             values += len(row[at])
-        if len(chunk) == _BATCH_ROWS or values >= _BATCH_VALUES:
+        if len(chunk) == batch_rows or values >= _BATCH_VALUES:
             yield chunk
             chunk, values = [], 0
     if chunk:

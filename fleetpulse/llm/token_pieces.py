@@ -11,14 +11,13 @@ from struct import pack
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetpulse.llm.chunks import Memo, map_chunks
-from fleetpulse.llm.corpus import whole_text
+from fleetpulse.llm.chunks import Memo, concatenated, map_chunks
+from fleetpulse.llm.corpus import text_bytes
 from fleetpulse.llm.tasks import Rows, map_rows
 
-_ID_BYTES = 4
+ID_BYTES = 4
 
 # Kinds of byte. White space beyond ASCII starts with one of four bytes in UTF-8, which are doubtful.
 _SPACE, _OTHER_WHITE, _DOUBTFUL, _VISIBLE, _LETTER, _STOP = range(6)
@@ -48,7 +47,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int = 2048, end
         ``length``, and ``ids`` as little-endian unsigned 32-bit integers.
     """
     return map_rows(
-        docs.select("doc_id", F.make_valid_utf8(whole_text()).cast("binary")),
+        docs.select("doc_id", text_bytes()),
         partial(_cut, Path(tokenizer).read_text(encoding="utf-8"), capacity, end_id),
         "doc_id long, piece int, start long, length long, ids binary",
     )
@@ -57,8 +56,9 @@ def cut_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int = 2048, end
 class Encoder:
     """Gives a tokenizer's ids, asking a byte-level one about each distinct word only once."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
@@ -75,9 +75,13 @@ class Encoder:
     def encode(self, rows: Rows) -> Rows:
         """Turn rows of (key, text as UTF-8) into (key, ids as bytes)."""
         for key, chunks in map_chunks(rows, self._cuts, self._ids, pa.large_binary()):
-            _, offsets, data = chunks.buffers()
-            start, end = np.frombuffer(offsets, np.int64)[[chunks.offset, chunks.offset + len(chunks)]]
-            yield key, data[start:end].to_pybytes() if start < end else b""
+            yield key, concatenated(chunks)
+
+    def spellings(self) -> list[bytes]:
+        """The bytes that each id of a byte-level tokenizer stands for."""
+        reading = {letter: byte for byte, letter in enumerate(_SPELLING)}
+        entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        return [entry.translate(reading).encode("latin-1", "replace") for entry in entries]
 
     def _cuts(self, codes: np.ndarray) -> np.ndarray:
         """Where the byte-level pattern always splits.
@@ -120,13 +124,13 @@ def _splits_into_words(settings: dict) -> bool:
 
 
 # A Python worker keeps its encoder, and so the ids of frequent words, from task to task.
-_worker_encoder = lru_cache(maxsize=1)(Encoder)
+worker_encoder = lru_cache(maxsize=1)(Encoder)
 
 
 def _cut(definition: str, capacity: int, end_id: int, rows: Rows) -> Rows:
-    for doc_id, ids in _worker_encoder(definition).encode(rows):
+    for doc_id, ids in worker_encoder(definition).encode(rows):
         ids += pack("<I", end_id)
-        tokens = len(ids) // _ID_BYTES
+        tokens = len(ids) // ID_BYTES
         ends = range(tokens % capacity or capacity, tokens + 1, capacity)
         for piece, (start, end) in enumerate(pairwise([0, *ends])):
-            yield doc_id, piece, start, end - start, ids[start * _ID_BYTES : end * _ID_BYTES]
+            yield doc_id, piece, start, end - start, ids[start * ID_BYTES : end * ID_BYTES]

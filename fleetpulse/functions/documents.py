@@ -3,8 +3,6 @@
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,9 +16,12 @@ _STRICT = {
 }
 _PLAIN_VALUE = r':(?<=\w":) ?(?:(?<open>")[\w .-]*+(?<close>")|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}]))'
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
-# A bracket, a comma, or all that lies between two of them.
-_TOKEN = rf'[\[\]{{}},]|(?:{_STRING_LITERAL}|[^"\[\]{{}},]++)++'
-_KEY = rf"\A{_STRING_LITERAL}\s*:\s*"
+# All up to and including the next comma or colon outside a string.
+_SEGMENT = rf'(?:{_STRING_LITERAL}|[^",:]++)*+[,:]'
+
+# The parser prints a value anew if it starts like the first of these, and then it looks like the second.
+_REPRINTED_VALUE = r"[\[{]|-?\d++[.eE]|-0"
+_REPRINT = r'[.\[{"]|0(?<!\S0)(?!\S)'
 
 # A key that no document has, so that none can fake the end of its own text.
 _END = f"end_{uuid.uuid4().hex[:12]}"
@@ -40,13 +41,18 @@ def parse_fields(document: Column, keys: Iterable[str], verbatim: Collection[str
     keys = list(dict.fromkeys(keys))
 
     def read(fields: Column) -> Column:
-        as_parsed = F.struct(*(fields[key].alias(key) for key in keys))
         if not verbatim:
-            return as_parsed
-        doubt = reduce(or_, (_like_a_reprint(fields[key]) & _maybe_bare(document, key) for key in verbatim))
-        return F.when(doubt, _written_fields(document, keys)).otherwise(as_parsed)
+            return fields
+        like_a_reprint = F.concat_ws(" ", *(fields[key] for key in verbatim)).rlike(_REPRINT)
+        doubt = like_a_reprint & _maybe_reprinted(document, verbatim)
+        return F.when(doubt, _written_fields(document, keys)).otherwise(fields)
+
+    return _parse_object(document, _struct(dict.fromkeys(keys, "string")), keys[0], read)
+
 
-    return _parse_object(document, _struct(dict.fromkeys(keys, "string")), read)
+def is_object(document: Column) -> Column:
+    """Whether a document is one sound JSON object and nothing else."""
+    return _parse_object(document, _struct({_END: "string"})).isNotNull()
 
 
 def skeleton(document: Column) -> Column:
@@ -89,67 +95,60 @@ def member_types(document: Column) -> Column:
     return let(F.transform(F.map_entries(members), typed), last_of_each_key)
 
 
-def measures(details: Column) -> Column:
-    """The ``label`` and ``unit`` of each element of ``measures`` in a position's details.
+def measures(details: Column, most: int = 2**31 - 2) -> Column:
+    """The ``label`` and ``unit`` of the first ``most`` elements of ``measures`` in a position's details.
 
     An element that is no object is null. As that fails the typed parse, such details are taken
-    apart as text, like those with a label that is no string.
+    apart as text, like those with a label that the parser would print anew.
     """
     keys = ["label", "unit"]
-    schema = _struct({"measures": "array<struct<label: string, unit: string>>"})
-    bare = reduce(or_, (_maybe_bare(details, key) for key in keys))
+    schema = _struct({"measures": "array<struct<label: string, unit: string>>", _END: "string"})
 
     def measure(element: Column) -> Column:
         return F.when(element.startswith("{"), _written_fields(element, keys))
 
     def elements(listed: Column) -> Column:
-        return F.when(listed.startswith("["), F.transform(_parts(listed), measure))
+        return F.when(listed.startswith("["), F.transform(F.slice(_parts(listed), 1, most), measure))
 
-    typed = F.when(~bare, _parse_object(details, schema)["measures"])
-    written = F.when(_is_object(details), _member(_members(details), "measures"))
-    return F.coalesce(typed, let(written, elements))
+    typed = F.when(~_maybe_reprinted(details, keys), _parse_object(details, schema)["measures"])
+    written = F.when(is_object(details), _member(_members(details), "measures"))
+    return F.coalesce(F.slice(typed, 1, most), let(written, elements))
 
 
 def first_measure(details: Column) -> Column:
     """The ``label`` and ``unit`` of a position's first measure, which says what it is for."""
-    return F.get(measures(details), 0)
+    return F.get(measures(details, most=1), 0)
 
 
 def _struct(types: dict[str, str]) -> str:
-    return "struct<" + ", ".join(f"`{key}`: {kind}" for key, kind in {**types, _END: "string"}.items()) + ">"
+    return "struct<" + ", ".join(f"`{key}`: {kind}" for key, kind in types.items()) + ">"
 
 
 def _parse_object(
-    document: Column, schema: str, use: Callable[[Column], Column] = lambda parsed: parsed
+    document: Column, schema: str, key: str = _END, use: Callable[[Column], Column] = lambda parsed: parsed
 ) -> Column:
-    """Parse one JSON object as a :func:`_struct` or a map, and ``use`` it. Else null."""
+    """Parse one JSON object as a struct or map that has the text ``key``, and ``use`` it. Else null."""
     # from_json ignores all after the first value, so it has to reach a second object behind the
     # document. It also skips damage within a member, and reports that only for an outermost struct.
-    wrapped = F.concat(F.lit(f'{{"{_END}":['), document, F.lit(f',{{"{_END}":"1"}}]}}'))
+    wrapped = F.concat(F.lit(f'{{"{_END}":['), document, F.lit(f',{{"{key}":"{_END}"}}]}}'))
 
     def use_sound(outer: Column) -> Column:
         found = outer[_END]
-        sound = outer["damage"].isNull() & (F.size(found) == 2) & F.get(found, 1)[_END].isNotNull()
+        sound = outer["damage"].isNull() & (F.size(found) == 2) & (F.get(found, 1)[key] == _END)
         return F.when(sound & F.get(found, 0).isNotNull(), use(found[0]))
 
     return let(F.from_json(wrapped, f"`{_END}` array<{schema}>, damage string", _STRICT), use_sound)
 
 
-def _is_object(document: Column) -> Column:
-    return _parse_object(document, _struct({})).isNotNull()
-
-
-def _like_a_reprint(text: Column) -> Column:
-    # Digits and the minus sign sort before the colon, so most texts fail the first, cheapest test.
-    number = (text < ":") & (text.contains(".") | text.endswith('Infinity"') | (text == "0"))
-    return number | text.startswith("{") | text.startswith("[")
+def _maybe_reprinted(document: Column, keys: Iterable[str]) -> Column:
+    """Whether any of these keys, at any depth, may have a value that the parser prints anew.
 
-
-def _maybe_bare(document: Column, key: str) -> Column:
-    """Whether a number or a bracket follows this key, or a key with an escape, at any depth."""
-    bare = r'"\s*:\s*[-\d\[{]'
-    escaped = document.contains("\\u") & document.rlike(rf"\\u\w++{bare}")
-    return document.rlike(f'"{re.escape(key)}{bare}') | escaped
+    One scan serves all keys: it stops at colons, and looks back at the key only if such a value
+    follows. A key that it cannot read that way, for an escape or a wide gap, counts as one of them.
+    """
+    names, longest = "|".join(map(re.escape, keys)), max(map(len, keys))
+    is_wanted = rf'"(?:{names})"\s?:|\s\s:|\\u\w{{4,{longest + 3}}}"\s?:'
+    return document.rlike(rf":(?=\s*+(?:{_REPRINTED_VALUE}))(?<={is_wanted})")
 
 
 def _written_fields(document: Column, keys: list[str]) -> Column:
@@ -165,28 +164,37 @@ def _written_fields(document: Column, keys: list[str]) -> Column:
 
 
 def _parts(container: Column) -> Column:
-    """The members of a sound object, or the elements of a sound array, as written."""
+    """The elements of a sound array, or the keys and values of a sound object in turn, as written.
 
-    def add(state: Column, token: Column) -> Column:
-        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
-        separates = (F.least(depth, state["depth"]) == 0) | ((depth == 1) & (token == ","))
+    The text is cut at every comma and colon outside a string. To learn which cuts are at the top
+    level, the parser reads it as an array with empty strings: each element then has a comma for
+    every cut inside it. Every step is linear in the text.
+    """
+    as_array = F.translate(F.regexp_replace(container, _STRING_LITERAL, '""'), "{}:", "[],")
+    inner = F.regexp_extract(container, r"(?s)[\[{](.*)[\]}]", 1)
+    segments = F.regexp_extract_all(F.concat(inner, F.lit(",")), F.lit(_SEGMENT), 0)
+
+    def endings(element: Column) -> Column:
+        inner_cuts = F.coalesce(F.regexp_count(element, F.lit(",")), F.lit(0))
         # Sound JSON holds no NUL character.
-        text = F.concat(state["text"], F.when(separates, "\0").otherwise(token))
-        return F.struct(depth.alias("depth"), text.alias("text"))
+        return F.array_append(F.array_repeat(F.lit(""), inner_cuts), "\0")
 
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
-    marked = F.aggregate(F.regexp_extract_all(container, F.lit(_TOKEN), 0), start, add)["text"]
-    return F.array_remove(F.transform(F.split(marked, "\0"), lambda part: strip_white_space(part)), "")
+    marks = F.flatten(F.transform(F.from_json(as_array, "array<string>"), endings))
+    marked = F.array_join(F.zip_with(segments, marks, lambda segment, mark: F.concat(segment, mark)), "")
+    return F.array_remove(F.transform(F.split(marked, ".\0"), lambda part: strip_white_space(part)), "")
 
 
 def _members(document: Column) -> Column:
     """A sound object's members as ``(key, value)``, the value as written."""
 
-    def member(part: Column) -> Column:
-        key = _text(F.regexp_extract(part, _STRING_LITERAL, 0))
-        return F.struct(key.alias("key"), F.regexp_replace(part, _KEY, "").alias("value"))
+    def member(key: Column, value: Column) -> Column:
+        return F.struct(_text(key).alias("key"), value.alias("value"))
+
+    def paired(parts: Column) -> Column:
+        keys, values = F.filter(parts, lambda _, at: at % 2 == 0), F.filter(parts, lambda _, at: at % 2 == 1)
+        return F.zip_with(keys, values, member)
 
-    return F.transform(_parts(document), member)
+    return let(_parts(document), paired)
 
 
 def _member(members: Column, key: Column | str) -> Column:

@@ -1,6 +1,7 @@
 """The column functions, on cases worked out by hand. All damaged input here is made up."""
 
 import json
+import time
 from datetime import date, datetime
 from random import Random
 from unicodedata import ucd_3_2_0
@@ -220,6 +221,25 @@ def test_measures_are_objects_with_their_labels_as_written(evaluate):
     assert evaluate(lambda value: documents.measures(value)["label"], cases) == cases
 
 
+def test_cutting_out_measures_takes_time_in_proportion_to_their_number(evaluate):
+    def seconds(count):
+        # The number among the measures fails the typed parse, so these details are taken apart as text.
+        details = json.dumps({"measures": [{"label": "A, B", "unit": "]"}] * count + [3]})
+        start = time.perf_counter()
+        first = evaluate(lambda value: documents.first_measure(value)["label"], [details])
+        assert first == {details: "A, B"}
+        return time.perf_counter() - start
+
+    # A cost that grew with the square would be 400 times as high.
+    assert seconds(40_000) < 40 * seconds(2_000)
+
+
+def test_ordinary_reports_are_not_taken_apart_as_text(evaluate):
+    cases = {'{"v": "1.3", "other": 3.5, "w": 30, "sub_v": -0, "note": "\\u00e9"}': False}
+    cases |= dict.fromkeys(['{"w": 1e3}', '{"v"   :-0}', '{"\\u0076": []}', '{"x": {"v" : 1.5}}'], True)
+    assert evaluate(lambda value: documents._maybe_reprinted(value, "vw"), cases) == cases
+
+
 def strict_fields(document, keys):
     """Python's parser judges the document, and tells where each member's value ends."""
     decoder, found = json.JSONDecoder(parse_constant=int), {}

@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
-# A Bloom filter has at most this many 64-bit words, and a key sets this many bits in one of them.
-_BLOOM_WORDS = 2**22
-_BLOOM_BITS = 3
-
 # The rows of one key are spread until they fill at most half an average task, or this share of all.
 _FINEST_SHARE = 1e-4
 
@@ -52,20 +48,6 @@ def join_all(rows: DataFrame, details: DataFrame, on: str, sample: DataFrame | N
     )
 
 
-def where_maybe_in(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """All ``rows`` whose ``on`` is in ``keys`` and a few more, without shuffling ``rows``.
-
-    What is broadcast is a Bloom filter, whose size has a fixed limit. It lets through about 3% of
-    the other rows with 30 million keys, and more with more.
-    """
-    word = F.pmod(F.shiftright(F.xxhash64(on), 6 * _BLOOM_BITS), _BLOOM_WORDS)
-    shifts = (f"shiftleft(1L, int(shiftright(xxhash64({on}), {6 * at}) & 63))" for at in range(_BLOOM_BITS))
-    bits = F.expr(" | ".join(shifts))
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), is_set, "left_semi")
-
-
 def _salts(details: DataFrame, on: str, share: float) -> Column:
     """A map from each key with more than ``share`` of the rows, as text, to its number of such shares."""
     counts = details.groupBy(F.col(on).cast("string").alias("key")).count()

@@ -3,6 +3,7 @@
 Parsing dominates the cost of every job on it, so callers name the fields they need.
 """
 
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,8 @@ from fleetpulse.functions.documents import parse_fields
 from fleetpulse.functions.numbers import read_integer, read_number, round_half_even, truncating_div
 from fleetpulse.functions.text import firmware_name, has_letter
 from fleetpulse.functions.times import local_minute, minute_of_millis, read_millis
-from fleetpulse.operators.joins import join_summary, where_maybe_in
+from fleetpulse.operators.joins import join_summary
+from fleetpulse.operators.row_addresses import ADDRESS, rows_at, with_address
 from fleetpulse.operators.sequences import Sequences
 from fleetpulse.settings import Settings
 
@@ -61,6 +63,13 @@ READINGS_SCHEMA = """
     battery_forecast_at timestamp_ntz"""
 READING_COLUMNS = tuple(column.split()[0] for column in READINGS_SCHEMA.split(","))
 
+# The fields behind those columns of the report that are not fields themselves.
+_MADE_FROM = {
+    "firmware_missing": ("firmware",),
+    "battery_forecast_at": ("forecast_ms", "has_forecast"),
+    "version": ("hardware", "firmware"),
+}
+
 # Decimal places with which the report shows each measure.
 DISPLAY_PLACES = {"initial_voltage": 2, "voltage": 2, "consumption": 3, "temperature": 0}
 
@@ -89,6 +98,19 @@ def _field_readers(names: tuple[str, ...]) -> tuple[Column, dict[str, Column]]:
     return parse_fields(F.col("report"), keys, verbatim=texts.values()), columns
 
 
+def fields_behind(columns: Iterable[str]) -> list[str]:
+    """Those of ``READING_FIELDS`` that it takes to compute these columns of the report."""
+    needed = {field for column in columns for field in _MADE_FROM.get(column, [column])}
+    return [field for field in READING_FIELDS if field in needed]
+
+
+def with_unread_fields(rows: DataFrame) -> DataFrame:
+    """Add whichever of ``READING_FIELDS`` were left unparsed, as if the report lacked them."""
+    absent, unread = F.lit(None).cast("string"), [name for name in READING_FIELDS if name not in rows.columns]
+    typed = {name: read(absent) for name, (_, read) in _READERS.items() if name in unread}
+    return rows.withColumns(dict.fromkeys(unread, absent) | typed)
+
+
 def timed_daily(reports: DataFrame, field: str) -> DataFrame:
     """Daily reports that have a sensor, a time and ``field``, cut down to those. Repeats stay."""
     return (
@@ -117,13 +139,15 @@ def latest_daily(reports: DataFrame, *fields: str) -> DataFrame:
     """Each sensor's summary: the daily report that arrived last, with the named fields.
 
     Each task passes on one report per sensor, so a flooding sensor costs no more than another. But
-    files in arrival order hold a sensor about once each, so for many fields the winning ids are
+    files in arrival order hold a sensor about once each, so for many fields the winning rows are
     found first, and the other reports stay in their scan. This works on a stream as well.
     """
     if len(fields) > _FEW_FIELDS and not reports.isStreaming:
-        daily = with_fields(reports, "sensor", "report_type").where(IS_DAILY)
-        winners = daily.groupBy("sensor").agg(F.max("summary_id").alias("summary_id"))
-        reports = where_maybe_in(reports, winners, "summary_id")
+        addressed = with_address(reports)
+        daily = with_fields(addressed, "sensor", "report_type").where(IS_DAILY)
+        # A task that is run again must choose the same one of a report's copies.
+        winner = F.max(F.struct("summary_id", ADDRESS))[ADDRESS].alias(ADDRESS)
+        reports = rows_at(addressed, daily.groupBy("sensor").agg(winner))
     last = F.max_by(F.struct("summary_id", "reported_at", *fields), "summary_id").alias("last")
     daily = with_fields(reports, "sensor", "report_type", *fields).where(IS_DAILY)
     return daily.groupBy("sensor").agg(last).select("sensor", "last.*")
@@ -137,8 +161,8 @@ def with_summary(fleet: DataFrame, reports: DataFrame, *fields: str) -> DataFram
 def with_readings(rows: DataFrame, settings: Settings) -> DataFrame:
     """Turn ``READING_FIELDS`` into ``READING_COLUMNS`` as the report shows them, but unrounded.
 
-    Rows without a report get the report's stand-ins: no signal strength is 0, no firmware is
-    "undefined" (and ``firmware_missing``), and no forecast is the start of 1970.
+    No firmware is "undefined" (and ``firmware_missing``), and no forecast is the start of 1970. A
+    missing or unreadable number stays null, so that no rule fires on it.
     """
     forecast = F.col("forecast_ms")
     if not settings.missing_forecast_as_null:
@@ -147,7 +171,7 @@ def with_readings(rows: DataFrame, settings: Settings) -> DataFrame:
         {
             "firmware": firmware_name(F.col("firmware"), settings.labels),
             "firmware_missing": ~has_letter(F.col("firmware")),
-            "rssi": F.coalesce(_scaled_rssi(F.col("rssi"), settings), F.lit(0.0)),
+            "rssi": _scaled_rssi(F.col("rssi"), settings),
             # A window of n samples gives n / 2 spectral lines.
             "spectral_window": truncating_div(F.col("spectral_window"), 2),
             "battery_forecast_at": local_minute(minute_of_millis(forecast), settings),
@@ -156,15 +180,10 @@ def with_readings(rows: DataFrame, settings: Settings) -> DataFrame:
 
 
 def with_rounding(rows: DataFrame) -> DataFrame:
-    """Round whichever of the report's measures are present."""
-    present = set(rows.columns)
-    return rows.withColumns(
-        {
-            name: round_half_even(F.col(name), places)
-            for name, places in DISPLAY_PLACES.items()
-            if name in present
-        }
-    )
+    """Round whichever of the report's measures are present, and show a missing signal strength as 0."""
+    shown = {name: round_half_even(F.col(name), places) for name, places in DISPLAY_PLACES.items()}
+    shown["rssi"] = F.coalesce("rssi", F.lit(0.0))
+    return rows.withColumns({name: shown[name] for name in rows.columns if name in shown})
 
 
 def typed_reports(reports: DataFrame, settings: Settings) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,6 +60,14 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return _write(rows, _scratch_path(reader or rows.sparkSession), reader)
 
 
+def materialize_in_turn(first: DataFrame, others: Iterable[DataFrame]) -> DataFrame:
+    """The union of some frames, computed one at a time so that no two hold their broadcasts at once."""
+    path = _scratch_path(first.sparkSession)
+    for number, rows in enumerate(chain([first], others)):
+        rows.write.parquet(f"{path}/{number}")
+    return first.sparkSession.read.schema(first.schema).parquet(path, recursiveFileLookup=True)
+
+
 class Iterates:
     """Materializes the states of an iteration, and removes each as soon as the next is complete."""
 

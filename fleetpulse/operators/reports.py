@@ -14,7 +14,7 @@ from fleetpulse.functions.numbers import read_integer, read_number, round_half_e
 from fleetpulse.functions.text import firmware_name, has_letter
 from fleetpulse.functions.times import local_minute, minute_of_millis, read_millis
 from fleetpulse.operators.joins import join_summary
-from fleetpulse.operators.row_addresses import ADDRESS, rows_at, with_address
+from fleetpulse.operators.row_addresses import ADDRESS, Addressed
 from fleetpulse.operators.sequences import Sequences
 from fleetpulse.settings import Settings
 
@@ -143,14 +143,18 @@ def latest_daily(reports: DataFrame, *fields: str) -> DataFrame:
     found first, and the other reports stay in their scan. This works on a stream as well.
     """
     if len(fields) > _FEW_FIELDS and not reports.isStreaming:
-        addressed = with_address(reports)
-        daily = with_fields(addressed, "sensor", "report_type").where(IS_DAILY)
+        addressed = Addressed.of(reports)
+        daily = with_fields(addressed.rows, "sensor", "report_type").where(IS_DAILY)
         # A task that is run again must choose the same one of a report's copies.
         winner = F.max(F.struct("summary_id", ADDRESS))[ADDRESS].alias(ADDRESS)
-        reports = rows_at(addressed, daily.groupBy("sensor").agg(winner))
+        reports = addressed.at(daily.groupBy("sensor").agg(winner))
+    return last_per_sensor(with_fields(reports, "sensor", "report_type", *fields).where(IS_DAILY), *fields)
+
+
+def last_per_sensor(parsed: DataFrame, *fields: str) -> DataFrame:
+    """Of each sensor's parsed reports, the one with the highest id."""
     last = F.max_by(F.struct("summary_id", "reported_at", *fields), "summary_id").alias("last")
-    daily = with_fields(reports, "sensor", "report_type", *fields).where(IS_DAILY)
-    return daily.groupBy("sensor").agg(last).select("sensor", "last.*")
+    return parsed.groupBy("sensor").agg(last).select("sensor", "last.*")
 
 
 def with_summary(fleet: DataFrame, reports: DataFrame, *fields: str) -> DataFrame:

@@ -1,92 +1,93 @@
 """Going back to chosen rows of a table, without shuffling the others.
 
-A first pass over a few columns chooses rows by their *address*: a hash of their file, and their place in
-it. The addresses become one bitmap per block of rows, and a second scan keeps the rows whose bit is set.
+A first pass over a few columns chooses rows by their *address*: their file, and their place in it. The
+addresses become one bitmap per block of rows, and a second scan keeps the rows whose bit is set.
 
 The bitmaps take under two bits per row, and so grow with the table. They are broadcast only up to a
 checked size. Beyond it the files are read in *waves*, each with the bitmaps of its own files alone.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetpulse.sources.scratch import materialize, materialize_in_turn
 
 ADDRESS = "row_address"
 
-# A block is eight words of 64 rows, and takes about 100 bytes in a broadcast.
+# A block is eight words of 64 rows and takes about 120 bytes in a broadcast, so this is some 60 MB.
+MAX_BLOCKS = 2**19
 _WORD_BITS, _BLOCK_BITS = 6, 9
-# Places wrap around in a larger file, so that no file has more blocks than one broadcast may.
-_FILE_BITS = 28
-MAX_BLOCKS = 2 ** (_FILE_BITS - _BLOCK_BITS)
-
-_FILE = "row_file"
-
-
-def with_address(rows: DataFrame) -> DataFrame:
-    """Add ``ADDRESS``. Rows that do not come from a scan of Parquet files are stored first."""
-    try:
-        return _addressed(rows)
-    except AnalysisException:
-        return _addressed(materialize(rows))
-
-
-def rows_at(rows: DataFrame, chosen: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
-    """Those of the ``rows``, :func:`with_address`, whose address is in ``chosen``.
-
-    Two files may hash alike, so on rare occasions a row comes along that was not chosen. No broadcast
-    holds more than ``max_blocks`` blocks or those of one file, which is some 50 MB by default.
-    """
-    words = range(2 ** (_BLOCK_BITS - _WORD_BITS))
-    bits = F.array(*(F.bit_or(F.when(_word() == word, _bit()).otherwise(0)) for word in words))
-    bitmaps = chosen.groupBy(_block().alias("_block")).agg(bits.alias("_bits"))
-    # This count reads no column of the table, and spares a small one the storing of its bitmaps.
-    if rows.select(_block()).distinct().count() <= max_blocks:
-        return _marked(rows, bitmaps)
-
-    file = F.shiftright("_block", _FILE_BITS - _BLOCK_BITS).alias("_file")
-    bitmaps = materialize(bitmaps.select("*", file).repartitionByRange("_file"))
-    per_file = bitmaps.groupBy("_file").count().orderBy("_file").toLocalIterator()
-    waves = (
-        _marked(rows.where(F.col(_FILE).between(*files)), bitmaps.where(F.col("_file").between(*files)))
-        for files in list(_waves(per_file, max_blocks))
-    )
-    return materialize_in_turn(rows.limit(0), waves)
-
-
-def _addressed(scan: DataFrame) -> DataFrame:
-    metadata = scan.metadataColumn("_metadata")
-    file, place = F.hash(metadata["file_path"]).cast("long"), metadata["row_index"] % 2**_FILE_BITS
-    return scan.withColumns({_FILE: file, ADDRESS: F.shiftleft(file, _FILE_BITS) + place})
-
-
-def _waves(per_file: Iterable[tuple[int, int]], max_blocks: int) -> Iterator[tuple[int, int]]:
-    """The first and last file of each wave, from the files in order with their numbers of blocks."""
-    first = last = held = 0
-    for file, blocks in per_file:
-        if held and held + blocks > max_blocks:
+
+_FILE, _PLACE = f"{ADDRESS}.file", f"{ADDRESS}.place"
+_BLOCK = f"shiftright({_PLACE}, {_BLOCK_BITS})"
+_WORD = f"shiftright(int({_PLACE} % {2**_BLOCK_BITS}), {_WORD_BITS})"
+_BIT = f"shiftleft(1L, int({_PLACE} % {2**_WORD_BITS}))"
+
+
+@dataclass(frozen=True)
+class Addressed:
+    """``rows`` with a unique ``ADDRESS`` each, and an upper bound on the ``blocks`` that they lie in."""
+
+    rows: DataFrame
+    blocks: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Addressed":
+        """Address the rows of a Parquet scan, which may be filtered. Any others are stored first."""
+        if not _is_parquet_scan(rows):
+            rows = materialize(rows)
+        metadata = rows.metadataColumn("_metadata")
+        file, place = F.xxhash64(metadata["file_path"]).alias("file"), metadata["row_index"].alias("place")
+        # Unless there is a filter, this reads no column.
+        files = rows.groupBy(file).agg((F.max(place) + 1).alias("span"), F.count("*").alias("n"))
+        blocks, read_twice = files.selectExpr(f"sum(ceil(span / {2**_BLOCK_BITS}))", "any(n > span)").first()
+        if read_twice:
+            return cls.of(materialize(rows))
+        return cls(rows.withColumn(ADDRESS, F.struct(file, place)), blocks or 0)
+
+    def at(self, chosen: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
+        """The rows whose address is in ``chosen``. No broadcast holds more than ``max_blocks`` blocks."""
+        words = (f"bit_or(if({_WORD} = {at}, {_BIT}, 0))" for at in range(2 ** (_BLOCK_BITS - _WORD_BITS)))
+        blocks = chosen.groupBy(F.expr(f"{_FILE} AS _file"), F.expr(f"{_BLOCK} AS _block"))
+        bitmaps = blocks.agg(F.expr(f"array({', '.join(words)}) AS _bits"))
+        if self.blocks <= max_blocks:
+            return _marked(self.rows, bitmaps)
+
+        # A section is a file, or as much of a larger one as fits a wave.
+        section = F.expr(f"struct(_file, _block DIV {max_blocks})")
+        bitmaps = materialize(bitmaps.repartitionByRange("_file", "_block"))
+
+        def wave(first: Row, last: Row) -> DataFrame:
+            ends = (F.struct(*(F.lit(each).cast("long") for each in end)) for end in (first, last))
+            own = bitmaps.where(F.col("_file").between(first[0], last[0]) & section.between(*ends))
+            return _marked(self.rows.where(F.col(_FILE).between(first[0], last[0])), own)
+
+        sections = sorted(bitmaps.groupBy(section).count().collect())
+        return materialize_in_turn(self.rows.limit(0), (wave(*ends) for ends in _waves(sections, max_blocks)))
+
+
+def _is_parquet_scan(rows: DataFrame) -> bool:
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter") and step.deterministic():
+        step = step.child()
+    return step.nodeName() == "LogicalRelation" and step.relation().toString() == "parquet"
+
+
+def _waves(sections: Iterable[tuple[Row, int]], max_blocks: int) -> Iterator[tuple[Row, Row]]:
+    """The first and last section of each wave, from the sections in order with their numbers of blocks."""
+    first, last, held = None, None, 0
+    for section, blocks in sections:
+        if held + blocks > max_blocks:
             yield first, last
             held = 0
-        first, last, held = first if held else file, file, held + blocks
+        first, last, held = first if held else section, section, held + blocks
     if held:
         yield first, last
 
 
 def _marked(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    is_set = F.col("_bits")[_word().cast("int")].bitwiseAND(_bit()) != 0
-    return rows.join(F.broadcast(bitmaps), (_block() == F.col("_block")) & is_set, "left_semi")
-
-
-def _block() -> Column:
-    return F.shiftright(ADDRESS, _BLOCK_BITS)
-
-
-def _word() -> Column:
-    return F.expr(f"({ADDRESS} & {2**_BLOCK_BITS - 1}) >> {_WORD_BITS}")
-
-
-def _bit() -> Column:
-    return F.expr(f"shiftleft(1L, int({ADDRESS} & {2**_WORD_BITS - 1}))")
+    is_marked = f"{_FILE} = _file AND {_BLOCK} = _block AND _bits[{_WORD}] & {_BIT} <> 0"
+    return rows.join(F.broadcast(bitmaps), F.expr(is_marked), "left_semi")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import row_addresses
-from fleetpulse.operators.row_addresses import MAX_BLOCKS, rows_at, with_address
+from fleetpulse.operators.row_addresses import ADDRESS, MAX_BLOCKS, Addressed
 
 # The ends of words and blocks, a dense stretch, and a sprinkling; the last file has none.
 CHOSEN = "id < 15000 AND (id % 3000 IN (0, 63, 64, 511, 512) OR id BETWEEN 4000 AND 5000 OR id % 977 = 0)"
@@ -22,7 +22,7 @@ def ids(rows):
     return sorted(row.id for row in rows.collect())
 
 
-@pytest.mark.parametrize("max_blocks, broadcasts", [(MAX_BLOCKS, {1}), (12, {2, 3}), (1, {5})])
+@pytest.mark.parametrize("max_blocks, broadcasts", [(MAX_BLOCKS, [1]), (12, [2, 3]), (3, range(7, 11))])
 def test_exactly_the_chosen_rows_come_back(table, monkeypatch, max_blocks, broadcasts):
     marked, sizes, files = row_addresses._marked, [], []
 
@@ -33,18 +33,21 @@ def test_exactly_the_chosen_rows_come_back(table, monkeypatch, max_blocks, broad
         return marked(rows, bitmaps)
 
     monkeypatch.setattr(row_addresses, "_marked", measured)
-    rows = with_address(table)
-    assert ids(rows_at(rows, rows.where(CHOSEN), max_blocks)) == ids(table.where(CHOSEN))
-    assert len(sizes) in broadcasts and max(sizes) <= max(max_blocks, 6)
-    assert sum(files) <= 6
+    addressed = Addressed.of(table)
+    assert ids(addressed.at(addressed.rows.where(CHOSEN), max_blocks)) == ids(table.where(CHOSEN))
+    assert len(sizes) in broadcasts and max(sizes) <= max_blocks
+    # Only a file that is larger than a wave is read more than once.
+    assert sum(files) <= 6 * max(6 / max_blocks, 1)
 
 
 def test_nothing_is_chosen(table):
-    rows = with_address(table)
-    assert ids(rows_at(rows, rows.where("id < 0"), max_blocks=1)) == []
+    addressed = Addressed.of(table)
+    assert ids(addressed.at(addressed.rows.where("id < 0"), max_blocks=1)) == []
 
 
-def test_filtered_and_computed_rows_have_addresses_too(table):
-    for source in (table.where("id % 7 = 0"), table.union(table.select(-F.col("id")))):
-        rows = with_address(source)
-        assert ids(rows_at(rows, rows.where(CHOSEN))) == ids(source.where(CHOSEN))
+def test_every_row_gets_an_address_of_its_own(spark, table):
+    doubled = table.select(F.explode(F.array("id", "id")).alias("id"))
+    for source in (table.where("id % 7 = 0"), doubled, spark.read.parquet(*table.inputFiles() * 2)):
+        addressed = Addressed.of(source)
+        firsts = addressed.rows.where(CHOSEN).groupBy("id").agg(F.min(ADDRESS).alias(ADDRESS))
+        assert ids(addressed.at(firsts)) == ids(source.where(CHOSEN).distinct())

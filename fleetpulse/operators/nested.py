@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, NumericType, StructField, StructType
 
 def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
     """Make a column of every struct leaf, named by its path. Arrays and maps stay whole."""
-    paths = list(_leaf_paths(rows.schema))
+    paths = [path for path, _ in declared_leaves(rows.schema)]
     names = [separator.join(path) for path in paths]
     clashes = sorted(name for name, uses in Counter(names).items() if uses > 1)
     if clashes:
@@ -18,6 +18,15 @@ def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
     return rows.select(*(F.col(".".join(map(_quoted, path))).alias(name) for path, name in zip(paths, names)))
 
 
+def declared_leaves(schema: StructType) -> Iterator[tuple[tuple[str, ...], str]]:
+    """The path and the type of every struct leaf, in order."""
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from (((field.name, *path), kind) for path, kind in declared_leaves(field.dataType))
+        else:
+            yield (field.name,), field.dataType.simpleString()
+
+
 def profile_attributes(items: DataFrame) -> DataFrame:
     """For each column of flattened documents that holds a value: its JSON type and exact counts.
 
@@ -47,13 +56,5 @@ def _as_text(field: StructField) -> Column:
     return F.to_json(value) if isinstance(field.dataType, ArrayType) else value.cast("string")
 
 
-def _leaf_paths(schema: StructType) -> Iterator[tuple[str, ...]]:
-    for field in schema:
-        if isinstance(field.dataType, StructType):
-            yield from ((field.name, *path) for path in _leaf_paths(field.dataType))
-        else:
-            yield (field.name,)
-
-
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

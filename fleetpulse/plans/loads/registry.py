@@ -6,8 +6,10 @@ from pyspark.sql.types import StructType
 
 from fleetpulse.functions.times import from_millis
 from fleetpulse.operators.gateways import latest_heartbeats, readable_heartbeats, registry
-from fleetpulse.operators.nested import flatten, profile_attributes
-from fleetpulse.sources.gateway_export import found_schema, read_gateway_export, with_undeclared
+from fleetpulse.operators.nested import declared_leaves, flatten, profile_attributes
+from fleetpulse.operators.schemaless import leaf_columns, leaf_rows, leaf_types
+from fleetpulse.session import derived_session
+from fleetpulse.sources.gateway_export import read_gateway_export, read_schemaless_export
 from fleetpulse.sources.schemas import source_schema
 from fleetpulse.sources.scratch import materialize, output_folder
 from fleetpulse.sources.snapshot import read_tables
@@ -25,14 +27,12 @@ def load_gateway_export(
 
     Nested attributes become columns such as ``config_net_mode``. Nothing is cleaned or dropped, so
     the table shows the registry as it is. ``schema`` may declare further attributes, and
-    ``keep_undeclared`` adds all others that any item has, at the cost of a second pass.
+    ``keep_undeclared`` adds all others, as ``discover_gateway_attributes`` finds them.
     """
+    schema = schema or source_schema("gateways")
     if keep_undeclared:
-        schema = with_undeclared(spark, source, schema)
-    items = flatten(read_gateway_export(spark, source, schema))
-    with VersionedFolder(spark, f"{output_folder(spark, output)}/gateway_items").new_version() as version:
-        items.write.parquet(version.path)
-    return spark.read.schema(items.schema).parquet(version.path)
+        return _store_items(_with_all_attributes(spark, source, schema), output_folder(spark, output))
+    return _store_items(flatten(read_gateway_export(spark, source, schema)), output_folder(spark, output))
 
 
 def discover_gateway_attributes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -40,11 +40,41 @@ def discover_gateway_attributes(spark: SparkSession, source: str, output: str |
 
     Nothing is declared and every item is looked at, so the rarest attribute gets its column too.
     Each row gives a column's JSON type, how many items have it, its number of different values and
-    its share of all items, as measured on the stored table. An attribute whose type differs between
-    items is kept as text. Two that would get the same column name, case aside, stop the load. If no
-    item has any attribute, the table gets the declared columns, as Parquet needs at least one.
+    its share of all items, as measured on the stored table.
+
+    Case counts, so a table with both ``mode`` and ``Mode`` must be read with ``spark.sql.caseSensitive``.
+    A path that is a leaf in one item and an object in another gets a column beside those of its own
+    leaves, and one whose type differs between items is kept as text. Two paths that join to the same
+    name stop the load. If no item has any attribute, the table gets the declared columns.
+    """
+    items = _store_items(_with_all_attributes(spark, source, StructType()), output_folder(spark, output))
+    return materialize(profile_attributes(items), reader=spark)
+
+
+def attribute_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The leaves that :func:`store_gateway_attributes` keeps under ``output``."""
+    schema = """item_id bigint, gateway_id string, attribute string, path array<string>, json_type string,
+        value string"""
+    return KeyedTable(spark, f"{output}/gateway_attributes", schema, ["item_id", "path"])
+
+
+def store_gateway_attributes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Load a registry export as searchable rows of attribute and value, and count the items with each.
+
+    The table has a row for every leaf of every item, so it takes one pass, any number of attributes,
+    and any mixture of spellings, types and shapes. ``item_id`` ties an item's rows together within one
+    load, and ``path`` tells ``a.b`` from ``a_b``. Files are sorted by attribute, so a search skips most
+    of each. Returns each ``gateway_id``'s distinct values, with the number of its ``items`` that hold them.
     """
-    return profile_attributes(load_gateway_export(spark, source, output, found_schema(spark, source)))
+    items = read_schemaless_export(spark, source).select(
+        F.monotonically_increasing_id().alias("item_id"),
+        F.variant_get("item", "$.gateway_id", "string").alias("gateway_id"),
+        "item",
+    )
+    table = attribute_table(spark, output_folder(spark, output))
+    table.replace(leaf_rows(items).sortWithinPartitions("attribute", "value"))
+    values = table.read().groupBy("gateway_id", "attribute", "value", "json_type")
+    return values.agg(F.count("*").alias("items"))
 
 
 def registry_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -94,6 +124,21 @@ def merge_heartbeats(stored: KeyedTable, feed: DataFrame) -> DataFrame:
     return merged.drop("config")
 
 
+def _with_all_attributes(spark: SparkSession, source: str, declared: StructType) -> DataFrame:
+    """A flat export: the ``declared`` attributes with their types, then all others that any item has."""
+    items = read_schemaless_export(derived_session(spark, {"spark.sql.caseSensitive": "true"}), source)
+    known = dict(declared_leaves(declared))
+    types = {path: known.get(path, kind) for path, kind in (known | leaf_types(items)).items()}
+    # Parquet needs at least one column.
+    return leaf_columns(items, types or dict(declared_leaves(source_schema("gateways"))))
+
+
+def _store_items(items: DataFrame, output: str) -> DataFrame:
+    with VersionedFolder(items.sparkSession, f"{output}/gateway_items").new_version() as version:
+        items.write.parquet(version.path)
+    return items.sparkSession.read.schema(items.schema).parquet(version.path)
+
+
 def _newest_items(gateways: DataFrame) -> DataFrame:
     return (
         registry(gateways)

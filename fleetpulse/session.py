@@ -38,6 +38,16 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def derived_session(spark: SparkSession, config: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark`` but for ``config``, which leaves the caller's as they are."""
+    derived = spark.newSession()
+    inherited = derived.conf.getAll
+    for key, value in {**spark.conf.getAll, **config}.items():
+        if inherited.get(key) != value:
+            derived.conf.set(key, value)
+    return derived
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, in the caller's job group."""
     with ThreadPoolExecutor() as pool:

@@ -4,7 +4,9 @@ import json
 import uuid
 from collections import Counter
 from contextlib import closing
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,10 +19,12 @@ from fleetpulse.plans.loads.landing import (
     source_snapshot_load,
 )
 from fleetpulse.plans.loads.registry import (
+    attribute_table,
     discover_gateway_attributes,
     gateway_registry_upsert,
     load_gateway_export,
     registry_table,
+    store_gateway_attributes,
 )
 from fleetpulse.plans.report.health import fleet_health_report
 from fleetpulse.sources.database import Database
@@ -156,6 +160,67 @@ def test_discovery_finds_every_attribute_of_every_file(spark, tmp_path):
     assert (stored.count(), len(stored.columns)) == (10, 5)
 
 
+def test_discovery_keeps_names_that_differ_in_case_and_paths_that_change_shape(spark, tmp_path):
+    one = {"mode": "a", "radio": {"ch1": {"slot": 1}}, "size": 12, "serial": 10**30, "gain": 2}
+    other = {"Mode": "b", "radio": "off", "size": "big", "serial": 1, "gain": 0.5}
+    export = write_export(tmp_path / "in", [one], [other])
+    found = discover_gateway_attributes(spark, export, f"{tmp_path}/out").select("attribute", "json_type")
+    numbers, texts = ["radio_ch1_slot", "serial", "gain"], ["mode", "Mode", "radio", "size"]
+    assert dict(found.collect()) == dict.fromkeys(numbers, "number") | dict.fromkeys(texts, "string")
+    files = (tmp_path / "out" / "gateway_items").glob("version=*/*.parquet")
+    rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    assert {tuple(row[name] for name in [*numbers, *texts]) for row in rows} == {
+        (1, 10**30, 2.0, "a", None, None, "12"),
+        (None, 1, 0.5, None, "b", "off", "big"),
+    }
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_discovery_stops_at_two_paths_with_one_name(spark, tmp_path):
+    export = write_export(tmp_path / "in", [{"a_b": 1}], [{"a": {"b": 2}}])
+    with pytest.raises(ValueError, match="flatten to: a_b"):
+        discover_gateway_attributes(spark, export, f"{tmp_path}/out")
+
+
+def test_the_attribute_store_holds_every_leaf_of_every_item(spark, tmp_path):
+    dice, keys = Random(4), ["a", "A", "b", "a_b", "", 'é "{.`']
+    values = [None, {}, "", "12", '{"a": 1}\r\n\0', 12, -(2**63), 10**30, 2.5, True]
+    values += [[], [11, None], [{"a": "é"}]]
+    kinds = {str: "string", bool: "boolean", list: "array"}
+
+    def members(depth):
+        nested = {key: depth and dice.random() < 0.4 for key in dice.sample(keys, dice.randrange(4))}
+        return {key: members(depth - 1) if nested[key] else dice.choice(values) for key in nested}
+
+    def leaves(value, path=()):
+        if isinstance(value, dict):
+            return [leaf for key in value for leaf in leaves(value[key], (*path, key))]
+        text = value if isinstance(value, str) else json.dumps(value, separators=",:", ensure_ascii=False)
+        return [] if value is None else [(path, text, kinds.get(type(value), "number"))]
+
+    items = [{"gateway_id": dice.choice([None, "G\n", "H"]), **members(4)} for _ in range(300)]
+    items.append(json.loads('{"d":' * 60 + "1" + "}" * 60))
+    export = write_export(tmp_path / "in", items, items[:50])
+    (tmp_path / "in" / "blank.json").write_text("\n \r\n")
+    counts = store_gateway_attributes(spark, export, f"{tmp_path}/out").collect()
+    walked = [(item.get("gateway_id"), sorted(leaves(item))) for item in items + items[:50]]
+    expected = Counter((gateway, "_".join(path), *rest) for gateway, own in walked for path, *rest in own)
+    assert {row[:4]: row.items for row in counts} == expected
+    stored = {}
+    for row in attribute_table(spark, f"{tmp_path}/out").read().collect():
+        stored.setdefault(row.item_id, []).append((tuple(row.path), row.value, row.json_type))
+    assert sorted(map(sorted, stored.values())) == sorted(own for _, own in walked if own)
+
+
+# Damaged on purpose.
+@pytest.mark.parametrize("line", ['{"a": "GW-', '{"a": 1} {"a": 2}', "[1]", '{"a": 1, "a": 2}'])
+def test_a_damaged_line_stops_a_schemaless_load(spark, tmp_path, line):
+    (tmp_path / "items.json").write_text(line)
+    with pytest.raises(Exception, match="a damaged item in .*items.json|MALFORMED_RECORD|DUPLICATE_KEY"):
+        store_gateway_attributes(spark, str(tmp_path / "items.json"), f"{tmp_path}/out")
+    assert attribute_table(spark, f"{tmp_path}/out").versions() == []
+
+
 def test_items_without_attributes_are_stored_and_list_nothing(spark, tmp_path):
     export = write_export(tmp_path / "in", [{}, {"config": {}}])
     assert discover_gateway_attributes(spark, export, f"{tmp_path}/out").isEmpty()

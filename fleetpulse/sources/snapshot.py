@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.session import concurrently
+from fleetpulse.sources.buckets import Buckets
 from fleetpulse.sources.schemas import check_schema, source_schema
 
 Tables = Mapping[str, DataFrame]
 
+# The tables that a snapshot may hold in buckets of ``board_id``, the key of the hierarchy's largest join.
+BUCKETED = ("positions", "boards")
+
 
 def table_path(folder: str, table: str) -> str:
     """Where a snapshot folder keeps a table."""
@@ -20,6 +24,8 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one table with its declared schema, after checking the files against it."""
     path = table_path(folder, table)
     check_schema(table, spark.read.parquet(path).schema)
+    if table in BUCKETED and (buckets := Buckets.of(spark, path)):
+        return buckets.read(spark, path, source_schema(table))
     return spark.read.schema(source_schema(table)).parquet(path)
 
 

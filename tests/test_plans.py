@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fleetpulse.crosscheck import expected_sql
 from fleetpulse.operators.joins import join_all, join_summary
 from fleetpulse.operators.reports import READING_FIELDS, daily_series, latest_daily, sensor_sequences
 from fleetpulse.operators.sequences import ORDINAL
@@ -15,9 +16,12 @@ from fleetpulse.plans.dashboards.connectivity import (
 )
 from fleetpulse.plans.faults.open_tickets import aged_occurrences
 from fleetpulse.plans.gateways.attribution import gateway_outage_attribution
+from fleetpulse.plans.loads.landing import landed_snapshots, source_snapshot_load
 from fleetpulse.plans.report.health import REPORT_TABLES, build_report, sensor_inventory
+from fleetpulse.plans.report.views import live_positions
+from fleetpulse.sources.buckets import LAYOUT_FILE
 from fleetpulse.sources.snapshot import read_table, read_tables
-from tests.support import one_sensor, write_snapshot
+from tests.support import assert_matches_sql, one_sensor, write_snapshot
 
 # Under these, the test tables count as too large to broadcast and their hot keys as worth splitting.
 # The last is Spark's default, which a caller's session may have.
@@ -114,6 +118,25 @@ def test_a_large_facilitys_connected_positions_do_not_meet_in_one_task(spark, tm
     assert max(positions) < 1.3 * min(positions)
 
 
+def test_bucketed_positions_join_their_boards_without_a_shuffle(spark, awkward, tmp_path, as_if_large):
+    output = f"{tmp_path}/d'água 100%"
+    manifest = source_snapshot_load(spark, awkward, output, buckets=3)
+    assert_matches_sql(manifest, awkward, expected_sql("source_snapshot_load"))
+    (landed,) = landed_snapshots(spark, output).current()
+    for source, shuffled_by_board in ((awkward, 2), (landed.path, 0)):
+        placed = live_positions(spark, source)
+        assert sum("board_id" in keys for keys, _ in shuffles(placed)) == shuffled_by_board
+    assert_matches_sql(placed, awkward, expected_sql("live_positions"))
+    assert not spark.catalog.listTables(pattern="fleetpulse_*")
+
+
+def test_a_board_with_a_third_of_the_positions_is_not_put_in_a_bucket(spark, tmp_path):
+    positions = [{"position_id": n, "board_id": n if n % 3 else 0} for n in range(900)]
+    source = write_snapshot(tmp_path / "in", positions=positions)
+    source_snapshot_load(spark, source, str(tmp_path), buckets=8)
+    assert list(tmp_path.glob("snapshot/*/boards.parquet")) and not list(tmp_path.rglob(LAYOUT_FILE))
+
+
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, as_if_large, plan_of):
     joined = join_summary(hot_rows(spark), hot_rows(spark).groupBy("key").count(), "key")
     assert len(joined.toArrow()) == 60_000

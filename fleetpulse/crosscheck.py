@@ -5,6 +5,7 @@ windowing whole groups, so that they share none of the jobs' techniques. They ex
 source table and assume the default settings.
 """
 
+import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -12,11 +13,16 @@ _PACKAGE = Path(__file__).parent
 
 def expected_sql(result: str) -> str:
     """The statement in ``<result>.sql``, ready to run."""
-    (statement,) = _PACKAGE.rglob(f"{result}.sql")
-    return with_shared_views(statement.read_text(encoding="utf-8"))
+    return with_shared_views(_statement(result))
 
 
 def with_shared_views(statement: str) -> str:
     """Put the views of ``shared_views.sql`` in front of a statement that may use them."""
     views = (_PACKAGE / "operators" / "shared_views.sql").read_text(encoding="utf-8")
     return f"WITH\n{views}SELECT * FROM (\n{statement})"
+
+
+def _statement(result: str) -> str:
+    """A file's text, in which ``${other}`` stands for the statement in ``other.sql``."""
+    (file,) = _PACKAGE.rglob(f"{result}.sql")
+    return re.sub(r"\$\{(\w+)\}", lambda other: _statement(other[1]), file.read_text(encoding="utf-8"))

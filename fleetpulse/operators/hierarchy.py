@@ -20,34 +20,36 @@ from fleetpulse.sources.snapshot import Tables
 
 
 def activated_positions(tables: Tables, settings: Settings) -> DataFrame:
-    """Visible, undeleted positions on a board that has a serial, which becomes ``sensor``.
-
-    Adds the epoch minutes ``signal_minute`` and ``activated_minute``, the whole days between them
-    as ``lifetime_days``, and ``silent``, which is also true if there never was a signal.
-    """
+    """Visible, undeleted positions :func:`with_signal`, on a board whose serial becomes ``sensor``."""
     positions = tables["positions"].where("deleted_at IS NULL AND visible").drop("deleted_at", "visible")
     boards = tables["boards"].where("activator_id IS NOT NULL")
-    minutes_run = F.col("signal_minute") - F.col("activated_minute")
     return (
         positions.join(boards, "board_id")
         .withColumnsRenamed(
             {"name": "point", "activator_id": "sensor", "count_acquisitions": "acquisition_count"}
         )
-        .withColumns(
-            {
-                "signal_minute": epoch_minute(F.col("last_acquisition_date")),
-                "activated_minute": epoch_minute(F.col("updated_at")),
-                "voltage": F.nanvl("battery_voltage", F.lit(None)),
-            }
-        )
-        .withColumns(
-            {
-                "silent": F.coalesce(F.col("signal_minute") <= settings.last_silent_minute, F.lit(True)),
-                "lifetime_days": F.when(minutes_run < 0, 0).otherwise(
-                    truncating_div(minutes_run, DAY // MINUTE)
-                ),
-            }
-        )
+        .transform(with_signal, settings.last_silent_minute)
+    )
+
+
+def with_signal(positions: DataFrame, last_silent_minute: Column | int) -> DataFrame:
+    """Add what follows from a position's last signal, which brought its ``voltage``.
+
+    That is the epoch minutes ``signal_minute`` and ``activated_minute``, the whole days between them
+    as ``lifetime_days``, and ``silent``, which is also true if there never was a signal.
+    """
+    minutes_run = F.col("signal_minute") - F.col("activated_minute")
+    return positions.withColumns(
+        {
+            "signal_minute": epoch_minute(F.col("last_acquisition_date")),
+            "activated_minute": epoch_minute(F.col("updated_at")),
+            "voltage": F.nanvl("battery_voltage", F.lit(None)),
+        }
+    ).withColumns(
+        {
+            "silent": F.coalesce(F.col("signal_minute") <= last_silent_minute, F.lit(True)),
+            "lifetime_days": F.when(minutes_run < 0, 0).otherwise(truncating_div(minutes_run, DAY // MINUTE)),
+        }
     )
 
 

@@ -5,6 +5,8 @@ street-light network can hold a large share of all sensors and of all gateways,
 pairs a facility's sensors with its gateways or gathers either in one place.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -34,8 +36,10 @@ def registry_outages(tables: Tables, settings: Settings) -> DataFrame:
     return outages(registry(tables["gateways"]), settings)
 
 
-def with_explained(fleet: DataFrame, known_outages: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``explained``: whether the position is silent and some outage explains it.
+def with_explained(
+    fleet: DataFrame, known_outages: DataFrame, settings: Settings, on: Sequence[str] = ("facility_id",)
+) -> DataFrame:
+    """Add ``explained``: whether the position is silent and an outage that agrees ``on`` explains it.
 
     Time is cut into slots one window long. If any outage is in reach of a signal, then so is the
     last one up to the end of the signal's slot or the first one after it. Keeping those two per
@@ -46,7 +50,7 @@ def with_explained(fleet: DataFrame, known_outages: DataFrame, settings: Setting
     own_slot = floor_div(minute, window)
     closest = (
         known_outages.withColumn("slot", F.explode(F.sequence(own_slot - 1, own_slot + 1)))
-        .groupBy("facility_id", "slot")
+        .groupBy(*on, "slot")
         .agg(
             F.max(F.when(own_slot <= F.col("slot"), minute)).alias("last_outage"),
             F.min(F.when(own_slot > F.col("slot"), minute)).alias("next_outage"),
@@ -56,7 +60,7 @@ def with_explained(fleet: DataFrame, known_outages: DataFrame, settings: Setting
     # A facility's connected positions would all fall into the latest slots. They need none, so any will do.
     slot = F.coalesce(F.when(F.col("silent"), floor_div(signal, window)), F.xxhash64("position_id"))
     return (
-        join_summary(fleet.withColumn("slot", slot), closest, ["facility_id", "slot"])
+        join_summary(fleet.withColumn("slot", slot), closest, [*on, "slot"])
         .withColumn("explained", F.coalesce(F.col("silent") & in_reach, F.lit(False)))
         .drop("slot", "last_outage", "next_outage")
     )

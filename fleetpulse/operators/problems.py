@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.numbers import floor_div
+from fleetpulse.functions.times import epoch_micros
 from fleetpulse.settings import Labels
 from fleetpulse.sources.schemas import empty_rows
 
@@ -59,6 +61,19 @@ def check_rules(rows: DataFrame, rules: Sequence[Rule]) -> None:
             raise RuleError(f"the rule {rule.label!r} cannot be applied: {reason}") from None
 
 
+def columns_used(rows: DataFrame, rules: Sequence[Rule]) -> set[str]:
+    """The columns of ``rows`` that Spark's analyzer finds in the rules, however those spell them."""
+    check_rules(rows, rules)
+    conditions = empty_rows(rows.sparkSession, rows.schema).select(*(rule.fires for rule in rules))
+    attributes = conditions._jdf.queryExecution().analyzed().references().toSeq()
+    return {attributes.apply(at).name().lower() for at in range(attributes.size())}
+
+
+def with_clock(rows: DataFrame, as_of: Column) -> DataFrame:
+    """Add the instant being judged, as ``as_of`` and ``as_of_ms``, so that no rule need spell out a date."""
+    return rows.withColumns({"as_of": as_of, "as_of_ms": floor_div(epoch_micros(as_of), 1000)})
+
+
 def possible_problems(rules: Sequence[Rule], labels: Labels) -> set[str]:
     """The labels that ``rules`` and outage attribution can give."""
     return {labels.gateway_offline, *(rule.label for rule in rules)}

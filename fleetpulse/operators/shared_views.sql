@@ -202,4 +202,17 @@ aged_faults AS (
     JOIN lookups ON kind = 'asset_type' AND lookup_id = asset_type_id
     WHERE closed_at IS NULL AND created_at <= TIMESTAMP '2024-01-26' AND assets.deleted_at IS NULL
       AND lookups.name = 'Luminária Pública' AND diagnostic = 'Provável defeito na Luminária'
+),
+house_actions(priority, finding, action) AS (
+    VALUES (1, 'Superaquecimento', 'Inspecionar o equipamento'),
+           (2, 'Gateway Offline', 'Restabelecer o gateway'),
+           (3, 'Luminária com defeito', 'Reparar a luminária'),
+           (4, 'Nunca transmitiu', 'Refazer a ativação'),
+           (5, 'Bateria baixa', 'Trocar a bateria'),
+           (6, 'Desconectado', 'Verificar o sensor no local'),
+           (7, 'Sonda com defeito', 'Substituir o sensor'),
+           (8, 'Sinal fraco', 'Reposicionar o sensor ou o gateway'),
+           (9, 'Bateria no fim', 'Programar a troca da bateria'),
+           (10, 'Consumo elevado', 'Aumentar o intervalo de coleta'),
+           (11, 'Firmware desconhecido', 'Atualizar o firmware')
 )

@@ -7,11 +7,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import local_day
+from fleetpulse.functions.times import epoch_minute, local_day, local_minute
 from fleetpulse.operators.hierarchy import sensor_assets
 from fleetpulse.operators.joins import join_summary
-from fleetpulse.operators.problems import Rule, RuleError, check_rules
-from fleetpulse.operators.reports import IS_DAILY, READING_FIELDS, with_fields
+from fleetpulse.operators.problems import Rule, RuleError, columns_used, with_clock
+from fleetpulse.operators.reports import (
+    IS_DAILY,
+    fields_behind,
+    with_fields,
+    with_readings,
+    with_unread_fields,
+)
 from fleetpulse.operators.tickets import placed_tickets
 from fleetpulse.settings import DAY, DEFAULTS, Settings
 from fleetpulse.sources.snapshot import Tables, read_tables
@@ -40,7 +46,9 @@ def rule_backtest(
     if any of its rules fires on any of that day's reports. Precision is the share of flagged cases
     that had the outcome, and recall the share of cases with the outcome that were flagged.
 
-    Conditions can use ``READING_FIELDS`` as the sensor sent them: unrounded, and null if unreadable.
+    A report is judged at its own time, when its sensor is not silent, and conditions see its readings
+    just as the health report's early rules do. For rules that need more than a report, such as the
+    battery voltage or a silence, use ``problem_episode_scorecard``.
     """
     if not rules:
         raise RuleError("a backtest needs at least one rule")
@@ -72,12 +80,24 @@ def _flagged_reports(
     history: DataFrame, rules: Sequence[Rule], flags: dict[str, str], settings: Settings
 ) -> DataFrame:
     """Each daily report's sensor and day, with the column in ``flags`` for each label."""
-    # Parsing is most of the cost, so fields that no condition mentions are left in the text.
-    mentioned = " ".join(str(rule.condition) for rule in rules).lower()
-    fields = [name for name in READING_FIELDS if name in mentioned]
-    reports = with_fields(history.where("reported_at IS NOT NULL"), "sensor", "report_type", *fields)
-    check_rules(reports, rules)
-    return reports.where(IS_DAILY).select(
+    just_heard = {
+        "silent": F.lit(False),
+        "connected": F.lit(settings.labels.yes),
+        "last_signal_at": local_minute(epoch_minute(F.col("reported_at")), settings),
+    }
+
+    def rule_inputs(*fields: str) -> DataFrame:
+        return (
+            with_fields(history.where("reported_at IS NOT NULL"), "sensor", "report_type", *fields)
+            .where(IS_DAILY)
+            .transform(with_unread_fields)
+            .transform(with_readings, settings)
+            .transform(with_clock, F.col("reported_at"))
+            .withColumns(just_heard)
+        )
+
+    # Parsing is most of the cost, so fields that no condition needs are left in the text.
+    return rule_inputs(*fields_behind(columns_used(rule_inputs(), rules))).select(
         "sensor",
         local_day(F.col("reported_at"), settings).alias("day"),
         F.lit(True).alias("reported"),

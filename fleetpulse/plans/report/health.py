@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.classification import sensor_version
+from fleetpulse.functions.times import timestamp
 from fleetpulse.operators import hierarchy
 from fleetpulse.operators.joins import join_all, join_summary
 from fleetpulse.operators.outages import registry_outages, with_explained
@@ -17,16 +18,17 @@ from fleetpulse.operators.problems import (
     check_actions,
     push_problems,
     with_action,
+    with_clock,
     with_findings,
     without_problems,
 )
 from fleetpulse.operators.reports import (
     IS_DAILY,
     READING_FIELDS,
+    latest_daily,
     with_fields,
     with_readings,
     with_rounding,
-    with_summary,
 )
 from fleetpulse.operators.tickets import TICKET_TABLES, aged_faults
 from fleetpulse.plans.report.layout import ACTION_COLUMNS, REPORT_COLUMNS, report_table
@@ -38,6 +40,9 @@ from fleetpulse.sources.snapshot import Tables, read_tables
 INVENTORY_TABLES = (*HIERARCHY, "app_users", "lookups", "endpoint_summaries")
 REPORT_TABLES = (*INVENTORY_TABLES, "gateways")
 
+# A further table, which spares reading the history: each sensor's summary with its ``READING_FIELDS``.
+SUMMARIES = "sensor_summaries"
+
 # The share of the reports that is enough to tell which sensors flood.
 _FLOOD_SAMPLE = 0.01
 
@@ -76,8 +81,8 @@ def sensor_inventory(spark: SparkSession, source: str, settings: Settings = DEFA
     sample = with_fields(history.sample(_FLOOD_SAMPLE, seed=0), "sensor", "report_type").where(IS_DAILY)
     columns = [name for name in REPORT_COLUMNS if name not in (*PROBLEM_SLOTS, "link")]
     return (
-        join_all(_installed_fleet(tables, settings), daily, "sensor", sample)
-        .transform(_for_display, tables["lookups"], settings)
+        join_all(installed_fleet(tables, settings), daily, "sensor", sample)
+        .transform(for_display, tables["lookups"], settings)
         .transform(with_rounding)
         .select(*columns, "summary_id")
     )
@@ -129,19 +134,28 @@ def assess_fleet(
 
     ``early_rules`` see unrounded measures, and a gateway outage overwrites their top problem.
     ``late_rules`` come after that and see the values as shown. Besides the report's columns, rules
-    can use ``silent``, ``explained``, ``measure_label``, ``summary_id``, ``reported_at`` and
-    ``forecast_ms``. If ``tables`` has the tickets, ``aged_fault_since`` is the local creation time
-    of the asset's oldest aged fault, or null.
+    can use ``silent``, ``explained``, ``measure_label``, ``summary_id``, ``reported_at``,
+    ``forecast_ms``, ``as_of`` and ``as_of_ms``. If ``tables`` has the tickets, ``aged_fault_since`` is
+    the local creation time of the asset's oldest aged fault, or null.
     """
+    summaries = tables.get(SUMMARIES) or latest_daily(tables["endpoint_summaries"], *READING_FIELDS)
     fleet = (
-        _installed_fleet(tables, settings)
+        installed_fleet(tables, settings)
         .transform(with_explained, registry_outages(tables, settings), settings)
-        .transform(with_summary, tables["endpoint_summaries"], *READING_FIELDS)
-        .transform(_for_display, tables["lookups"], settings)
+        .transform(join_summary, summaries, "sensor")
+        .transform(for_display, tables["lookups"], settings)
+        .transform(with_clock, timestamp(settings.as_of))
     )
     if "occurrences" in tables:
         oldest = F.min("created_local").alias("aged_fault_since")
         fleet = join_summary(fleet, aged_faults(tables, settings).groupBy("asset_id").agg(oldest), "asset_id")
+    return apply_rules(fleet, settings, early_rules, late_rules)
+
+
+def apply_rules(
+    fleet: DataFrame, settings: Settings, early_rules: Sequence[Rule], late_rules: Sequence[Rule]
+) -> DataFrame:
+    """Fill the problem slots: by the early rules, then by outages and, after rounding, by the late rules."""
     return (
         without_problems(fleet, settings.labels)
         .transform(push_problems, early_rules, settings.labels)
@@ -157,7 +171,7 @@ def with_readings_and_version(positions: DataFrame, settings: Settings) -> DataF
     return with_readings(positions, settings).withColumn("version", version)
 
 
-def _installed_fleet(tables: Tables, settings: Settings) -> DataFrame:
+def installed_fleet(tables: Tables, settings: Settings) -> DataFrame:
     """The live fleet with each position's sensor type, portfolio and installer."""
     # Notes can be long, so they are tidied once per company rather than once per position.
     companies = hierarchy.with_portfolio(tables["companies"], settings)
@@ -165,7 +179,7 @@ def _installed_fleet(tables: Tables, settings: Settings) -> DataFrame:
     return hierarchy.with_installer(fleet, hierarchy.users_with_representative(tables), settings)
 
 
-def _for_display(fleet: DataFrame, lookups: DataFrame, settings: Settings) -> DataFrame:
+def for_display(fleet: DataFrame, lookups: DataFrame, settings: Settings) -> DataFrame:
     """Add the names, labels and links that widen the rows, so best after the last shuffle."""
     return (
         hierarchy.with_placement(fleet, lookups, settings)

@@ -6,11 +6,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.times import to_millis
 from fleetpulse.operators.problems import PROBLEM_SLOTS, Action, Actions, Rule, possible_problems
 from fleetpulse.plans.report.health import diagnose_fleet, report_sources
 from fleetpulse.plans.report.layout import ACTION_COLUMNS
-from fleetpulse.settings import DAY, DEFAULTS, Labels, Settings
+from fleetpulse.settings import DAY, DEFAULTS, MILLISECOND, Labels, Settings
 
 UNKNOWN_FIRMWARE = "Firmware desconhecido"
 HIGH_DRAIN = "Consumo elevado"
@@ -28,14 +27,13 @@ def sensor_rules(settings: Settings) -> list[Rule]:
 
     Silence is pushed first, so it shows only where no rule offers a cause for it.
     """
-    in_a_month = to_millis(settings.as_of + 30 * DAY)
     return [
         Rule("silent", settings.labels.disconnected),
         Rule("NOT silent AND summary_id IS NOT NULL AND firmware_missing", UNKNOWN_FIRMWARE),
         Rule("NOT silent AND consumption > 0.15", HIGH_DRAIN),
         # The probes work from -55 to 125 degrees and send -127 when their wire is cut.
         Rule("NOT silent AND temperature NOT BETWEEN -55 AND 125", PROBE_FAULT),
-        Rule(f"forecast_ms BETWEEN 1 AND {in_a_month}", BATTERY_ENDING),
+        Rule(f"forecast_ms BETWEEN 1 AND as_of_ms + {30 * DAY // MILLISECOND}", BATTERY_ENDING),
         Rule("rssi < -90", WEAK_SIGNAL),
         # Zero volts means that the voltage was not measured.
         Rule("voltage > 0 AND voltage < 2.9", LOW_BATTERY),

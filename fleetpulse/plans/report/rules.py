@@ -7,8 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpulse.functions.times import timestamp
 from fleetpulse.operators.hierarchy import live_fleet, with_connectivity
-from fleetpulse.operators.problems import PROBLEM_SLOTS, Rule, push_problems, without_problems
+from fleetpulse.operators.problems import PROBLEM_SLOTS, Rule, push_problems, with_clock, without_problems
 from fleetpulse.operators.reports import READING_FIELDS, with_readings, with_summary
 from fleetpulse.plans.report.health import fleet_health_report
 from fleetpulse.settings import DEFAULTS, Labels, Settings
@@ -51,6 +52,7 @@ def problem_stack(
         .transform(with_connectivity, settings)
         .transform(with_summary, tables["endpoint_summaries"], *READING_FIELDS)
         .transform(with_readings, settings)
+        .transform(with_clock, timestamp(settings.as_of))
         .transform(without_problems, settings.labels)
         .transform(push_problems, rules, settings.labels)
         .select("position_id", *PROBLEM_SLOTS)

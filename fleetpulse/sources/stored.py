@@ -221,6 +221,13 @@ class _Table(VersionedFolder):
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.folder}/{each}" for each in folders))
 
+    def _replace_parts(self, rows: DataFrame, parts: Collection[Part]) -> None:
+        with self.new_version("parts") as version:
+            self._write(rows, version)
+            # A part that is left without rows needs a folder too, to replace the earlier ones.
+            for part in parts:
+                create_marker(self.spark, f"{version.path}/part={part}/_COMPACTED")
+
     def _write(self, rows: DataFrame, version: Version) -> None:
         writer = rows.write
         if self._is_divided:
@@ -265,11 +272,7 @@ class KeyedTable(_Table):
         if parts is None:
             self.replace(self.read())
             return
-        with self.new_version("parts") as version:
-            self._write(self.read(parts), version)
-            # A part whose last row was deleted needs a folder too, to replace the earlier ones.
-            for part in parts:
-                create_marker(self.spark, f"{version.path}/part={part}/_COMPACTED")
+        self._replace_parts(self.read(parts), parts)
 
     def _rows(self, folders: Sequence[str]) -> DataFrame:
         changed = [each for each in folders if self._version(each.partition("/")[0]).kind == "changes"]
@@ -295,10 +298,9 @@ class DailyTable(_Table):
         """The days that ``rows`` touch."""
         return [None if part == _NULL_PART else date.fromisoformat(part) for part in self.parts_of(rows)]
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the days they touch."""
-        with self.new_version("parts") as version:
-            self._write(rows.select(self.columns), version)
+    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
+        """Make ``rows`` the whole content of the days they touch, and of any further ``days``."""
+        self._replace_parts(rows.select(self.columns), days)
 
     def append_new(self, rows: DataFrame, step: str | None = None) -> DataFrame:
         """Store the rows whose key is new and return them, also when ``step`` is replayed.

@@ -169,5 +169,5 @@ def test_a_backtest_takes_the_rules_the_time_and_the_days_ahead(spark, history):
 
 
 def test_a_backtest_refuses_a_rule_about_what_reports_do_not_record(spark, history):
-    with pytest.raises(RuleError, match="'Silent'"):
-        rule_backtest(spark, history, rules=[Rule("silent", "Silent")])
+    with pytest.raises(RuleError, match="'Low'"):
+        rule_backtest(spark, history, rules=[Rule("voltage < 3", "Low")])

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from fleetpulse.operators.problems import Actions, Rule
 from fleetpulse.plans.report.health import build_report, diagnose_fleet, report_sources
 from fleetpulse.plans.report.layout import HEADERS, REPORT_COLUMNS, report_table, schema_of
+from fleetpulse.plans.report.summary_store import with_stored_summaries
 from fleetpulse.session import concurrently
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sources.csv_files import read_csv, write_csv
@@ -95,12 +96,16 @@ def refresh_fleet_report(
     early_rules: Sequence[Rule] = (),
     late_rules: Sequence[Rule] = (),
     actions: Actions | None = None,
+    reparse: bool = False,
 ) -> DataFrame:
     """Bring the report stored under ``output`` up to date with a snapshot, and say what changed.
 
-    Pass the rules and actions that the report is to follow; they are not stored with it.
+    The result equals a full run, but only the reports that came since the last refresh are parsed;
+    ``reparse`` reads all, for when some were corrected in place. Pass the rules and actions that the
+    report is to follow; they are not stored with it.
     """
     tables = report_sources(spark, source, with_rules=bool(early_rules or late_rules))
+    tables = with_stored_summaries(tables, output, reparse)
     stored = report_table(spark, output, bool(actions))
     changes = merge_report(stored, build_report(tables, settings, early_rules, late_rules, actions))
     # Other tools cannot merge sets of changes, so they are left plain files again.

@@ -5,7 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
@@ -22,7 +22,16 @@ from fleetpulse.sources.scratch import scratch_space
 from fleetpulse.sources.stored import VersionedFolder, newest_versions
 from fleetpulse.streaming.runner import Pace
 
-PLAIN_OPTIONS = {"output", "gateway_export", "keep_undeclared", "days_ahead"}
+# The parameters of jobs that are options of the same name.
+PLAIN_OPTIONS = {
+    "gateway_export": {"help": "JSON lines of the registry, to land as well"},
+    "buckets": {"type": int, "help": "store positions and boards in this many buckets"},
+    "keep_undeclared": {"action": "store_true", "help": "load unknown attributes too"},
+    "reparse": {"action": "store_true", "help": "parse all reports, not only the new ones"},
+    "first_day": {"type": date.fromisoformat, "help": "the first UTC day to replay"},
+    "last_day": {"type": date.fromisoformat, "help": "the last UTC day to replay"},
+    "days_ahead": {"type": int, "help": "days to await an outcome"},
+}
 RULE_LISTS = {"rules", "early_rules", "late_rules"}
 
 
@@ -71,13 +80,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--house-rules", action="store_true", help="default to the built-in rules")
         if "output" in parameters:
             command.add_argument("--save-result", action="store_true", help="also store the returned rows")
-        if "gateway_export" in parameters:
-            command.add_argument("--gateway-export", help="JSON lines of the registry, to land as well")
-        if "keep_undeclared" in parameters:
-            command.add_argument("--keep-undeclared", action="store_true", help="load unknown attributes too")
-        if "days_ahead" in parameters:
-            default = parameters["days_ahead"].default
-            command.add_argument("--days-ahead", type=int, default=default, help="days to await an outcome")
+        for name, form in PLAIN_OPTIONS.items():
+            if name in parameters:
+                command.add_argument(f"--{name.replace('_', '-')}", default=parameters[name].default, **form)
         if "pace" in parameters:
             command.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")
             command.add_argument("--files-per-batch", type=int, help="the most files that a batch takes")
@@ -87,7 +92,7 @@ def build_parser() -> argparse.ArgumentParser:
 def job_arguments(job: Callable[..., DataFrame], options: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments that the options give ``job``."""
     parameters = inspect.signature(job).parameters
-    arguments = {name: getattr(options, name) for name in PLAIN_OPTIONS & parameters.keys()}
+    arguments = {name: getattr(options, name) for name in {"output", *PLAIN_OPTIONS} & parameters.keys()}
     if "pace" in parameters:
         arguments["pace"] = Pace(options.every, options.files_per_batch)
     if "settings" in parameters:

@@ -52,6 +52,7 @@ from fleetpulse.plans.loads.registry import (
     discover_gateway_attributes,
     gateway_registry_upsert,
     load_gateway_export,
+    store_gateway_attributes,
 )
 from fleetpulse.plans.models.battery import battery_life_model
 from fleetpulse.plans.models.labels import measure_label_model
@@ -59,10 +60,12 @@ from fleetpulse.plans.models.profiles import reading_outliers, sensor_profile_cl
 from fleetpulse.plans.models.silence import silence_risk_model
 from fleetpulse.plans.report.backtest import rule_backtest
 from fleetpulse.plans.report.health import fleet_health_report, sensor_inventory
+from fleetpulse.plans.report.history import diagnosis_history_backfill, problem_episode_scorecard
 from fleetpulse.plans.report.maintenance import facility_work_orders, maintenance_actions
 from fleetpulse.plans.report.problem_log import refresh_diagnoses
 from fleetpulse.plans.report.publish import bi_extract, publish_action_report, refresh_fleet_report
 from fleetpulse.plans.report.rules import fleet_report_with_rules, problem_stack
+from fleetpulse.plans.report.star import load_star_model
 from fleetpulse.plans.report.views import (
     company_portfolios,
     live_positions,
@@ -89,11 +92,14 @@ JOBS_BY_SUBJECT = {
         maintenance_actions,
         facility_work_orders,
         bi_extract,
+        load_star_model,
         publish_action_report,
         refresh_fleet_report,
         refresh_diagnoses,
+        diagnosis_history_backfill,
         problem_stack,
         rule_backtest,
+        problem_episode_scorecard,
         fleet_report_with_rules,
         live_positions,
         sensor_connectivity,
@@ -107,6 +113,7 @@ JOBS_BY_SUBJECT = {
         source_snapshot_load,
         load_gateway_export,
         discover_gateway_attributes,
+        store_gateway_attributes,
         gateway_registry_upsert,
     ),
     "Audits": (

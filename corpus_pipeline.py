@@ -14,37 +14,59 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.corpus import read_corpus
 from fleetpulse.llm.decontamination import drop_contaminated
 from fleetpulse.llm.near_dedup import drop_near_duplicates
-from fleetpulse.llm.queries import packing_layout
+from fleetpulse.llm.packing import pack_sequences
 from fleetpulse.llm.secrets import redact_secrets
+from fleetpulse.llm.token_pieces import cut_pieces
 from fleetpulse.llm.toxicity import drop_toxic, learn_toxicity
+from fleetpulse.llm.vocabulary import tokenizer_file
 from fleetpulse.session import build_session
 from fleetpulse.sources.scratch import output_folder, scratch_space
 from fleetpulse.sources.stored import VersionedFolder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the corpus's labels rejects; without labels, none."""
+    """Drop the documents that a model of the corpus's labels scores 0.5 or more; without labels, none.
+
+    A null or empty text scores like any other without a toxic word, and a long one is read whole.
+    Repeated rows share their fate, extra columns are handed on, and no rows give no rows.
+    """
     return drop_toxic(docs, learn_toxicity(read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of exact and near copies. Null and blank texts are one class."""
+    """Keep one row of each class of exact and near copies: that with the smallest id, a null id last.
+
+    A hash settles ties, and a repeated row stays once. Null and blank texts are one class, and long
+    ones are compared whole. Extra columns are handed on, and no rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item anywhere, however long they are.
+
+    Null and empty texts hold none, and an empty benchmark drops nothing. Repeated rows share their
+    fate, extra columns are handed on, and no rows give no rows.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, mask the secrets in its text, and count its characters anew; null stays null."""
+    """Keep every row, mask the secrets in its whole text, and count its characters anew.
+
+    A null text stays null, and secrets that overlap get one mask. Repeated rows are masked alike, extra
+    columns are handed on, and no rows give no rows.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2,048. A null or empty text is one end token."""
-    return packing_layout(docs)
+def make_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack every document's tokens into sequences of up to 2,048, with ``ids`` as unsigned 16-bit integers.
+
+    A null or empty text is one end token, and a longer one than fits is cut. A repeated row is packed
+    again, pieces of equal length are interchangeable, extra columns are ignored, and no rows give no rows.
+    """
+    return pack_sequences(cut_pieces(docs, tokenizer_file("byte_bpe_50k.json"), id_bytes=2))
 
 
 STAGES = [
@@ -52,12 +74,12 @@ STAGES = [
     ("near_dedup", remove_near_duplicates),
     ("decontamination", remove_contaminated),
     ("secret_scan", mask_secrets),
-    ("sequence_packing", pack_sequences),
+    ("sequence_packing", make_sequences),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the corpus in ``sf_dir`` and return the layout of the sequences.
+    """Apply all stages to the corpus in ``sf_dir`` and return the training sequences.
 
     Each stage's result stays under ``<output>/<stage>``, and its working tables are removed.
     """

@@ -5,7 +5,7 @@ too. An A token and a B token whose bytes overlap are a *link*, and the offsets
 the tokens into *groups*. Counting the links of a corpus by their ids tells which tokens stand for each other.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
@@ -33,8 +33,10 @@ _LINKED = ("a_ids", "b_ids", "steps")
 
 # A pair of ids is one number, with A's above this bit.
 _PAIR_SHIFT = 32
-_PAIRS_PER_FLUSH = 1_000_000
-_LINKS_PER_BATCH = 2**20
+_PAIRS_PER_FLUSH = 500_000
+# A link takes about 100 bytes while it is worked on.
+_LINKS_PER_BATCH = 2**17
+_TEXT_PER_BATCH = 2**20
 _SEPARATORS = (",", "|", ";")
 
 
@@ -128,7 +130,7 @@ def _worker_sides(definition_a: str, model_b: bytes) -> tuple[_Side, _Side]:
 
 
 def _align(definition_a: str, model_b: bytes, rows: Rows) -> Rows:
-    for batch in batches(rows):
+    for batch in batches(rows, _TEXT_PER_BATCH):
         side_a, side_b = _worker_sides(definition_a, model_b)
         texts, spelled = [b" " + text for _, text in batch], []
         for (doc_id, text), a, b in zip(batch, side_a.tokens(texts), side_b.tokens(texts)):
@@ -172,15 +174,20 @@ class _Links(NamedTuple):
         return self.a[at_a] << _PAIR_SHIFT | self.b[at_b]
 
 
-def _count_pairs(rows: Rows) -> Rows:
-    counts = pd.Series([], np.array([], np.int64), np.int64)
+def _in_batches(rows: Iterable[Sequence[bytes]]) -> Iterator[_Links]:
     for batch in batches(((row, row[-1]) for row in rows), _LINKS_PER_BATCH):
-        pairs = pd.Series(_Links.of(*zip(*(row for row, _ in batch))).pairs())
-        counts = pd.concat([counts, pairs.value_counts(sort=False)]).groupby(level=0, sort=False).sum()
-        if len(counts) >= _PAIRS_PER_FLUSH:
-            yield counts.index.to_numpy(), counts.to_numpy()
-            counts = counts.iloc[:0]
-    yield counts.index.to_numpy(), counts.to_numpy()
+        yield _Links.of(*zip(*(row for row, _ in batch)))
+
+
+def _rows_of(columns: Sequence[pa.Array]) -> Iterable[Sequence[bytes]]:
+    return zip(*(column.to_numpy(zero_copy_only=False) for column in columns))
+
+
+def _count_pairs(rows: Rows) -> Rows:
+    counted = ((None, pd.Series(links.pairs()).value_counts(sort=False)) for links in _in_batches(rows))
+    for gathered in batches(counted, _PAIRS_PER_FLUSH):
+        counts = pd.concat([each for _, each in gathered]).groupby(level=0, sort=False).sum()
+        yield counts.index.to_numpy(), counts.to_numpy()
 
 
 def _own_pairs(rows: Rows) -> Rows:
@@ -188,18 +195,21 @@ def _own_pairs(rows: Rows) -> Rows:
         yield serial, *np.unique(_Links.of([a_ids], [b_ids], [steps]).pairs(), return_counts=True)
 
 
-def _score(table: Broadcast[pd.DataFrame], *columns: pa.Array) -> pa.Array:
-    links = _Links.of(*(column.to_pylist() for column in columns))
-    found = table.value.index.get_indexer(links.pairs())
+def _score(table: Broadcast[pd.DataFrame], *columns: pa.Array) -> Iterator[tuple[int, int]]:
     # A pair that is not found has the index -1, and so gets the appended 0.
-    values = (np.append(table.value[name], 0)[found] for name in ("is_best", "links"))
-    # The running total may wrap around, which its differences undo.
-    sums = [np.diff(np.append(0, np.cumsum(each))[links.bounds]) for each in values]
-    return pa.StructArray.from_arrays(sums, ["n_best", "count_sum"])
+    values = [np.append(table.value[name], 0) for name in ("is_best", "links")]
+    for links in _in_batches(_rows_of(columns)):
+        found = table.value.index.get_indexer(links.pairs())
+        # The running total may wrap around, which its differences undo.
+        yield from zip(*(np.diff(np.append(0, np.cumsum(each[found]))[links.bounds]) for each in values))
+
+
+def _spell(*columns: pa.Array) -> Iterator[bytes]:
+    for links in _in_batches(_rows_of(columns)):
+        yield from _spelled(links)
 
 
-def _spell(*columns: pa.Array) -> list[bytes]:
-    links = _Links.of(*(column.to_pylist() for column in columns))
+def _spelled(links: _Links) -> list[bytes]:
     words = np.empty(len(links.a) + len(links.b), np.int64)
     last_a, last_b = (links.steps[(links.steps & side) != 0] == BOTH_END for side in (A_ENDS, B_ENDS))
     through_a, through_b = (np.append(0, np.flatnonzero(last) + 1) for last in (last_a, last_b))

@@ -4,11 +4,12 @@ A tokenizer treats the text on either side of certain places independently. Cut
 mostly the same few hundred thousand chunks over and over.
 """
 
-from collections.abc import Callable, Iterator, Sized
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from fleetpulse.llm.tasks import Rows
 
@@ -16,32 +17,46 @@ from fleetpulse.llm.tasks import Rows
 BYTES_PER_ROW = 48
 
 _BATCH_BYTES = 2**21
-_LONGEST_REMEMBERED = 48
 
 
-class Memo(dict):
-    """The results of ``function`` for up to ``limit`` short words, some 75 MB by default.
+class Memo:
+    """The results of ``function`` for the most used chunks, as many as fit ``limit`` bytes.
 
-    When full it forgets the newest quarter, since frequent words tend to be met first.
+    They are held in Arrow arrays. A dictionary would take three times the memory, in small objects
+    that a Python worker never gives back.
     """
 
-    def __init__(self, function: Callable, limit: int = 500_000):
-        super().__init__()
+    def __init__(self, function: Callable[[bytes], Any], result_type: pa.DataType, limit: int = 20 * 2**20):
         self._function, self._limit = function, limit
-
-    def __missing__(self, word: Sized) -> Any:
-        if len(self) >= self._limit:
-            for _ in range(self._limit // 4):
-                self.popitem()
-        result = self._function(word)
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = result
-        return result
-
-
-def map_chunks(
-    rows: Rows, cuts: Callable[[np.ndarray], np.ndarray], results: Memo, result_type: pa.DataType
-) -> Iterator[tuple[Any, pa.Array]]:
+        self._chunks, self._results = pa.array([], pa.large_binary()), pa.array([], result_type)
+        self._uses = np.zeros(0, np.float32)
+
+    def results(self, distinct: pa.LargeBinaryArray) -> pa.Array:
+        """The result for each of some distinct chunks."""
+        places = np.full(len(distinct) + 1, -1)
+        # Remembered chunks that are not asked for all land in the spare last place.
+        places[pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()] = np.arange(len(self._chunks))
+        places = places[:-1]
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+        computed = pa.array(map(self._function, new.to_numpy(zero_copy_only=False)), self._results.type)
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._results = pa.concat_arrays([self._results, computed])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
+        wanted = self._results.take(places)
+        while self._chunks.nbytes + self._results.nbytes > self._limit:
+            self._forget()
+        return wanted
+
+    def _forget(self) -> None:
+        """Drop the least used quarter, and let the uses of the others fade."""
+        kept = np.sort(np.argsort(self._uses, kind="stable")[len(self._uses) // 4 + 1 :])
+        self._chunks, self._results = self._chunks.take(kept), self._results.take(kept)
+        self._uses = self._uses[kept] * np.float32(0.9)
+
+
+def map_chunks(rows: Rows, cuts: Callable[[np.ndarray], np.ndarray], memo: Memo) -> Rows:
     """Turn rows of (key, text as bytes) into (key, the results of the text's chunks in order).
 
     ``cuts`` gets the bytes of a text and flags the gaps between them at which it may be cut.
@@ -56,8 +71,7 @@ def map_chunks(
         offsets = np.flatnonzero(opens)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(codes)]
         chunks = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        mapped = pa.array([results[chunk] for chunk in distinct], result_type).take(chunks.indices)
+        mapped = memo.results(chunks.dictionary).take(chunks.indices)
         firsts = offsets.searchsorted(bounds).tolist()
         yield from ((key, mapped[first:end]) for key, first, end in zip(keys, firsts, firsts[1:]))
 

@@ -26,26 +26,28 @@ _STEP = 0.25
 _NEGLIGIBLE = 1e-6
 
 
-def plan_sequences(histogram: Mapping[int, int], capacity: int, iterations: int = 300) -> Plan:
-    """How many sequences of each configuration hold exactly the pieces of ``histogram``."""
+def plan_sequences(histogram: Mapping[int, int], capacity: int, tolerance: float = 0.01) -> Plan:
+    """How many sequences of each configuration hold exactly the pieces of ``histogram``.
+
+    The program is solved until it covers all but a ``tolerance`` of the tokens.
+    """
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"every length must be between 1 and {capacity}")
-    usage = solve_relaxation(histogram, capacity, iterations)
-    # With few pieces per length, best fit does better if it is left more of them to choose from.
-    plans = (_rounded(usage, share, histogram, capacity) for share in (1.0, 0.5))
-    return min(plans, key=lambda plan: sum(plan.values()))
+    return _rounded(solve_relaxation(histogram, capacity, tolerance), histogram, capacity)
 
 
 def solve_relaxation(
-    histogram: Mapping[int, int], capacity: int, iterations: int
+    histogram: Mapping[int, int], capacity: int, tolerance: float
 ) -> dict[Configuration, float]:
     """Fractional uses of configurations that cover no length too often, and most lengths fully."""
     demand = np.zeros(capacity + 1)
     demand[list(histogram)] = list(histogram.values())
     uncovered, usage = demand.copy(), defaultdict(float)
-    prices = np.arange(capacity + 1) ** _PRICE_EXPONENT
-    for _ in range(iterations):
-        prices[uncovered <= _NEGLIGIBLE * demand] = 0
+    lengths = np.arange(capacity + 1)
+    prices = lengths**_PRICE_EXPONENT
+    # Every iteration uses up the step of at least one length, so this ends.
+    while uncovered @ lengths > tolerance * (demand @ lengths):
+        prices[uncovered <= _NEGLIGIBLE * np.maximum(demand, 2 * capacity)] = 0
         heads = np.flatnonzero(prices)
         if not len(heads):
             break
@@ -99,14 +101,12 @@ def _knapsack(prices: np.ndarray) -> tuple[np.ndarray, list[int]]:
     return worth, choice
 
 
-def _rounded(
-    usage: Mapping[Configuration, float], share: float, histogram: Mapping[int, int], capacity: int
-) -> Plan:
+def _rounded(usage: Mapping[Configuration, float], histogram: Mapping[int, int], capacity: int) -> Plan:
     left, plan = Counter(histogram), {}
     for configuration, amount in usage.items():
         pieces = Counter(configuration).items()
         available = min(left[length] // each for length, each in pieces)
-        if count := min(int(share * amount + _NEGLIGIBLE), available):
+        if count := min(int(amount + _NEGLIGIBLE), available):
             plan[configuration] = count
             left.subtract({length: count * each for length, each in pieces})
     return best_fit(left, capacity, plan)

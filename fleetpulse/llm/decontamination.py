@@ -3,13 +3,13 @@
 A document holds an item if one of its windows, as long as the item, is similar to it. Both are
 bags of word shingles that weigh as often as they occur, compared by weighted Jaccard similarity.
 
-1. Only shingles that the benchmark has can add to a similarity, so only they leave the scan. The
-   best window for an item can be taken to start with a shingle of that item.
-2. Each distinct window with enough such shingles gets a 63-bit SimHash (Charikar, STOC 2002).
-3. Fingerprints are cut into seven blocks. Two that are within a Hamming radius have a block within
-   a seventh of it, so probing each block's close variants finds them all (Norouzi, Punjani and
-   Fleet, "Fast search in Hamming space with multi-index hashing", CVPR 2012).
-4. The exact similarity decides.
+1. Only shingles that an item of some length has can add to a similarity, so only they leave the scan.
+2. A window of that length slides over them. Each shingle votes as it enters and withdraws as it leaves,
+   so running sums give every window's 60-bit SimHash (Charikar, STOC 2002), whatever its length.
+3. Fingerprints are cut into five blocks. Two that are within a Hamming radius have a block within a fifth
+   of it, so indexing the close variants of the items' blocks finds them all (Norouzi, Punjani and Fleet,
+   "Fast search in Hamming space with multi-index hashing", CVPR 2012).
+4. That names the items that a document may hold. One more sweep gives their exact similarity.
 """
 
 from dataclasses import dataclass
@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.corpus import ROW_KEY, boxed, row_key, store, whole_text, with_results
 from fleetpulse.operators.joins import join_summary
 
-_BLOCKS = 7
-_BLOCK_BITS = 9
+_BLOCKS = 5
+_BLOCK_BITS = 12
+
+# The votes for three bits are summed in one long, a tally, which allows items of two million words.
+_COUNTER_BITS = 21
+_COUNTERS = 3
 
 
 @dataclass(frozen=True)
@@ -32,15 +36,15 @@ class Contamination:
         similarity: The least weighted Jaccard similarity of a window and an item.
         shingle: Words per shingle. Words are runs of letters and digits, in lower case.
         radius: The Hamming distance up to which fingerprints are candidates. With the defaults, a
-            window at the very threshold is about 7 to 10 away, and beyond 20 once in thousands.
+            window at the very threshold is about 7 away, and beyond 14 once in a thousand.
         broadcast_shingles: A benchmark with at most this many shingles is broadcast, and a larger
             one is joined by a shuffle, with the same result.
     """
 
     similarity: float = 0.8
     shingle: int = 5
-    radius: int = 20
-    broadcast_shingles: int = 5_000_000
+    radius: int = 14
+    broadcast_shingles: int = 1_000_000
 
 
 def find_contamination(
@@ -48,10 +52,11 @@ def find_contamination(
 ) -> DataFrame:
     """List the items of ``benchmark`` (``item_id``, ``text``) that each document holds.
 
-    A document shorter than an item is one window. An item or a document with fewer words than a
-    shingle, like a null or empty one, matches nothing. Items with the same words count as the one
-    with the smallest id. Ids may be null or reused, repeated rows get the same matches, other
-    columns are ignored, long texts are read whole, and no documents give no rows.
+    A document shorter than an item is one window. An item with fewer words than a shingle is a single
+    one, and so must occur word for word. A text without words, like a null or empty one, matches nothing.
+    Items with the same words count as the one with the smallest id. Ids may be null or reused, repeated
+    rows get the same matches, other columns are ignored, and no documents give no rows. Long documents
+    and items are read whole, in time that follows their length.
 
     Returns:
         Per row: ``doc_id`` and ``matches``, ordered by ``item_id``. Each has the item's best
@@ -86,108 +91,147 @@ def within_radius(probes: DataFrame, index: DataFrame, on: list[str], radius: in
         values = [F.shiftright("fingerprint", at * _BLOCK_BITS) % 2**_BLOCK_BITS for at in range(_BLOCKS)]
         return rows.select("*", F.posexplode(F.array(*values)).alias("block", "value"))
 
-    variants = F.array(*(F.col("value").bitwiseXOR(mask) for mask in masks))
+    variants = (
+        blocks(index)
+        .withColumn("mask", F.explode(F.lit(masks)))
+        .withColumn("value", F.col("value").bitwiseXOR(F.col("mask")))
+        .withColumnRenamed("fingerprint", "indexed")
+    )
     return (
         blocks(probes)
-        .withColumn("value", F.explode(variants))
-        .join(blocks(index).withColumnRenamed("fingerprint", "indexed"), [*on, "block", "value"])
+        .join(variants, [*on, "block", "value"])
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed"))) <= radius)
-        .drop("block", "value", "fingerprint", "indexed")
+        .drop("block", "value", "mask", "fingerprint", "indexed")
         .distinct()
     )
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rules: Contamination) -> DataFrame:
-    """Every window of a document that is similar to an item."""
+    """Every window of a document that is similar to an item, and starts with one of its shingles."""
     items = store(_items(benchmark, rules.shingle))
-    windows = store(_windows(docs, items, rules))
-    bags = store(windows.drop(*ROW_KEY, "start").distinct().withColumn("fingerprint", _simhash()))
-    candidates = within_radius(
-        bags.select("window", "size", "fingerprint", F.col("bag")[0].alias("shingle")),
-        items.select("item", "size", "fingerprint", F.explode(F.array_distinct("bag")).alias("shingle")),
-        ["shingle", "size"],
-        rules.radius,
-    )
-    overlap = F.aggregate(
-        F.array_distinct("bag"),
-        F.lit(0),
-        lambda total, shingle: total + F.least(_weight("bag", shingle), _weight("item_bag", shingle)),
-    )
-    verified = (
-        candidates.join(bags.select("window", "width", "bag"), "window")
-        .join(items.selectExpr("item", "item_id", "bag AS item_bag"), "item")
-        .withColumn("overlap", overlap)
-        .selectExpr("window", "item_id", "overlap / (size + width - overlap) AS similarity")
-        .where(F.col("similarity") >= rules.similarity)
-    )
-    return join_summary(windows.select(*ROW_KEY, "start", "window"), verified, "window", "inner")
+    hits = store(_hits(docs, items, rules))
+    tallies = F.array(*(F.sum(tally * F.col("weight")) for tally in _tallies())).alias("tallies")
+    index = items.groupBy("item", "length").agg(tallies, F.sum("weight").alias("voters"))
+    index = index.select("item", "length", _fingerprint())
+    candidates = within_radius(_windows(hits, rules.similarity), index, ["length"], rules.radius)
+    return _similarities(candidates, items, hits).where(F.col("similarity") >= rules.similarity)
 
 
 def _items(benchmark: DataFrame, shingle: int) -> DataFrame:
-    return (
-        _with_words(benchmark, shingle, F.col("item_id"))
-        .where("size > 0")
-        .withColumn("bag", F.transform(_starts(), lambda start: _shingle_at(start, shingle)))
-        .groupBy("size", "bag")
+    """The ``weight`` of each shingle in each distinct ``item``, which has ``length`` words."""
+    distinct = (
+        _with_words(benchmark, F.col("item_id"))
+        .where("length > 0")
+        .groupBy("words", "length")
         .agg(F.min("item_id").alias("item_id"))
-        .withColumns({"item": F.xxhash64("bag"), "fingerprint": _simhash()})
     )
+    # A hash skips the nulls beyond the end of a short item.
+    return (
+        distinct.withColumn("item", F.xxhash64("words"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), _size("length", shingle) - 1)))
+        .groupBy("item", "item_id", "length", _shingle(shingle).alias("shingle"))
+        .agg(F.count("*").alias("weight"))
+    )
+
 
+def _hits(docs: DataFrame, items: DataFrame, rules: Contamination) -> DataFrame:
+    """Where documents have a shingle of an item of ``length`` words, or ``size`` shingles.
 
-def _windows(docs: DataFrame, items: DataFrame, rules: Contamination) -> DataFrame:
-    """The windows that could match an item of ``size`` shingles, with their known shingles as ``bag``."""
-    total, longest = items.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
-    sizes = items.select(F.explode("bag").alias("shingle"), "size")
-    sizes = sizes.groupBy("shingle").agg(F.collect_set("size").alias("sizes"))
+    The windows for such items are ``width`` shingles wide.
+    """
+    words_per_shingle = F.collect_set(F.least("length", F.lit(rules.shingle)))
+    total, spans = items.agg(F.count("*"), words_per_shingle).first()
+    fitting = (F.when(F.col("start") + span <= F.col("room"), _shingle(span)) for span in spans or [1])
     shingles = (
-        _with_words(docs, rules.shingle, *row_key())
-        .withColumn("start", F.explode(_starts()))
-        .select(*ROW_KEY, "size", "start", _shingle_at(F.col("start"), rules.shingle).alias("shingle"))
-        .withColumnRenamed("size", "room")
+        _with_words(docs, *row_key())
+        .withColumnRenamed("length", "room")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), "room")))
+        .select(*ROW_KEY, "room", "start", F.explode(F.array(*fitting)).alias("shingle"))
     )
+    lengths = items.groupBy("shingle").agg(F.collect_set("length").alias("lengths"))
     if total <= rules.broadcast_shingles:
-        known = shingles.join(F.broadcast(sizes), "shingle")
+        known = shingles.join(F.broadcast(lengths), "shingle")
     else:
-        known = join_summary(shingles, sizes, "shingle", "inner")
-
-    ahead = Window.partitionBy(*ROW_KEY).orderBy("start").rangeBetween(0, longest)
-    inside = F.filter("ahead", lambda hit: hit["start"] < F.col("start") + F.col("width"))
-    best_possible = F.size("bag") / (F.col("size") + F.col("width") - F.size("bag"))
+        known = join_summary(shingles, lengths, "shingle", "inner")
+    size = _size("length", rules.shingle)
     return (
         known.distinct()
-        .withColumn("ahead", F.collect_list(F.struct("start", "shingle")).over(ahead))
-        .withColumn("size", F.explode("sizes"))
-        .where(F.size("ahead") / F.col("size") >= rules.similarity)
-        .withColumn("width", F.least("size", "room"))
-        .withColumn("bag", inside["shingle"])
-        .where(best_possible >= rules.similarity)
-        .select(*ROW_KEY, "start", "size", "width", "bag", F.xxhash64("size", "width", "bag").alias("window"))
+        .withColumn("length", F.explode("lengths"))
+        .withColumns({"size": size, "width": F.least(size, _size("room", rules.shingle))})
+        .drop("room", "lengths")
+    )
+
+
+def _windows(hits: DataFrame, similarity: float) -> DataFrame:
+    """The fingerprints of each document's windows that have enough hits to be similar to an item."""
+    so_far = Window.partitionBy(*ROW_KEY, "length").orderBy("at")
+    tallies = F.array(*(F.sum(tally * F.col("sign")).over(so_far) for tally in _tallies()))
+    return (
+        _with_events(hits, F.col("start") - F.col("width") + 1, F.col("start") + 1)
+        .withColumns({"voters": F.sum("sign").over(so_far), "tallies": tallies})
+        .where(_jaccard(F.col("voters")) >= similarity)
+        .select(*ROW_KEY, "length", _fingerprint())
+        .distinct()
+    )
+
+
+def _similarities(candidates: DataFrame, items: DataFrame, hits: DataFrame) -> DataFrame:
+    """The exact similarity of the window at each of a candidate item's shingles.
+
+    An occurrence adds to the overlap of the windows in which it is among the first ``weight`` of its
+    kind. Their starts form one interval, so a running sum counts the intervals over each start.
+    """
+    pair = [*ROW_KEY, "item"]
+    turn = F.row_number().over(Window.partitionBy(*pair, "shingle").orderBy("start")) % F.col("weight")
+    one_too_many = F.lag("start").over(Window.partitionBy(*pair, "shingle", "turn").orderBy("start"))
+    so_far = Window.partitionBy(*pair).orderBy("at", F.desc("sign"))
+    return (
+        candidates.join(items, ["item", "length"])
+        .join(hits, [*ROW_KEY, "length", "shingle"])
+        .repartition(*pair)
+        .withColumn("turn", turn)
+        .withColumn("earliest", F.greatest(one_too_many, F.col("start") - F.col("width")) + 1)
+        .transform(_with_events, F.col("earliest"), F.col("start"))
+        # Where an interval ends, the sum has just let go of it.
+        .withColumn("similarity", _jaccard(F.sum("sign").over(so_far) + 1))
+        .where("sign < 0")
     )
 
 
-def _with_words(texts: DataFrame, shingle: int, *keys: Column) -> DataFrame:
-    """``keys``, a text's ``words``, and ``size``, its number of shingles if that is positive."""
+def _with_events(rows: DataFrame, enters: Column, leaves: Column) -> DataFrame:
+    """Each row twice: ``at`` where it enters, with the ``sign`` 1, and where it leaves, with -1."""
+    events = (F.struct(at.alias("at"), F.lit(sign).alias("sign")) for at, sign in ((enters, 1), (leaves, -1)))
+    return rows.select("*", F.inline(F.array(*events)))
+
+
+def _with_words(texts: DataFrame, *keys: Column) -> DataFrame:
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return texts.select(*keys, words.alias("words")).withColumn("size", F.size("words") - shingle + 1)
+    return texts.select(*keys, words.alias("words")).withColumn("length", F.size("words"))
 
 
-def _starts() -> Column:
-    return F.when(F.col("size") > 0, F.sequence(F.lit(0), F.col("size") - 1))
+def _size(words: str, shingle: int) -> Column:
+    return F.greatest(F.col(words) - shingle + 1, F.lit(1))
 
 
-def _shingle_at(start: Column, shingle: int) -> Column:
-    return F.xxhash64(*(F.get("words", start + place) for place in range(shingle)))
+def _shingle(span: int) -> Column:
+    return F.xxhash64(*(F.get("words", F.col("start") + place) for place in range(span)))
 
 
-def _simhash() -> Column:
-    """Each bit of the fingerprint of ``bag`` is the one that most of its shingles have."""
+def _jaccard(overlap: Column) -> Column:
+    return F.try_divide(overlap, F.col("size") + F.col("width") - overlap)
 
-    def add_bit(fingerprint: Column, bit: Column) -> Column:
-        votes = F.aggregate("bag", F.lit(0), lambda total, shingle: total + F.getbit(shingle, bit))
-        return 2 * fingerprint + (2 * votes > F.size("bag")).cast("long")
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_BLOCKS * _BLOCK_BITS)), F.lit(0).cast("long"), add_bit)
+def _tallies() -> list[Column]:
+    """A shingle's bits as votes, in the counters of the tallies."""
+    units = [2 ** (at * _COUNTER_BITS) for at in range(_COUNTERS)]
+    return [
+        F.expr(" + ".join(f"getbit(shingle, {first + at}) * {unit}L" for at, unit in enumerate(units)))
+        for first in range(0, _BLOCKS * _BLOCK_BITS, _COUNTERS)
+    ]
 
 
-def _weight(bag: str, shingle: Column) -> Column:
-    return F.size(bag) - F.size(F.array_remove(bag, shingle))
+def _fingerprint() -> Column:
+    """Each bit is the one that most of the ``voters`` have, by their ``tallies``."""
+    counter = f"shiftright(tallies[int(bit / {_COUNTERS})], bit % {_COUNTERS} * {_COUNTER_BITS})"
+    add_bit = f"(so_far, bit) -> 2 * so_far + int(2 * ({counter} % {2**_COUNTER_BITS}) > voters)"
+    return F.expr(f"aggregate(sequence(0, {_BLOCKS * _BLOCK_BITS - 1}), 0L, {add_bit}) AS fingerprint")

@@ -13,9 +13,12 @@ in it, as a bucket may hold a third of the corpus:
 
 So no link within a bucket is lost. With the default bands, a link at the very threshold shares no
 bucket with a chance of 3 in a million, and one at 0.9 with a chance below 1e-12.
+
+Rows are chosen by their address and picked up in the scan. So each distinct text is signed once, and the
+only texts that are ever shuffled are those that share a bucket.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
@@ -25,14 +28,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.arrays import changes, mix, shingle_hashes
-from fleetpulse.llm.corpus import ROW_KEY, boxed, row_key, store, whole_text
+from fleetpulse.llm.corpus import store, whole_text
 from fleetpulse.llm.darts import dart_minhash
 from fleetpulse.llm.tasks import Rows, map_rows, per_text
 from fleetpulse.operators.components import connected_components
 from fleetpulse.operators.joins import join_summary
+from fleetpulse.operators.row_addresses import ADDRESS, Addressed
 
 # Two independent 64-bit hashes tell texts apart.
-_TEXT_KEY = ["row_digest", "second_digest"]
+_TEXT_KEY = ["digest", "second_digest"]
 # What a text counts for in a tile besides its bytes, which bounds the number of short ones.
 _BYTES_PER_TEXT = 2048
 _LINK = "a long, b long"
@@ -83,44 +87,44 @@ def near_duplicate_classes(docs: DataFrame, near: NearDuplicates = NearDuplicate
         ``class_size`` in rows, and ``is_duplicate``. That is false only for the row with the smallest
         id and for repeats of that very row; a hash decides between texts that share the id.
     """
-    rows = join_summary(docs.select("doc_id", *_keys()), _classes(docs, near).drop("row_id"), _TEXT_KEY)
+    texts = Addressed.of(docs.select("doc_id", "text"))
+    rows = join_summary(texts.rows.select("doc_id", *_text_key()), _classes(texts, near), _TEXT_KEY)
     is_first = F.col("doc_id").eqNullSafe(F.col("class_id")) & F.col("leads")
     return rows.select("doc_id", "class_id", "class_size", (~is_first).alias("is_duplicate"))
 
 
 def drop_near_duplicates(docs: DataFrame, near: NearDuplicates = NearDuplicates()) -> DataFrame:
     """Exactly one row of each class, the one with the smallest id, with all its columns."""
-    keepers = _classes(docs, near).where("leads").select(*ROW_KEY)
-    return boxed(docs).dropDuplicates(ROW_KEY).join(keepers, ROW_KEY, "left_semi").select("doc.*")
+    boxed = Addressed.of(docs.select(F.struct("*").alias("doc")))
+    texts = replace(boxed, rows=boxed.rows.select("doc.doc_id", "doc.text", ADDRESS))
+    return boxed.at(_classes(texts, near).where("leads")).select("doc.*")
 
 
-def _keys() -> list[Column]:
-    return [*row_key(), F.xxhash64(F.lit(1), whole_text()).alias("second_digest")]
+def _text_key() -> list[Column]:
+    return [F.xxhash64(F.lit(seed), whole_text()).alias(name) for seed, name in enumerate(_TEXT_KEY)]
 
 
-def _classes(docs: DataFrame, near: NearDuplicates) -> DataFrame:
-    """One row per distinct text, a *node*, with its class and whether it ``leads`` that."""
-    buckets = per_text(docs.sparkSession, near.buckets, "array<long>")
+def _classes(docs: Addressed, near: NearDuplicates) -> DataFrame:
+    """One row per distinct text, a *node*: its first row's address, its class, and whether it ``leads``."""
+    first = F.min(F.struct(F.isnull("doc_id"), F.col("doc_id").cast("long").alias("first_id"), ADDRESS))
     nodes = store(
-        docs.select("doc_id", *_keys(), buckets.alias("buckets"))
-        .groupBy(*_TEXT_KEY, "buckets")
-        .agg(F.min("doc_id").cast("long").alias("first_id"), F.count("*").alias("copies"))
-        .withColumns({"row_id": F.zeroifnull("first_id"), "node": F.monotonically_increasing_id()})
+        docs.rows.groupBy(*_text_key())
+        .agg(first.alias("first"), F.count("*").alias("copies"))
+        .select(*_TEXT_KEY, "first.first_id", f"first.{ADDRESS}", "copies")
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    candidates = store(_candidates(nodes))
+    buckets = per_text(nodes.sparkSession, near.buckets, "array<long>").alias("buckets")
+    signed = store(docs.at(nodes).select(ADDRESS, buckets).join(nodes, ADDRESS).select("node", "buckets"))
+    candidates = store(_candidates(signed))
     followers = store(_followers(candidates))
     pairs = followers.select("node", "leader").distinct()
     wanted = nodes.join(candidates, "node", "left_semi")
-    texts = store(
-        docs.select(*row_key(), F.make_valid_utf8(whole_text()).alias("text"))
-        .join(wanted.select(*ROW_KEY, "node"), ROW_KEY)
-        .select("node", "text")
-        .dropDuplicates(["node"])
-    )
+    text = F.make_valid_utf8(whole_text()).alias("text")
+    texts = store(docs.at(wanted).join(wanted, ADDRESS).select("node", text))
 
     compared = pairs.join(texts, "node").join(texts.toDF("leader", "leader_text"), "leader")
     components = store(connected_components(map_rows(compared, partial(_link_to_leaders, near), _LINK)))
-    labelled = _with_component(nodes.drop("buckets"), components)
+    labelled = _with_component(nodes, components)
     unsettled = store(_in_mixed_buckets(_with_component(followers, components)))
     unsettled = store(_in_mixed_buckets(_sharing_enough(unsettled, texts, near)))
     if not unsettled.isEmpty():
@@ -134,7 +138,7 @@ def _classes(docs: DataFrame, near: NearDuplicates) -> DataFrame:
         F.min_by("node", F.struct(F.isnull("first_id"), "first_id", *_TEXT_KEY)).alias("first_node"),
     )
     return join_summary(labelled, classes, "component", "inner").selectExpr(
-        "row_id", *_TEXT_KEY, "class_id", "class_size", "node = first_node AS leads"
+        ADDRESS, *_TEXT_KEY, "class_id", "class_size", "node = first_node AS leads"
     )
 
 

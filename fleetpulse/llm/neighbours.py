@@ -1,6 +1,7 @@
 """Approximate nearest neighbours: one small-world graph per shard, and a merge of their answers.
 
-Vectors are dealt to shards by hash, so a dense cluster cannot overload one. The index is an ordinary
+Centroids from a bounded sample divide the space into cells, and a query visits only the nearest. A cell
+is dealt to one or more shards by hash, so a dense cluster cannot overload one. The index is an ordinary
 table with a row of flat arrays per shard, which can be written once and searched many times.
 
 A row takes no part if its ``vec_id`` is null, or if its ``embedding`` is null, empty, zero, or has a
@@ -9,39 +10,65 @@ of the same length are compared.
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Mapping
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from fleetpulse.llm.arrays import ranges
+from fleetpulse.llm.cells import Cells
 from fleetpulse.llm.corpus import store
 from fleetpulse.llm.small_world import SmallWorld
-from fleetpulse.llm.tasks import Rows, map_rows
+from fleetpulse.llm.tasks import Rows, map_rows, per_batch
+from fleetpulse.operators.joins import join_summary
 
 
-def build_index(vectors: DataFrame, shard_rows: int = 10_000, degree: int = 16, beam: int = 100) -> DataFrame:
-    """Index every usable row of ``vectors``, in shards of about ``shard_rows`` at most.
+def build_index(
+    vectors: DataFrame,
+    shard_rows: int = 10_000,
+    degree: int = 16,
+    beam: int = 100,
+    sample_rows: int = 16_384,
+    recall: float = 0.99,
+) -> DataFrame:
+    """Index every usable row of ``vectors``, in shards of about ``shard_rows``.
 
-    Larger shards take longer to build, but leave a query fewer to visit.
+    The cells are fitted to at most ``sample_rows`` rows, which allow one cell for every 16. On those rows
+    it is also measured how many cells a query must visit to reach a ``recall`` of its true neighbours.
 
     Returns:
-        Per shard and vector length: its distinct ``vectors`` and the graph's ``neighbours``, both
-        flat, and the ``ids`` of each vector, which begin at ``id_starts``.
+        Per shard: its distinct ``vectors`` and the graph's ``neighbours``, both flat, the ``ids`` of each
+        vector, which begin at ``id_starts``, its number of ``rows``, and its cell's ``centroid``.
     """
-    usable = _usable(vectors)
-    shards = math.ceil(vectors.count() / shard_rows) or 1
-    dealt = usable.withColumn("shard", F.pmod(F.hash("vec_id", "embedding"), shards))
+    spark, usable = vectors.sparkSession, store(_usable(vectors))
+    cells = spark.sparkContext.broadcast(_fit_cells(usable, shard_rows, sample_rows, recall))
+    placed = store(usable.withColumn("cell", per_batch(spark, partial(_cells_of, cells), "int", "embedding")))
+    # The sample bounds the number of cells, and so this window.
+    shards_so_far = F.sum("shards").over(Window.orderBy("dimensions", "cell")).cast("int")
+    sizes = store(
+        placed.groupBy("dimensions", "cell")
+        .agg(F.greatest(F.round(F.count("*") / shard_rows), F.lit(1)).cast("int").alias("shards"))
+        .withColumn("first", shards_so_far - F.col("shards"))
+    )
+    shards = sizes.agg(F.sum("shards")).first()[0] or 1
+    dealt = join_summary(placed, sizes, ["dimensions", "cell"], "inner").selectExpr(
+        "first + pmod(hash(vec_id, embedding), shards) AS shard", "dimensions", "cell", "vec_id", "embedding"
+    )
     return store(
         map_rows(
-            dealt.repartitionById(shards, "shard").sortWithinPartitions("shard", "dimensions", "vec_id"),
-            partial(_build, degree, beam),
+            dealt.repartitionById(shards, "shard").sortWithinPartitions("shard", "vec_id"),
+            partial(_build, cells, degree, beam),
             f"shard int, dimensions int, degree int, vectors {dict(usable.dtypes)['embedding']},"
-            " neighbours array<int>, ids array<long>, id_starts array<long>",
+            " neighbours array<int>, ids array<long>, id_starts array<long>, rows long,"
+            " centroid array<double>, probes int",
         )
     )
 
@@ -51,31 +78,29 @@ def search_index(
 ) -> DataFrame:
     """The ``count`` nearest other ids found for each query, by Euclidean distance.
 
-    Queries visit every shard in blocks of about ``block_rows``. An id that has several vectors is
-    as near as its nearest. A query without candidates gives no rows.
+    A query visits the shards of its nearest cells, which answer ``block_rows`` queries at a time. An id
+    that has several vectors is as near as its nearest. A query without candidates gives no rows.
 
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact distance in double
         precision. Ties go to the smaller id.
     """
-    shards = index.agg(F.zeroifnull(F.max("shard")) + 1).first()[0]
-    block = F.pmod(F.hash("vec_id", "embedding"), math.ceil(queries.count() / block_rows) or 1)
-    visits = (
-        _usable(queries)
-        .groupBy("dimensions", block)
-        .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("block"))
-        .select(
-            "dimensions",
-            F.col("block.vec_id").alias("query_ids"),
-            F.flatten("block.embedding").alias("queries"),
-            F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-        )
+    cells = index.groupBy("dimensions", "probes", "centroid").agg(F.sum("rows"), F.min("shard"), F.count("*"))
+    routes = defaultdict(list)
+    for dimensions, *cell in cells.collect():
+        routes[dimensions].append(cell)
+    shards = sum(cell[-1] for listed in routes.values() for cell in listed) or 1
+    visits = map_rows(
+        _usable(queries),
+        partial(_visits, index.sparkSession.sparkContext.broadcast(dict(routes)), count),
+        "shard int, query_id long, query array<double>",
     )
-    # Each shard's graph comes first and its query blocks after it, so the graph is sent just once.
-    work = index.unionByName(visits, allowMissingColumns=True).repartitionById(shards, "shard")
+    # Each shard's graph comes first and its queries after it, so the graph is sent just once.
+    graphs = index.select("shard", "dimensions", "degree", "vectors", "neighbours", "ids", "id_starts")
+    work = graphs.unionByName(visits, allowMissingColumns=True).repartitionById(shards, "shard")
     found = map_rows(
-        work.sortWithinPartitions("shard", "dimensions", F.isnull("degree")),
-        partial(_search, count, beam),
+        work.sortWithinPartitions("shard", F.isnull("degree")),
+        partial(_search, count, beam, block_rows),
         "query_id long, vec_id long, score double",
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
@@ -99,29 +124,66 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _build(degree: int, beam: int, rows: Rows) -> Rows:
-    for (dimensions, shard), members in groupby(rows, itemgetter(2, 3)):
-        ids, vectors = map(np.array, zip(*(member[:2] for member in members)))
+def _by_length(embeddings: pa.Array) -> Mapping[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length of vector, which rows have it and their matrix."""
+    lengths = embeddings.value_lengths().to_numpy()
+    rows = {length: lengths == length for length in np.unique(lengths).tolist()}
+    return {n: (own, embeddings.filter(own).flatten().to_numpy().reshape(-1, n)) for n, own in rows.items()}
+
+
+def _fit_cells(usable: DataFrame, shard_rows: int, sample_rows: int, recall: float) -> Mapping[int, Cells]:
+    """The cells for each length of vector in the sample. A length too rare to be in it gets just one."""
+    step = math.ceil(usable.count() / sample_rows) or 1
+    sample = usable.where(F.xxhash64("vec_id", "embedding") % step == 0).limit(sample_rows).toArrow()
+    return {
+        dimensions: Cells.fit(vectors, math.ceil(len(vectors) * step / shard_rows), recall)
+        for dimensions, (_, vectors) in _by_length(sample["embedding"].combine_chunks()).items()
+    }
+
+
+def _cells_for(cells: Broadcast[Mapping[int, Cells]], dimensions: int) -> Cells:
+    return cells.value.get(dimensions) or Cells(np.zeros((1, dimensions)), probes=1)
+
+
+def _cells_of(cells: Broadcast[Mapping[int, Cells]], embeddings: pa.Array) -> np.ndarray:
+    found = np.zeros(len(embeddings), np.int32)
+    for dimensions, (rows, vectors) in _by_length(embeddings).items():
+        found[rows] = _cells_for(cells, dimensions).holding(vectors)
+    return found
+
+
+def _visits(routes: Broadcast[Mapping[int, list]], count: int, rows: Rows) -> Rows:
+    arrays = {length: list(map(np.array, zip(*sorted(cells)))) for length, cells in routes.value.items()}
+    for query_id, query, dimensions in rows:
+        if dimensions in arrays:
+            probes, centroids, sizes, firsts, shards = arrays[dimensions]
+            visited = Cells(centroids, probes[0]).to_visit(query, sizes, count)
+            for shard in ranges(firsts[visited], shards[visited]).tolist():
+                yield shard, query_id, query.astype(np.float64)
+
+
+def _build(cells: Broadcast[Mapping[int, Cells]], degree: int, beam: int, rows: Rows) -> Rows:
+    for (shard, dimensions, cell), members in groupby(rows, itemgetter(0, 1, 2)):
+        ids, vectors = map(np.array, zip(*(member[3:] for member in members)))
         # Equal vectors become one node, or they would use up each other's links.
         vectors, node = np.unique(vectors, axis=0, return_inverse=True)
         shuffled = np.random.default_rng(shard).permutation(len(vectors))
         vectors, node = vectors[shuffled], shuffled.argsort()[node.ravel()]
         graph = SmallWorld(vectors, degree, beam=beam)
         by_node = ids[node.argsort(kind="stable")], np.concatenate([[0], np.cumsum(np.bincount(node))])
-        yield shard, dimensions, degree, vectors.ravel(), graph.neighbours, *by_node
+        route = len(ids), _cells_for(cells, dimensions).centroids[cell], _cells_for(cells, dimensions).probes
+        yield shard, dimensions, degree, vectors.ravel(), graph.neighbours, *by_node, *route
 
 
-def _search(count: int, beam: int, rows: Rows) -> Rows:
-    for (_, dimensions), visits in groupby(rows, itemgetter(0, 1)):
-        degree, vectors, neighbours, ids, id_starts = next(visits)[2:7]
-        if degree is None:
-            continue
+def _search(count: int, beam: int, block_rows: int, rows: Rows) -> Rows:
+    for _, visits in groupby(rows, itemgetter(0)):
+        dimensions, degree, vectors, neighbours, ids, id_starts = next(visits)[1:7]
         vectors = vectors.reshape(-1, dimensions)
         graph = SmallWorld(vectors, degree, neighbours)
         # Ids ascend within a node, so beyond these none can win a tie, even if one is the query's.
         offered = np.minimum(np.diff(id_starts), count + 1)
-        for *_, query_ids, flat in visits:
-            queries = flat.reshape(-1, dimensions).astype(np.float64)
+        while block := [visit[-2:] for visit in islice(visits, block_rows)]:
+            query_ids, queries = map(np.array, zip(*block))
             for query_id, query, nodes in zip(query_ids.tolist(), queries, graph.search(queries, beam)):
                 scores = np.repeat(np.linalg.norm(vectors[nodes] - query, axis=1), offered[nodes])
                 found = ids[ranges(id_starts[nodes], offered[nodes])]

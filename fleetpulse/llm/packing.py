@@ -20,9 +20,10 @@ from fleetpulse.operators.sequences import ORDINAL, Sequences
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both gapless from 0, to rows with a ``length``.
 
-    All other columns are carried along, so drop heavy ones that are not needed. Repeated rows are
-    separate pieces, pieces of equal length are ordered by a hash of their row, and no rows give no
-    rows. A row whose length is null, below 1 or above ``capacity`` stays, with nulls for its place.
+    Columns of those two names are replaced. All others are carried along, so leave heavy ones to
+    :func:`pack_sequences`. Repeated rows are separate pieces, pieces of equal length are ordered by a
+    hash of their row, and no rows give no rows. A row whose length is null, below 1 or above
+    ``capacity`` stays, with nulls for its place.
     """
     length = F.col("length").cast("long")
     rows = store(
@@ -42,11 +43,27 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return placed.select(piece.alias("piece")).select("piece.*")
 
 
+def pack_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+    """The result of ``cut_pieces``, placed by :func:`pack_pieces` and joined by :func:`assemble_sequences`.
+
+    The places are worked out without the token ids, which join them only afterwards.
+    """
+    stored = store(pieces.withColumn("serial", F.monotonically_increasing_id()))
+    places = pack_pieces(stored.select("serial", "doc_id", "start", "length"), capacity)
+    return assemble_sequences(places.join(stored.select("serial", "ids"), "serial"))
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    """One row per sequence: its ``ids`` end to end, and its pieces' ``doc_ids``, ``offsets`` and ``starts``.
+
+    A null ``doc_id`` keeps its place in the list. Pieces without a sequence are left out, other columns
+    are ignored, and no rows give no rows.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "ids"))).alias("parts")
     return (
+        # A task holds hardly two pieces of one sequence, so gathering them before the shuffle gains nothing.
         packed.where(F.isnotnull("sequence_id"))
+        .repartition("sequence_id")
         .groupBy("sequence_id")
         .agg(parts)
         .select(
@@ -54,6 +71,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
+            F.col("parts.start").alias("starts"),
         )
     )
 

@@ -86,12 +86,13 @@ def pack_by_retrieval(
     """
     spark, statistics = docs.sparkSession, corpus_statistics(docs)
     shards = max(math.ceil((statistics.size + BYTES_PER_ROW * statistics.documents) / packing.shard_bytes), 1)
+    tasks = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     shared = spark.sparkContext.broadcast(statistics)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     dealt = (
         texts.withColumn("draw", F.xxhash64("doc_id", "text"))
         .withColumn("shard", per_batch(spark, partial(_shards, shared, shards), "long", "text", "draw"))
-        .repartition("shard")
+        .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
         .sortWithinPartitions("shard", "draw")
         .select("shard", "doc_id", "text")
     )

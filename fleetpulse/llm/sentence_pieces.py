@@ -21,12 +21,12 @@ class PieceEncoder:
 
     def __init__(self, model: bytes):
         self._model = SentencePieceProcessor(model_proto=model + _NO_LEADING_SPACE)
-        self._ids = Memo(self._encode)
+        self._ids = Memo(self._encode, pa.large_binary())
         self._separable = self._separable_bytes().ravel()
 
     def encode(self, rows: Rows) -> Rows:
         """Turn rows of (key, text as UTF-8) into (key, ids as little-endian unsigned 32-bit integers)."""
-        for key, chunks in map_chunks(rows, self._cuts, self._ids, pa.large_binary()):
+        for key, chunks in map_chunks(rows, self._cuts, self._ids):
             yield key, concatenated(chunks)
 
     def spellings(self) -> list[bytes]:

@@ -50,6 +50,7 @@ def per_batch(spark: SparkSession, function: Callable, returns: str, *columns: C
 
     @F.arrow_udf(returns)
     def apply(*arrays: pa.Array) -> pa.Array:
+        _share_one_heap()
         return pa.array(function(*arrays), arrow_type)
 
     return apply(*columns)
@@ -72,10 +73,12 @@ def map_rows(
     fields = pa.schema(list(to_arrow_type(DataType.fromDDL(schema))))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _share_one_heap()
         tuples = chain.from_iterable(zip(*map(_values, batch.columns)) for batch in batches)
         for chunk in _chunks(function(tuples), fields, batch_rows):
             columns = [pa.array(column, field.type) for column, field in zip(zip(*chunk), fields)]
             yield pa.RecordBatch.from_arrays(columns, schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 
@@ -87,6 +90,11 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(_INPUT_BATCH_BYTES, _BATCH_VALUES)
 
 
+def _share_one_heap() -> None:
+    """Let Arrow reuse what NumPy frees. With an allocator each, a worker keeps the peaks of both."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def _values(column: pa.Array) -> Iterable:
     if pa.types.is_list(column.type):
         flat = column.values.to_numpy(zero_copy_only=False)

@@ -53,7 +53,7 @@ class ViterbiCounter:
         self._reach = max(map(len, scores)) + 1
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._byte_fallback = vocabulary.byte_fallback
-        self._counts = Memo(lambda chunk: self._viterbi(chunk.decode()))
+        self._counts = Memo(lambda chunk: self._viterbi(chunk.decode()), pa.int64())
 
         # Every segmentation passes between two bytes that no token has side by side.
         whole = [code for code in range(128) if vocabulary.byte_fallback or chr(code) in scores]
@@ -65,7 +65,7 @@ class ViterbiCounter:
     def count(self, rows: Rows) -> Rows:
         """Turn rows of (key, text as UTF-8) into (key, number of tokens)."""
         spaced = ((key, text and b" " + text.replace(_SPACE.encode(), b" ")) for key, text in rows)
-        for key, counts in map_chunks(spaced, self._cuts, self._counts, pa.int64()):
+        for key, counts in map_chunks(spaced, self._cuts, self._counts):
             yield key, int(counts.to_numpy().sum())
 
     def _cuts(self, codes: np.ndarray) -> np.ndarray:

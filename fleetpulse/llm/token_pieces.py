@@ -35,7 +35,9 @@ _SPELLING = [256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte fo
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
-def cut_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer: Path | str, capacity: int = 2048, end_id: int = 0, id_bytes: int = ID_BYTES
+) -> DataFrame:
     """Tokenize every text with a ``tokenizers`` JSON file, append ``end_id``, and cut what is too long.
 
     Only a document of more than ``capacity`` tokens is cut, and only its first piece may be shorter
@@ -44,11 +46,14 @@ def cut_pieces(docs: DataFrame, tokenizer: Path | str, capacity: int = 2048, end
 
     Returns:
         Per piece: ``doc_id``, ``piece`` from 0, ``start`` (the document's tokens before it),
-        ``length``, and ``ids`` as little-endian unsigned 32-bit integers.
+        ``length``, and ``ids`` as little-endian unsigned integers of ``id_bytes`` each.
     """
+    definition = Path(tokenizer).read_text(encoding="utf-8")
+    if max(Tokenizer.from_str(definition).get_vocab_size() - 1, end_id) >= 256**id_bytes:
+        raise ValueError(f"the ids of {tokenizer} do not fit {id_bytes} bytes")
     return map_rows(
         docs.select("doc_id", text_bytes()),
-        partial(_cut, Path(tokenizer).read_text(encoding="utf-8"), capacity, end_id),
+        partial(_cut, definition, capacity, end_id, id_bytes),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 
@@ -62,7 +67,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
-        self._ids = Memo(self._encode)
+        self._ids = Memo(self._encode, pa.large_binary())
         self._kinds = np.full(256, _VISIBLE, np.uint8)
         settings = json.loads(definition)
         self._by_words = _splits_into_words(settings)
@@ -74,7 +79,7 @@ class Encoder:
 
     def encode(self, rows: Rows) -> Rows:
         """Turn rows of (key, text as UTF-8) into (key, ids as bytes)."""
-        for key, chunks in map_chunks(rows, self._cuts, self._ids, pa.large_binary()):
+        for key, chunks in map_chunks(rows, self._cuts, self._ids):
             yield key, concatenated(chunks)
 
     def spellings(self) -> list[bytes]:
@@ -127,10 +132,9 @@ def _splits_into_words(settings: dict) -> bool:
 worker_encoder = lru_cache(maxsize=1)(Encoder)
 
 
-def _cut(definition: str, capacity: int, end_id: int, rows: Rows) -> Rows:
-    for doc_id, ids in worker_encoder(definition).encode(rows):
-        ids += pack("<I", end_id)
-        tokens = len(ids) // ID_BYTES
-        ends = range(tokens % capacity or capacity, tokens + 1, capacity)
+def _cut(definition: str, capacity: int, end_id: int, id_bytes: int, rows: Rows) -> Rows:
+    for doc_id, encoded in worker_encoder(definition).encode(rows):
+        ids = np.frombuffer(encoded + pack("<I", end_id), "<u4").astype(f"<u{id_bytes}", copy=False)
+        ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
         for piece, (start, end) in enumerate(pairwise([0, *ends])):
-            yield doc_id, piece, start, end - start, ids[start * ID_BYTES : end * ID_BYTES]
+            yield doc_id, piece, start, end - start, ids[start:end].tobytes()

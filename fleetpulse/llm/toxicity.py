@@ -9,29 +9,32 @@ stretch is in a text of its length, and several together (Karlin and Altschul, P
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from ahocorasick import Automaton
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.arrays import shingle_hashes
-from fleetpulse.llm.chunks import Memo
 from fleetpulse.llm.corpus import store, whole_text
 from fleetpulse.llm.tasks import Rows, map_rows, per_text
 
 _WORD = re.compile(r"\w+")
 
-# A stem is the start of a lower-cased word and a space, so a stem that ends in one is a whole word.
-_LONGEST_STEM = 16
+# A stem is a whole lower-cased word and a space, or the start of one up to this length.
+_LONGEST_START = 16
 # The weight, in occurrences, of the Dirichlet prior that a stem is as frequent in both classes.
 _PRIOR = 1.0
 # Smaller differences are those between topics and languages, which would add up over a long text.
 _LEAST_LOG_ODDS = 2.0
-# One text that repeats a word endlessly must not make that word toxic.
-_MOST_REPEATS = 3
+# So many words in a row are taken for copied when they come again.
+_PASSAGE = 5
+_SKETCH_SHINGLES = 4
 _WORDS_PER_FLUSH = 500_000
 
 _JUDGEMENT = (
@@ -63,7 +66,7 @@ class ToxicityModel:
     def judge(self, text: str) -> tuple[float, float, list[tuple[int, int, float, float]]]:
         """A text's probability of being toxic, the evidence for that in nats, and its passages."""
         words = _WORD.findall(text)
-        scores = np.fromiter(map(self._scores.__getitem__, words), float, len(words))
+        scores = self.word_scores(words)
         chance = math.log(self.rate * max(len(words), 1))
         segments = maximal_segments(scores)
         passages = [found for found in segments if chance - found[2] < math.log(self.significance)]
@@ -78,16 +81,22 @@ class ToxicityModel:
             [(places[a][0], places[b - 1][1], score, math.exp(chance - score)) for a, b, score in passages],
         )
 
-    @cached_property
-    def _scores(self) -> Memo:
-        return Memo(self._log_odds)
+    def word_scores(self, words: Sequence[str]) -> np.ndarray:
+        """The log-odds of each word: those of its stem, if it has one."""
+        scores, spaced = np.full(len(words), self.background), f" {' '.join(words).lower()} "
+        word = place = 0
+        for end, stem in self._stem_finder.iter(spaced) if self.stems else ():
+            word, place = word + spaced.count(" ", place, end - len(stem)), end - len(stem)
+            scores[word] = self.stems[stem]
+        return scores
 
-    def _log_odds(self, word: str) -> float:
-        token = _token(word)
-        for length in range(1, len(token) + 1):
-            if token[:length] in self.stems:
-                return self.stems[token[:length]]
-        return self.background
+    @cached_property
+    def _stem_finder(self) -> Automaton:
+        finder = Automaton()
+        for stem in self.stems:
+            finder.add_word(f" {stem}", stem)
+        finder.make_automaton()
+        return finder
 
 
 def learn_toxicity(
@@ -95,18 +104,23 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
-    It learns from at most ``max_labels`` ids, picked by hash, and keeps at most ``max_stems`` stems.
-    Null ids and labels are ignored, an id with both labels is toxic, and copies of a text count
-    once. Without words of both classes the result is the model that scores everything 0.
+    It learns from the whole texts of at most ``max_labels`` ids, picked by hash. Every word counts,
+    unless it lies in a passage that its own text or a related one has shown already: copies are no
+    new evidence. Null ids and labels are ignored, and an id with both labels is toxic. Without words of
+    both classes the result is the model that scores everything 0. More than ``max_stems`` telling
+    stems raise an error, as every task gets the model.
     """
     examples = store(_examples(docs, labels, max_labels))
-    counts = map_rows(examples, _count_tokens, "token string, toxic long, clean long")
+    counts = map_rows(_in_families(examples), _count_tokens, "token string, toxic long, clean long")
     counts = store(counts.groupBy("token").agg(*_class_sums()))
     toxic, clean = counts.agg(*_class_sums()).first()
     if not toxic or not clean:
         return ToxicityModel()
 
-    stems = _choose_stems(_stem_candidates(counts, toxic, clean).take(max_stems))
+    candidates = _stem_candidates(counts, toxic, clean).take(max_stems + 1)
+    if len(candidates) > max_stems:
+        raise ValueError(f"the labels give more than {max_stems} stems; raise max_stems")
+    stems = _choose_stems(candidates)
     toxic_share = sum(stem.toxic for stem in stems) / (toxic + _PRIOR)
     clean_share = sum(stem.clean for stem in stems) / (clean + _PRIOR)
     background = math.log((1 - toxic_share) / (1 - clean_share))
@@ -117,7 +131,8 @@ def learn_toxicity(
     model = ToxicityModel({stem.stem: stem.log_odds for stem in stems}, background, rate)
 
     level = F.round(F.asinh(_judged(examples, model)["evidence"]), 2)
-    slope, intercept = _fit_logistic(np.array(examples.groupBy(level, "toxic").count().collect(), float))
+    histogram = examples.groupBy(level, "toxic").agg(F.count_distinct(F.xxhash64("text")))
+    slope, intercept = _fit_logistic(np.array(histogram.collect(), float))
     return replace(model, slope=slope, intercept=intercept)
 
 
@@ -136,7 +151,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all columns, that score below ``threshold``."""
+    """The rows of ``docs``, with all columns, that score below ``threshold`` in :func:`score_toxicity`."""
     return docs.where(_judged(docs, model)["score"] < threshold)
 
 
@@ -193,33 +208,54 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
     return (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy("toxic", per_text(docs.sparkSession, _family, "long").alias("family"))
-        .agg(F.min("text").cast("binary").alias("text"))
-        .drop("family")
+        .withColumn("sketch", per_text(docs.sparkSession, _sketch, "array<long>"))
+        .select("toxic", "sketch", F.col("text").cast("binary"))
     )
 
 
-def _family(text: str) -> int:
-    """The smallest shingle hash, which near copies mostly share; they are no independent examples."""
+def _sketch(text: str) -> np.ndarray:
+    """The smallest shingle hashes, most of which near copies share."""
     words = text.encode().split()
-    return int(shingle_hashes(words, min(5, len(words))).view(np.int64).min())
+    return np.sort(shingle_hashes(words, min(_PASSAGE, len(words))).view(np.int64))[:_SKETCH_SHINGLES].copy()
+
+
+def _in_families(examples: DataFrame) -> DataFrame:
+    """Bring related texts together, each by the shingle of its sketch that the most others have."""
+    holders = F.count("*").over(Window.partitionBy("shingle"))
+    families = (
+        examples.select("sketch", F.explode("sketch").alias("shingle"))
+        .withColumn("holders", holders)
+        .groupBy("sketch")
+        .agg(F.max(F.struct("holders", "shingle"))["shingle"].alias("family"))
+    )
+    related = examples.join(families, "sketch").select("toxic", "family", "text")
+    return related.repartition("toxic", "family").sortWithinPartitions(related.columns)
 
 
-def _token(word: str) -> str:
-    return f"{word.lower()} "[:_LONGEST_STEM]
+def _uncopied_words(text: bytes, seen: set[int]) -> Iterator[str]:
+    """The words that neither begin nor end a passage in ``seen``, to which the text's own are added."""
+    words = " ".join(_WORD.findall(text.decode(errors="replace"))).lower().split()
+    margin = [b""] * (_PASSAGE - 1)
+    passages = shingle_hashes([*margin, *map(str.encode, words), *margin], _PASSAGE).tolist()
+    for word, ended, begun in zip(words, passages, passages[_PASSAGE - 1 :]):
+        if ended not in seen and begun not in seen:
+            yield word
+        seen.add(ended)
+    seen.update(passages[len(words) :])
 
 
 def _count_tokens(rows: Rows) -> Rows:
     clean, toxic = by_label = Counter(), Counter()
 
     def flushed() -> Rows:
-        yield from ((token, toxic[token], clean[token]) for token in toxic.keys() | clean.keys())
+        yield from ((f"{word} ", toxic[word], clean[word]) for word in toxic.keys() | clean.keys())
         toxic.clear()
         clean.clear()
 
-    for label, text in rows:
-        for token, count in Counter(map(_token, _WORD.findall(text.decode(errors="replace")))).items():
-            by_label[label][token] += min(count, _MOST_REPEATS)
+    for (label, _), family in groupby(rows, itemgetter(0, 1)):
+        seen = set()
+        for *_, text in family:
+            by_label[label].update(_uncopied_words(text, seen))
         if len(toxic) + len(clean) > _WORDS_PER_FLUSH:
             yield from flushed()
     yield from flushed()
@@ -235,8 +271,9 @@ def _stem_candidates(counts: DataFrame, toxic: int, clean: int) -> DataFrame:
     share = (F.col("toxic") + _PRIOR * base) / (F.col("toxic") + F.col("clean") + _PRIOR)
     in_toxic, in_clean = F.log(share / base), F.log((1 - share) / (1 - base))
     gain = F.col("toxic") * in_toxic + F.col("clean") * in_clean - math.log(toxic + clean)
+    starts = F.sequence(F.lit(1), F.least(F.length("token"), F.lit(_LONGEST_START)))
     return (
-        counts.withColumn("length", F.explode(F.sequence(F.lit(1), F.length("token"))))
+        counts.withColumn("length", F.explode(F.array_union(starts, F.array(F.length("token")))))
         .groupBy(F.left("token", "length").alias("stem"))
         .agg(*_class_sums())
         .withColumns({"log_odds": in_toxic - in_clean, "gain": gain})

@@ -6,24 +6,29 @@ from collections import Counter
 
 import pytest
 
-from fleetpulse.llm import queries
+from fleetpulse.llm import decontamination, queries
 from fleetpulse.llm.corpus import read_corpus
 from fleetpulse.llm.decontamination import Contamination, drop_contaminated, find_contamination, within_radius
 from tests.llm.support import documents, edited, odd_rows, prose, runs_python, same_rows
 
 ITEMS = [(n, prose(n, words)) for n, words in enumerate((5, 14, 40, 49, 60, 120))]
 ITEMS += [(6, "ha " * 20 + "ho"), (7, "far too short"), (8, None), (None, prose(9, 30)), (10, prose(2, 37))]
+ITEMS += [(11, "far too short indeed"), (12, "na ni nu " * 9 + prose(12, 20))]
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+def words_of(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def shingles(words, span):
+    return [tuple(words[at : at + span]) for at in range(len(words) - span + 1)]
 
 
 def brute_force(text, items):
-    own, found = shingles(text), set()
+    by_span, found = {span: shingles(words_of(text), span) for span in range(1, 6)}, set()
     for item_id, item in items:
-        wanted = Counter(shingles(item))
+        span = min(len(words_of(item)), 5) or 1
+        own, wanted = by_span[span], Counter(shingles(words_of(item), span))
         if wanted.keys().isdisjoint(own):
             continue
         size = wanted.total()
@@ -66,6 +71,29 @@ def test_only_contaminated_rows_go(spark):
     assert same_rows(drop_contaminated(docs, benchmark(spark, ITEMS)).collect(), clean)
 
 
+def test_fingerprints_alone_narrow_the_items_down(spark, monkeypatch):
+    # All items are equally long and open alike, and every document is made of their words alone.
+    items = [(n, f"{prose(0, 10)} {prose(n, 90)}") for n in range(1, 101)]
+    rows = items + [(-n, f"{prose(n, 50)} {prose(n + 1, 50)}") for n in range(1, 100)]
+    candidates = []
+
+    def recorded(*arguments):
+        candidates.extend(within_radius(*arguments).collect())
+        return within_radius(*arguments)
+
+    monkeypatch.setattr(decontamination, "within_radius", recorded)
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert dict(found.select("doc_id", "matches.item_id").collect()) == {n: [n] * (n > 0) for n, _ in rows}
+    assert len(items) <= len(candidates) < 0.02 * len(items) * len(rows)
+
+
+def test_a_very_long_item_is_matched_exactly(spark):
+    item = prose(1, 20_000)
+    rows = [(1, f"{prose(2, 500)} {edited(item, *range(50, 20_000, 100))} {prose(3, 500)}")]
+    (found,) = find_contamination(documents(spark, rows), benchmark(spark, [(7, item)])).collect()
+    assert found.matches == [(7, (19_996 - 1000) / (19_996 + 1000), 500)]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     assert find_contamination(documents(spark, ITEMS[:1]), benchmark(spark, [])).collect() == [(0, [])]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from fleetpulse.llm import queries
+from fleetpulse.llm.cells import Cells
 from fleetpulse.llm.corpus import read_corpus
 from fleetpulse.llm.neighbours import build_index, search_index
 from fleetpulse.llm.small_world import SmallWorld
@@ -41,6 +42,28 @@ def test_recall_and_exact_scores_on_the_sample(spark, large_sample):
         assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), rel=1e-13)
 
 
+def spread_out(count):
+    """Points without any clusters, on six dimensions that lie askew in 24."""
+    draw = np.random.default_rng(2)
+    return (draw.normal(size=(count, 6)) @ draw.normal(size=(6, 24))).astype(np.float32)
+
+
+def test_recall_over_many_shards_of_which_a_query_visits_some(spark):
+    points = spread_out(6000)
+    vectors = embeddings(spark, list(enumerate(points.tolist())))
+    index = build_index(vectors, shard_rows=200, sample_rows=2000)
+    shards, probes, indexed = index.selectExpr("count(*)", "max(probes)", "sum(size(ids))").first()
+    assert shards >= 25 and probes < shards / 2 and indexed == 6000
+    found = set(search_index(index, vectors.where("vec_id < 80")).select("query_id", "vec_id").collect())
+    exact = {(n, m) for n in range(80) for m in np.linalg.norm(points - points[n], axis=1).argsort()[1:11]}
+    assert len(found) == len(exact) and len(found & exact) >= 0.97 * len(exact)
+
+
+def test_sixteen_times_the_cells_take_far_less_than_sixteen_times_the_probes():
+    few, many = (Cells.fit(spread_out(16_000), cells, recall=0.99).probes for cells in (30, 480))
+    assert many < 4 * few
+
+
 def test_ties_among_many_copies_go_to_the_smaller_id(spark):
     vectors = embeddings(spark, [(n, [1.0, 1.0 if n % 3 == 0 else n + 9.0]) for n in range(900)])
     index = build_index(vectors, shard_rows=100)

@@ -1,10 +1,33 @@
 """The corpus pipeline, stage by stage."""
 
 import re
+from collections import defaultdict
+
+import numpy as np
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fleetpulse.llm.corpus import read_corpus, store
-from tests.llm.support import documents, odd_rows, same_rows
+from fleetpulse.llm.vocabulary import tokenizer_file
+from tests.llm.support import documents, odd_rows, prose, same_rows
+from tests.llm.test_toxicity import insulting
+
+
+def pieces_of(sequences):
+    """Every piece in the sequences as (doc_id, start, ids)."""
+    for row in sequences:
+        ids = np.frombuffer(row.ids, "<u2")
+        assert 0 < len(ids) <= 2048
+        yield from zip(row.doc_ids, row.starts, np.split(ids, row.offsets[1:]))
+
+
+def decoded(pieces):
+    """The text that each id's pieces spell before its end token."""
+    tokenizer, tokens = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json"))), defaultdict(list)
+    for doc_id, _, ids in sorted(pieces, key=lambda piece: piece[1]):
+        tokens[doc_id] += ids.tolist()
+    assert all(ids[-1] == 0 for ids in tokens.values())
+    return {doc_id: tokenizer.decode(ids[:-1], skip_special_tokens=False) for doc_id, ids in tokens.items()}
 
 
 def test_every_stage_takes_effect(spark, sample):
@@ -14,7 +37,7 @@ def test_every_stage_takes_effect(spark, sample):
         docs = store(stage(spark, docs, sample))
         assert docs.dtypes == read_corpus(spark, sample).dtypes
         kept[name] = {row.doc_id: row for row in docs.collect()}
-    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, sample).collect()
+    sequences = corpus_pipeline.STAGES[-1][1](spark, docs, sample).collect()
 
     labels = read_corpus(spark, sample, "labels").collect()
     assert sum((row.doc_id in kept["toxicity"]) == row.toxic for row in labels) < 0.04 * len(labels)
@@ -27,22 +50,31 @@ def test_every_stage_takes_effect(spark, sample):
     masked = kept["secret_scan"].values()
     assert any("[SECRET]" in row.text for row in masked)
     assert all(not re.search("[0-9a-f]{24}", row.text) and row.n_chars == len(row.text) for row in masked)
-    assert kept["decontamination"].keys() == kept["secret_scan"].keys() == {row.doc_id for row in pieces}
+    assert kept["decontamination"].keys() == kept["secret_scan"].keys()
+    assert decoded(pieces_of(sequences)) == {row.doc_id: row.text for row in masked}
 
 
-def write_corpus(spark, folder, rows):
+def write_corpus(spark, folder, rows, labels=(), items=()):
     padded = [(*row, None, None, None) for row in rows]
     docs = documents(spark, padded, "lang string, source string, n_chars long")
     docs.write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(folder / "labels.parquet"))
-    spark.createDataFrame([], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
-def test_odd_rows_lose_only_their_copies(spark, tmp_path):
-    pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, odd_rows())).where("piece = 0")
-    kept = [9000, None, None, 9005, 9006, 9006, 9008, 9009, -(2**63)]
-    assert same_rows(pieces.select("doc_id").collect(), zip(kept))
+def test_odd_rows_lose_only_their_copies_while_every_stage_has_work(spark, tmp_path):
+    labelled = [(n, insulting(n) if n % 5 == 0 else prose(n, 100)) for n in range(100)]
+    labels = [(n, int(n % 5 == 0)) for n in range(100)] + [(None, 1), (9000, None)]
+    items = [(1, prose(800, 30)), (2, None), (None, "")]
+    # The password is made up.
+    planted = [(None, insulting(700)), (None, f"See {prose(800, 30)}."), (701, "my password: notreal123")]
+    source = write_corpus(spark, tmp_path, [*odd_rows(), *labelled, *planted], labels, items)
+    pieces = list(pieces_of(corpus_pipeline.run(spark, source).collect()))
+    kept = [9000, None, None, 9005, 9006, 9006, 9008, 9009, -(2**63), 701, *(n for n in range(100) if n % 5)]
+    assert same_rows([(doc_id,) for doc_id, start, _ in pieces if start == 0], zip(kept))
+    texts = decoded(pieces)
+    assert (texts[701], texts[9000], texts[9009]) == ("my password: [SECRET]", "", prose(9009, 60_000))
 
 
 def test_an_empty_corpus(spark, tmp_path):

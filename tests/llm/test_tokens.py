@@ -7,14 +7,16 @@ import zlib
 from collections import Counter
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from fleetpulse.llm import queries
+from fleetpulse.llm.chunks import Memo
 from fleetpulse.llm.corpus import read_corpus
-from fleetpulse.llm.cutting_stock import best_fit, plan_sequences
+from fleetpulse.llm.cutting_stock import best_fit, plan_sequences, solve_relaxation
 from fleetpulse.llm.packing import assemble_sequences, pack_pieces
 from fleetpulse.llm.token_counts import ViterbiCounter, count_tokens
 from fleetpulse.llm.token_pieces import Encoder, cut_pieces
@@ -156,6 +158,28 @@ def test_pieces_that_fit_nowhere_get_no_place(spark):
     assert queries.packing_layout(documents(spark, [])).collect() == []
 
 
+def test_earlier_places_are_replaced(spark):
+    pieces = spark.createDataFrame([(8, "old", "old")], "length int, offset string, sequence_id string")
+    assert pack_pieces(pieces, capacity=8).first().asDict() == {"length": 8, "offset": 0, "sequence_id": 0}
+
+
+def test_the_program_places_nearly_all_tokens():
+    histogram = Counter(random.Random(1).choices(range(1, 257), k=100_000))
+    placed = sum(sum(pieces) * int(uses) for pieces, uses in solve_relaxation(histogram, 256, 0.01).items())
+    assert placed > 0.97 * sum(histogram.elements())
+
+
+def test_a_memo_stays_within_its_bytes_and_keeps_what_is_used_most():
+    asked = Counter()
+    memo = Memo(lambda chunk: asked.update([chunk]) or chunk.upper(), pa.large_binary(), limit=3000)
+    for n in range(100):
+        chunks = [b"x" * (n + 1) ** 2, *(f"rare{n}-{at}".encode() for at in range(20)), b"frequent"]
+        results = memo.results(pa.array(chunks, pa.large_binary()))
+        assert results.to_pylist() == [each.upper() for each in chunks]
+        assert memo._chunks.nbytes + memo._results.nbytes <= 3000
+    assert asked[b"frequent"] == 1
+
+
 def test_layout_of_the_sample(spark, sample):
     placed = queries.sequence_packing(spark, sample).collect()
     expected = expected_pieces(read_corpus(spark, sample).select("doc_id", "text").collect(), 2048)

@@ -1,8 +1,12 @@
 """The toxicity model. The insults here are made up for the test."""
 
+import math
 import random
+from collections import Counter
+from zlib import crc32
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -15,7 +19,7 @@ from fleetpulse.llm.toxicity import (
     maximal_segments,
     score_toxicity,
 )
-from tests.llm.support import documents, odd_rows, prose, same_rows
+from tests.llm.support import documents, edited, odd_rows, prose, same_rows
 
 LABELS = "doc_id long, toxic int"
 
@@ -57,6 +61,60 @@ def test_passages_are_found_anywhere_and_odd_rows_stay(spark):
     assert same_rows(drop_toxic(docs, model).collect(), harmless)
 
 
+def learnt(spark, toxic_texts, clean_texts, **options):
+    rows = list(enumerate([*toxic_texts, *clean_texts]))
+    labels = spark.createDataFrame([(n, int(n < len(toxic_texts))) for n, _ in rows], LABELS)
+    return learn_toxicity(documents(spark, rows), labels, **options)
+
+
+def test_log_odds_and_scores_follow_from_counting_every_word(spark):
+    # The two long words differ only after their 16th letter.
+    harmless, insult = "x" * 20 + "nice", "x" * 20 + "vile"
+    toxic = [prose(n, 60).replace(" ", f" {insult} ", 8) for n in range(20)]
+    clean = [prose(n, 60).replace(" ", f" {harmless} ", 8) for n in range(20, 80)]
+    model = learnt(spark, toxic, clean)
+    in_toxic, in_clean = (Counter(" ".join(texts).split()) for texts in (toxic, clean))
+    base = in_toxic.total() / (in_toxic.total() + in_clean.total())
+    log_odds = math.log((in_toxic[insult] + base) / (in_clean[insult] + 1 - base) * (1 - base) / base)
+    assert model.stems == {f"{insult} ": pytest.approx(log_odds)}
+    assert model.background == pytest.approx(math.log(1 - in_toxic[insult] / (in_toxic.total() + 1)))
+
+    words = [*prose(500, 9).split(), insult.upper(), harmless, "and", insult, *prose(501, 5).split()]
+    scores = [log_odds if word.lower() == insult else model.background for word in words]
+    ((start, end, best),) = best_segments(scores, 0, len(scores))
+    e_value = model.rate * len(words) * math.exp(-best)
+    evidence = -math.log(-math.expm1(-e_value))
+    (judged,) = score_toxicity(documents(spark, [(1, " ".join(words))]), model).collect()
+    span = len(" ".join(words[:start])) + 1, len(" ".join(words[:end]))
+    assert [tuple(each) for each in judged.passages] == [pytest.approx((*span, best, e_value))]
+    logit = model.intercept + model.slope * math.asinh(evidence)
+    assert (judged.evidence, judged.score) == pytest.approx((evidence, 1 / (1 + math.exp(-logit))))
+
+
+def test_texts_that_share_a_footer_all_teach_and_copies_teach_nothing_more(spark):
+    insults = [f"{first}q{second}" for first in "cfghjp" for second in "vwxyz"]
+    toxic = [f"{prose(n, 3)} {insults[n % 30]} {prose(n + 400, 3)} {prose(0, 200)}" for n in range(1, 361)]
+    clean = [prose(n, 200) for n in range(1000, 1200)]
+    copied = [edited(f"{insults[0]} {prose(7000, 40)}", n % 40 + 1) for n in range(300)]
+    model = learnt(spark, toxic + copied, clean)
+    assert (model.word_scores(insults) > 2).all()
+    assert (model.word_scores(prose(7000, 40).split()) < 0).all()
+    with pytest.raises(ValueError, match="max_stems"):
+        learnt(spark, toxic, clean, max_stems=3)
+
+
+def test_held_out_labels_change_nothing(spark, data_dir, tmp_path):
+    source = str(data_dir / "sf0.001")
+    read_corpus(spark, source).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = read_corpus(spark, source, "labels")
+    flipped = labels.selectExpr("doc_id", "if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic")
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
+    scored = queries.toxicity(spark, source).collect()
+    assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
+    again = dict(queries.toxicity(spark, str(tmp_path)).select("doc_id", "score").collect())
+    assert again == pytest.approx({row.doc_id: row.score for row in scored})
+
+
 def test_nothing_is_learnt_without_both_classes(spark):
     docs = documents(spark, [(1, "some words"), (2, None)])
     for labels in ([], [(1, 1)], [(1, 0), (2, 1)]):

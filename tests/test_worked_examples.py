@@ -80,6 +80,116 @@ def test_the_inventory_has_a_row_per_daily_report_or_one_of_stand_ins(spark, tmp
     )
 
 
+def test_a_live_position_is_placed_and_any_other_is_left_out(spark, tmp_path):
+    tables = fleet(1, 1, 1, 1, 2, 3, 1)
+    tables["positions"][0] |= {"name": "Mancal", "count_acquisitions": 12}
+    tables["boards"][0]["activator_id"] = "00AB12CD34EF"
+    tables["assets"][0] |= {"name": "Bomba", "sys_asset_type_id": 4, "facility_sector_id": 4}
+    tables["assets"][0]["deleted_at"] = AS_OF
+    tables["facilities"] = rows_of("facility_id tenant_id name", (1, 1, "Usina"), (2, 2), (3, 3))
+    tables["companies"] = rows_of(
+        "company_id skip_metrics name representative_id", (1, False, "Águas", 4), (2, True), (3, None)
+    )
+    named = (4, "sys_asset_type", "Motor"), (4, "asset_type", "Poste"), (4, "representative", "Norte")
+    tables["lookups"] = rows_of("lookup_id kind name", *named)
+    tables["positions"][1]["visible"] = None
+    tables["positions"][2]["deleted_at"] = AS_OF
+    tables["boards"][3]["activator_id"] = None
+    tables["boards"][6]["asset_id"] = 99
+    position = (0, "Mancal", "00AB12CD34EF", "CD34EF", 12)
+    place = (0, "Bomba", "Motor", None, 1, "Usina", 1, "Águas", "Norte")
+    link = "https://example.com/positions/0?tab=global"
+    assert run(spark, tmp_path, "live_positions", tables).collect() == [(*position, *place, link)]
+
+
+def test_sensors_are_classed_by_their_catalogue_label_board_and_last_report(spark, tmp_path):
+    tables, vibration = fleet(*[1] * 7), "Vibração e temperatura"
+    types = (1, "sys_sensor_type", vibration), (2, "sys_sensor_type", "Mod Bus"), (5, "sys_board_type")
+    tables["lookups"] = rows_of("lookup_id kind name", *types)
+    details = '{"measures": [{"label": "Nível da caixa"}, {"label": "Vazão"}]}'
+    for position, kind in zip(tables["positions"], (1, 1, 1, 1, 2, 2, 9)):
+        position |= {"sys_sensor_type_id": kind, "details": None if position["position_id"] == 5 else details}
+    tables["boards"][3]["sys_board_type_id"] = 5
+    tables["endpoint_summaries"] = daily_reports(
+        [
+            {"id": "S1", "hardwareVersion": "1.3"},
+            {"id": "S1", "firmware": "FwC-1.6"},
+            {"id": "S2", "firmware": "FwC-1.6", "hardwareVersion": 1.3},
+            {"id": "S3", "hardwareVersion": "1.3"},
+        ]
+    )
+    expected = [(0, vibration, "1.1"), (1, vibration, "1.2"), (2, vibration, "1.3")]
+    expected += [(n, kind, "Indefinido") for n, kind in enumerate(["Variante EX", "Nível", "Outro", None], 3)]
+    assert_same_rows(run(spark, tmp_path, "sensor_models", tables).collect(), expected)
+
+
+def test_the_installers_role_says_who_deployed_a_sensor(spark, tmp_path):
+    tables = fleet(1, 1, 1, 1)
+    tables["boards"] = [board | {"updated_by": n} for n, board in enumerate(tables["boards"])]
+    tables["lookups"] = rows_of("lookup_id kind name", (7, "representative", "Sul"))
+    users = (0, "A", "MESA_MASTER", 7), (1, "B", "MESA_ANALISTA", 8), (2, "C", "cliente_comum", 7)
+    tables["app_users"] = rows_of("user_id name profile representative_id", *users)
+    assert_same_rows(
+        run(spark, tmp_path, "sensor_deployment", tables).collect(),
+        [
+            (0, "A", "MESA_MASTER", "Sul", "Fabricante"),
+            (1, "B", "MESA_ANALISTA", None, "Cliente"),
+            (2, "C", "cliente_comum", "Sul", "Representante"),
+            (3, None, None, None, "Representante"),
+        ],
+    )
+
+
+def with_light_faults(tables, asset, *times):
+    """Make an asset a street light, with open faults that were filed at these times."""
+    tables["assets"][asset]["asset_type_id"] = 1
+    tickets = [(n, asset, time, DEFAULTS.fault_diagnostic) for n, time in enumerate(times)]
+    tickets = rows_of("occurrence_id asset_id created_at diagnostic", *tickets)
+    lookups = rows_of("lookup_id kind name", (1, "asset_type", DEFAULTS.fault_asset_type))
+    return tables | {"lookups": lookups, "occurrences": tickets, "occurrence_diagnostics": tickets * 2}
+
+
+def test_every_sensor_on_a_faulty_light_gets_each_aged_fault(spark, tmp_path):
+    filed = datetime(2024, 1, 5, 2), datetime(2024, 1, 9, 15), AS_OF - DAY
+    tables = with_light_faults(fleet(1, 1, 1), 0, *filed)
+    tables["boards"][1]["asset_id"] = 0
+    faults = [(n, 0, time) for n in (0, 1) for time in ("2024-01-04 23:00:00", "2024-01-09 12:00:00")]
+    rows = run(spark, tmp_path, "sensor_occurrences", tables)
+    assert_same_rows(rows["position_id", "asset_id", "created_local"].collect(), [*faults, (2, 2, None)])
+
+
+def test_an_outage_overwrites_the_early_rules_and_the_late_ones_see_rounded_values(spark, tmp_path):
+    tables = with_light_faults(fleet(1, 2, 2, 2), 2, AS_OF - 9 * DAY)
+    tables["gateways"] = gateways(("G", "1", DAY))
+    for n, change in enumerate([{"battery_voltage": 2.999}, {}]):
+        tables["positions"][n] |= {"last_acquisition_date": AS_OF - DAY, **change}
+    tables["endpoint_summaries"] = daily_reports(
+        [
+            {"id": "S0", "temperature": 60.1, "lastCollectRSSI": -91},
+            {"id": "S2", "batteryConsumption": 0.1006},
+            {"id": "S3", "batteryConsumption": 0.1004, "temperature": "70,5"},
+        ]
+    )
+    assert_same_rows(
+        run(spark, tmp_path, "fleet_report_with_rules", tables).collect(),
+        [
+            (0, "demo_signal", "Gateway Offline", "demo_battery", ""),
+            (1, "Desconectado", "", "", ""),
+            (2, "demo_drain", "demo_light", "", ""),
+            (3, "Normal", "", "", ""),
+        ],
+    )
+
+
+def test_only_facilities_with_silent_sensors_list_their_distinct_outage_times(spark, tmp_path):
+    items = gateways(("A", "1", DAY), ("B", "1", DAY), ("C", "1", HOUR), ("D", "3", HOUR))
+    tables = fleet(1, 1, 1, 2, 3) | {"gateways": items}
+    for n in (0, 1, 3):
+        tables["positions"][n]["last_acquisition_date"] = None
+    rows = run(spark, tmp_path, "facility_outage_lists", tables).collect()
+    assert_same_rows(rows, [(1, 2, 1, "2024-01-29 22:00, 2024-01-30 21:00"), (2, 1, 0, "")])
+
+
 def test_a_light_fault_is_aged_from_midnight_five_days_back(spark, tmp_path):
     fault, midnight = "Provável defeito na Luminária", datetime(2024, 1, 26)
     tables = {

@@ -1,6 +1,6 @@
 """Small NumPy building blocks for the work inside a task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -26,6 +26,15 @@ def shingle_hashes(words: Sequence[bytes], size: int) -> np.ndarray:
     return mix(shingles)
 
 
+def sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+    """One value for every run of ``width``, by doubling: ``combine`` joins two runs, which may overlap."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = combine(values[:-step], values[step:]), reach + step
+    return values
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Flags of the values that differ from the one before; the first does."""
     flags = np.ones(len(values), bool)

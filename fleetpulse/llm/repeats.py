@@ -1,41 +1,46 @@
-"""Dealing a corpus into bounded blocks so that equal windows of text always meet in one.
+"""Dealing a corpus into bounded blocks so that equal windows of text meet in one.
 
-Each window has an *anchor* that depends on nothing outside it, and neighbouring windows with the
-same anchor form a *passage*. Equal windows therefore lie in passages with equal anchors, and a
-block that holds all passages of an anchor can settle their windows alone.
+Each window has an *anchor* that depends on nothing outside it, and neighbouring windows with the same
+anchor form a *passage*. Equal windows therefore lie in passages with equal anchors. Copies of a whole text
+are collapsed first, and then the distinct texts go through these steps:
 
-1. Passages are counted by fingerprint, so that any number of copies travels as one row.
-2. A passage that has its anchor to itself, and cannot overlap itself, needs no block: it repeats
-   exactly if it has copies.
-3. The other passages fetch their text and go to a block, where a :class:`Matcher` indexes them.
-4. An anchor with too many different passages is salted over several blocks. Their windows are
-   then also compared across those blocks, by 128-bit fingerprint.
+1. Anchors are counted. A passage that has its anchor to itself, and cannot overlap itself, has nothing
+   to be matched with, so its text stays where it is.
+2. Every other passage goes to a block with more of its anchor. A :class:`Matcher` indexes the block, and
+   finds the windows that repeat.
+3. A crowded anchor fills several blocks. Each hands on the first occurrence of each of its windows, and
+   those *stretches* go through the same steps with longer anchors, in the end whole windows.
 
-Only *unique* windows are reported back. Each has one place to go, so no result ever fans out to
-the copies of a popular passage.
+Anchors only say where a passage goes. That a window repeats is always found by the matcher, in the text.
 """
 
+import re
 from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import groupby, pairwise
+from dataclasses import replace
+from functools import partial, reduce
+from itertools import count, groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple, Protocol
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from fleetpulse.llm.arrays import changes
-from fleetpulse.llm.corpus import ROW_KEY, row_key, store, whole_text
+from fleetpulse.llm.arrays import GOLDEN, changes, mix, sliding
+from fleetpulse.llm.corpus import store, whole_text
 from fleetpulse.llm.tasks import Rows, map_rows
 from fleetpulse.operators.joins import join_summary
+from fleetpulse.operators.row_addresses import ADDRESS, Addressed
 
-ANCHOR_PASSAGES = 4096
+ANCHOR_PASSAGES = 1024
 
 _BLOCK_BYTES = 2**18
 _SEGMENT_WINDOWS = 2**18
-_PLACE = "row_id long, row_digest long, first int, windows int"
+# From one level to the next, the part of a window that lies outside its anchor shrinks by this factor.
+_SHARPENING = 16
+_ALL_WINDOWS = [0, 2**31 - 1]
+_RUN = re.compile(b"\1+")
+_WINDOWS = "file long, place long, first int, windows int"
 
 
 class Matcher(Protocol):
@@ -46,65 +51,63 @@ class Matcher(Protocol):
     def units(self, text: bytes) -> tuple[bytes, Sequence[int]]:
         """The form in which a text is compared, and the offsets there of its units and its end."""
 
+    def symbols(self, data: bytes) -> np.ndarray:
+        """An unsigned 64-bit number for each unit."""
+
     def anchors(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Ascending window numbers from 0, and the anchor that holds from each to the next."""
 
-    def repeated(self, passages: Sequence[bytes]) -> np.ndarray:
-        """For each window of each passage in turn, whether it also starts elsewhere among them."""
+    def sources(self, passages: Sequence[bytes]) -> np.ndarray:
+        """For each window of each passage in turn, the number of an earlier equal one, or else its own."""
 
 
 class _Passage(NamedTuple):
     group: int
-    salted: int
-    copies: int
-    row_id: int
-    row_digest: int
+    crowded: int
+    file: int
+    place: int
     first: int
     windows: int
-    data: bytes
+    text: bytes
 
 
-def with_unique_windows(docs: DataFrame, matcher: Matcher, anchor_passages: int) -> DataFrame:
-    """``doc_id``, ``text`` as bytes, and ``unique``, the runs of windows that start nowhere else.
+def with_repeated_windows(docs: DataFrame, matcher: Matcher, anchor_passages: int) -> DataFrame:
+    """``doc_id``, ``text`` as bytes, and ``repeated``, the runs of windows that also start elsewhere.
 
-    ``unique`` is a flat array of pairs, a first window and a count, in no order. A block takes
-    about ``anchor_passages`` different passages of one anchor at most.
+    ``repeated`` is a flat array of pairs, a first window and a count, for :func:`repeated_spans`. A block
+    takes about ``anchor_passages`` passages of one anchor at most.
     """
-    texts = docs.select("doc_id", *row_key(), whole_text().cast("binary").alias("text"))
-    routes = store(_route(store(_distinct_passages(texts, matcher)), anchor_passages))
-    # Both joins take all columns of `texts`, which lets them share one shuffle of it.
-    contested = texts.join(routes.where(F.size("contested") > 0).drop("alone"), ROW_KEY)
-    passages = map_rows(
-        contested,
-        partial(_fetch, matcher),
-        f"group long, salted long, copies long, {_PLACE}, data binary",
-    )
-    runs = map_rows(
-        passages.repartition("group").sortWithinPartitions("group"),
-        partial(_match, matcher),
-        f"fingerprint binary, copies int, {_PLACE}",
-    )
-    unmatched = (
-        runs.groupBy("fingerprint")
-        .agg(F.sum("copies").alias("copies"), *_one_place())
-        .where("copies = 1")
-        .groupBy(*ROW_KEY)
-        .agg(_flat_list(F.array("first", "windows")).alias("unmatched"))
-    )
-    unique = F.flatten(F.array_compact(F.array("alone", "unmatched")))
-    cleared = routes.drop("contested").join(unmatched, ROW_KEY, "left")
-    return join_summary(texts, cleared, ROW_KEY).select("doc_id", "text", unique.alias("unique"))
-
-
-def repeated_spans(unique: np.ndarray, units: int, window: int) -> list[tuple[int, int]]:
-    """The maximal spans of units that the windows outside the ``unique`` runs cover."""
-    spans, start = [], 0
-    for first, windows in [*sorted(unique.reshape(-1, 2).tolist()), (units - window + 1, 0)]:
-        if start < first:
-            if spans and start <= spans[-1][1]:
-                start = spans.pop()[0]
-            spans.append((start, first + window - 1))
-        start = first + windows
+    texts = Addressed.of(docs.select("doc_id", whole_text().cast("binary").alias("text")))
+    # Two independent 64-bit hashes tell texts apart.
+    alike = texts.rows.groupBy(*(F.xxhash64(F.lit(seed), "text") for seed in range(2)))
+    counted = alike.agg(F.min(ADDRESS).alias(ADDRESS), F.count("*").alias("copies"))
+    distinct = store(counted.select(ADDRESS, "copies"))
+
+    whole = texts.at(distinct).selectExpr(ADDRESS, f"{ADDRESS}.*", "0 AS first", "text")
+    stretches, found = replace(texts, rows=whole), []
+    for level in count():
+        runs = store(_match_stretches(stretches, matcher, level, anchor_passages))
+        found.append(runs.where("repeats"))
+        if runs.where("NOT repeats").isEmpty():
+            break
+        stretches = Addressed.of(runs.where("NOT repeats"))
+
+    listed = reduce(DataFrame.union, found).groupBy(_address()).agg(_listed("first", "windows").alias("runs"))
+    without_copies = distinct.where("copies = 1").join(listed, ADDRESS, "left")
+    repeated = F.when(F.isnull("copies"), F.lit(_ALL_WINDOWS)).otherwise(F.coalesce("runs", F.array()))
+    rows = texts.rows.join(without_copies, ADDRESS, "left")
+    return rows.select("doc_id", "text", repeated.alias("repeated"))
+
+
+def repeated_spans(repeated: np.ndarray, units: int, window: int) -> list[tuple[int, int]]:
+    """The maximal spans of a text's units that these runs of windows cover."""
+    spans = []
+    for first, windows in sorted(repeated.reshape(-1, 2).tolist()) if units >= window else ():
+        end = min(first + windows + window - 1, units)
+        if spans and first <= spans[-1][1]:
+            spans[-1] = spans[-1][0], max(spans[-1][1], end)
+        else:
+            spans.append((first, end))
     return spans
 
 
@@ -114,77 +117,86 @@ def without_spans(data: bytes, offsets: Sequence[int], spans: list[tuple[int, in
     return b"".join(data[offsets[end] : offsets[start]] for (_, end), (start, _) in pairwise(cuts))
 
 
-def _distinct_passages(texts: DataFrame, matcher: Matcher) -> DataFrame:
+def _match_stretches(stretches: Addressed, matcher: Matcher, level: int, anchor_passages: int) -> DataFrame:
+    """Runs of windows, each of which either ``repeats`` or is a stretch of ``text`` for the next level.
+
+    A stretch starts at the window ``first`` of the document at ``file`` and ``place``.
+    """
+    texts = stretches.rows.select(f"{ADDRESS}.*", "text")
+    anchored = map_rows(texts, partial(_cut, matcher, level), f"anchor long, periodic boolean, {_WINDOWS}")
+    tickets = store(_tickets(store(anchored), anchor_passages))
     passages = map_rows(
-        texts.drop("doc_id"),
-        partial(_cut, matcher),
-        f"anchor long, fingerprint long, periodic boolean, {_PLACE}",
+        stretches.at(tickets).join(tickets, ADDRESS).select("file", "place", "first", "text", "tickets"),
+        partial(_fetch, matcher),
+        f"group long, crowded long, {_WINDOWS}, text binary",
+    )
+    return map_rows(
+        passages.repartition("group").sortWithinPartitions("group"),
+        partial(_match, matcher),
+        f"repeats boolean, {_WINDOWS}, text binary",
     )
-    alike = passages.groupBy("anchor", "fingerprint", "periodic")
-    return alike.agg(F.count("*").alias("copies"), *_one_place()).drop("fingerprint")
 
 
-def _route(passages: DataFrame, anchor_passages: int) -> DataFrame:
-    """Per document, the passages that are ``alone`` in the corpus and those that a block must settle."""
+def _tickets(passages: DataFrame, anchor_passages: int) -> DataFrame:
+    """Per stretch, the passages that share their anchor, each with the group that it is to join."""
     shared = (
         passages.groupBy("anchor")
-        .agg(
-            F.count("*").alias("variants"),
-            F.min("copies").alias("fewest_copies"),
-            F.bool_or("periodic").alias("any_periodic"),
-        )
-        .where("variants > 1 OR any_periodic")
+        .agg(F.count("*").alias("uses"), F.bool_or("periodic").alias("any_periodic"))
+        .where("uses > 1 OR any_periodic")
     )
-    salts = F.ceil(F.col("variants") / anchor_passages)
-    group = F.xxhash64("anchor", F.pmod(F.xxhash64(*ROW_KEY, "first"), salts))
-    ticket = F.array(group, (salts > 1).cast("long"), "copies", "first", "windows")
-    alone, contested = F.expr("variants IS NULL AND copies = 1"), F.expr("fewest_copies = 1")
+    groups = F.ceil(F.col("uses") / anchor_passages)
+    group = F.xxhash64("anchor", F.pmod(F.xxhash64("file", "place", "first"), groups))
     return (
-        join_summary(passages, shared, "anchor")
-        .where(alone | contested)
-        .groupBy(*ROW_KEY)
-        .agg(
-            _flat_list(F.when(alone, F.array("first", "windows"))).alias("alone"),
-            _flat_list(F.when(contested, ticket)).alias("contested"),
-        )
+        join_summary(passages, shared, "anchor", "inner")
+        .groupBy(_address())
+        .agg(_listed(group, (groups > 1).cast("long"), "first", "windows").alias("tickets"))
     )
 
 
-def _one_place() -> list[Column]:
-    return [F.first(name).alias(name) for name in (*ROW_KEY, "first", "windows")]
+def _address() -> Column:
+    return F.struct("file", "place").alias(ADDRESS)
 
 
-def _flat_list(arrays: Column) -> Column:
-    return F.flatten(F.collect_list(arrays))
+def _listed(*numbers: Column | str) -> Column:
+    return F.flatten(F.collect_list(F.array(*numbers)))
 
 
-def _cut(matcher: Matcher, rows: Rows) -> Rows:
+def _anchors(matcher: Matcher, level: int, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The matcher's own anchors at first, and then the smallest hashes of ever longer shingles."""
+    if not level:
+        return matcher.anchors(data)
+    slack = matcher.window // _SHARPENING**level
+    shingles = sliding(matcher.symbols(data), matcher.window - slack, lambda a, b: mix(a * GOLDEN + b))
+    smallest = sliding(shingles, slack + 1, np.minimum)
+    return np.arange(len(smallest)), smallest
+
+
+def _cut(matcher: Matcher, level: int, rows: Rows) -> Rows:
     """Cut texts into passages of at most ``window`` windows, a long text in segments."""
     window = matcher.window
-    for *key, text in rows:
+    for file, place, text in rows:
         data, offsets = matcher.units(text)
-        windows = len(offsets) - window
-        for base in range(0, windows, _SEGMENT_WINDOWS):
-            limit = min(base + _SEGMENT_WINDOWS, windows)
-            starts, anchors = matcher.anchors(data[offsets[base] : offsets[limit + window - 1]])
+        total = len(offsets) - window
+        for base in range(0, total, _SEGMENT_WINDOWS):
+            limit = min(base + _SEGMENT_WINDOWS, total)
+            starts, anchors = _anchors(matcher, level, data[offsets[base] : offsets[limit + window - 1]])
             opens = changes(anchors)
             bounds = pairwise([*(starts[opens] + base).tolist(), limit])
             for anchor, (start, end) in zip(anchors[opens].view(np.int64).tolist(), bounds):
                 for first in range(start, end, window):
-                    count = min(window, end - first)
-                    passage = data[offsets[first] : offsets[first + count + window - 1]]
+                    windows = min(window, end - first)
+                    passage = data[offsets[first] : offsets[first + windows + window - 1]]
                     # If two of the windows are equal, the part that all of them cover occurs twice.
-                    core = data[offsets[first + count - 1] : offsets[first + window]]
-                    periodic = passage.find(core) != passage.rfind(core)
-                    yield anchor, xxh3_64_intdigest(passage) - 2**63, periodic, *key, first, count
+                    core = data[offsets[first + windows - 1] : offsets[first + window]]
+                    yield anchor, passage.find(core) != passage.rfind(core), file, place, first, windows
 
 
 def _fetch(matcher: Matcher, rows: Rows) -> Rows:
-    for row_id, row_digest, _, text, contested in rows:
+    for file, place, origin, text, tickets in rows:
         data, offsets = matcher.units(text)
-        for group, salted, copies, first, windows in contested.reshape(-1, 5).tolist():
+        for group, crowded, first, windows in tickets.reshape(-1, 4).tolist():
             passage = data[offsets[first] : offsets[first + windows + matcher.window - 1]]
-            yield group, salted, copies, row_id, row_digest, first, windows, passage
+            yield group, crowded, file, place, origin + first, windows, passage
 
 
 def _blocks(rows: Rows) -> Iterator[list[_Passage]]:
@@ -193,7 +205,7 @@ def _blocks(rows: Rows) -> Iterator[list[_Passage]]:
     for _, group in groupby(map(_Passage._make, rows), attrgetter("group")):
         for passage in group:
             block.append(passage)
-            size += len(passage.data)
+            size += len(passage.text)
         if size >= _BLOCK_BYTES:
             yield block
             block, size = [], 0
@@ -202,32 +214,21 @@ def _blocks(rows: Rows) -> Iterator[list[_Passage]]:
 
 
 def _match(matcher: Matcher, rows: Rows) -> Rows:
-    """Runs of windows that their block holds once, each under the fingerprint of its first window.
-
-    A salted passage gives single windows instead, and its repeated ones too, since another block
-    may hold those just once.
-    """
+    """The runs of windows that their block holds more than once, and those that others may hold too."""
     for block in _blocks(rows):
-        flags, at, told = matcher.repeated([passage.data for passage in block]).tobytes(), 0, set()
-        for _, salted, copies, row_id, row_digest, first, windows, data in block:
-            repeated, at = flags[at : at + windows], at + windows
-            if salted:
-                runs = [(start, 1) for start in range(windows)]
-            else:
-                runs = _zero_runs(repeated) if copies == 1 else []
-            offsets = matcher.units(data)[1] if runs else ()
-            for start, count in runs:
-                fingerprint = xxh3_128_digest(data[offsets[start] : offsets[start + matcher.window]])
-                if fingerprint not in told:
-                    told.add(fingerprint)
-                    seen = 2 if copies > 1 or repeated[start] else 1
-                    yield fingerprint, seen, row_id, row_digest, first + start, count
-
-
-def _zero_runs(flags: bytes) -> list[tuple[int, int]]:
-    runs, start = [], flags.find(0)
-    while start >= 0:
-        end = (flags + b"\1").find(1, start)
-        runs.append((start, end - start))
-        start = flags.find(0, end)
-    return runs
+        sources = matcher.sources([passage.text for passage in block])
+        is_first = sources == np.arange(len(sources))
+        repeated, at = ~is_first, 0
+        repeated[sources[repeated]] = True
+        for _, crowded, file, place, first, windows, text in block:
+            for start, end in _runs(repeated[at : at + windows]):
+                yield True, file, place, first + start, end - start, b""
+            for start, end in _runs(is_first[at : at + windows]) if crowded else ():
+                offsets = matcher.units(text)[1]
+                stretch = text[offsets[start] : offsets[end + matcher.window - 1]]
+                yield False, file, place, first + start, end - start, stretch
+            at += windows
+
+
+def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
+    return [run.span() for run in _RUN.finditer(flags.tobytes())]

@@ -1,8 +1,8 @@
 """Removing repeated runs of words by relative Lempel-Ziv parsing.
 
 The corpus is its own reference. :mod:`fleetpulse.llm.repeats` deals it into reference blocks and
-sends each stretch of a document to the blocks that could match it. There the stretch is factored
-greedily: each factor is the longest run of words that the block holds somewhere else. See Kuruppu,
+sends each passage of a document to the block that could match it. There the passage is factored
+greedily: each factor is the longest run of words that the block holds before it. See Kuruppu,
 Puglisi and Zobel, "Relative Lempel-Ziv compression of genomes", SPIRE 2010.
 """
 
@@ -15,9 +15,10 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from fleetpulse.llm.arrays import distance_to_end, shingle_hashes, suffix_ranks
-from fleetpulse.llm.repeats import ANCHOR_PASSAGES, repeated_spans, with_unique_windows, without_spans
+from fleetpulse.llm.arrays import distance_to_end, shingle_hashes, sliding, suffix_ranks
+from fleetpulse.llm.repeats import ANCHOR_PASSAGES, repeated_spans, with_repeated_windows, without_spans
 from fleetpulse.llm.tasks import Rows, map_rows
 
 # Long enough to be rare by chance, and short enough to serve many neighbouring windows.
@@ -42,7 +43,7 @@ def remove_repeated_words(
     """
     parser = RelativeParser(window)
     cleaned = map_rows(
-        with_unique_windows(docs, parser, anchor_passages),
+        with_repeated_windows(docs, parser, anchor_passages),
         partial(_clean, parser),
         "doc_id long, n_words long, spans array<struct<start: long, end: long>>, kept_text binary",
     )
@@ -57,30 +58,32 @@ class ReferenceBlock:
         lengths = np.array([passage.count(b" ") for passage in passages])
         self.starts = np.cumsum(lengths) - lengths
         self.left = distance_to_end(lengths)
-        self._suffixes = np.argsort(suffix_ranks(words, lengths))
-        self._place = np.empty_like(self._suffixes)
-        self._place[self._suffixes] = np.arange(len(words))
+        self._candidates = _nearest_earlier(np.argsort(suffix_ranks(words, lengths)))
         self._ahead = sliding_window_view(np.pad(words, (0, lengths.max())), lengths.max() + 1)
 
-    def longest_match(self, positions: np.ndarray) -> np.ndarray:
-        """How many words from each position on also follow each other at another position."""
-        longest, own = np.zeros(len(positions), np.int64), self._ahead[positions]
-        for side in (-1, 1):
-            others = self._suffixes.take(self._place[positions] + side, mode="clip")
+    def longest_match(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many words from each position on also start earlier, and where; at itself if none do."""
+        longest, sources, own = np.zeros(len(positions), np.int64), positions, self._ahead[positions]
+        for others in self._candidates[:, positions]:
             differs = own != self._ahead[others]
             differs[:, -1] = True
             common = np.minimum(differs.argmax(axis=1), np.minimum(self.left[positions], self.left[others]))
-            longest = np.maximum(longest, common * (others != positions))
-        return longest
+            better = (others >= 0) & (common > longest)
+            longest, sources = np.where(better, common, longest), np.where(better, others, sources)
+        return longest, sources
 
-    def factor_starts(self) -> np.ndarray:
-        """Parse all passages greedily, side by side. A word that occurs once is a factor of its own."""
-        opens, cursors = np.zeros(len(self.left), bool), self.starts
+    def factors(self) -> tuple[np.ndarray, np.ndarray]:
+        """Parse all passages greedily, side by side, into factors: their starts and their sources.
+
+        A word that has not occurred before is a factor of its own, and its own source.
+        """
+        sources, cursors = np.full(len(self.left), -1), self.starts
         while len(cursors):
-            opens[cursors] = True
-            lengths = np.maximum(self.longest_match(cursors), 1)
+            lengths, sources[cursors] = self.longest_match(cursors)
+            lengths = np.maximum(lengths, 1)
             cursors = (cursors + lengths)[lengths < self.left[cursors]]
-        return opens
+        starts = np.flatnonzero(sources >= 0)
+        return starts, sources[starts]
 
 
 @dataclass(frozen=True)
@@ -100,32 +103,49 @@ class RelativeParser:
         data = codes[1:][in_word[1:] | in_word[:-1]]
         return data.tobytes(), memoryview(np.concatenate([[0], np.flatnonzero(data == ord(" ")) + 1]))
 
+    def symbols(self, data: bytes) -> np.ndarray:
+        """A hash of each word."""
+        return np.fromiter(map(xxh3_64_intdigest, data.split()), np.uint64)
+
     def anchors(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """A window's anchor is the smallest hash among its shingles."""
         size = min(_ANCHOR_WORDS, self.window)
-        smallest, reach, shingles = shingle_hashes(data.split(), size), 1, self.window - size + 1
-        while reach < shingles:
-            step = min(reach, shingles - reach)
-            smallest, reach = np.minimum(smallest[:-step], smallest[step:]), reach + step
+        smallest = sliding(shingle_hashes(data.split(), size), self.window - size + 1, np.minimum)
         return np.arange(len(smallest)), smallest
 
-    def repeated(self, passages: Sequence[bytes]) -> np.ndarray:
-        """A window within one factor repeats; one across a boundary is looked up.
+    def sources(self, passages: Sequence[bytes]) -> np.ndarray:
+        """A window within one factor has its source in that factor's; one across a boundary is looked up.
 
-        A repeated window cannot cross two boundaries, as the factor that starts at the first would
-        have reached the window's end.
+        A window that occurs earlier cannot cross two boundaries, as the factor that starts at the
+        first would have reached the window's end.
         """
         block = ReferenceBlock(passages)
-        factor = np.cumsum(block.factor_starts())
+        starts, origins = block.factors()
         windows = np.flatnonzero(block.left >= self.window)
-        boundaries = factor[windows + self.window - 1] - factor[windows]
-        repeated, doubtful = boundaries == 0, boundaries == 1
-        repeated[doubtful] = block.longest_match(windows[doubtful]) >= self.window
-        return repeated
+        first, last = (starts.searchsorted(windows + at, "right") - 1 for at in (0, self.window - 1))
+        sources = np.where(first == last, windows + (origins - starts)[first], windows)
+        doubtful = last - first == 1
+        lengths, found = block.longest_match(windows[doubtful])
+        sources[doubtful] = np.where(lengths >= self.window, found, windows[doubtful])
+        return windows.searchsorted(sources)
+
+
+def _nearest_earlier(suffixes: np.ndarray) -> np.ndarray:
+    """For each position, the nearest suffix on either side in the suffix array that starts earlier, or -1.
+
+    One of the two is its longest earlier match (Crochemore and Ilie, 2008).
+    """
+    before, after, waiting = [-1] * len(suffixes), [-1] * len(suffixes), [-1]
+    for position in suffixes.tolist():
+        while waiting[-1] > position:
+            after[waiting.pop()] = position
+        before[position] = waiting[-1]
+        waiting.append(position)
+    return np.array([before, after])
 
 
 def _clean(parser: RelativeParser, rows: Rows) -> Rows:
-    for doc_id, text, unique in rows:
+    for doc_id, text, repeated in rows:
         data, offsets = parser.units(text)
-        spans = repeated_spans(unique, len(offsets) - 1, parser.window)
+        spans = repeated_spans(repeated, len(offsets) - 1, parser.window)
         yield doc_id, len(offsets) - 1, spans, without_spans(data, offsets, spans)[:-1]

@@ -20,7 +20,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from fleetpulse.llm.arrays import GOLDEN, distance_to_end, mix, suffix_ranks
-from fleetpulse.llm.repeats import ANCHOR_PASSAGES, repeated_spans, with_unique_windows, without_spans
+from fleetpulse.llm.repeats import ANCHOR_PASSAGES, repeated_spans, with_repeated_windows, without_spans
 from fleetpulse.llm.tasks import Rows, map_rows
 
 _TRIGGER_BYTES = 8
@@ -42,7 +42,7 @@ def remove_repeated_bytes(
         exclusive) and ``kept_bytes``, which is binary as a cut may fall inside a character.
     """
     return map_rows(
-        with_unique_windows(docs, SuffixSorter(window), anchor_passages),
+        with_repeated_windows(docs, SuffixSorter(window), anchor_passages),
         partial(_clean, window),
         "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept_bytes binary",
     )
@@ -91,6 +91,10 @@ class SuffixSorter:
         """Bytes are compared as they are."""
         return text, range(len(text) + 1)
 
+    def symbols(self, data: bytes) -> np.ndarray:
+        """The value of each byte."""
+        return np.frombuffer(data, np.uint8).astype(np.uint64)
+
     def anchors(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """A window's anchor is the length and hash of its longest whole phrase, or 0 without one."""
         hashes = rolling_hashes(data)
@@ -108,22 +112,21 @@ class SuffixSorter:
         bounds[:, 1] = ends.searchsorted(windows + self.window, "right")
         return windows, np.maximum.reduceat(phrases, bounds.ravel())[::2] * (bounds[:, 0] < bounds[:, 1])
 
-    def repeated(self, passages: Sequence[bytes]) -> np.ndarray:
-        """A window repeats if its suffix starts like a neighbour in the suffix array."""
-        left = distance_to_end(np.array([len(passage) for passage in passages]))
-        positions = np.flatnonzero(left >= self.window)
-        suffixes = sort_suffixes(passages, positions)
+    def sources(self, passages: Sequence[bytes]) -> np.ndarray:
+        """Equal windows are neighbours in the suffix array, and the earliest is the source of them all."""
+        is_window = distance_to_end(np.array([len(passage) for passage in passages])) >= self.window
+        suffixes = sort_suffixes(passages, np.flatnonzero(is_window))
         windows = sliding_window_view(np.frombuffer(b"".join(passages), np.uint8), self.window)
-        repeated = np.zeros(len(left), bool)
+        opens = np.ones(len(suffixes), bool)
         for at in range(0, len(suffixes), _COMPARED_AT_ONCE):
-            some = suffixes[at : at + _COMPARED_AT_ONCE + 1]
-            heads = windows[some]
-            alike = (heads[1:] == heads[:-1]).all(axis=1)
-            repeated[some[1:][alike]] = repeated[some[:-1][alike]] = True
-        return repeated[positions]
+            heads = windows[suffixes[at : at + _COMPARED_AT_ONCE + 1]]
+            opens[at + 1 : at + len(heads)] = (heads[1:] != heads[:-1]).any(axis=1)
+        numbers, sources = np.cumsum(is_window)[suffixes] - 1, np.empty_like(suffixes)
+        sources[numbers] = np.minimum.reduceat(numbers, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+        return sources
 
 
 def _clean(window: int, rows: Rows) -> Rows:
-    for doc_id, text, unique in rows:
-        spans = repeated_spans(unique, len(text), window)
+    for doc_id, text, repeated in rows:
+        spans = repeated_spans(repeated, len(text), window)
         yield doc_id, len(text), spans, without_spans(text, range(len(text) + 1), spans)

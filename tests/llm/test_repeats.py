@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 
 from fleetpulse.llm import queries
 from fleetpulse.llm.corpus import read_corpus
+from fleetpulse.llm.repeats import repeated_spans, with_repeated_windows
 from fleetpulse.llm.substring_dedup import ReferenceBlock, RelativeParser, remove_repeated_words
-from fleetpulse.llm.suffix_dedup import remove_repeated_bytes, sort_suffixes
+from fleetpulse.llm.suffix_dedup import SuffixSorter, remove_repeated_bytes, sort_suffixes
 from tests.llm.support import documents, edited, odd_rows, prose, same_rows
 
 FRAGMENTS = [b"a", b"\0", b"the quick brown ", b"fox jumps over"]
@@ -79,13 +80,30 @@ def test_no_documents(spark, remove):
     assert remove(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
-def test_the_texts_are_shuffled_only_once(spark, data_dir, remove):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    cleaned = remove(read_corpus(session, str(data_dir / "sf0.001")))
-    cleaned.collect()
-    assert re.search(r"ReusedExchange .*text#", cleaned._jdf.queryExecution().executedPlan().toString())
+def test_only_the_matcher_finds_repeats_other_than_whole_copies(spark):
+    class Blind(RelativeParser):
+        def sources(self, passages):
+            return np.arange(len(super().sources(passages)))
+
+    rows = repetitive_rows()
+    found = with_repeated_windows(documents(spark, rows), Blind(35), 4096).where("size(repeated) > 0")
+    copies = Counter((text or "").encode() for _, text in rows)
+    assert {bytes(row.text) for row in found.collect()} == {text for text in copies if copies[text] > 1}
+
+
+def test_a_passage_that_every_text_holds_overfills_no_block(spark):
+    class Bounded(RelativeParser):
+        def sources(self, passages):
+            assert sum(map(len, passages)) < 350_000
+            return super().sources(passages)
+
+    # The passages of one anchor take about 700,000 bytes. Each left context comes in just two texts.
+    rows = [(n, f"{prose(n // 2 + 1, 4)} {prose(0, 38)} {prose(n + 5000, 4)}") for n in range(3000)]
+    found = with_repeated_windows(documents(spark, rows), Bounded(35), 100).collect()
+    assert same_rows(
+        ((row.doc_id, tuple(repeated_spans(np.array(row.repeated), 46, 35))) for row in found),
+        ((doc_id, spans) for doc_id, _, spans, _ in by_words(rows, 35)),
+    )
 
 
 def test_a_repeat_across_the_segments_of_a_very_long_text(spark):
@@ -115,9 +133,22 @@ def test_reports_on_the_sample(spark, data_dir):
 
 
 def test_a_window_across_two_short_factors_is_found():
-    passages = [b"a b c d e ", b"a b c x ", b"y b c d e "]
-    assert ReferenceBlock(passages).factor_starts()[:5].tolist() == [True, False, False, True, False]
-    assert RelativeParser(4).repeated(passages).tolist() == [False, True, False, False, True]
+    passages = [b"a b c x ", b"y b c d e ", b"a b c d e "]
+    starts, sources = ReferenceBlock(passages).factors()
+    assert list(zip(starts, sources))[-2:] == [(9, 0), (12, 7)]
+    assert RelativeParser(4).sources(passages).tolist() == [0, 1, 2, 3, 2]
+
+
+@pytest.mark.parametrize("matcher", [RelativeParser(3), SuffixSorter(5)])
+@settings(deadline=None, max_examples=100)
+@given(st.lists(st.lists(st.sampled_from([b"a ", b"b ", b"the fox "]), min_size=3), min_size=1))
+def test_every_window_but_the_first_of_its_kind_has_an_equal_source(matcher, parts):
+    passages, windows = [b"".join(words) for words in parts], []
+    for data, offsets in map(matcher.units, passages):
+        windows += [data[start:end] for start, end in zip(offsets, offsets[matcher.window :])]
+    for own, source in enumerate(matcher.sources(passages)):
+        assert windows[source] == windows[own]
+        assert source < own if windows[own] in windows[:own] else source == own
 
 
 @settings(deadline=None, max_examples=150)

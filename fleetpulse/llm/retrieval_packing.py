@@ -40,6 +40,8 @@ _PIECE = """
 _SHARD_SHIFT = 32
 # The documents of one term are spread until they fill at most this share of a shard.
 _LARGEST_GROUP = 0.25
+# This bounds the work that is lost with an executor, however few partitions the session asks for.
+_SHARDS_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,8 @@ def pack_by_retrieval(
     """
     spark, statistics = docs.sparkSession, corpus_statistics(docs)
     shards = max(math.ceil((statistics.size + BYTES_PER_ROW * statistics.documents) / packing.shard_bytes), 1)
-    tasks = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(shards, partitions), math.ceil(shards / _SHARDS_PER_TASK))
     shared = spark.sparkContext.broadcast(statistics)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     dealt = (

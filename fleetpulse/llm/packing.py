@@ -37,8 +37,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     fits = F.col("length") <= capacity
     plan = plan_sequences(dict(sorted(rows.where(fits).groupBy("length").count().collect())), capacity)
     numbered = Sequences.by_order(rows, ["length"], ["draw", "serial"]).rows
-    placed = numbered.select("piece", F.when(fits, _slot(plan, F.col(ORDINAL))).alias("slot"))
-    slot = F.col("slot")
+    # A generator keeps a later filter from repeating the call, which would take a second Python worker.
+    slots = F.array(F.when(fits, _slot(plan, F.col(ORDINAL))))
+    placed, slot = numbered.select("piece", F.explode(slots).alias("slot")), F.col("slot")
     piece = F.col("piece").withField("sequence_id", slot["sequence"]).withField("offset", slot["offset"])
     return placed.select(piece.alias("piece")).select("piece.*")
 

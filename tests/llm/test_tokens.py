@@ -163,6 +163,11 @@ def test_earlier_places_are_replaced(spark):
     assert pack_pieces(pieces, capacity=8).first().asDict() == {"length": 8, "offset": 0, "sequence_id": 0}
 
 
+def test_a_filter_on_the_places_takes_no_second_python_worker(spark):
+    placed = pack_pieces(spark.range(1, 4).toDF("length"), capacity=4).where("sequence_id IS NOT NULL")
+    assert placed._jdf.queryExecution().optimizedPlan().toString().count("EvalPython") == 1
+
+
 def test_the_program_places_nearly_all_tokens():
     histogram = Counter(random.Random(1).choices(range(1, 257), k=100_000))
     placed = sum(sum(pieces) * int(uses) for pieces, uses in solve_relaxation(histogram, 256, 0.01).items())

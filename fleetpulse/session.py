@@ -27,6 +27,8 @@ SESSION_CONFIG = {
     "spark.sql.artifact.isolation.enabled": "false",
     # A micro-batch runs more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # By default a batch of texts for Python takes tens of megabytes, several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**22),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -3,28 +3,27 @@
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.text import strip_white_space
+# A word that no document has, so that none can fake the end of its own text.
+_END = f"end_{uuid.uuid4().hex[:12]}"
+_DAMAGE = f"{_END}_damage"
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
+    "columnNameOfCorruptRecord": _DAMAGE,
 }
 _PLAIN_VALUE = r':(?<=\w":) ?(?:(?<open>")[\w .-]*+(?<close>")|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}]))'
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
-# All up to and including the next comma or colon outside a string.
-_SEGMENT = rf'(?:{_STRING_LITERAL}|[^",:]++)*+[,:]'
-
-# The parser prints a value anew if it starts like the first of these, and then it looks like the second.
-_REPRINTED_VALUE = r"[\[{]|-?\d++[.eE]|-0"
-_REPRINT = r'[.\[{"]|0(?<!\S0)(?!\S)'
+_NUMBER = r"[-\d][-+.\deE]*+"
 
-# A key that no document has, so that none can fake the end of its own text.
-_END = f"end_{uuid.uuid4().hex[:12]}"
+# What follows a key if the parser prints its value anew: nesting, a fraction, an exponent or minus zero.
+_REPRINTED_VALUE = r"\s*+:\s*+(?:[\[{]|-?\d++[.eE]|-0)"
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -32,27 +31,49 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+class FieldReader:
+    """The two steps of :func:`parse_fields`, each of which gives a struct of the keys and two more fields.
+
+    Spark interprets whatever :func:`let` binds. A plan that gives each step a column of its own runs
+    generated code instead, which is worth it for a large table.
+    """
+
+    def __init__(self, document: Column, keys: Iterable[str], verbatim: Collection[str]):
+        self._document, self._verbatim = document, verbatim
+        self._schema = _texts([*dict.fromkeys(keys), _END, _DAMAGE])
+
+    def rough(self) -> Column:
+        """The parser's reading, with a last member added that it reaches only in one sound object."""
+        text = self._document
+        but_last = F.substring(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+        but_ending = F.regexp_extract(text, r"(?s)^.*(?=\}[ \t\r\n]*+\z)", 0)
+        unclosed = F.when(text.endswith("}"), but_last).otherwise(but_ending)
+        ending = F.when(text.contains(":"), f',"{_END}":""}}').otherwise(f'"{_END}":""}}')
+        return F.from_json(F.concat(unclosed, ending), self._schema, _STRICT)
+
+    def exact(self, rough: Column) -> Column:
+        """Null for an unsound document. Else the rough reading or, in doubt, one of its values as strings."""
+        sound = rough[_DAMAGE].isNull() & rough[_END].isNotNull()
+        if not self._verbatim:
+            return F.when(sound, rough)
+        in_doubt = _maybe_reprinted(self._document, self._verbatim, lambda key: _like_a_reprint(rough[key]))
+        as_written = F.from_json(_with_quoted_values(self._document), self._schema, _STRICT)
+        return F.when(sound, F.when(in_doubt, as_written).otherwise(rough))
+
+
 def parse_fields(document: Column, keys: Iterable[str], verbatim: Collection[str] = ()) -> Column:
     """A struct of the named top-level members as text; null unless ``document`` is an object.
 
     The parser prints numbers and nested values anew, so hardware ``1.30`` would pass for ``1.3``.
-    Where that may have hit a ``verbatim`` key, which is rare, the values are cut from the text.
+    Where that may have hit a ``verbatim`` key, which is rare, the values are taken as written.
     """
-    keys = list(dict.fromkeys(keys))
-
-    def read(fields: Column) -> Column:
-        if not verbatim:
-            return fields
-        like_a_reprint = F.concat_ws(" ", *(fields[key] for key in verbatim)).rlike(_REPRINT)
-        doubt = like_a_reprint & _maybe_reprinted(document, verbatim)
-        return F.when(doubt, _written_fields(document, keys)).otherwise(fields)
-
-    return _parse_object(document, _struct(dict.fromkeys(keys, "string")), keys[0], read)
+    reader = FieldReader(document, keys, verbatim)
+    return let(let(reader.rough(), reader.exact), lambda fields: fields.dropFields(_END, _DAMAGE))
 
 
 def is_object(document: Column) -> Column:
     """Whether a document is one sound JSON object and nothing else."""
-    return _parse_object(document, _struct({_END: "string"})).isNotNull()
+    return _parse_object(document, _texts([_END])).isNotNull()
 
 
 def skeleton(document: Column) -> Column:
@@ -98,21 +119,23 @@ def member_types(document: Column) -> Column:
 def measures(details: Column, most: int = 2**31 - 2) -> Column:
     """The ``label`` and ``unit`` of the first ``most`` elements of ``measures`` in a position's details.
 
-    An element that is no object is null. As that fails the typed parse, such details are taken
-    apart as text, like those with a label that the parser would print anew.
+    An element that is no object is null. As that fails the typed parse, such details are opened one
+    level at a time, like those with a label that the parser would print anew.
     """
     keys = ["label", "unit"]
-    schema = _struct({"measures": "array<struct<label: string, unit: string>>", _END: "string"})
+    schema = f"struct<measures: array<{_texts(keys)}>, {_END}: string>"
 
-    def measure(element: Column) -> Column:
-        return F.when(element.startswith("{"), _written_fields(element, keys))
+    def opened(value: Column, bracket: str, contents: str, mark: str = "") -> Column:
+        quoted = _with_quoted_values(F.substr(value, F.lit(len(_END) + 1)), mark)
+        return F.when(value.startswith(_END + bracket), F.from_json(quoted, contents))
 
     def elements(listed: Column) -> Column:
-        return F.when(listed.startswith("["), F.transform(F.slice(_parts(listed), 1, most), measure))
+        wanted = F.slice(opened(listed, "[", "array<string>", mark=_END), 1, most)
+        return F.transform(wanted, lambda element: opened(element, "{", _texts(keys)))
 
     typed = F.when(~_maybe_reprinted(details, keys), _parse_object(details, schema)["measures"])
-    written = F.when(is_object(details), _member(_members(details), "measures"))
-    return F.coalesce(F.slice(typed, 1, most), let(written, elements))
+    members = F.when(is_object(details), F.from_json(_with_quoted_values(details, _END), "measures string"))
+    return F.coalesce(F.slice(typed, 1, most), let(members["measures"], elements))
 
 
 def first_measure(details: Column) -> Column:
@@ -120,92 +143,68 @@ def first_measure(details: Column) -> Column:
     return F.get(measures(details, most=1), 0)
 
 
-def _struct(types: dict[str, str]) -> str:
-    return "struct<" + ", ".join(f"`{key}`: {kind}" for key, kind in types.items()) + ">"
+def _texts(keys: Iterable[str]) -> str:
+    return "struct<" + ", ".join(f"`{key}`: string" for key in keys) + ">"
 
 
-def _parse_object(
-    document: Column, schema: str, key: str = _END, use: Callable[[Column], Column] = lambda parsed: parsed
-) -> Column:
-    """Parse one JSON object as a struct or map that has the text ``key``, and ``use`` it. Else null."""
+def _parse_object(document: Column, schema: str) -> Column:
+    """One JSON object as a map of texts, or as a struct that has the text ``_END``. Else null."""
     # from_json ignores all after the first value, so it has to reach a second object behind the
     # document. It also skips damage within a member, and reports that only for an outermost struct.
-    wrapped = F.concat(F.lit(f'{{"{_END}":['), document, F.lit(f',{{"{key}":"{_END}"}}]}}'))
+    wrapped = F.concat(F.lit(f'{{"{_END}":['), document, F.lit(f',{{"{_END}":"{_END}"}}]}}'))
 
-    def use_sound(outer: Column) -> Column:
+    def if_sound(outer: Column) -> Column:
         found = outer[_END]
-        sound = outer["damage"].isNull() & (F.size(found) == 2) & (F.get(found, 1)[key] == _END)
-        return F.when(sound & F.get(found, 0).isNotNull(), use(found[0]))
-
-    return let(F.from_json(wrapped, f"`{_END}` array<{schema}>, damage string", _STRICT), use_sound)
-
-
-def _maybe_reprinted(document: Column, keys: Iterable[str]) -> Column:
-    """Whether any of these keys, at any depth, may have a value that the parser prints anew.
-
-    One scan serves all keys: it stops at colons, and looks back at the key only if such a value
-    follows. A key that it cannot read that way, for an escape or a wide gap, counts as one of them.
-    """
-    names, longest = "|".join(map(re.escape, keys)), max(map(len, keys))
-    is_wanted = rf'"(?:{names})"\s?:|\s\s:|\\u\w{{4,{longest + 3}}}"\s?:'
-    return document.rlike(rf":(?=\s*+(?:{_REPRINTED_VALUE}))(?<={is_wanted})")
-
+        sound = outer[_DAMAGE].isNull() & (F.size(found) == 2) & (F.get(found, 1)[_END] == _END)
+        return F.when(sound, found[0])
 
-def _written_fields(document: Column, keys: list[str]) -> Column:
-    """A struct of the named members of a sound object, taken from its text."""
+    return let(F.from_json(wrapped, f"{_END} array<{schema}>, {_DAMAGE} string", _STRICT), if_sound)
 
-    def values(members: Column) -> Column:
-        return F.transform(F.lit(keys), lambda key: _text(_member(members, key)))
 
-    def named(listed: Column) -> Column:
-        return F.struct(*(listed[at].alias(key) for at, key in enumerate(keys)))
+def _like_a_reprint(value: Column) -> Column:
+    """Whether the parser could have printed this: zero, a number with a sign or a point, or nesting."""
+    # Signs and quotes sort before the digits, and the colon after them. Infinity is printed in quotes.
+    like_a_number = (value < ":") & ((value <= "0") | value.contains("."))
+    return like_a_number | value.startswith("[") | value.startswith("{")
 
-    return let(let(_members(document), values), named)
 
+def _maybe_reprinted(
+    document: Column, keys: Iterable[str], suspect: Callable[[str], Column] = lambda key: F.lit(True)
+) -> Column:
+    """Whether any ``suspect`` one of these keys, at any depth, may have a value that is printed anew.
 
-def _parts(container: Column) -> Column:
-    """The elements of a sound array, or the keys and values of a sound object in turn, as written.
-
-    The text is cut at every comma and colon outside a string. To learn which cuts are at the top
-    level, the parser reads it as an array with empty strings: each element then has a comma for
-    every cut inside it. Every step is linear in the text.
+    A pattern that starts with a whole key skips through the text, and so is several times as fast as
+    one for all keys. A key that is spelled with an escape counts as one of them.
     """
-    as_array = F.translate(F.regexp_replace(container, _STRING_LITERAL, '""'), "{}:", "[],")
-    inner = F.regexp_extract(container, r"(?s)[\[{](.*)[\]}]", 1)
-    segments = F.regexp_extract_all(F.concat(inner, F.lit(",")), F.lit(_SEGMENT), 0)
-
-    def endings(element: Column) -> Column:
-        inner_cuts = F.coalesce(F.regexp_count(element, F.lit(",")), F.lit(0))
-        # Sound JSON holds no NUL character.
-        return F.array_append(F.array_repeat(F.lit(""), inner_cuts), "\0")
-
-    marks = F.flatten(F.transform(F.from_json(as_array, "array<string>"), endings))
-    marked = F.array_join(F.zip_with(segments, marks, lambda segment, mark: F.concat(segment, mark)), "")
-    return F.array_remove(F.transform(F.split(marked, ".\0"), lambda part: strip_white_space(part)), "")
-
-
-def _members(document: Column) -> Column:
-    """A sound object's members as ``(key, value)``, the value as written."""
+    searches = (
+        F.when(suspect(key), document.rlike(f'"{re.escape(key)}"{_REPRINTED_VALUE}')).otherwise(False)
+        for key in keys
+    )
+    escaped = document.contains("\\") & document.rlike(rf'\\.[^"\\]*+"{_REPRINTED_VALUE}')
+    return reduce(or_, searches, escaped)
 
-    def member(key: Column, value: Column) -> Column:
-        return F.struct(_text(key).alias("key"), value.alias("value"))
 
-    def paired(parts: Column) -> Column:
-        keys, values = F.filter(parts, lambda _, at: at % 2 == 0), F.filter(parts, lambda _, at: at % 2 == 1)
-        return F.zip_with(keys, values, member)
+def _with_quoted_values(container: Column, mark: str = "") -> Column:
+    """A sound object or array with each number and nested value as a string: ``mark``, then its text.
 
-    return let(_parts(document), paired)
-
-
-def _member(members: Column, key: Column | str) -> Column:
-    return F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))["value"]
-
-
-def _text(written: Column) -> Column:
-    """The text of a value as written: a string unescaped, JSON null as null, and the rest as it is."""
-
-    def read(value: Column) -> Column:
-        unescaped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")[0]
-        return F.when(value.startswith('"'), unescaped).when(value != "null", value)
-
-    return let(written, read)
+    Only the parser can tell where a nested value ends. So the whole text becomes a string in an array,
+    in which every such value opens a further array. Parsing that unescapes the text between the values,
+    and leaves the values escaped, ready to stand between quotes. Every step is linear in the text.
+    """
+    up_to_end = rf'\G(?:{_STRING_LITERAL}|[^-"\d\]}}]++)*+(?:[\]}}](?!\s*+\z)|{_NUMBER})'
+    skipped = rf'(?:^\s*+.)?+(?:{_STRING_LITERAL}|[^-"\d\[{{]++)*+'
+    up_to_start = rf"\G(?<skipped>{skipped})(?<start>[\[{{]|{_NUMBER})"
+    # Sound JSON holds neither of these control characters.
+    flagged = F.regexp_replace(container, up_to_end, "$0\2")
+    flagged = F.regexp_replace(flagged, up_to_start, "${skipped}\1${start}")
+    opens, closes = f'["{_END}', f'{_END}"]'
+    escaped = F.concat(F.lit('["'), F.regexp_replace(flagged, r'["\\]', r"\\$0"), F.lit('"]'))
+    nested = _replaced(escaped, {"\1": f'",{opens}', "\2": f'{closes},"'})
+    parts = F.from_json(nested, "array<string>", {"allowUnquotedControlChars": "true"})
+    return _replaced(F.array_join(parts, '"'), {f'",{opens}': "", f'{closes},"': "", opens: mark, closes: ""})
+
+
+def _replaced(text: Column, in_turn: dict[str, str]) -> Column:
+    for old, new in in_turn.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.documents import parse_fields
+from fleetpulse.functions.documents import FieldReader
 from fleetpulse.functions.numbers import read_integer, read_number, round_half_even, truncating_div
 from fleetpulse.functions.text import firmware_name, has_letter
 from fleetpulse.functions.times import local_minute, minute_of_millis, read_millis
@@ -81,21 +81,28 @@ _FEW_FIELDS = 6
 
 def with_fields(reports: DataFrame, *names: str) -> DataFrame:
     """Add the named fields of ``report`` as columns, numbers unrounded."""
-    parsed, columns = _field_readers(names)
-    # Spark copies a projected expression into each filter that uses it, which would parse the
-    # document again every time. Filters do not pass through a generator.
-    return reports.withColumn("parsed", F.explode(F.array(parsed))).withColumns(columns).drop("parsed")
+    rough, exact, columns = _field_readers(names)
+    return (
+        reports.withColumn("parsed", rough)
+        .withColumn("parsed", exact)
+        # Spark copies a projected expression into each filter that uses it, which would parse the
+        # document again every time. Filters do not pass through a generator.
+        .withColumn("parsed", F.explode(F.array("parsed")))
+        .withColumns(columns)
+        .drop("parsed")
+    )
 
 
 @cache
-def _field_readers(names: tuple[str, ...]) -> tuple[Column, dict[str, Column]]:
-    """The parse of ``report``, and each field of that. A stream would build these anew for every batch."""
+def _field_readers(names: tuple[str, ...]) -> tuple[Column, Column, dict[str, Column]]:
+    """Both steps that parse ``report``, and each field. A stream would build these anew for every batch."""
     texts = {name: TEXT_FIELDS[name] for name in names if name in TEXT_FIELDS}
     typed = {name: _READERS[name] for name in names if name not in texts}
     keys = [*texts.values(), *(key for key, _ in typed.values())]
     columns = {name: F.col(f"parsed.{key}") for name, key in texts.items()}
     columns |= {name: read(F.col(f"parsed.{key}")) for name, (key, read) in typed.items()}
-    return parse_fields(F.col("report"), keys, verbatim=texts.values()), columns
+    reader = FieldReader(F.col("report"), keys, verbatim=texts.values())
+    return reader.rough(), reader.exact(F.col("parsed")), columns
 
 
 def fields_behind(columns: Iterable[str]) -> list[str]:

@@ -187,6 +187,8 @@ def test_fields_are_top_level_members_as_written(evaluate):
         '{"v": -0}': "-0",
         '{"\\u0076": 1.50}': "1.50",
         '{"v": [ 1.50, {"a": "],"} ] }': '[ 1.50, {"a": "],"} ]',
+        ' {"v": {"😀\\u00e9\\\\":\t[[],\n{}]}} \r\n': '{"😀\\u00e9\\\\":\t[[],\n{}]}',
+        '{"w": {"v": 1.0}, "v": "[\\"😀\\\\\\u0001"}': '["😀\\\1',
     } | dict.fromkeys(['{"v": null}', '{"V": 1}', '{"inner": {"v": 1}}', "{}", None])
     assert evaluate(lambda value: documents.parse_fields(value, ["v"], verbatim=["v"])["v"], cases) == cases
 

@@ -159,8 +159,9 @@ def test_a_flooding_sensor_is_spread_over_blocks(spark, awkward):
 
 def test_filters_on_report_fields_do_not_parse_again(spark, sample, plan_of):
     series = daily_series(read_table(spark, sample, "endpoint_summaries"), "temperature")
-    (parsing,) = (line for line in plan_of(series, "simple").splitlines() if "from_json" in line)
-    assert "Generate" in parsing
+    in_doubt, always = (line for line in plan_of(series, "simple").splitlines() if "from_json" in line)
+    assert always.count("from_json") == 1 and "Project" in always
+    assert "Project" in in_doubt and in_doubt.index("RLIKE") < in_doubt.index("from_json")
 
 
 def test_summaries_are_reduced_before_the_shuffle(spark, sample, plan_of):

@@ -76,7 +76,7 @@ def test_the_report_broadcasts_only_row_bitmaps_and_stays_in_the_jvm(spark, samp
     plan = plan_of(build_report(read_tables(spark, sample, *REPORT_TABLES)))
     assert not re.search(r"NestedLoop|Cartesian|Python|SinglePartition|RoundRobin|\bWindow|collect_", plan)
     (broadcast,) = re.findall(r"\) BroadcastExchange\nInput .*", plan)
-    assert re.findall(r"(\w+)#", broadcast) == ["_block", "_bits"]
+    assert re.findall(r"(\w+)#", broadcast) == ["_file", "_block", "_bits"]
 
 
 def test_reports_that_are_no_summary_stay_out_of_the_shuffles(spark, as_if_large):

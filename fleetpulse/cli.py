@@ -27,6 +27,7 @@ PLAIN_OPTIONS = {
     "gateway_export": {"help": "JSON lines of the registry, to land as well"},
     "buckets": {"type": int, "help": "store positions and boards in this many buckets"},
     "keep_undeclared": {"action": "store_true", "help": "load unknown attributes too"},
+    "incremental": {"action": "store_true", "help": "keep the summaries, and parse only new reports"},
     "reparse": {"action": "store_true", "help": "parse all reports, not only the new ones"},
     "first_day": {"type": date.fromisoformat, "help": "the first UTC day to replay"},
     "last_day": {"type": date.fromisoformat, "help": "the last UTC day to replay"},

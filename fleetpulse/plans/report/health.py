@@ -16,6 +16,7 @@ from fleetpulse.operators.problems import (
     Rule,
     blame_gateway,
     check_actions,
+    check_rules,
     push_problems,
     with_action,
     with_clock,
@@ -25,6 +26,7 @@ from fleetpulse.operators.problems import (
 from fleetpulse.operators.reports import (
     IS_DAILY,
     READING_FIELDS,
+    last_per_sensor,
     latest_daily,
     with_fields,
     with_readings,
@@ -116,7 +118,7 @@ def diagnose_fleet(
 ) -> DataFrame:
     """The report's rows with all their ``findings`` and the action columns, null where none is due.
 
-    Raises ``RuleError`` for a rule or an action that cannot be applied, before any row is read.
+    Raises ``RuleError`` for a rule or an action that cannot be applied.
     """
     check_actions(actions or {}, [*early_rules, *late_rules], settings.labels)
     return (
@@ -139,17 +141,15 @@ def assess_fleet(
     the local creation time of the asset's oldest aged fault, or null.
     """
     summaries = tables.get(SUMMARIES) or latest_daily(tables["endpoint_summaries"], *READING_FIELDS)
-    fleet = (
-        installed_fleet(tables, settings)
-        .transform(with_explained, registry_outages(tables, settings), settings)
-        .transform(join_summary, summaries, "sensor")
-        .transform(for_display, tables["lookups"], settings)
-        .transform(with_clock, timestamp(settings.as_of))
-    )
-    if "occurrences" in tables:
-        oldest = F.min("created_local").alias("aged_fault_since")
-        fleet = join_summary(fleet, aged_faults(tables, settings).groupBy("asset_id").agg(oldest), "asset_id")
-    return apply_rules(fleet, settings, early_rules, late_rules)
+    return apply_rules(_rule_inputs(tables, summaries, settings), settings, early_rules, late_rules)
+
+
+def check_report_rules(tables: Tables, settings: Settings, rules: Sequence[Rule]) -> None:
+    """Raise ``RuleError`` for a rule that :func:`assess_fleet` would refuse, without reading a report."""
+    if rules:
+        parsed = with_fields(tables["endpoint_summaries"], "sensor", *READING_FIELDS)
+        fleet = _rule_inputs(tables, last_per_sensor(parsed, *READING_FIELDS), settings)
+        check_rules(without_problems(fleet, settings.labels), rules)
 
 
 def apply_rules(
@@ -186,3 +186,17 @@ def for_display(fleet: DataFrame, lookups: DataFrame, settings: Settings) -> Dat
         .transform(hierarchy.with_connectivity, settings)
         .transform(with_readings_and_version, settings)
     )
+
+
+def _rule_inputs(tables: Tables, summaries: DataFrame, settings: Settings) -> DataFrame:
+    fleet = (
+        installed_fleet(tables, settings)
+        .transform(with_explained, registry_outages(tables, settings), settings)
+        .transform(join_summary, summaries, "sensor")
+        .transform(for_display, tables["lookups"], settings)
+        .transform(with_clock, timestamp(settings.as_of))
+    )
+    if "occurrences" in tables:
+        oldest = F.min("created_local").alias("aged_fault_since")
+        fleet = join_summary(fleet, aged_faults(tables, settings).groupBy("asset_id").agg(oldest), "asset_id")
+    return fleet

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.times import timestamp
-from fleetpulse.operators.problems import Actions, Rule
+from fleetpulse.operators.problems import Actions, Rule, check_actions
 from fleetpulse.plans.report.health import diagnose_fleet, report_sources
 from fleetpulse.plans.report.layout import REPORT_COLUMNS, schema_of
 from fleetpulse.plans.report.publish import apply_changes, find_changes
+from fleetpulse.plans.report.summary_store import with_stored_summaries
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sources.stored import KeyedTable
 
@@ -38,6 +39,7 @@ def refresh_diagnoses(
     early_rules: Sequence[Rule] = (),
     late_rules: Sequence[Rule] = (),
     actions: Actions | None = None,
+    reparse: bool = False,
 ) -> DataFrame:
     """Bring the diagnosed report under ``output`` up to date, and log which problems came and went.
 
@@ -47,8 +49,13 @@ def refresh_diagnoses(
 
     The log is committed before the report. A run that stops between the two starts from the same
     version again and replaces its own entries, so none is lost or logged twice.
+
+    As in ``refresh_fleet_report``, only new reports are parsed, unless ``reparse`` is set.
     """
-    tables = report_sources(spark, source, with_rules=bool(early_rules or late_rules))
+    rules = [*early_rules, *late_rules]
+    check_actions(actions or {}, rules, settings.labels)
+    tables = report_sources(spark, source, with_rules=bool(rules))
+    tables = with_stored_summaries(tables, output, settings, rules, reparse)
     report = diagnose_fleet(tables, settings, early_rules, late_rules, actions)
     stored, log = diagnosed_table(spark, output), problem_log(spark, output)
     since = max((version.number for version in stored.current()), default=0)

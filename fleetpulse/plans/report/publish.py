@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetpulse.operators.problems import Actions, Rule
+from fleetpulse.operators.problems import Actions, Rule, check_actions
 from fleetpulse.plans.report.health import build_report, diagnose_fleet, report_sources
 from fleetpulse.plans.report.layout import HEADERS, REPORT_COLUMNS, report_table, schema_of
 from fleetpulse.plans.report.summary_store import with_stored_summaries
@@ -39,16 +39,21 @@ def bi_extract(
     early_rules: Sequence[Rule] = (),
     late_rules: Sequence[Rule] = (),
     actions: Actions | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
     """Publish the report as CSV files with the dashboards' headers, and as a typed table.
 
     The extract takes the place of the earlier one only after its files have read back with the
     same row count and checksum. From then on ``<output>/bi_extract/_current.json`` lists them.
     Rules and actions are those of ``fleet_health_report``. Returns the rows as read from the CSV files.
+    An ``incremental`` run keeps the summaries under ``output``, and parses only the reports they lack.
     """
     tables = report_sources(spark, source, with_rules=bool(early_rules or late_rules))
+    output = output_folder(spark, output)
+    if incremental:
+        tables = with_stored_summaries(tables, output, settings, [*early_rules, *late_rules])
     report = build_report(tables, settings, early_rules, late_rules, actions)
-    with extract_folder(spark, output_folder(spark, output)).new_version() as version:
+    with extract_folder(spark, output).new_version() as version:
         return _write_extract(report, version.path)
 
 
@@ -60,6 +65,7 @@ def publish_action_report(
     early_rules: Sequence[Rule] = (),
     late_rules: Sequence[Rule] = (),
     actions: Actions | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
     """Diagnose every position, add its action, and publish that where a BI tool always finds it.
 
@@ -67,10 +73,14 @@ def publish_action_report(
     itself. It is replaced in one step, after the new files have read back unchanged, so a stopped
     run leaves the last publication in place. The headers are the same with or without rules. A rule
     or action that cannot be applied raises ``RuleError`` before anything is written.
+    An ``incremental`` run keeps the summaries under ``output``, and parses only the reports they lack.
     """
-    tables = report_sources(spark, source, with_rules=bool(early_rules or late_rules))
+    rules, output = [*early_rules, *late_rules], output_folder(spark, output)
+    tables = report_sources(spark, source, with_rules=bool(rules))
+    if incremental:
+        check_actions(actions or {}, rules, settings.labels)
+        tables = with_stored_summaries(tables, output, settings, rules)
     report = diagnose_fleet(tables, settings, early_rules, late_rules, actions)
-    output = output_folder(spark, output)
     publications = VersionedFolder(spark, f"{output}/action_report")
     with publications.new_version() as version:
         _write_extract(report.select(*ACTION_REPORT_COLUMNS), version.path)
@@ -105,7 +115,7 @@ def refresh_fleet_report(
     report is to follow; they are not stored with it.
     """
     tables = report_sources(spark, source, with_rules=bool(early_rules or late_rules))
-    tables = with_stored_summaries(tables, output, reparse)
+    tables = with_stored_summaries(tables, output, settings, [*early_rules, *late_rules], reparse)
     stored = report_table(spark, output, bool(actions))
     changes = merge_report(stored, build_report(tables, settings, early_rules, late_rules, actions))
     # Other tools cannot merge sets of changes, so they are left plain files again.

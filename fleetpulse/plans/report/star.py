@@ -9,6 +9,7 @@ from fleetpulse.operators.problems import Rule
 from fleetpulse.operators.sequences import ORDINAL, Sequences
 from fleetpulse.plans.report.health import build_report, report_sources
 from fleetpulse.plans.report.layout import REPORT_COLUMNS, schema_of
+from fleetpulse.plans.report.summary_store import with_stored_summaries
 from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sources.scratch import materialize, output_folder
 from fleetpulse.sources.stored import KeyedTable
@@ -41,15 +42,20 @@ def load_star_model(
     settings: Settings = DEFAULTS,
     early_rules: Sequence[Rule] = (),
     late_rules: Sequence[Rule] = (),
+    incremental: bool = False,
 ) -> DataFrame:
     """Load the health report into the star model under ``output``, and return it as read from there.
 
     The places, models and installers that were not seen before become new members of their dimensions,
     and the facts are replaced. Beside the report's columns come each position's three keys, and the
     load, counted from 1, that first brought each member. Rules are those of ``fleet_health_report``.
+    An ``incremental`` run keeps the summaries under ``output``, and parses only the reports they lack.
     """
     tables = report_sources(spark, source, with_rules=bool(early_rules or late_rules))
-    model = StarModel(spark, output_folder(spark, output))
+    output = output_folder(spark, output)
+    if incremental:
+        tables = with_stored_summaries(tables, output, settings, [*early_rules, *late_rules])
+    model = StarModel(spark, output)
     model.load(build_report(tables, settings, early_rules, late_rules))
     return model.read()
 

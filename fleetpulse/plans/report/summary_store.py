@@ -3,14 +3,21 @@
 Ids rise with arrival, so the new reports lie above a high-water mark, which is pushed into the scan. A
 bare mark would miss a report that was committed late under a lower id, and keep a summary whose report has
 expired. So the mark is taken from a *ledger* with one bit for every id seen. Comparing that with a snapshot
-reads only its id column, and says exactly which ids came and went.
+reads only its id column, and says exactly which ids came and went. Late reports are then picked out one by
+one, so a single straggler does not cost a parse of all that came after it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.problems import Rule
 from fleetpulse.operators.reports import READING_FIELDS, last_per_sensor, latest_daily
-from fleetpulse.plans.report.health import SUMMARIES
+from fleetpulse.operators.row_addresses import ADDRESS, Addressed
+from fleetpulse.plans.report.health import SUMMARIES, check_report_rules
+from fleetpulse.settings import DEFAULTS, Settings
 from fleetpulse.sources.scratch import materialize, materialize_measured, measure
 from fleetpulse.sources.snapshot import Tables
 from fleetpulse.sources.stored import VersionedFolder
@@ -36,27 +43,26 @@ class SummaryStore(VersionedFolder):
         """Like :meth:`rebuild`, and with the same result, but parsing only what may have changed."""
         if not self.current():
             return self.rebuild(reports)
-        summaries, ledger = self._read("summaries"), materialize(_ledger(reports))
+        summaries, seen, ledger = self._read("summaries"), self._read("ledger"), materialize(_ledger(reports))
         changes, found = materialize_measured(
-            _compared(self._read("ledger"), ledger),
+            _compared(seen, ledger),
             first_added=F.min(F.when(F.col("added") != 0, F.struct("word", "added"))),
             any_gone=F.bool_or(F.col("gone") != 0),
         )
         unsettled = []
         if found["first_added"]:
-            word, added = found["first_added"]
-            unsettled.append(f"summary_id >= {64 * word + (added & -added).bit_length() - 1}")
+            unsettled += _added(reports, changes, min(_ids(*found["first_added"])), _mark(seen))
         if found["any_gone"]:
-            is_gone = F.expr(f"{_WORD} = word AND gone & {_BIT} <> 0")
+            is_gone = _is_among("gone")
             last_lost = measure(summaries.join(changes, is_gone, "left_semi"), id=F.max("summary_id"))["id"]
             summaries = summaries.join(changes, is_gone, "left_anti")
             # A sensor whose summary is gone falls back on an older report. The oldest expire first, so
             # few are left to look through.
             if last_lost is not None:
-                unsettled.append(f"summary_id < {last_lost}")
+                unsettled.append(reports.where(F.col("summary_id") < last_lost))
         if unsettled:
-            parsed = latest_daily(reports.where(" OR ".join(unsettled)), *READING_FIELDS)
-            summaries = last_per_sensor(summaries.unionByName(parsed), *READING_FIELDS)
+            parsed = (latest_daily(part, *READING_FIELDS) for part in unsettled)
+            summaries = last_per_sensor(reduce(DataFrame.unionByName, parsed, summaries), *READING_FIELDS)
         return self._commit(summaries, ledger) if any(found.values()) else summaries
 
     def _commit(self, summaries: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -69,8 +75,19 @@ class SummaryStore(VersionedFolder):
         return self.spark.read.parquet(f"{self.current()[-1].path}/{table}")
 
 
-def with_stored_summaries(tables: Tables, output: str, reparse: bool = False) -> Tables:
-    """Bring the summaries under ``output`` up to date, and add them to the tables of a snapshot."""
+def with_stored_summaries(
+    tables: Tables,
+    output: str,
+    settings: Settings = DEFAULTS,
+    rules: Sequence[Rule] = (),
+    reparse: bool = False,
+) -> Tables:
+    """Bring the summaries under ``output`` up to date, and add them to the tables of a snapshot.
+
+    Jobs that run in turn on one ``output`` share them, so only the first parses a day's reports. The
+    ``rules`` that will be applied are checked first, so that a mistaken one leaves ``output`` untouched.
+    """
+    check_report_rules(tables, settings, rules)
     reports = tables["endpoint_summaries"]
     store = SummaryStore(reports.sparkSession, output)
     return {**tables, SUMMARIES: store.rebuild(reports) if reparse else store.refresh(reports)}
@@ -80,6 +97,30 @@ def _ledger(reports: DataFrame) -> DataFrame:
     return reports.groupBy(F.expr(_WORD).alias("word")).agg(F.expr(f"bit_or({_BIT}) AS ids"))
 
 
+def _ids(word: int, bits: int) -> list[int]:
+    return [64 * word + bit for bit in range(64) if bits >> bit & 1]
+
+
+def _is_among(bits: str) -> Column:
+    return F.expr(f"{_WORD} = word AND {bits} & {_BIT} <> 0")
+
+
+def _mark(ledger: DataFrame) -> int | None:
+    """The highest id in a ledger."""
+    last = measure(ledger, last=F.max(F.struct("word", "ids")))["last"]
+    return max(_ids(*last)) if last else None
+
+
+def _added(reports: DataFrame, changes: DataFrame, first: int, mark: int | None) -> list[DataFrame]:
+    """The added reports, whose ids start at ``first``: those above the ``mark``, and any late ones."""
+    if mark is None or first > mark:
+        return [reports.where(F.col("summary_id") >= first)]
+    # Only ids and addresses meet the ledger, so no report's text is shuffled.
+    behind = Addressed.of(reports.where(F.col("summary_id").between(first, mark)))
+    late = behind.rows.select("summary_id", ADDRESS).join(changes, _is_among("added"), "left_semi")
+    return [behind.at(late).drop(ADDRESS), reports.where(F.col("summary_id") > mark)]
+
+
 def _compared(old: DataFrame, new: DataFrame) -> DataFrame:
     """The words in which two ledgers differ, with the bits ``added`` and those ``gone``."""
     both = old.toDF("word", "old").join(new.toDF("word", "new"), "word", "full").fillna(0)

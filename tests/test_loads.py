@@ -27,9 +27,10 @@ from fleetpulse.plans.loads.registry import (
     store_gateway_attributes,
 )
 from fleetpulse.plans.report.health import fleet_health_report
+from fleetpulse.sources.buckets import Buckets
 from fleetpulse.sources.database import Database
 from fleetpulse.sources.schemas import RELATIONAL
-from fleetpulse.sources.snapshot import read_table, read_tables
+from fleetpulse.sources.snapshot import BUCKETED, read_table, read_tables, table_path
 from tests.support import assert_matches_sql, assert_same_rows, one_sensor, write_snapshot
 
 
@@ -76,6 +77,25 @@ def test_a_database_extract_equals_the_database(spark, awkward, tmp_path):
     assert_landed(spark, str(tmp_path), tables)
 
 
+def test_an_extract_lands_in_buckets_without_reading_the_database_again(spark, tmp_path):
+    fleet = one_sensor() | {
+        "boards": [{"board_id": n} for n in range(30)],
+        "positions": [{"position_id": n, "board_id": n % 31 or None} for n in range(90)],
+    }
+    tables, reads = read_tables(spark, write_snapshot(tmp_path / "in", **fleet), *RELATIONAL), Counter()
+
+    class CountingDatabase(Database):
+        def read(self, spark, table, extent):
+            reads[table] += 1
+            return super().read(spark, table, extent)
+
+    extract_database(spark, CountingDatabase(embedded_database(tables)), str(tmp_path), buckets=3)
+    assert_landed(spark, str(tmp_path), tables)
+    assert reads == dict.fromkeys(RELATIONAL, 2)
+    (landed,) = landed_snapshots(spark, str(tmp_path)).current()
+    assert all(Buckets.of(spark, table_path(landed.path, table)) == ("board_id", 3) for table in BUCKETED)
+
+
 def test_an_extract_of_a_changing_database_is_not_committed(spark, tmp_path):
     tables = read_tables(spark, write_snapshot(tmp_path / "in", **one_sensor()), *RELATIONAL)
 

@@ -1,20 +1,26 @@
 """Summaries that are kept between refreshes, against those of a full run."""
 
 import json
+from functools import partial
 from random import Random
 
 import pytest
 
+from fleetpulse import Action, Rule, RuleError
 from fleetpulse.crosscheck import expected_sql
 from fleetpulse.operators.reports import latest_daily
-from fleetpulse.plans.report import summary_store
-from fleetpulse.plans.report.layout import report_table
-from fleetpulse.plans.report.publish import refresh_fleet_report
+from fleetpulse.plans.report import health, summary_store
+from fleetpulse.plans.report.layout import REPORT_COLUMNS, report_table
+from fleetpulse.plans.report.problem_log import diagnosed_table, refresh_diagnoses
+from fleetpulse.plans.report.publish import bi_extract, publish_action_report, refresh_fleet_report
+from fleetpulse.plans.report.star import load_star_model
 from fleetpulse.plans.report.summary_store import SummaryStore
 from fleetpulse.sources.snapshot import read_table
 from tests.awkward import awkward_fleet
 from tests.support import assert_matches_sql, write_snapshot, write_table
 
+PUBLISHERS = [partial(job, incremental=True) for job in (bi_extract, publish_action_report, load_star_model)]
+
 
 @pytest.fixture
 def history(spark, tmp_path_factory):
@@ -32,14 +38,15 @@ def history(spark, tmp_path_factory):
 
 @pytest.fixture
 def parsed(monkeypatch):
-    """Gathers the frames of reports that the store goes on to parse."""
+    """Gathers the frames of reports that the store, or a full run, goes on to parse."""
     frames = []
 
     def recorded(reports, *fields):
         frames.append(reports)
         return latest_daily(reports, *fields)
 
-    monkeypatch.setattr(summary_store, "latest_daily", recorded)
+    for module in (summary_store, health):
+        monkeypatch.setattr(module, "latest_daily", recorded)
     return frames
 
 
@@ -59,6 +66,21 @@ def test_only_new_reports_are_parsed_and_the_mark_reaches_the_scan(spark, tmp_pa
     assert len(parsed) == len(store.versions()) == 2
 
 
+@pytest.mark.parametrize("late", [{3}, {-1, 0, 63, 64, 127, 190}])
+def test_late_reports_are_parsed_without_those_around_them(spark, tmp_path, history, parsed, late):
+    store, earlier = SummaryStore(spark, str(tmp_path)), set(range(192)) - late
+    store.refresh(history(earlier))
+    parsed.clear()
+    assert_summaries(store.refresh(history([*earlier, *late, *late, 192])), {*earlier, *late, 192})
+    assert {row.summary_id for part in parsed for row in part.collect()} == {*late, 192}
+
+
+def test_a_store_of_no_reports_takes_the_first_ones(spark, tmp_path, history):
+    store = SummaryStore(spark, str(tmp_path))
+    store.refresh(history([]))
+    assert_summaries(store.refresh(history([-3, 1, 51])), [-3, 1, 51])
+
+
 def test_late_expired_and_withdrawn_reports_give_the_full_result(spark, tmp_path, history, stopping):
     store, dice = SummaryStore(spark, str(tmp_path)), Random(2)
     ids = {-(2**63), -1, *dice.sample(range(300), 150)} - {191, 2**63 - 2}
@@ -84,3 +106,30 @@ def test_a_refreshed_report_equals_a_full_run(spark, awkward, tmp_path, parsed):
     refresh_fleet_report(spark, awkward, output)
     assert min(row.summary_id for row in parsed[-1].collect()) == 850
     assert_matches_sql(report_table(spark, output).read(), awkward, expected_sql("fleet_health_report"))
+
+
+def test_the_jobs_of_a_day_parse_its_reports_once_between_them(spark, awkward, tmp_path, parsed):
+    output, expected = str(tmp_path), expected_sql("fleet_health_report")
+    earlier = read_table(spark, awkward, "endpoint_summaries").where("summary_id < 850")
+    SummaryStore(spark, output).rebuild(earlier)
+    parsed.clear()
+    refresh_diagnoses(spark, awkward, output)
+    published = (job(spark, awkward, output) for job in PUBLISHERS)
+    for result in (diagnosed_table(spark, output).read(), *published):
+        assert_matches_sql(result.select(*REPORT_COLUMNS), awkward, expected)
+    (new,) = parsed
+    assert min(row.summary_id for row in new.collect()) == 850
+
+
+@pytest.mark.parametrize("job", [*PUBLISHERS, refresh_diagnoses, refresh_fleet_report])
+def test_a_mistaken_rule_is_refused_before_summaries_are_stored(spark, empty, tmp_path, job):
+    with pytest.raises(RuleError, match="'Mistake'"):
+        job(spark, empty, str(tmp_path), late_rules=[Rule("voltge < 3", "Mistake")])
+    assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("job", [partial(publish_action_report, incremental=True), refresh_diagnoses])
+def test_a_mistaken_action_is_refused_before_summaries_are_stored(spark, empty, tmp_path, job):
+    with pytest.raises(RuleError, match="'Mistake'"):
+        job(spark, empty, str(tmp_path), actions={"Mistake": Action(1, "Swap", True)})
+    assert not list(tmp_path.iterdir())

@@ -1,5 +1,10 @@
 """Reading a corpus, telling its rows apart, and keeping intermediate tables."""
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +17,10 @@ ROW_KEY = ["row_id", "row_digest"]
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session, how many writes are under way with that setting turned on for their sake.
+_writes: Counter[SparkSession] = Counter()
+_writes_lock = Lock()
+
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """One table of a corpus folder."""
@@ -54,10 +63,24 @@ def store(rows: DataFrame) -> DataFrame:
 
     Nothing reads those files again, and on a corpus they would pile up to several times its size.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLE_FILES)
-    conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffle_files(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Spark has this setting only per session, so of overlapping writes the last to end turns it off."""
+    with _writes_lock:
+        borrowed = spark in _writes or spark.conf.get(_FREE_SHUFFLE_FILES).lower() != "true"
+        if borrowed:
+            spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+            _writes[spark] += 1
+    try:
+        yield
     finally:
-        conf.set(_FREE_SHUFFLE_FILES, before)
+        if borrowed:
+            with _writes_lock:
+                _writes[spark] -= 1
+                if not _writes[spark]:
+                    del _writes[spark]
+                    spark.conf.set(_FREE_SHUFFLE_FILES, "false")

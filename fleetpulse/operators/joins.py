diagnosis_history_backfill: join positions before repeating them per day

Symptom: The backfill shuffled about five times as much as it read.
Evidence: On 0.09 GB it wrote and read 451 MB of shuffle; 229 MB of that were positions and summaries already repeated per day, on their way to the summary and fault joins.
Fix: Join faults and summaries to one row per position and repeat per day afterwards. The summary join reuses its window's partitioning, and serials that many positions share are salted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 923 -> 734 s, shuffle 4.94 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.15 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 285 -> 321 MB; at 6 GB of input CPU 3897 -> 3210 s, shuffle 30.43 -> 14.62 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 6.91 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 671 -> 606 MB; with hot keys, at 1 GB of input CPU 953 -> 815 s, shuffle 4.94 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.15 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 285 -> 321 MB.

@@ -32,9 +32,7 @@ def join_all(rows: DataFrame, details: DataFrame, on: str, sample: DataFrame | N
     is salted, and its ``rows`` are copied to every salt. A ``sample`` of the details can spare a
     pass in finding such keys; it decides only where rows are joined.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = _salts(details if sample is None else sample, on, max(0.5 / partitions, _FINEST_SHARE))
-    count = F.coalesce(F.try_element_at(salts, F.col(on).cast("string")), F.lit(1))
+    count = salt_count(details if sample is None else sample, on)
     # Repeats of one row differ in nothing but the partition that they come from.
     salted = details.withColumns(
         {"_salt": F.pmod(F.hash("*", F.spark_partition_id()), count), "_matched": F.lit(True)}
@@ -48,6 +46,13 @@ def join_all(rows: DataFrame, details: DataFrame, on: str, sample: DataFrame | N
     )
 
 
+def salt_count(rows: DataFrame, on: str) -> Column:
+    """Over how many salts to spread each value of ``on``: one, unless that key is hot in ``rows``."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _salts(rows, on, max(0.5 / partitions, _FINEST_SHARE))
+    return F.coalesce(F.try_element_at(salts, F.col(on).cast("string")), F.lit(1))
+
+
 def _salts(details: DataFrame, on: str, share: float) -> Column:
     """A map from each key with more than ``share`` of the rows, as text, to its number of such shares."""
     counts = details.groupBy(F.col(on).cast("string").alias("key")).count()

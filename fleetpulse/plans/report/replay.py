@@ -4,7 +4,8 @@ A *cut* is a past instant at the snapshot's time of day. What happened later is
 reports, deletions and the closing of tickets. Names, links and the gateway registry have no history.
 
 All cuts share one plan, which joins the hierarchy and parses each report once. Every input is reduced to
-the run of cuts in which it holds, and only then repeated per cut. The report's own code applies the rules.
+the run of cuts in which it holds. A position meets its faults and summaries as one row, and only then is
+repeated per cut. The report's own code applies the rules.
 """
 
 from collections.abc import Sequence
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.numbers import floor_div
 from fleetpulse.functions.times import MICROS_PER_DAY, local_time, micros_between, second_text, timestamp
-from fleetpulse.operators.hierarchy import with_signal
-from fleetpulse.operators.joins import join_summary, where_named
+from fleetpulse.operators.hierarchy import activated_positions, with_signal
+from fleetpulse.operators.joins import join_summary, salt_count, where_named
 from fleetpulse.operators.outages import registry_outages, with_explained
 from fleetpulse.operators.problems import Rule, columns_used, with_clock, with_findings, without_problems
 from fleetpulse.operators.reports import IS_DAILY, fields_behind, with_fields, with_unread_fields
@@ -80,16 +81,24 @@ def replay_fleet(
 
     Readings that no rule needs are not parsed, and so look missing in the result.
     """
-    fleet, faults = _fleet_by_cut(tables, cuts, settings), _aged_faults_by_cut(tables, cuts, settings)
+    faults = _aged_faults_by_cut(tables, cuts, settings)
+    fleet = join_summary(_fleet_by_cut(tables, cuts, settings), faults, "asset_id")
     outages = _outages_by_cut(tables, cuts, settings)
+    # Summaries are joined where their window leaves them, so Spark cannot split a serial that many
+    # positions share. Such a serial is salted instead. Positions deleted since count too.
+    ever_live = tables["positions"].withColumn("deleted_at", F.lit(None))
+    salts = salt_count(activated_positions({**tables, "positions": ever_live}, settings), "sensor")
 
     def rule_inputs(*fields: str) -> DataFrame:
-        summaries = _summaries_by_cut(tables["endpoint_summaries"], cuts, fields)
+        summaries = _summaries_by_cut(tables["endpoint_summaries"], cuts, fields, salts)
         return (
-            join_summary(fleet, summaries, ["sensor", "cut"])
+            fleet.withColumn("salt", F.pmod(F.hash("position_id"), salts))
+            .join(summaries, ["sensor", "salt"], "left")
+            .drop("salt")
+            .transform(_at_each_cut, cuts)
+            .transform(with_clock, cuts.time(F.col("cut")))
             .transform(_with_signal_then, cuts, settings)
             .transform(with_explained, outages, settings, ["facility_id", "cut"])
-            .transform(join_summary, faults, ["asset_id", "cut"])
             .transform(with_unread_fields)
             .transform(for_display, tables["lookups"], settings)
         )
@@ -99,26 +108,26 @@ def replay_fleet(
 
 
 def _fleet_by_cut(tables: Tables, cuts: Cuts, settings: Settings) -> DataFrame:
-    """Each position at the cuts between its board's activation and its own deletion."""
+    """Each position, live from its board's activation at ``live_at_cut`` until it is ``gone_at_cut``."""
     positions = tables["positions"].withColumns(
         {
             "gone_at_cut": cuts.reaching("deleted_at"),
             "deleted_at": F.when(F.col("deleted_at") <= timestamp(cuts.first), F.col("deleted_at")),
         }
     )
-    return (
-        installed_fleet({**tables, "positions": positions}, settings)
-        .transform(cuts.repeat, cuts.reaching("updated_at"), "gone_at_cut")
-        .drop("gone_at_cut")
-        .transform(with_clock, cuts.time(F.col("cut")))
-    )
+    fleet = installed_fleet({**tables, "positions": positions}, settings)
+    return fleet.withColumn("live_at_cut", cuts.reaching("updated_at"))
 
 
-def _summaries_by_cut(reports: DataFrame, cuts: Cuts, fields: Sequence[str]) -> DataFrame:
-    """Each sensor's summary at each cut, and ``heard_at``, the latest time of its daily reports by then."""
+def _summaries_by_cut(reports: DataFrame, cuts: Cuts, fields: Sequence[str], salts: Column) -> DataFrame:
+    """Each sensor's ``last`` summary for every run of cuts from ``since`` to just before ``until``.
+
+    ``heard_at`` is the latest time of its daily reports by then, and ``is_first`` marks its earliest run.
+    A sensor's runs come once for each ``salt`` of its ``salts``.
+    """
     made = reports.where(F.col("reported_at").isNull() | (F.col("reported_at") <= timestamp(cuts.last)))
     # Reports are reduced to days first, so the calendar bounds a window however much a sensor sends.
-    so_far = Window.partitionBy("sensor").orderBy("since")
+    so_far = Window.partitionBy("sensor", "salt").orderBy("since")
     return (
         with_fields(made, "sensor", "report_type", *fields)
         .where(IS_DAILY)
@@ -127,15 +136,28 @@ def _summaries_by_cut(reports: DataFrame, cuts: Cuts, fields: Sequence[str]) ->
             F.max_by(F.struct("summary_id", "reported_at", *fields), "summary_id").alias("last"),
             F.max("reported_at").alias("heard_at"),
         )
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         .withColumns(
             {
                 "last": F.max_by("last", "last.summary_id").over(so_far),
                 "heard_at": F.max("heard_at").over(so_far),
                 "until": F.lead("since").over(so_far),
+                "is_first": F.lag("since").over(so_far).isNull(),
             }
         )
-        .transform(cuts.repeat, "since", "until")
-        .select("sensor", "cut", "last.*", "heard_at")
+    )
+
+
+def _at_each_cut(runs: DataFrame, cuts: Cuts) -> DataFrame:
+    """Turn positions joined to their runs of summaries into one row per cut at which they were live."""
+    # The first run also stands for the cuts before it, at which the sensor had no summary yet.
+    since = F.greatest("live_at_cut", F.when(~F.col("is_first"), F.col("since")))
+    reported = {name: F.when(F.col("cut") >= F.col("since"), F.col(name)) for name in ("last", "heard_at")}
+    return (
+        cuts.repeat(runs, since, F.least("gone_at_cut", "until"))
+        .withColumns({**reported, "aged_fault_since": F.try_element_at("aged_faults", "cut")})
+        .select("*", "last.*")
+        .drop("live_at_cut", "gone_at_cut", "since", "until", "is_first", "last", "aged_faults")
     )
 
 
@@ -159,7 +181,7 @@ def _outages_by_cut(tables: Tables, cuts: Cuts, settings: Settings) -> DataFrame
 
 
 def _aged_faults_by_cut(tables: Tables, cuts: Cuts, settings: Settings) -> DataFrame:
-    """Each asset's ``aged_fault_since`` at the cuts at which it had an aged fault."""
+    """Each asset's ``aged_faults``: a map from the cuts at which it had any to its ``aged_fault_since``."""
     assets = where_named(tables["assets"], tables["lookups"], "asset_type", settings.fault_asset_type)
     tracked = tables["occurrence_diagnostics"].where(F.col("diagnostic") == settings.fault_diagnostic)
     diagnoses = tracked.selectExpr("occurrence_id", "deleted_at AS diagnosis_deleted_at").distinct()
@@ -173,4 +195,6 @@ def _aged_faults_by_cut(tables: Tables, cuts: Cuts, settings: Settings) -> DataF
         .transform(cuts.repeat, midnights_back.reaching("created_at"), cuts.reaching(ended_at))
         .groupBy("asset_id", "cut")
         .agg(second_text(local_time(F.min("created_at"), settings)).alias("aged_fault_since"))
+        .groupBy("asset_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("cut", "aged_fault_since"))).alias("aged_faults"))
     )

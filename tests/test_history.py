@@ -140,6 +140,29 @@ def hot_above(degrees):
     return rules | {"actions": {"Hot": Action(1, "Cool", True)}}
 
 
+def test_each_live_day_has_one_row_whatever_the_sensor_reported(spark, tmp_path):
+    # A late starter with a gap, an overtaken report, one without a time, and a sensor that sent none.
+    times = {1: [cut_on(22), cut_on(24)], 2: [cut_on(23), cut_on(21)], 3: [None], 4: [], 5: [cut_on(24)]}
+    tables = fleet_of({n: [(time, {}) for time in own] for n, own in times.items()})
+    tables["endpoint_summaries"] *= 2
+    tables["endpoint_summaries"] += [{"summary_id": 8}, {"summary_id": 9, "report": '{"type": "DAILY"}'}]
+    tables["boards"][4]["updated_at"], tables["positions"][4]["deleted_at"] = cut_on(21), cut_on(23)
+    tables["assets"][0]["asset_type_id"] = 1
+    tables["lookups"] = [{"lookup_id": 1, "kind": "asset_type", "name": DEFAULTS.fault_asset_type}]
+    ticket = {"created_at": cut_on(15), "closed_at": cut_on(23)}
+    tables["occurrences"] = [{"occurrence_id": 1, "asset_id": 1, **ticket}, {"occurrence_id": 2, **ticket}]
+    tables["occurrence_diagnostics"] = [
+        {"occurrence_id": n, "diagnostic": DEFAULTS.fault_diagnostic} for n in (1, 1, 2, None)
+    ]
+    sources = report_sources(spark, write_snapshot(tmp_path, **tables), with_rules=True)
+    replayed = replay_fleet(sources, Cuts(cut_on(20), 5), DEFAULTS, [], [])
+    rows = sorted(replayed.select("position_id", "cut", "summary_id", "aged_fault_since").collect())
+    summaries = [[row.summary_id for row in rows if row.position_id == n] for n in times]
+    assert summaries == [[None, None, 0, 0, 1], [None, 3, 3, 3, 3], [4] * 5, [None] * 5, [None] * 2]
+    assert [row.cut for row in rows if row.position_id == 5] == [1, 2]
+    assert [row[:2] for row in rows if row.aged_fault_since] == [(1, 1), (1, 2)]
+
+
 def test_a_rerun_replaces_its_days_and_leaves_the_others(spark, tmp_path, stopping):
     tables, output = fleet_of({1: hot_on(21, 22, 23)}), f"{tmp_path}/out"
 

@@ -17,8 +17,11 @@ from fleetpulse.plans.dashboards.connectivity import (
 from fleetpulse.plans.faults.open_tickets import aged_occurrences
 from fleetpulse.plans.gateways.attribution import gateway_outage_attribution
 from fleetpulse.plans.loads.landing import landed_snapshots, source_snapshot_load
-from fleetpulse.plans.report.health import REPORT_TABLES, build_report, sensor_inventory
+from fleetpulse.plans.report.health import REPORT_TABLES, build_report, report_sources, sensor_inventory
+from fleetpulse.plans.report.maintenance import ASSET_RULES
+from fleetpulse.plans.report.replay import Cuts, replay_fleet
 from fleetpulse.plans.report.views import live_positions
+from fleetpulse.settings import DEFAULTS
 from fleetpulse.sources.buckets import LAYOUT_FILE
 from fleetpulse.sources.snapshot import read_table, read_tables
 from tests.support import assert_matches_sql, one_sensor, write_snapshot
@@ -99,6 +102,24 @@ def test_the_inventory_reads_the_history_and_the_hierarchy_once(spark, sample, p
     assert "scratch" not in plan
 
 
+def test_a_replay_joins_positions_before_repeating_them_and_spreads_a_hot_serial(
+    spark, tmp_path, as_if_large
+):
+    tables = one_sensor({"temperature": 70})
+    tables["positions"] = [{**tables["positions"][0], "position_id": n} for n in range(3000)]
+    sources = report_sources(spark, write_snapshot(tmp_path, **tables), with_rules=True)
+    replayed = replay_fleet(sources, Cuts.between(None, None, DEFAULTS), DEFAULTS, [], ASSET_RULES)
+    findings = replayed.select("position_id", "cut", "findings")
+    by_sensor = [(keys, sizes) for keys, sizes in shuffles(findings) if "(sensor#" in keys]
+    # The reports move to be reduced to days and then to their sensor, where the positions join them.
+    assert len(by_sensor) == 3 and not any("cut#" in keys for keys, _ in by_sensor)
+    positions = max((sizes for _, sizes in by_sensor), key=sum)
+    assert max(positions) < 0.6 * sum(positions)
+    rows = findings.collect()
+    assert len(rows) == 21 * 3000
+    assert sorted(row[:2] for row in rows if row.findings) == [(n, 20) for n in range(3000)]
+
+
 @pytest.mark.parametrize("job", [silence_age_profile, portfolio_scorecard])
 def test_a_large_company_is_one_row_in_its_shuffle(spark, tmp_path, as_if_large, job):
     tables = one_sensor()

@@ -18,7 +18,7 @@ from fleetpulse.operators.reports import READING_FIELDS, last_per_sensor, latest
 from fleetpulse.operators.row_addresses import ADDRESS, Addressed
 from fleetpulse.plans.report.health import SUMMARIES, check_report_rules
 from fleetpulse.settings import DEFAULTS, Settings
-from fleetpulse.sources.scratch import materialize, materialize_measured, measure
+from fleetpulse.sources.scratch import materialize_measured, measure
 from fleetpulse.sources.snapshot import Tables
 from fleetpulse.sources.stored import VersionedFolder
 
@@ -43,9 +43,9 @@ class SummaryStore(VersionedFolder):
         """Like :meth:`rebuild`, and with the same result, but parsing only what may have changed."""
         if not self.current():
             return self.rebuild(reports)
-        summaries, seen, ledger = self._read("summaries"), self._read("ledger"), materialize(_ledger(reports))
+        summaries, seen = self._read("summaries"), self._read("ledger")
         changes, found = materialize_measured(
-            _compared(seen, ledger),
+            _compared(seen, reports),
             first_added=F.min(F.when(F.col("added") != 0, F.struct("word", "added"))),
             any_gone=F.bool_or(F.col("gone") != 0),
         )
@@ -63,7 +63,7 @@ class SummaryStore(VersionedFolder):
         if unsettled:
             parsed = (latest_daily(part, *READING_FIELDS) for part in unsettled)
             summaries = last_per_sensor(reduce(DataFrame.unionByName, parsed, summaries), *READING_FIELDS)
-        return self._commit(summaries, ledger) if any(found.values()) else summaries
+        return self._commit(summaries, _updated(seen, changes)) if any(found.values()) else summaries
 
     def _commit(self, summaries: DataFrame, ledger: DataFrame) -> DataFrame:
         with self.new_version() as version:
@@ -121,7 +121,19 @@ def _added(reports: DataFrame, changes: DataFrame, first: int, mark: int | None)
     return [behind.at(late).drop(ADDRESS), reports.where(F.col("summary_id") > mark)]
 
 
-def _compared(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The words in which two ledgers differ, with the bits ``added`` and those ``gone``."""
-    both = old.toDF("word", "old").join(new.toDF("word", "new"), "word", "full").fillna(0)
-    return both.where("old <> new").selectExpr("word", "new & ~old AS added", "old & ~new AS gone")
+def _compared(ledger: DataFrame, reports: DataFrame) -> DataFrame:
+    """The words in which ``reports`` differ from a ledger, with the bits ``added`` and those ``gone``."""
+    return (
+        ledger.selectExpr("word", "ids AS old", "0L AS new")
+        .unionByName(reports.selectExpr(f"{_WORD} AS word", "0L AS old", f"{_BIT} AS new"))
+        .groupBy("word")
+        .agg(F.bit_or("old").alias("old"), F.bit_or("new").alias("new"))
+        .where("old <> new")
+        .selectExpr("word", "new & ~old AS added", "old & ~new AS gone")
+    )
+
+
+def _updated(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+    """A ledger with the bits flipped that were added or are gone."""
+    flips = changes.selectExpr("word", "added | gone AS ids")
+    return ledger.unionByName(flips).groupBy("word").agg(F.bit_xor("ids").alias("ids")).where("ids <> 0")

@@ -15,6 +15,7 @@ from fleetpulse.plans.report.problem_log import diagnosed_table, refresh_diagnos
 from fleetpulse.plans.report.publish import bi_extract, publish_action_report, refresh_fleet_report
 from fleetpulse.plans.report.star import load_star_model
 from fleetpulse.plans.report.summary_store import SummaryStore
+from fleetpulse.sources import scratch
 from fleetpulse.sources.snapshot import read_table
 from tests.awkward import awkward_fleet
 from tests.support import assert_matches_sql, write_snapshot, write_table
@@ -75,6 +76,29 @@ def test_late_reports_are_parsed_without_those_around_them(spark, tmp_path, hist
     assert {row.summary_id for part in parsed for row in part.collect()} == {*late, 192}
 
 
+def test_a_refresh_that_finds_nothing_new_stores_no_row(spark, tmp_path, history, monkeypatch):
+    store, write, stored = SummaryStore(spark, str(tmp_path)), scratch._write, []
+
+    def recorded(*arguments):
+        stored.append(write(*arguments))
+        return stored[-1]
+
+    store.refresh(history(range(200)))
+    monkeypatch.setattr(scratch, "_write", recorded)
+    assert_summaries(store.refresh(history([*range(200), 7])), range(200))
+    assert sum(rows.count() for rows in stored) == 0 and len(store.versions()) == 1
+
+
+def test_the_ledger_follows_the_ids_through_copies_and_empty_rows(spark, tmp_path, history):
+    store = SummaryStore(spark, f"{tmp_path}/out")
+    write_table(tmp_path / "endpoint_summaries.parquet", "endpoint_summaries", [{}, {"summary_id": 3}])
+    blank = read_table(spark, str(tmp_path), "endpoint_summaries")
+    store.refresh(history([1, 1, 2, 64]).unionByName(blank))
+    assert_summaries(store.refresh(history([-1, 1, 128, 128]).unionByName(blank)), [-1, 1, 128])
+    ledger = spark.read.parquet(f"{store.current()[-1].path}/ledger").dropna()
+    assert dict(ledger.collect()) == {-1: -(2**63), 0: 0b1010, 2: 1}
+
+
 def test_a_store_of_no_reports_takes_the_first_ones(spark, tmp_path, history):
     store = SummaryStore(spark, str(tmp_path))
     store.refresh(history([]))

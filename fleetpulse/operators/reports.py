@@ -148,9 +148,10 @@ def latest_daily(reports: DataFrame, *fields: str) -> DataFrame:
     Each task passes on one report per sensor, so a flooding sensor costs no more than another. But
     files in arrival order hold a sensor about once each, so for many fields the winning rows are
     found first, and the other reports stay in their scan. This works on a stream as well.
+    Reports that come with an ``ADDRESS`` are found by that, so they may be a union of several scans.
     """
     if len(fields) > _FEW_FIELDS and not reports.isStreaming:
-        addressed = Addressed.of(reports)
+        addressed = Addressed(reports) if ADDRESS in reports.columns else Addressed.of(reports)
         daily = with_fields(addressed.rows, "sensor", "report_type").where(IS_DAILY)
         # A task that is run again must choose the same one of a report's copies.
         winner = F.max(F.struct("summary_id", ADDRESS))[ADDRESS].alias(ADDRESS)

@@ -32,28 +32,39 @@ class Addressed:
     """``rows`` with a unique ``ADDRESS`` each, and an upper bound on the ``blocks`` that they lie in."""
 
     rows: DataFrame
-    blocks: int
+    blocks: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Addressed":
-        """Address the rows of a Parquet scan, which may be filtered. Any others are stored first."""
+    def of(cls, rows: DataFrame, count_blocks: bool = True) -> "Addressed":
+        """Address the rows of a Parquet scan, which may be filtered. Any others are stored first.
+
+        ``count_blocks`` takes a pass over the rows. Without it, :meth:`at` stores and counts its bitmaps
+        instead, and a file that the scan lists twice has the same addresses both times.
+        """
         if not _is_parquet_scan(rows):
             rows = materialize(rows)
         metadata = rows.metadataColumn("_metadata")
         file, place = F.xxhash64(metadata["file_path"]).alias("file"), metadata["row_index"].alias("place")
+        addressed = rows.withColumn(ADDRESS, F.struct(file, place))
+        if not count_blocks:
+            return cls(addressed)
         # Unless there is a filter, this reads no column.
         files = rows.groupBy(file).agg((F.max(place) + 1).alias("span"), F.count("*").alias("n"))
         blocks, read_twice = files.selectExpr(f"sum(ceil(span / {2**_BLOCK_BITS}))", "any(n > span)").first()
         if read_twice:
             return cls.of(materialize(rows))
-        return cls(rows.withColumn(ADDRESS, F.struct(file, place)), blocks or 0)
+        return cls(addressed, blocks or 0)
 
     def at(self, chosen: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
         """The rows whose address is in ``chosen``. No broadcast holds more than ``max_blocks`` blocks."""
         words = (f"bit_or(if({_WORD} = {at}, {_BIT}, 0))" for at in range(2 ** (_BLOCK_BITS - _WORD_BITS)))
         blocks = chosen.groupBy(F.expr(f"{_FILE} AS _file"), F.expr(f"{_BLOCK} AS _block"))
         bitmaps = blocks.agg(F.expr(f"array({', '.join(words)}) AS _bits"))
-        if self.blocks <= max_blocks:
+        size = self.blocks
+        if size is None:
+            bitmaps = materialize(bitmaps)
+            size = bitmaps.count()
+        if size <= max_blocks:
             return _marked(self.rows, bitmaps)
 
         # A section is a file, or as much of a larger one as fits a wave.

@@ -2,7 +2,7 @@
 
 Ids rise with arrival, so the new reports lie above a high-water mark, which is pushed into the scan. A
 bare mark would miss a report that was committed late under a lower id, and keep a summary whose report has
-expired. So the mark is taken from a *ledger* with one bit for every id seen. Comparing that with a snapshot
+expired. So the mark is backed by a *ledger* with one bit for every id seen. Comparing that with a snapshot
 reads only its id column, and says exactly which ids came and went. Late reports are then picked out one by
 one, so a single straggler does not cost a parse of all that came after it.
 """
@@ -37,7 +37,7 @@ class SummaryStore(VersionedFolder):
 
     def rebuild(self, reports: DataFrame) -> DataFrame:
         """Store and return the summaries of all ``reports``, whatever was stored before."""
-        return self._commit(latest_daily(reports, *READING_FIELDS), _ledger(reports))
+        return self._commit(_summaries_of(reports), _ledger(reports))
 
     def refresh(self, reports: DataFrame) -> DataFrame:
         """Like :meth:`rebuild`, and with the same result, but parsing only what may have changed."""
@@ -51,7 +51,7 @@ class SummaryStore(VersionedFolder):
         )
         unsettled = []
         if found["first_added"]:
-            unsettled += _added(reports, changes, min(_ids(*found["first_added"])), _mark(seen))
+            unsettled += _added(reports, changes, min(_ids(*found["first_added"])), _mark(summaries))
         if found["any_gone"]:
             is_gone = _is_among("gone")
             last_lost = measure(summaries.join(changes, is_gone, "left_semi"), id=F.max("summary_id"))["id"]
@@ -61,8 +61,7 @@ class SummaryStore(VersionedFolder):
             if last_lost is not None:
                 unsettled.append(reports.where(F.col("summary_id") < last_lost))
         if unsettled:
-            parsed = (latest_daily(part, *READING_FIELDS) for part in unsettled)
-            summaries = last_per_sensor(reduce(DataFrame.unionByName, parsed, summaries), *READING_FIELDS)
+            summaries = last_per_sensor(summaries.unionByName(_summaries_of(*unsettled)), *READING_FIELDS)
         return self._commit(summaries, _updated(seen, changes)) if any(found.values()) else summaries
 
     def _commit(self, summaries: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -93,6 +92,12 @@ def with_stored_summaries(
     return {**tables, SUMMARIES: store.rebuild(reports) if reparse else store.refresh(reports)}
 
 
+def _summaries_of(*parts: DataFrame) -> DataFrame:
+    """Each sensor's summary among some sets of reports, which may overlap, chosen from all at once."""
+    addressed = (Addressed.of(part, count_blocks=False).rows for part in parts)
+    return latest_daily(reduce(DataFrame.unionByName, addressed), *READING_FIELDS)
+
+
 def _ledger(reports: DataFrame) -> DataFrame:
     return reports.groupBy(F.expr(_WORD).alias("word")).agg(F.expr(f"bit_or({_BIT}) AS ids"))
 
@@ -105,10 +110,9 @@ def _is_among(bits: str) -> Column:
     return F.expr(f"{_WORD} = word AND {bits} & {_BIT} <> 0")
 
 
-def _mark(ledger: DataFrame) -> int | None:
-    """The highest id in a ledger."""
-    last = measure(ledger, last=F.max(F.struct("word", "ids")))["last"]
-    return max(_ids(*last)) if last else None
+def _mark(summaries: DataFrame) -> int | None:
+    """The highest id among the summaries. No report seen above it was any sensor's daily one."""
+    return measure(summaries, id=F.max("summary_id"))["id"]
 
 
 def _added(reports: DataFrame, changes: DataFrame, first: int, mark: int | None) -> list[DataFrame]:
@@ -116,7 +120,7 @@ def _added(reports: DataFrame, changes: DataFrame, first: int, mark: int | None)
     if mark is None or first > mark:
         return [reports.where(F.col("summary_id") >= first)]
     # Only ids and addresses meet the ledger, so no report's text is shuffled.
-    behind = Addressed.of(reports.where(F.col("summary_id").between(first, mark)))
+    behind = Addressed.of(reports.where(F.col("summary_id").between(first, mark)), count_blocks=False)
     late = behind.rows.select("summary_id", ADDRESS).join(changes, _is_among("added"), "left_semi")
     return [behind.at(late).drop(ADDRESS), reports.where(F.col("summary_id") > mark)]
 

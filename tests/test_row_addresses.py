@@ -22,8 +22,9 @@ def ids(rows):
     return sorted(row.id for row in rows.collect())
 
 
+@pytest.mark.parametrize("count_blocks", [True, False])
 @pytest.mark.parametrize("max_blocks, broadcasts", [(MAX_BLOCKS, [1]), (12, [2, 3]), (3, range(7, 11))])
-def test_exactly_the_chosen_rows_come_back(table, monkeypatch, max_blocks, broadcasts):
+def test_exactly_the_chosen_rows_come_back(table, monkeypatch, max_blocks, broadcasts, count_blocks):
     marked, sizes, files = row_addresses._marked, [], []
 
     def measured(rows, bitmaps):
@@ -33,7 +34,7 @@ def test_exactly_the_chosen_rows_come_back(table, monkeypatch, max_blocks, broad
         return marked(rows, bitmaps)
 
     monkeypatch.setattr(row_addresses, "_marked", measured)
-    addressed = Addressed.of(table)
+    addressed = Addressed.of(table, count_blocks)
     assert ids(addressed.at(addressed.rows.where(CHOSEN), max_blocks)) == ids(table.where(CHOSEN))
     assert len(sizes) in broadcasts and max(sizes) <= max_blocks
     # Only a file that is larger than a wave is read more than once.

@@ -99,6 +99,31 @@ def test_the_ledger_follows_the_ids_through_copies_and_empty_rows(spark, tmp_pat
     assert dict(ledger.collect()) == {-1: -(2**63), 0: 0b1010, 2: 1}
 
 
+def test_neither_reports_nor_ledger_are_read_just_for_a_figure(spark, tmp_path, history, parsed, monkeypatch):
+    store, earlier = SummaryStore(spark, f"{tmp_path}/out"), history(range(0, 200, 2))
+    collect, measured = type(earlier).collect, []
+
+    def recorded(rows):
+        measured.extend(rows.inputFiles())
+        return collect(rows)
+
+    monkeypatch.setattr(type(earlier), "collect", recorded)
+    store.refresh(earlier)
+    assert_summaries(store.refresh(history(range(210))), range(210))
+    assert measured and not [file for file in measured if "endpoint_summaries" in file or "/ledger/" in file]
+    # The second refresh takes its late and its new reports together.
+    assert len(parsed) == 2
+
+
+def test_empty_reports_and_a_file_listed_twice_change_no_summary(spark, tmp_path, history):
+    store, blank = SummaryStore(spark, f"{tmp_path}/out"), tmp_path / "blank.parquet"
+    rows = [{"summary_id": 300}, {"summary_id": 301, "report": '{"type": "DAILY"}'}]
+    write_table(blank, "endpoint_summaries", rows)
+    for ids in ([], [2, 52, 70], [1, 2, 53, 70, 302]):
+        reports = spark.read.parquet(str(blank), *history(ids).inputFiles() * 2)
+        assert_summaries(store.refresh(reports), ids)
+
+
 def test_a_store_of_no_reports_takes_the_first_ones(spark, tmp_path, history):
     store = SummaryStore(spark, str(tmp_path))
     store.refresh(history([]))
